@@ -1,0 +1,269 @@
+"""The command line: one command per job, for people and for schedulers.
+
+The exit status is 0 on success, 2 for bad parameters, and 3 if the job ran but found something
+that needs attention: a month held back by the quality gate, or layers that are out of step.
+"""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.months import FIRST_REVISION, Month
+from meterlake.operators.quality import PASSED
+from meterlake.plans import accounting, catalog, gold, load, silver, warehouse
+from meterlake.plans.compaction import TARGET_FILE_BYTES, compact_silver
+from meterlake.plans.landing import land_month
+from meterlake.plans.late_trips import merge_late_trips
+from meterlake.plans.requests import serve_requests
+from meterlake.session import build_session
+from meterlake.sources.feeds import Feed, FolderFeed, TableFeed
+from meterlake.sources.lake import AREAS, Lake
+from meterlake.sources.scratch import checkpointed
+from meterlake.streaming import aggregates, trips
+from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals, catch_up
+
+OK, NEEDS_ATTENTION = 0, 3
+
+QUERY_PACKAGES = ("plans", "operators", "audits", "reports", "streaming", "models")
+
+STREAMS = {
+    "silver": trips.ingest_silver,
+    "distinct-trips": trips.keep_distinct_trips,
+    "hourly-demand": aggregates.track_hourly_demand,
+    "quality": aggregates.monitor_quality,
+    "zone-windows": aggregates.track_zone_windows,
+    "revisions": aggregates.follow_revisions,
+}
+
+_SHOWN_ROWS = 200
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("meterlake").setLevel(logging.INFO)
+    return options.command(options) or OK
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of a ``queries`` module that turns a folder of tables into a DataFrame."""
+    found = {}
+    for package in QUERY_PACKAGES:
+        module = importlib.import_module(f"meterlake.{package}.queries")
+        for name, function in vars(module).items():
+            if inspect.isfunction(function) and function.__module__ == module.__name__:
+                if function.__annotations__.get("return") == "DataFrame":
+                    found[name] = function
+    return found
+
+
+def _run_month(options: argparse.Namespace) -> int:
+    """Load one month from its source file into the warehouse, or continue a load that stopped."""
+    lake, feed = _lake(options), _feed(options)
+    return _report(load.run_month(lake, feed, *options.month, options.gate, options.until))
+
+
+def _backfill(options: argparse.Namespace) -> int:
+    """Load a range of months at once. With --revision, take in republished files."""
+    lake, feed = _lake(options), _feed(options)
+    result = load.backfill(lake, feed, options.first, options.last, options.gate, options.until)
+    return _report(result)
+
+
+def _serve(options: argparse.Namespace) -> None:
+    """Load the months that a table of triggers asks for."""
+    lake = _lake(options)
+    requests = lake.spark.read.parquet(options.requests)
+    _emit(serve_requests(lake, _feed(options), requests, options.gate), options)
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    """Empty a month in Silver, Gold and the warehouse."""
+    return _report(load.withdraw_month(_lake(options), *options.month))
+
+
+def _land(options: argparse.Namespace) -> None:
+    """Single task: land a month in Bronze unless it is there."""
+    print(land_month(_lake(options), _feed(options), *options.month))
+
+
+def _build_silver(options: argparse.Namespace) -> None:
+    """Single task: rebuild a Silver month from Bronze."""
+    reports = silver.build_silver_month(_lake(options), *options.month)
+    print(f"{options.month}: {reports.passing_rows} of {reports.raw.total_rows} rows pass")
+
+
+def _check(options: argparse.Namespace) -> int:
+    """Single task: check a stored Silver month."""
+    status = silver.check_silver_month(_lake(options), *options.month).quality_status
+    print(f"{options.month}: {status}")
+    return OK if status == PASSED or options.gate is load.Gate.WARN else NEEDS_ATTENTION
+
+
+def _build_gold(options: argparse.Namespace) -> None:
+    """Single task: rebuild a month of both Gold tables from Silver."""
+    gold.build_gold_month(_lake(options), *options.month)
+
+
+def _refresh_catalog(options: argparse.Namespace) -> None:
+    """Single task: register the layers and their new months in the catalog."""
+    catalog.refresh_catalog(_lake(options))
+
+
+def _load_warehouse(options: argparse.Namespace) -> None:
+    """Single task: replace a month in both warehouse tables from Gold."""
+    warehouse.load_warehouse_month(_lake(options), *options.month)
+
+
+def _merge_late(options: argparse.Namespace) -> None:
+    """Add late trips to their own months, and update Gold and the warehouse."""
+    lake = _lake(options)
+    merge = merge_late_trips(lake)
+    warehouse.load_warehouse(lake, merge.rebuilt)
+    print(f"{merge.inserted.count()} trips added, {len(merge.rebuilt)} months rebuilt")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite Silver months that have too many small files."""
+    _emit(compact_silver(_lake(options), options.target_file_bytes), options)
+
+
+def _reconcile(options: argparse.Namespace) -> int:
+    """Compare Silver with the warehouse, month by month."""
+    lake = _lake(options)
+    warehouse.set_up_warehouse(lake)
+    months = checkpointed(accounting.reconcile(lake))
+    _emit(months, options)
+    return OK if months.where("NOT in_step").isEmpty() else NEEDS_ATTENTION
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Process the files that have arrived in an inbox since the last call."""
+    lake = _lake(options)
+    source = arrivals(lake.spark, options.inbox, options.schema, options.max_batch_bytes)
+    job = STREAMS[options.job](lake, source)
+    if options.every:
+        job.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        catch_up(job)
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a report, audit, model or trial load on a folder of input tables."""
+    _emit(available_queries()[options.name](build_session(), options.data), options)
+
+
+def _list_queries(_options: argparse.Namespace) -> None:
+    """List the names that the query command takes."""
+    for name, function in available_queries().items():
+        print(f"{name:28} {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _lake(options: argparse.Namespace) -> Lake:
+    return Lake(build_session(), options.lake, options.data_set, roots=dict(options.root))
+
+
+def _feed(options: argparse.Namespace) -> Feed:
+    if options.feed_table:
+        return TableFeed(build_session().read.parquet(options.feed_table))
+    return FolderFeed(build_session(), options.feed_folder, options.revision)
+
+
+def _report(result: load.LoadResult) -> int:
+    for month, status in result.statuses.items():
+        print(f"{month}: {status}{', held back' if month in result.blocked else ''}")
+    return NEEDS_ATTENTION if result.blocked else OK
+
+
+def _emit(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _area_root(text: str) -> tuple[str, str]:
+    area, _, root = text.partition("=")
+    if area not in AREAS or not root:
+        raise argparse.ArgumentTypeError(f"expected AREA=URI, with AREA one of {', '.join(AREAS)}")
+    return area, root
+
+
+def _month(text: str) -> Month:
+    try:
+        return Month.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _parser() -> argparse.ArgumentParser:
+    lake, feed, month, gate, until, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
+    lake.add_argument("--lake", required=True, metavar="URI", help="root folder of the lake")
+    lake.add_argument("--data-set", default="trips", help="name of the data set (default: trips)")
+    lake.add_argument(
+        "--root",
+        action="append",
+        default=[],
+        type=_area_root,
+        metavar="AREA=URI",
+        help="another root for one area, such as bronze; may be repeated",
+    )
+    source = feed.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed-folder", metavar="URI", help="folder with one file per month")
+    source.add_argument("--feed-table", metavar="URI", help="table with file_year and file_month")
+    feed.add_argument("--revision", type=int, default=FIRST_REVISION, help="of a folder's files")
+    month.add_argument("month", type=_month, metavar="YYYY-MM")
+    gate.add_argument("--gate", type=load.Gate, choices=list(load.Gate), default=load.Gate.WARN)
+    until.add_argument(
+        "--until",
+        type=load.Task,
+        choices=list(load.Task),
+        default=load.Task.WAREHOUSE,
+        help="the last task to run",
+    )
+    output.add_argument("--output", metavar="URI", help="write Parquet to this new folder")
+
+    parser = argparse.ArgumentParser(prog="meterlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.strip("_").replace("_", "-"), command.__doc__
+        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        added.set_defaults(command=command)
+        return added
+
+    add(_run_month, month, lake, feed, gate, until)
+    backfill = add(_backfill, lake, feed, gate, until)
+    backfill.add_argument("--first", type=_month, metavar="YYYY-MM")
+    backfill.add_argument("--last", type=_month, metavar="YYYY-MM")
+    add(_serve, lake, feed, gate, output).add_argument("--requests", required=True, metavar="URI")
+    add(_withdraw, month, lake)
+    add(_land, month, lake, feed)
+    add(_build_silver, month, lake)
+    add(_check, month, lake, gate)
+    add(_build_gold, month, lake)
+    add(_refresh_catalog, lake)
+    add(_load_warehouse, month, lake)
+    add(_merge_late, lake)
+    compact = add(_compact, lake, output)
+    compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+    add(_reconcile, lake, output)
+    stream = add(_stream, lake)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, metavar="URI")
+    stream.add_argument("--schema", default=ARRIVAL_SCHEMA, help="of the files, as a column list")
+    stream.add_argument("--max-batch-bytes", type=int)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    query = add(_query, output)
+    query.add_argument("name", choices=available_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, metavar="URI", help="folder of input tables")
+    add(_list_queries)
+    return parser

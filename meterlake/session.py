@@ -21,6 +21,8 @@ SETTINGS = {
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load compiles several hundred classes; the default cache of 100 would keep none of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column costs more than planning these jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -102,12 +102,6 @@ class BronzeStore:
                 run_together(self._spark, [partial(self._put_in_place, copy) for copy in placed])
         return pending
 
-    def land_empty(self, file: SourceFile, schema: StructType) -> None:
-        """Land a file without rows, which is how the withdrawal of a month is recorded."""
-        with self._files.own_folder(f"{self._root}/bronze/_landing") as staging:
-            self._spark.createDataFrame([], schema).limit(0).write.parquet(f"{staging}/file")
-            self._put_in_place(Copy(file, f"{staging}/file", schema))
-
     def _put_in_place(self, copy: Copy) -> None:
         path = self.path(copy.file)
         if self.has(copy.file):
@@ -120,6 +114,14 @@ class BronzeStore:
             self._files.move(copy.folder, path)
         self._files.write_text(f"{path}/{_RECEIPT}", copy.schema.json())
 
+    def withdraw(self, file: SourceFile) -> None:
+        """From now on, ``read`` gives no rows for the file. The file itself is kept."""
+        if not self._files.exists(self._withdrawal(file)):
+            self._files.write_text(self._withdrawal(file), self.key(file))
+
+    def _withdrawal(self, file: SourceFile) -> str:
+        return f"{self.folder()}/_withdrawn/{file}"
+
     def schema(self, file: SourceFile) -> StructType:
         """The columns that the file was published with."""
         path = self.path(file)
@@ -134,12 +136,14 @@ class BronzeStore:
         """
         layouts = defaultdict(list)
         for file in files:
-            layouts[file.revision, self.schema(file)].append(self.path(file))
+            in_force = not self._files.exists(self._withdrawal(file))
+            layouts[file.revision, self.schema(file), in_force].append(self.path(file))
         return [
             self._spark.read.schema(schema)
             .option("basePath", self.folder(revision))
             .parquet(*paths)
             .withColumns({"file_year": F.col("year"), "file_month": F.col("month")})
             .drop("year", "month")
-            for (revision, schema), paths in layouts.items()
+            .where(F.lit(in_force))
+            for (revision, schema, in_force), paths in layouts.items()
         ]

@@ -7,14 +7,17 @@ the tests hold the Spark jobs to them.
 from __future__ import annotations
 
 from importlib.resources import files
-from types import ModuleType
 
 
-def _read(package: str | ModuleType, name: str) -> str:
+def _read(package: str, name: str) -> str:
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def statement(package: str | ModuleType, name: str) -> str:
-    """The statement ``name`` of ``package``, preceded by the views that all statements share."""
-    shared = _read("meterlake.operators", "shared_views")
-    return f"{shared}\nSELECT * FROM (\n{_read(package, name)})"
+def statement(package: str, name: str) -> str:
+    """The statement ``name`` of ``package``, ready to run over the input tables."""
+    return with_shared_views(_read(package, name))
+
+
+def with_shared_views(sql: str) -> str:
+    """``sql``, preceded by the views that all statements share, such as ``clean_trips``."""
+    return f"{_read('meterlake.operators', 'shared_views')}\nSELECT * FROM (\n{sql})"

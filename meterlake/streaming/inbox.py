@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, RAW_TYPES, ddl
 from meterlake.sources.files import Files
 from meterlake.sources.scratch import new_folder
 
+# The columns that the stream jobs need, as the publisher usually types them.
+ARRIVAL_SCHEMA = ddl(
+    RAW_TYPES | dict.fromkeys((PICKUP, DROPOFF), "timestamp_ntz") | dict.fromkeys(FILE_MONTH, "int")
+)
+
 
 def arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str = ARRIVAL_SCHEMA,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, as a stream with a declared schema.
 

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from meterlake.sqltext import with_shared_views
+
 TABLES = ("raw_trips", "reissued_trips", "text_trips", "lake_objects", "zones", "run_requests")
 
 
@@ -21,6 +23,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of ``sql``, which may use the shared views."""
+    return tuples(run_sql(data_dir, with_shared_views(sql)))
+
+
 def as_table(frame: DataFrame) -> pa.Table:
     """A Spark result with its timestamps as zone-less UTC, like DuckDB's."""
     table = frame.toArrow()
