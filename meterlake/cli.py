@@ -26,7 +26,7 @@ from meterlake.sources.feeds import Feed, FolderFeed, TableFeed
 from meterlake.sources.lake import AREAS, Lake
 from meterlake.sources.scratch import checkpointed
 from meterlake.streaming import aggregates, trips
-from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals, catch_up
+from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals
 
 OK, NEEDS_ATTENTION = 0, 3
 
@@ -149,9 +149,9 @@ def _stream(options: argparse.Namespace) -> None:
     source = arrivals(lake.spark, options.inbox, options.schema, options.max_batch_bytes)
     job = STREAMS[options.job](lake, source)
     if options.every:
-        job.trigger(processingTime=options.every).start().awaitTermination()
+        job.start(processingTime=options.every).awaitTermination()
     else:
-        catch_up(job)
+        job.catch_up()
 
 
 def _query(options: argparse.Namespace) -> None:

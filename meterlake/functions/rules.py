@@ -14,43 +14,42 @@ from meterlake.schemas import MINUTES, PICKUP
 MIN_MINUTES, MAX_MINUTES = 1, 180
 MAX_MILES = 100
 
-
-def _positive_or_nan(name: str) -> Column:
-    # NaN > 0 holds in Spark, but Parquet statistics leave NaN out: a bare '> 0' would be pushed
-    # down and could skip a row group whose only passing values are NaN.
-    value = F.col(name)
-    return value.isNotNull() & ((value > 0) | F.isnan(value))
+_HAS_PASSENGERS = (
+    f"passenger_count IS NOT NULL AND passenger_count >= 1 AND passenger_count < {INT_LIMIT}"
+)
+# NaN > 0 holds in Spark, but Parquet statistics leave NaN out: a bare '> 0' would be pushed down
+# and could skip a row group whose only passing values are NaN.
+_HAS_DISTANCE = "trip_distance IS NOT NULL AND (trip_distance > 0 OR isnan(trip_distance))"
+_HAS_TOTAL = "total_amount IS NOT NULL AND (total_amount > 0 OR isnan(total_amount))"
+_PASSES = f"{_HAS_PASSENGERS} AND {_HAS_DISTANCE} AND {_HAS_TOTAL}"
+_IN_FILE_MONTH = (
+    f"{PICKUP} IS NOT NULL AND year({PICKUP}) = file_year AND month({PICKUP}) = file_month"
+)
 
 
 def has_passengers() -> Column:
     """The count truncates to a positive 32-bit integer."""
-    count = F.col("passenger_count")
-    return count.isNotNull() & (count >= 1) & (count < INT_LIMIT)
+    return F.expr(_HAS_PASSENGERS)
 
 
 def has_distance() -> Column:
     """The distance is positive. NaN is let through for the quality checks to report."""
-    return _positive_or_nan("trip_distance")
+    return F.expr(_HAS_DISTANCE)
 
 
 def has_total() -> Column:
     """The total is positive. NaN is let through for the quality checks to report."""
-    return _positive_or_nan("total_amount")
+    return F.expr(_HAS_TOTAL)
 
 
 def passes() -> Column:
     """The row breaks none of the three rules."""
-    return has_passengers() & has_distance() & has_total()
+    return F.expr(_PASSES)
 
 
 def in_file_month() -> Column:
     """The pickup lies in the month of the file that held the row."""
-    pickup = F.col(PICKUP)
-    return (
-        pickup.isNotNull()
-        & (F.year(pickup) == F.col("file_year"))
-        & (F.month(pickup) == F.col("file_month"))
-    )
+    return F.expr(_IN_FILE_MONTH)
 
 
 def is_clean() -> Column:

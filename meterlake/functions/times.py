@@ -16,6 +16,7 @@ from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP
 SECOND_MICROS = 1_000_000
 MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = 60 * MINUTE_MICROS
+DAY_MICROS = 24 * HOUR_MICROS
 
 
 def trip_seconds() -> Column:
@@ -43,7 +44,7 @@ def floor_to(micros: Column, step: int) -> Column:
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:
-    """Months counted from year 0, so that neighbours differ by 1 across year ends too."""
+    """``Month.number`` as a column: neighbouring months differ by 1, across year ends too."""
     year, month = (F.col(part) if isinstance(part, str) else part for part in (year, month))
     return year * 12 + month - 1
 
@@ -63,12 +64,12 @@ def in_months(columns: Sequence[str], months: Iterable[Month]) -> Column:
 
     Only plain comparisons are used, so the condition prunes partitions and Parquet row groups.
     """
-    year, month = map(F.col, columns)
+    year, month = columns
     per_year = [
-        (year == number) & month.isin([member.month for member in members])
+        f"({year} = {number:d} AND {month} IN ({', '.join(f'{m.month:d}' for m in members)}))"
         for number, members in groupby(sorted(months), key=operator.attrgetter("year"))
     ]
-    return reduce(operator.or_, per_year) if per_year else F.lit(False)
+    return F.expr(" OR ".join(per_year) or "false")
 
 
 def in_files(revision: Column, files: Iterable[SourceFile]) -> Column:

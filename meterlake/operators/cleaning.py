@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from meterlake.functions import rules
 from meterlake.functions.casts import convert, to_int
@@ -29,8 +29,9 @@ from meterlake.schemas import (
     SILVER_TYPES,
     SOURCE_COLUMNS,
     STRAY_TYPES,
+    quoted,
 )
-from meterlake.session import use_utc
+from meterlake.session import prepare
 
 
 def source_types(source: DataFrame) -> dict[str, DataType]:
@@ -47,13 +48,20 @@ def standardize(source: DataFrame) -> DataFrame:
     Files differ in spelling, in number types, and in whether values were written as text. A value
     that can't be converted becomes null.
     """
-    use_utc(source.sparkSession)
-    return source.withColumns(
-        {
-            name: convert(F.col(name), data_type, RAW_TYPES[name])
-            for name, data_type in source_types(source).items()
-        }
-    )
+    prepare(source.sparkSession)
+    types = source_types(source)
+    converted = {
+        name: convert(F.col(name), data_type, RAW_TYPES[name])
+        for name, data_type in types.items()
+        if name not in source.columns or data_type.simpleString() != RAW_TYPES[name]
+    }
+    if StringType() not in types.values():
+        return source.withColumns(converted) if converted else source
+    # Catalyst pushes a filter through a projection by copying the expressions into it, and would
+    # parse the text again for every comparison. It can't do that to the output of a generator.
+    parsed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in converted.items()))))
+    untouched = [quoted(name) for name in source.columns if name.lower() not in converted]
+    return source.select(parsed, *untouched)
 
 
 def enrich(rows: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def clean_trips(source: DataFrame) -> DataFrame:
 
 def as_silver(trips: DataFrame) -> DataFrame:
     """Cut enriched trips down to the fixed Silver schema."""
-    return _narrow_ids(trips).select(*SILVER_TYPES)
+    return narrow_ids(trips).select(*SILVER_TYPES)
 
 
 def strays(source: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ def strays(source: DataFrame) -> DataFrame:
     late = month_index(*FILE_MONTH) - month_index(*PICKUP_MONTH)
     reason = F.when(late > 0, "late").when(late < 0, "early").otherwise("no_pickup")
     labelled = trips.withColumns({"months_late": late, "reason": reason})
-    return _narrow_ids(labelled).select(*STRAY_TYPES)
+    return narrow_ids(labelled).select(*STRAY_TYPES)
 
 
 def rejects(source: DataFrame) -> DataFrame:
@@ -106,5 +114,6 @@ def rejects(source: DataFrame) -> DataFrame:
     return standardize(source).where(~rules.passes()).withColumns(flags).select(*REJECTED_TYPES)
 
 
-def _narrow_ids(trips: DataFrame) -> DataFrame:
+def narrow_ids(trips: DataFrame) -> DataFrame:
+    """Give the vendor and zone ids their 32-bit Silver type; one that doesn't fit becomes null."""
     return trips.withColumns({name: to_int(F.col(name)) for name in ("vendorid", *ROUTE)})

@@ -2,13 +2,13 @@
 
 Results are long: one row per group, layer, check and column, with the offending and the checked
 rows. A layer's status is ``WARNINGS`` if a critical column has a null or NaN, else ``PASSED``.
-Range violations and bad casts are reported but never change the status.
+Range violations, bad casts and broken rules are reported but never change the status.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -18,14 +18,14 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
 from meterlake.functions import rules
 from meterlake.functions.casts import convert
-from meterlake.operators.cleaning import enrich, source_types, standardize
-from meterlake.schemas import FILE_MONTH, SOURCE_COLUMNS, SOURCE_TYPES, quoted
+from meterlake.operators.cleaning import enrich, narrow_ids, source_types, standardize
+from meterlake.schemas import FILE_MONTH, SOURCE_COLUMNS, quoted
 
 log = logging.getLogger(__name__)
 
 BRONZE, SILVER = "Bronze", "Silver"
 PASSED, WARNINGS = "PASSED", "WARNINGS"
-NULL_OR_NAN, RANGE, BAD_CAST = "null_or_nan", "range", "bad_cast"
+NULL_OR_NAN, RANGE, BAD_CAST, RULE = "null_or_nan", "range", "bad_cast", "rule"
 
 # The columns that must be filled in raw files, and in every later layer.
 BRONZE_CRITICAL = (
@@ -54,6 +54,7 @@ OUT_OF_RANGE: dict[str, Callable[[Column], Column]] = {
 }
 
 _RESULTS = "array<struct<check_name: string, column_name: string, bad_rows: bigint>>"
+_HAS_MISSING = f"exists(results, r -> r.check_name = '{NULL_OR_NAN}' AND r.bad_rows > 0)"
 
 
 class Check(NamedTuple):
@@ -81,12 +82,13 @@ class QualityReport:
     null_counts: dict[str, int] = field(default_factory=dict)
     range_counts: dict[str, int] = field(default_factory=dict)
     bad_cast_counts: dict[str, int] = field(default_factory=dict)
+    rule_counts: dict[str, int] = field(default_factory=dict)
     status: str = PASSED
 
     @classmethod
     def of(cls, results: Sequence[Row]) -> QualityReport:
         """Gather the result rows of one group and layer."""
-        counts = {NULL_OR_NAN: {}, RANGE: {}, BAD_CAST: {}}
+        counts = {NULL_OR_NAN: {}, RANGE: {}, BAD_CAST: {}, RULE: {}}
         for result in results:
             if result.bad_rows is not None:
                 counts[result.check_name][result.column_name] = result.bad_rows
@@ -101,6 +103,7 @@ class QualityReport:
                 ("missing", self.null_counts),
                 ("out of range", self.range_counts),
                 ("not convertible", self.bad_cast_counts),
+                ("against the rule", self.rule_counts),
             )
             for column, rows in counts.items()
             if rows
@@ -109,28 +112,20 @@ class QualityReport:
         log.log(logging.WARNING if findings else logging.INFO, "; ".join([headline, *findings]))
 
 
-def is_missing(value: Column, data_type: DataType) -> Column:
+def is_missing(column: str, data_type: DataType) -> Column:
     """Null, or NaN in a type that has one. Any text, even empty, counts as filled."""
     if isinstance(data_type, (DoubleType, FloatType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+        return F.expr(f"{column} IS NULL OR isnan({column})")
+    return F.isnull(column)
 
 
 def status_of(missing_counts: Iterable[str]) -> Column:
     """The status that follows from columns that count missing values."""
-    worst = F.greatest(F.lit(0), F.lit(0), *missing_counts)
-    return F.when(worst > 0, WARNINGS).otherwise(PASSED)
-
-
-def _column(name: str) -> Column:
-    return F.col(quoted(name))
+    return _status(F.array_max(F.array(*missing_counts)) > 0)
 
 
 def layer_checks(
-    schema: StructType,
-    layer: str,
-    columns: Sequence[str] | None = None,
-    value: Callable[[str], Column] = _column,
+    schema: StructType, layer: str, columns: Sequence[str] | None = None
 ) -> list[Check]:
     """The null and range checks for a table with ``schema``.
 
@@ -145,42 +140,30 @@ def layer_checks(
     if absent:
         log.warning("%s checks pass over columns that the data lacks: %s", layer, ", ".join(absent))
     return [
-        *(Check(NULL_OR_NAN, name, is_missing(value(name), present[name])) for name in present),
+        *(Check(NULL_OR_NAN, name, is_missing(quoted(name), present[name])) for name in present),
         *(Check(NULL_OR_NAN, name, None) for name in absent),
         *(
-            Check(RANGE, name, breaks(convert(value(name), types[name], "double")))
+            Check(RANGE, name, breaks(convert(F.col(name), types[name], "double")))
             for name, breaks in OUT_OF_RANGE.items()
             if name in types
         ),
     ]
 
 
+def rule_checks(conditions: Mapping[str, str]) -> list[Check]:
+    """A check for each named SQL condition. As in a SQL constraint, only false breaks it."""
+    return [Check(RULE, name, ~F.expr(condition)) for name, condition in conditions.items()]
+
+
 def run_suites(rows: DataFrame, suites: Sequence[Suite], by: Sequence[str] = ()) -> DataFrame:
     """Count the offenders of all ``suites`` in one aggregation, per group of ``by``."""
-    counts, reports = [], []
-    for number, suite in enumerate(suites):
-        in_scope = F.col(suite.scope) if suite.scope else F.lit(True)
-        counts.append(F.count_if(in_scope).alias(f"rows_{number}"))
-        results, deciding = [], []
-        for check in suite.checks:
-            bad_rows = F.lit(None).cast("bigint")
-            if check.offends is not None:
-                alias = f"bad_{len(counts)}"
-                counts.append(F.count_if(in_scope & check.offends).alias(alias))
-                bad_rows = F.col(alias)
-                if check.name == NULL_OR_NAN:
-                    deciding.append(alias)
-            results.append(F.struct(F.lit(check.name), F.lit(check.column), bad_rows.alias("bad")))
-        reports.append(
-            F.struct(
-                F.lit(suite.layer).alias("layer"),
-                F.array(*results).cast(_RESULTS).alias("results"),
-                F.col(f"rows_{number}").alias("total_rows"),
-                status_of(deciding).alias("status"),
-            )
-        )
-    per_layer = rows.groupBy(*by).agg(*counts).select(*by, F.inline(F.array(*reports)))
-    return per_layer.select(*by, "layer", F.inline_outer("results"), "total_rows", "status")
+    return (
+        rows.groupBy(*by)
+        .agg(F.array(*map(_tally, suites)).alias("layers"))
+        .select(*by, F.inline("layers"))
+        .withColumn("status", _status(F.expr(_HAS_MISSING)))
+        .select(*by, "layer", F.inline_outer("results"), "total_rows", "status")
+    )
 
 
 def check_results(
@@ -188,16 +171,21 @@ def check_results(
     layer: str = SILVER,
     columns: Sequence[str] | None = None,
     by: Sequence[str] = (),
+    conditions: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Check any table as one ``layer``; see ``layer_checks`` for the choice of columns."""
-    return run_suites(rows, [Suite(layer, layer_checks(rows.schema, layer, columns))], by)
+    """Check any table as one ``layer``; see ``layer_checks`` and ``rule_checks``."""
+    checks = [*layer_checks(rows.schema, layer, columns), *rule_checks(conditions or {})]
+    return run_suites(rows, [Suite(layer, checks)], by)
 
 
 def check(
-    rows: DataFrame, layer: str = SILVER, columns: Sequence[str] | None = None
+    rows: DataFrame,
+    layer: str = SILVER,
+    columns: Sequence[str] | None = None,
+    conditions: Mapping[str, str] | None = None,
 ) -> QualityReport:
     """Run ``check_results`` now, log the findings and return them as plain values."""
-    report = QualityReport.of(check_results(rows, layer, columns).collect())
+    report = QualityReport.of(check_results(rows, layer, columns, conditions=conditions).collect())
     report.log("the table")
     return report
 
@@ -209,18 +197,19 @@ def file_check_results(source: DataFrame, layers: Sequence[str] = (BRONZE, SILVE
     can't take their Silver type. ``Silver`` covers the rows that pass, strays included, so its
     ``total_rows`` is the number of passing rows, even if that is 0.
     """
-    rows = enrich(
-        standardize(source.withColumn("published", F.struct(*SOURCE_COLUMNS))).withColumn(
-            "passes", rules.passes()
-        )
-    )
-    published = F.col("published").getField
+    types = source_types(source)
+    rows = _before_and_after(source)
     bronze_checks = [
-        *layer_checks(rows.schema["published"].dataType, BRONZE, value=published),
         *(
-            Check(BAD_CAST, name, _is_bad_cast(published(name), data_type, name))
-            for name, data_type in source_types(source).items()
+            Check(NULL_OR_NAN, name, is_missing(f"published.{name}", types[name]))
+            for name in BRONZE_CRITICAL
         ),
+        *(
+            Check(RANGE, name, breaks(F.col(name)))
+            for name, breaks in OUT_OF_RANGE.items()
+            if name in types
+        ),
+        *(Check(BAD_CAST, name, _is_bad_cast(name)) for name in types),
     ]
     suites = {
         BRONZE: Suite(BRONZE, bronze_checks),
@@ -234,28 +223,55 @@ def bad_casts(source: DataFrame) -> DataFrame:
 
     ``longest_bad`` is the length of the longest lost value, which tells a typo from a run of junk.
     """
-    measured = []
-    for name, data_type in source_types(source).items():
-        value = F.col(name)
-        lost_length = F.when(_is_bad_cast(value, data_type, name), F.length(value.cast("string")))
-        measured += [value.isNull().alias(f"{name}_null"), lost_length.alias(f"{name}_lost")]
-    per_column = [
-        F.struct(
+
+    def losses(name: str) -> Column:
+        published = F.col(f"published.{name}")
+        lost_length = F.when(_is_bad_cast(name), F.length(published.cast("string")))
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("total_rows"),
-            F.count_if(f"{name}_null").alias("null_rows"),
-            F.count(f"{name}_lost").alias("bad_cast_rows"),
-            F.max(f"{name}_lost").alias("longest_bad"),
+            F.count_if(published.isNull()).alias("null_rows"),
+            F.count(lost_length).alias("bad_cast_rows"),
+            F.max(lost_length).alias("longest_bad"),
         )
-        for name in SOURCE_COLUMNS
-    ]
+
     return (
-        source.select(*FILE_MONTH, *measured)
+        _before_and_after(source)
         .groupBy(*FILE_MONTH)
-        .agg(F.array(*per_column).alias("columns"))
+        .agg(F.array(*map(losses, SOURCE_COLUMNS)).alias("columns"))
         .select(*FILE_MONTH, F.inline("columns"))
     )
 
 
-def _is_bad_cast(value: Column, data_type: DataType, name: str) -> Column:
-    return value.isNotNull() & convert(value, data_type, SOURCE_TYPES[name]).isNull()
+def _tally(suite: Suite) -> Column:
+    """Aggregate: a suite's ``layer``, its ``results`` and the ``total_rows`` that it checked."""
+
+    def count(condition: Column | None) -> Column:
+        if condition is None:
+            return F.lit(None)
+        return F.count_if(F.col(suite.scope) & condition if suite.scope else condition)
+
+    results = F.arrays_zip(
+        F.lit([check.name for check in suite.checks]),
+        F.lit([check.column for check in suite.checks]),
+        F.array(*(count(check.offends) for check in suite.checks)),
+    )
+    return F.struct(
+        F.lit(suite.layer).alias("layer"),
+        results.cast(_RESULTS).alias("results"),
+        count(F.lit(True)).alias("total_rows"),
+    )
+
+
+def _status(has_missing_values: Column) -> Column:
+    return F.when(has_missing_values, WARNINGS).otherwise(PASSED)
+
+
+def _before_and_after(source: DataFrame) -> DataFrame:
+    """All rows in their Silver types, with their ``published`` values and whether they pass."""
+    rows = standardize(source.withColumn("published", F.struct(*source_types(source))))
+    return narrow_ids(enrich(rows.withColumn("passes", rules.passes())))
+
+
+def _is_bad_cast(name: str) -> Column:
+    return F.expr(f"published.{name} IS NOT NULL AND {name} IS NULL")

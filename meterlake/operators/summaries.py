@@ -69,13 +69,9 @@ class Summary:
         return totals(trips, self.keys).select(*self.keys, *measures(self.means))
 
     def of_totals(self, finer: DataFrame) -> DataFrame:
-        """Summarize ``totals`` of the same or a finer grain."""
-        added = finer.groupBy(*self.keys).agg(*added_totals())
-        return added.select(*self.keys, *measures(self.means))
-
-    def in_storage_order(self, rows: DataFrame) -> DataFrame:
-        """One sorted file per month; a month has at most 7 x 24 rows."""
-        return rows.repartition(*PICKUP_MONTH).sortWithinPartitions(*self.keys)
+        """Summarize ``totals`` of the same or a finer grain, in storage order, with one shuffle."""
+        added = finer.repartition(*PICKUP_MONTH).groupBy(*self.keys).agg(*added_totals())
+        return added.select(*self.keys, *measures(self.means)).sortWithinPartitions(*self.keys)
 
 
 DAILY = Summary("daily_summary", (*PICKUP_MONTH, "pickup_dayofweek"), tuple(MEANS))

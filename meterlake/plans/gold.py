@@ -20,7 +20,11 @@ def build_gold_month(lake: Lake, year: int, month: int) -> None:
 
 
 def build_gold(lake: Lake, months: Sequence[Month]) -> None:
-    """Replace ``months`` in both Gold tables, reading only those months of Silver."""
+    """Replace ``months`` in both Gold tables, reading only those months of Silver.
+
+    A month that Silver never built is refused, so a mistyped month can't pass for an empty one.
+    """
+    lake.silver.require(months)
     store_summaries(lake, lake.silver.read(months), months)
 
 
@@ -38,5 +42,5 @@ def hourly_totals(trips: DataFrame) -> DataFrame:
 
 
 def store_summary(lake: Lake, summary: Summary, hourly: DataFrame, months: Sequence[Month]) -> None:
-    """Replace ``months`` in one Gold table from ``hourly_totals``."""
-    lake.gold(summary).replace(summary.in_storage_order(summary.of_totals(hourly)), months)
+    """Replace ``months`` in one Gold table from ``hourly_totals``, as one sorted file each."""
+    lake.gold(summary).replace(summary.of_totals(hourly), months)

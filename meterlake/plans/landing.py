@@ -20,13 +20,17 @@ _OFFER_SCHEMA = (
 )
 
 
+class NotPublishedError(FileNotFoundError):
+    """The feed has no file for a month, or not yet."""
+
+
 def land_month(lake: Lake, feed: Feed, year: int, month: int) -> str:
     """Land a month unless it is there, in which case the feed isn't asked. Returns its key."""
     file = SourceFile(Month.of(year, month))
     if not lake.bronze.has(file):
         offered = feed.files([file.month])
         if not offered:
-            raise FileNotFoundError(f"No file has been published for {file.month}")
+            raise NotPublishedError(f"No file has been published for {file.month}")
         lake.bronze.land_first_offers(feed, offered)
     return lake.bronze.key(file)
 

@@ -1,11 +1,13 @@
 """The load jobs as queries over a folder of input tables.
 
 Each one builds a new lake in the session's shared working folder, runs a job in it, and returns
-what the job stored. They are dry runs on real data: no production lake is touched.
+what the job stored. They are dry runs on real data: no production lake is touched. A month that
+has no file is passed over, and so has no rows in the result.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.matching import union_all
 from meterlake.operators.summaries import DAILY, HOURLY, SUMMARIES
 from meterlake.plans import accounting, catalog, gold, silver, warehouse
-from meterlake.plans.landing import land_month, land_new_months
+from meterlake.plans.landing import NotPublishedError, land_month, land_new_months
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.load import Gate, Task, backfill, load_files, run_month
 from meterlake.plans.requests import serve_requests
@@ -25,7 +27,7 @@ from meterlake.session import run_together
 from meterlake.sources.feeds import TableFeed
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
-from meterlake.sources.tables import months_in, read_table, small_table
+from meterlake.sources.tables import months_in, read_as_published, read_table, small_table
 
 # The month that the single-month queries run unless they are given another.
 TRIAL_MONTH = Month(2024, 2)
@@ -34,7 +36,10 @@ TRIAL_MONTH = Month(2024, 2)
 def monthly_run(spark: SparkSession, data_dir: str, month: Month = TRIAL_MONTH) -> DataFrame:
     """Take one month from its source file to the warehouse; return both warehouse tables."""
     lake = Lake.scratch(spark)
-    run_month(lake, published_files(spark, data_dir), *month)
+    try:
+        run_month(lake, published_files(spark, data_dir), *month)
+    except NotPublishedError:
+        warehouse.set_up_warehouse(lake)
     return accounting.warehouse_rows(lake)
 
 
@@ -46,8 +51,9 @@ def monthly_run_resume(spark: SparkSession, data_dir: str, month: Month = TRIAL_
     """
     lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
     load_files(lake, feed, [file for file in feed.files() if file.month != month])
-    for last_task in (Task.SILVER, Task.GOLD_DAILY, Task.WAREHOUSE):
-        run_month(lake, feed, *month, until=last_task)
+    with suppress(NotPublishedError):
+        for last_task in (Task.SILVER, Task.GOLD_DAILY, Task.WAREHOUSE):
+            run_month(lake, feed, *month, until=last_task)
     return accounting.warehouse_rows(lake)
 
 
@@ -73,15 +79,16 @@ def run_requested_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all first publications and then all reissues; a month's key is written only once."""
     names = ("raw_trips", "reissued_trips")
-    feeds = {name: TableFeed(read_table(spark, data_dir, name)) for name in names}
+    feeds = {name: published_files(spark, data_dir, name) for name in names}
     return land_new_months(Lake.scratch(spark), feeds)
 
 
 def silver_month_build(spark: SparkSession, data_dir: str, month: Month = TRIAL_MONTH) -> DataFrame:
     """Land one month and build Silver from it; return the stored trips."""
     lake = Lake.scratch(spark)
-    land_month(lake, published_files(spark, data_dir), *month)
-    silver.build_silver_month(lake, *month)
+    with suppress(NotPublishedError):
+        land_month(lake, published_files(spark, data_dir), *month)
+        silver.build_silver_month(lake, *month)
     return lake.silver.read([month])
 
 
@@ -132,7 +139,7 @@ def gold_month_build(
 ) -> DataFrame:
     """Build Gold from a filled Silver, one month after the other; return both Gold tables."""
     lake = lake_with_silver(spark, data_dir)
-    for month in months:
+    for month in filter(lake.silver.has, months):
         gold.build_gold_month(lake, *month)
     return accounting.gold_rows(lake)
 
@@ -214,9 +221,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.reconcile(lake)
 
 
-def published_files(spark: SparkSession, data_dir: str) -> TableFeed:
-    """The first publications of all months."""
-    return TableFeed(read_table(spark, data_dir, "raw_trips"))
+def published_files(spark: SparkSession, data_dir: str, table: str = "raw_trips") -> TableFeed:
+    """The files in ``table``: by default, the first publications of all months."""
+    return TableFeed(read_as_published(spark, data_dir, table))
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
@@ -242,7 +249,7 @@ def lake_with_warehouse(spark: SparkSession, data_dir: str) -> Lake:
 
 def land_reissues(lake: Lake, data_dir: str, months: list[Month] | None = None) -> list[Month]:
     """Land the republished files, of ``months`` only if given; return the months that have one."""
-    feed = TableFeed(read_table(lake.spark, data_dir, "reissued_trips"))
+    feed = published_files(lake.spark, data_dir, "reissued_trips")
     files = feed.files(months)
     lake.bronze.land(feed, files)
     return sorted({file.month for file in files})

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from meterlake.functions import rules
+from meterlake.functions.times import in_months
 from meterlake.months import Month
 from meterlake.operators import cleaning, quality
 from meterlake.operators.matching import union_all
@@ -16,7 +18,7 @@ from meterlake.operators.quality import QualityReport
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
-from meterlake.sources.scratch import checkpointed
+from meterlake.sources.scratch import cached, checkpointed
 
 
 class FileReports(NamedTuple):
@@ -49,18 +51,23 @@ def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports
     """Rebuild ``months`` from their current Bronze files and return each file's check reports.
 
     Clean trips replace the month in Silver. Stray trips, rejected rows and the check results
-    replace it in their own tables, so that every source row is accounted for. These are four jobs
-    for any number of months, and no trip is shuffled.
+    replace it in their own tables, so that every source row is accounted for. The number of Spark
+    jobs doesn't depend on the number of months, and no clean trip is shuffled.
     """
     if not months:
         return {}
-    layouts = lake.bronze.read(lake.bronze.current(months))
+    files = lake.bronze.current(months)
+    in_force = in_months(FILE_MONTH, [f.month for f in files if not lake.bronze.is_withdrawn(f)])
+    layouts = [layout.where(in_force) for layout in lake.bronze.read(files)]
     source = union_all(
         cleaning.standardize(layout).select(*FILE_MONTH, *SOURCE_COLUMNS) for layout in layouts
     )
-    stores = (store_clean_trips, store_strays, store_rejects)
-    actions = [partial(store, lake, source, months) for store in stores]
-    return run_together(lake.spark, [*actions, partial(_check_files, lake, layouts, months)])[-1]
+    actions = [
+        partial(store_clean_trips, lake, source, months),
+        partial(store_unclean_rows, lake, source, months),
+        partial(_check_files, lake, layouts, months),
+    ]
+    return run_together(lake.spark, actions)[-1]
 
 
 def store_clean_trips(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
@@ -68,18 +75,25 @@ def store_clean_trips(lake: Lake, source: DataFrame, months: Sequence[Month]) ->
     lake.silver.replace(cleaning.as_silver(cleaning.clean_trips(source)), months)
 
 
+def store_unclean_rows(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
+    """``store_strays`` and ``store_rejects`` from a single scan of ``source``."""
+    with cached(cleaning.standardize(source).where(~rules.is_clean())) as unclean:
+        stores = (store_strays, store_rejects)
+        run_together(lake.spark, [partial(store, lake, unclean, months) for store in stores])
+
+
 def store_strays(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
     """Replace the stray trips of the files of ``months``.
 
     They are kept under their file's month. Under their own, a single late trip would overwrite
     that whole month.
     """
-    lake.strays.replace(cleaning.strays(source), months)
+    lake.strays.replace(_in_few_files(cleaning.strays(source)), months)
 
 
 def store_rejects(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
     """Replace the rejected rows of the files of ``months``."""
-    lake.rejected.replace(cleaning.rejects(source), months)
+    lake.rejected.replace(_in_few_files(cleaning.rejects(source)), months)
 
 
 def check_silver_month(lake: Lake, year: int, month: int) -> MonthCheck:
@@ -101,12 +115,16 @@ def check_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, str]:
     return statuses
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Every task finds a few such rows. Rebalancing merges them, and still splits a bad month."""
+    return rows.hint("rebalance", *FILE_MONTH)
+
+
 def _check_files(
     lake: Lake, layouts: Sequence[DataFrame], months: Sequence[Month]
 ) -> dict[Month, FileReports]:
-    results = checkpointed(union_all(map(quality.file_check_results, layouts)))
-    lake.file_checks.replace(results, months)
-    found = _reports(results, FILE_MONTH)
+    lake.file_checks.replace(union_all(map(quality.file_check_results, layouts)), months)
+    found = _reports(lake.file_checks.read(months), FILE_MONTH)
     reports = {}
     for month in months:
         layers = (quality.BRONZE, quality.SILVER)

@@ -15,7 +15,7 @@ from meterlake.schemas import PICKUP_MONTH
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.metastore import ExternalTable, create_database
-from meterlake.sources.tables import months_in
+from meterlake.sources.month_table import MonthTable
 
 log = logging.getLogger(__name__)
 
@@ -29,28 +29,30 @@ CONSTRAINTS = {
 
 def set_up_warehouse(lake: Lake) -> None:
     """Create the schema and both tables where they are missing. Loaded rows stay."""
-    for summary in SUMMARIES:
-        ensure_table(lake, summary.name, summary.types)
+    ensure_tables(lake, {summary.name: summary.types for summary in SUMMARIES})
 
 
-def ensure_table(lake: Lake, name: str, types: Mapping[str, str]) -> None:
-    """Create one month-partitioned table, and the schema, where missing.
+def ensure_tables(lake: Lake, tables: Mapping[str, Mapping[str, str]]) -> None:
+    """Create the schema and month-partitioned ``tables``, given by name and types, where missing.
 
     A new table takes over the months already in its folder, so losing the catalog loses no rows.
+    A table of the same name that holds another lake's rows is refused rather than taken over.
     """
     description = f"Reporting tables of the data set {lake.data_set}"
     create_database(lake.spark, lake.warehouse_schema, description, lake.folder("warehouse"))
-    table = _table(lake, name)
-    has_rows = lake.files.exists(table.folder)
-    if table.create_if_missing(types) and has_rows:
-        lake.spark.catalog.recoverPartitions(table.name)
+    for name, types in tables.items():
+        table = _table(lake, name)
+        if table.create_if_missing(types):
+            table.add_partitions(_files_of(table, types).folders())
+        elif table.registered_folder() != table.folder:
+            raise ValueError(f"{table.name} exists but is not stored in {table.folder}")
 
 
 def read_warehouse(lake: Lake, name: str) -> DataFrame:
     """A warehouse table as it is now, with the month columns first."""
-    qualified = _table(lake, name).name
-    lake.spark.catalog.refreshTable(qualified)
-    rows = lake.spark.table(qualified)
+    table = _table(lake, name)
+    table.refresh()
+    rows = lake.spark.table(table.name)
     return rows.select(*PICKUP_MONTH, *rows.drop(*PICKUP_MONTH).columns)
 
 
@@ -104,22 +106,17 @@ def load_table(lake: Lake, name: str, months: Sequence[Month]) -> None:
 
 
 def replace_months(lake: Lake, name: str, rows: DataFrame, months: Sequence[Month]) -> None:
-    """Make ``months`` of a warehouse table hold ``rows``, which must all lie in those months.
+    """Make ``months`` of a warehouse table hold their part of ``rows``, in the declared types.
 
-    The insert names no partition on purpose. With ``PARTITION (year = ..., month = ...)`` Spark
-    deletes the month before it starts writing; without, it swaps the month in after all tasks have
-    succeeded. The first form is used only to clear months that have no rows.
+    ``INSERT OVERWRITE`` alone would not be all or nothing: it deletes a named partition before it
+    starts to write, and an unnamed one in a commit that can stop halfway.
     """
     table = _table(lake, name)
-    columns = lake.spark.table(table.name).columns
-    filled = months_in(rows, PICKUP_MONTH)
-    if filled:
-        rows.select(*columns).write.insertInto(table.name, overwrite=True)
-    nulls = ", ".join(["NULL"] * (len(columns) - len(PICKUP_MONTH)))
-    for month in sorted(set(months) - set(filled)):
-        lake.spark.sql(
-            f"INSERT OVERWRITE {table.name} {table.partition(month)} SELECT {nulls} WHERE false"
-        )
+    stored = _files_of(table, dict(lake.spark.table(table.name).dtypes))
+    if months:
+        stored.rewrite(months, lambda _old_rows: rows)
+        table.add_partitions({month: stored.folder(month) for month in months})
+        table.refresh()
 
 
 def _table(lake: Lake, name: str) -> ExternalTable:
@@ -127,8 +124,13 @@ def _table(lake: Lake, name: str) -> ExternalTable:
     return ExternalTable(lake.spark, f"{lake.warehouse_schema}.{name}", folder, PICKUP_MONTH)
 
 
+def _files_of(table: ExternalTable, types: Mapping[str, str]) -> MonthTable:
+    return MonthTable(table.spark, table.folder, types, PICKUP_MONTH)
+
+
 def _checked(summary: Summary, rows: DataFrame) -> DataFrame:
+    """Gold has one file per month, so sorting within tasks is enough to keep months in order."""
     rule = " AND ".join(CONSTRAINTS[name] for name in summary.types if name in CONSTRAINTS)
     failure = F.raise_error(f"A row for {summary.name} breaks the rule {rule}")
     guarded = F.when(F.expr(rule), F.col("total_trips")).otherwise(failure)
-    return summary.in_storage_order(rows).withColumn("total_trips", guarded)
+    return rows.sortWithinPartitions(*summary.keys).withColumn("total_trips", guarded)

@@ -13,13 +13,22 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# What results and stored files depend on. The jobs apply these to whatever session they are given.
+REQUIRED_SETTINGS = {
+    # Meter times carry no zone. In any other, dates, hours and durations would depend on the
+    # machine and on its daylight-saving rules.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# What only speed and housekeeping depend on.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task sees few months. With a file open for each, it need not sort its rows to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles several hundred classes; the default cache of 100 would keep none of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,22 +42,20 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session with the library's ``SETTINGS``, overridden by ``settings``.
+    """Start or join a session with the ``RECOMMENDED_SETTINGS``, overridden by ``settings``.
 
     Memory, shuffle partitions, store connectors and the metastore belong to the deployment and
     are left to ``spark-submit``.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    merged = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
+    builder = SparkSession.builder.appName(app_name).config(map=merged)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session to UTC.
-
-    Meter times carry no zone. In any other zone, dates, hours and durations would depend on the
-    machine and on its daylight-saving rules.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def prepare(spark: SparkSession) -> None:
+    """Apply the ``REQUIRED_SETTINGS`` to a session that someone else may have started."""
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -56,6 +63,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 
     Every action runs to its end even if another fails; the first failure is then raised.
     """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -16,6 +16,7 @@ from meterlake.months import FIRST_REVISION, Month, SourceFile
 from meterlake.session import run_together
 from meterlake.sources.feeds import FILE_NAME, FILE_NAME_PATTERN, Copy, Feed
 from meterlake.sources.files import Files
+from meterlake.sources.tables import with_utc_times
 
 log = logging.getLogger(__name__)
 
@@ -115,10 +116,13 @@ class BronzeStore:
         self._files.write_text(f"{path}/{_RECEIPT}", copy.schema.json())
 
     def withdraw(self, file: SourceFile) -> None:
-        """From now on, ``read`` gives no rows for the file. The file itself is kept."""
-        if not self._files.exists(self._withdrawal(file)):
+        """Mark a file as no longer in force. The file itself is kept."""
+        if not self.is_withdrawn(file):
             self._files.write_text(self._withdrawal(file), self.key(file))
 
+    def is_withdrawn(self, file: SourceFile) -> bool:
+        return self._files.exists(self._withdrawal(file))
+
     def _withdrawal(self, file: SourceFile) -> str:
         return f"{self.folder()}/_withdrawn/{file}"
 
@@ -136,14 +140,12 @@ class BronzeStore:
         """
         layouts = defaultdict(list)
         for file in files:
-            in_force = not self._files.exists(self._withdrawal(file))
-            layouts[file.revision, self.schema(file), in_force].append(self.path(file))
+            layouts[file.revision, self.schema(file)].append(self.path(file))
         return [
-            self._spark.read.schema(schema)
+            self._spark.read.schema(with_utc_times(schema))
             .option("basePath", self.folder(revision))
             .parquet(*paths)
             .withColumns({"file_year": F.col("year"), "file_month": F.col("month")})
             .drop("year", "month")
-            .where(F.lit(in_force))
-            for (revision, schema, in_force), paths in layouts.items()
+            for (revision, schema), paths in layouts.items()
         ]

@@ -16,6 +16,7 @@ from meterlake.months import FIRST_REVISION, Month, SourceFile
 from meterlake.schemas import FILE_MONTH
 from meterlake.session import run_together
 from meterlake.sources.files import Files
+from meterlake.sources.tables import parquet_writer
 
 # The publisher's name for the file of a year and month.
 FILE_NAME = "yellow_tripdata_%04d-%02d.parquet"
@@ -39,6 +40,9 @@ class Feed(Protocol):
     def copy(self, files: Sequence[SourceFile], folder: str) -> list[Copy]:
         """Copy each of ``files`` to its own place below ``folder``."""
 
+    def read(self, files: Sequence[SourceFile]) -> list[DataFrame]:
+        """The rows of ``files`` with ``file_year`` and ``file_month``, in frames of one layout."""
+
 
 class TableFeed:
     """A table of many files, told apart by ``file_year``, ``file_month`` and any ``revision``."""
@@ -56,14 +60,17 @@ class TableFeed:
         """One scan and no shuffle, however many files are asked for."""
         # partitionBy strips its columns from the files, so it is given a column of its own.
         number = _file_number(*map(F.col, FILE_MONTH), self._revision.cast("bigint"))
-        rows = self._rows.where(in_files(self._revision, files)).withColumn("copy_of", number)
-        rows.write.partitionBy("copy_of").parquet(folder)
+        (rows,) = self.read(files)
+        parquet_writer(rows.withColumn("copy_of", number)).partitionBy("copy_of").parquet(folder)
         schema = self._rows.schema
         return [
             Copy(file, f"{folder}/copy_of={_file_number(*file.month, file.revision)}", schema)
             for file in files
         ]
 
+    def read(self, files: Sequence[SourceFile]) -> list[DataFrame]:
+        return [self._rows.where(in_files(self._revision, files))]
+
 
 class FolderFeed:
     """A folder of files with the publisher's names, each with its own schema.
@@ -85,11 +92,20 @@ class FolderFeed:
     def copy(self, files: Sequence[SourceFile], folder: str) -> list[Copy]:
         return run_together(self._spark, [partial(self._copy_one, file, folder) for file in files])
 
+    def read(self, files: Sequence[SourceFile]) -> list[DataFrame]:
+        return [
+            self._open(file).withColumns(dict(zip(FILE_MONTH, map(F.lit, file.month), strict=True)))
+            for file in files
+        ]
+
     def _copy_one(self, file: SourceFile, folder: str) -> Copy:
-        rows = self._spark.read.parquet(f"{self._path}/{FILE_NAME % file.month}")
-        rows.write.parquet(f"{folder}/{file}")
+        rows = self._open(file)
+        parquet_writer(rows).parquet(f"{folder}/{file}")
         return Copy(file, f"{folder}/{file}", rows.schema)
 
+    def _open(self, file: SourceFile) -> DataFrame:
+        return self._spark.read.parquet(f"{self._path}/{FILE_NAME % file.month}")
+
 
 def _file_number(year, month, revision):
     """Revision, year and month as the digits of one number, from integers or from columns."""

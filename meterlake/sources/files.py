@@ -71,18 +71,17 @@ class Files:
             raise OSError(f"Could not move {source} to {target}")
 
     @contextmanager
-    def own_folder(self, parent: str, *, keep_on_error: bool = False) -> Iterator[str]:
+    def own_folder(self, parent: str, keep_marker: str | None = None) -> Iterator[str]:
         """Create a folder with a new, random name below ``parent`` and remove it after use.
 
-        This is the only place where the library deletes anything itself.
+        It stays if it then holds a file named ``keep_marker``. This is the only place where the
+        library deletes anything itself.
         """
         folder = f"{parent}/{uuid.uuid4().hex}"
         store, located = self._locate(folder)
         store.mkdirs(located)
-        keep = keep_on_error
         try:
             yield folder
-            keep = False
         finally:
-            if not keep:
+            if not (keep_marker and self.exists(f"{folder}/{keep_marker}")):
                 store.delete(located, True)

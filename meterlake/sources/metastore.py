@@ -11,7 +11,6 @@ from meterlake.schemas import ddl
 
 log = logging.getLogger(__name__)
 
-FOLDER_PROPERTY = "meterlake.folder"
 DEPRECATED_PROPERTY = "meterlake.deprecated_partitions"
 
 
@@ -52,17 +51,21 @@ class ExternalTable:
             " OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({', '.join(self.partition_columns)})"
             f" LOCATION {literal(self.folder)}"
-            f" TBLPROPERTIES ({literal(FOLDER_PROPERTY)} = {literal(self.folder)})"
         )
         return True
 
-    def create_or_extend(self, types: Mapping[str, str]) -> None:
+    def create_or_update(self, types: Mapping[str, str]) -> None:
         """Add new columns in place. Known columns keep their type, and none is removed."""
         if not self.create_if_missing(types):
             known = {name.lower() for name in self.spark.table(self.name).columns}
             if new := {name: types[name] for name in types if name.lower() not in known}:
                 log.info("Adding columns to %s: %s", self.name, ", ".join(new))
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(new)})")
+                self._alter(f"ADD COLUMNS ({ddl(new)})")
+
+    def registered_folder(self) -> str:
+        """The folder that the catalog has on record for the table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {row.col_name: row.data_type for row in described}["Location"]
 
     def partitions(self) -> set[tuple[int, ...]]:
         """The registered partitions, each as its tuple of numbers."""
@@ -72,30 +75,41 @@ class ExternalTable:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
+    def add_partitions(self, folders: Mapping[tuple[int, ...], str]) -> None:
+        """Register, in one statement, those of the partitions that the table doesn't have yet."""
+        if folders:
+            added = (f"{self._clause(key)} LOCATION {literal(folders[key])}" for key in folders)
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+
+    def refresh(self) -> None:
+        """Make the session forget the files that it has listed for the table."""
+        self.spark.catalog.refreshTable(self.name)
+
     def sync_partitions(self, found: Mapping[tuple[int, ...], str]) -> None:
         """Bring the table in line with the partitions ``found`` in the store, and their folders.
 
-        New ones are added in one statement. Ones whose folder is gone are not dropped, but named
-        in the ``DEPRECATED_PROPERTY`` until they come back. If the table was registered over
-        another folder before, it is pointed at this one. Readers see the result on return.
+        New ones are added. Ones whose folder is gone are not dropped, but named in the
+        ``DEPRECATED_PROPERTY`` until they come back. If the table was registered over another
+        folder before, it is pointed at this one. Readers see the result on return.
         """
-        known, properties = self.partitions(), self.properties()
-        if properties.get(FOLDER_PROPERTY) != self.folder:
-            self._alter(f"SET LOCATION {literal(self.folder)}")
+        known = self.partitions()
+        if self.registered_folder() != self.folder:
             for values in sorted(known.intersection(found)):
-                self._alter(f"{self.partition(values)} SET LOCATION {literal(found[values])}")
-        if new := sorted(set(found) - known):
-            added = (f"{self.partition(key)} LOCATION {literal(found[key])}" for key in new)
-            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-        gone = ",".join("-".join(map(str, values)) for values in sorted(known - set(found)))
-        if gone:
-            log.warning("Partitions of %s that have vanished from the store: %s", self.name, gone)
-        for key, value in ((FOLDER_PROPERTY, self.folder), (DEPRECATED_PROPERTY, gone)):
-            if properties.get(key, "") != value:
-                self._alter(f"SET TBLPROPERTIES ({literal(key)} = {literal(value)})")
-        self.spark.catalog.refreshTable(self.name)
-
-    def partition(self, values: Sequence[int]) -> str:
+                self._alter(f"{self._clause(values)} SET LOCATION {literal(found[values])}")
+            self._alter(f"SET LOCATION {literal(self.folder)}")
+        self.add_partitions({values: found[values] for values in sorted(set(found) - known)})
+        if known:
+            self._deprecate(sorted(known - set(found)))
+        self.refresh()
+
+    def _deprecate(self, vanished: Sequence[tuple[int, ...]]) -> None:
+        names = ",".join("-".join(map(str, values)) for values in vanished)
+        if names:
+            log.warning("Partitions of %s that have vanished from the store: %s", self.name, names)
+        if self.properties().get(DEPRECATED_PROPERTY, "") != names:
+            self._alter(f"SET TBLPROPERTIES ({literal(DEPRECATED_PROPERTY)} = {literal(names)})")
+
+    def _clause(self, values: Sequence[int]) -> str:
         """The SQL clause that names a partition."""
         pairs = zip(self.partition_columns, values, strict=True)
         return f"PARTITION ({', '.join(f'{name} = {value:d}' for name, value in pairs)})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 import re
@@ -15,6 +16,7 @@ from meterlake.months import Month
 from meterlake.schemas import ddl
 from meterlake.session import run_together
 from meterlake.sources.files import Files
+from meterlake.sources.tables import parquet_writer
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,7 @@ class MonthTable:
         self._files = Files(spark)
 
     def folder(self, month: Month | tuple[str, str]) -> str:
+        """Where a month is stored. Year and month may also be glob patterns."""
         year_column, month_column = self.month_columns
         return f"{self.path}/{year_column}={month[0]}/{month_column}={month[1]}"
 
@@ -58,6 +61,10 @@ class MonthTable:
         found = map(_MONTH_FOLDER.search, self._files.glob(self.folder(("*", "*"))))
         return sorted(Month(int(match[1]), int(match[2])) for match in found if match)
 
+    def folders(self) -> dict[Month, str]:
+        """The folder of each month that was written, as the catalog needs them."""
+        return {month: self.folder(month) for month in self.months()}
+
     def read(self, months: Sequence[Month] | None = None) -> DataFrame:
         """The whole table, or only ``months``. What was never written reads as no rows."""
         if months is None:
@@ -99,17 +106,23 @@ class MonthTable:
         run_together(self.spark, [partial(self._take_files, stage, month) for month in months])
 
     def rewrite(self, months: Sequence[Month], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``months`` by ``change`` of their own rows.
+        """Replace ``months`` by ``change`` of their own rows, all or nothing.
 
-        Unlike in ``replace``, the old rows exist nowhere else, and Spark's commit removes a month
-        before it moves the new one in. So they are first copied aside, for ``recover``.
+        Spark's commit removes a month before it moves the new one in, so a stop in between would
+        lose it. The old rows are therefore copied aside first. They are restored at once if the
+        write fails, and by ``recover`` if the whole application was lost.
         """
         self.recover(months)
-        with self._files.own_folder(f"{self.path}/_rewrites", keep_on_error=True) as folder:
+        with self._files.own_folder(f"{self.path}/_rewrites", keep_marker="_OPEN") as folder:
             backup = self._at(f"{folder}/rows")
-            self._writer(self.read(months)).parquet(backup.path)
-            self._files.write_text(f"{folder}/_OPEN", "")
-            self._overwrite(change(backup.read(months)), months)
+            if any(map(self.has, months)):
+                self._writer(self.read(months)).parquet(backup.path)
+            self._files.write_text(f"{folder}/_OPEN", json.dumps(months))
+            try:
+                self._overwrite(change(backup.read(months)), months)
+            except Exception:
+                self.recover(months)
+                raise
             self._files.move(f"{folder}/_OPEN", f"{folder}/_CLOSED")
 
     def recover(self, months: Sequence[Month] | None = None) -> None:
@@ -119,11 +132,10 @@ class MonthTable:
         """
         for marker in self._files.glob(f"{self.path}/_rewrites/*/_OPEN"):
             folder = posixpath.dirname(marker)
-            backup = self._at(f"{folder}/rows")
-            saved = backup.months()
+            saved = [Month(*month) for month in json.loads(self._files.read_text(marker))]
             if months is None or set(saved) & set(months):
                 log.warning("Restoring %d months of %s from %s", len(saved), self.path, folder)
-                self._overwrite(backup.read(saved), saved)
+                self._overwrite(self._at(f"{folder}/rows").read(saved), saved)
                 self._files.move(marker, f"{folder}/_CLOSED")
 
     def _overwrite(self, rows: DataFrame, months: Sequence[Month]) -> None:
@@ -155,7 +167,7 @@ class MonthTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items())
-        return rows.selectExpr(*casts).write.partitionBy(*self.month_columns)
+        return parquet_writer(rows.selectExpr(*casts)).partitionBy(*self.month_columns)
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.types.items())

@@ -1,25 +1,58 @@
-"""Reading the input tables, each of which is ``NAME.parquet`` in one folder."""
+"""Reading and writing Parquet. An input table is ``NAME.parquet``: a file or a folder of files."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from meterlake.months import Month
-from meterlake.schemas import FILE_MONTH
-from meterlake.session import use_utc
+from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP
+from meterlake.session import prepare
 
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    # Nearly every trip has times of its own, so a dictionary would be built only to be given up.
+    f"parquet.enable.dictionary#{PICKUP}": "false",
+    f"parquet.enable.dictionary#{DROPOFF}": "false",
+}
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, which may be a single file or a folder of files."""
-    use_utc(spark)
+
+def read_as_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` with exactly the types that it was written with, for copying it."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` with its zone-less times taken as UTC, for computing with it."""
+    schema = with_utc_times(read_as_published(spark, data_dir, name).schema)
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+
+
+def with_utc_times(schema: StructType) -> StructType:
+    """The schema that makes a Parquet reader take zone-less times as UTC.
+
+    Both types store the same number, so this is free, while a cast consults the zone's rules for
+    every value.
+    """
+    zoneless = TimestampNTZType()
+    return StructType(
+        [
+            StructField(field.name, TimestampType()) if field.dataType == zoneless else field
+            for field in schema
+        ]
+    )
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer with the compression and encodings that all of the lake's files have."""
+    return rows.write.options(**_PARQUET_OPTIONS)
+
+
 def months_in(rows: DataFrame, columns: Sequence[str] = FILE_MONTH) -> list[Month]:
     """The distinct months in two columns, in order. The calendar bounds their number."""
     return sorted(Month(*row) for row in rows.select(*columns).distinct().collect())

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions import rules
 from meterlake.functions.numbers import finite_sum
@@ -20,10 +19,13 @@ from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
-from meterlake.streaming.sinks import stream_job, upsert
+from meterlake.streaming.sinks import StreamJob, upsert
 
 LIVE_DAILY_SUMMARY = f"live_{DAILY.name}"
 
+# Enough for a few hundred groups a month: tasks combine their rows before they reach the state.
+_FEW_STATE_PARTITIONS = 2
+
 # The monitor's counters, each with the source column that it watches.
 _MISSING_COUNTERS = {
     "missing_pickups": PICKUP,
@@ -36,7 +38,7 @@ _MISSING_COUNTERS = {
 _RANGE_COUNTERS = {"negative_totals": "total_amount", "nonpositive_distances": "trip_distance"}
 
 
-def track_hourly_demand(lake: Lake, source: DataFrame) -> DataStreamWriter:
+def track_hourly_demand(lake: Lake, source: DataFrame) -> StreamJob:
     """Keep Gold's hourly demand current. With 168 groups a month, no watermark is needed."""
     hourly = HOURLY.of_trips(clean_trips(source))
     return _upserting(lake, HOURLY.name, hourly, lake.gold(HOURLY), HOURLY.keys)
@@ -50,12 +52,12 @@ def vendor_monitor_table(lake: Lake) -> MonthTable:
     return MonthTable(lake.spark, path, {**types, "status": "string"}, FILE_MONTH)
 
 
-def monitor_quality(lake: Lake, source: DataFrame) -> DataStreamWriter:
+def monitor_quality(lake: Lake, source: DataFrame) -> StreamJob:
     """Apply the Bronze checks to all arriving rows, so that a bad feed shows before it ends."""
     rows = standardize(source)
     keys = (*FILE_MONTH, "vendorid")
     missing = (
-        F.count_if(quality.is_missing(F.col(column), rows.schema[column].dataType)).alias(counter)
+        F.count_if(quality.is_missing(column, rows.schema[column].dataType)).alias(counter)
         for counter, column in _MISSING_COUNTERS.items()
     )
     out_of_range = (
@@ -84,9 +86,7 @@ def zone_windows_table(lake: Lake) -> MonthTable:
     return MonthTable(lake.spark, f"{lake.folder('gold')}/zone_windows", types, PICKUP_MONTH)
 
 
-def track_zone_windows(
-    lake: Lake, source: DataFrame, max_lateness: str | None = None
-) -> DataStreamWriter:
+def track_zone_windows(lake: Lake, source: DataFrame, max_lateness: str | None = None) -> StreamJob:
     """Count each zone's pickups in one-hour windows that start every half hour.
 
     Open windows are published too, and corrected as more trips come. By default no trip is too
@@ -114,10 +114,11 @@ def track_zone_windows(
         )
         .select(*table.types)
     )
-    return _upserting(lake, "zone_windows", windows, table, ("window_start", "pulocationid"))
+    keys = ("window_start", "pulocationid")
+    return _upserting(lake, "zone_windows", windows, table, keys, state_partitions=None)
 
 
-def follow_revisions(lake: Lake, *sources: DataFrame) -> DataStreamWriter:
+def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
     """Keep the warehouse table ``LIVE_DAILY_SUMMARY`` on each month's highest revision so far.
 
     A source without a ``revision`` column holds first publications. The state has up to eight rows
@@ -134,15 +135,15 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> DataStreamWriter:
     )
     keys = (*DAILY.keys, "revision")
     per_file = totals(rows, keys).select(*keys, *measures())
-    warehouse.ensure_table(lake, LIVE_DAILY_SUMMARY, dict(per_file.dtypes))
+    warehouse.ensure_tables(lake, {LIVE_DAILY_SUMMARY: dict(per_file.dtypes)})
 
     def publish(files: DataFrame, _token: str) -> None:
         newest = F.max("revision").over(Window.partitionBy(*PICKUP_MONTH))
         current = files.withColumn("newest", newest).where(F.col("revision") == F.col("newest"))
-        summary = DAILY.in_storage_order(current.dropna(subset="pickup_dayofweek"))
+        summary = current.dropna(subset="pickup_dayofweek").sortWithinPartitions(*DAILY.keys)
         warehouse.replace_months(lake, LIVE_DAILY_SUMMARY, summary, months_in(files, PICKUP_MONTH))
 
-    return stream_job(lake, LIVE_DAILY_SUMMARY, per_file, "complete", publish)
+    return StreamJob(lake, LIVE_DAILY_SUMMARY, per_file, "complete", publish, _FEW_STATE_PARTITIONS)
 
 
 def _with_revision(source: DataFrame) -> DataFrame:
@@ -151,7 +152,16 @@ def _with_revision(source: DataFrame) -> DataFrame:
 
 
 def _upserting(
-    lake: Lake, name: str, groups: DataFrame, table: MonthTable, keys: Sequence[str]
-) -> DataStreamWriter:
+    lake: Lake,
+    name: str,
+    groups: DataFrame,
+    table: MonthTable,
+    keys: Sequence[str],
+    state_partitions: int | None = _FEW_STATE_PARTITIONS,
+) -> StreamJob:
     """A batch holds the new values of its groups, not increments, so a replay does no harm."""
-    return stream_job(lake, name, groups, "update", lambda batch, _: upsert(table, batch, keys))
+
+    def store(changed: DataFrame, _token: str) -> None:
+        upsert(table, changed, keys)
+
+    return StreamJob(lake, name, groups, "update", store, state_partitions)

@@ -6,17 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, RAW_TYPES, ddl
+from meterlake.schemas import FILE_MONTH, RAW_TYPES, ddl
 from meterlake.sources.files import Files
 from meterlake.sources.scratch import new_folder
+from meterlake.sources.tables import parquet_writer
+from meterlake.streaming.sinks import StreamJob
 
 # The columns that the stream jobs need, as the publisher usually types them.
-ARRIVAL_SCHEMA = ddl(
-    RAW_TYPES | dict.fromkeys((PICKUP, DROPOFF), "timestamp_ntz") | dict.fromkeys(FILE_MONTH, "int")
-)
+ARRIVAL_SCHEMA = ddl(RAW_TYPES | dict.fromkeys(FILE_MONTH, "int"))
 
 
 def arrivals(
@@ -36,11 +35,6 @@ def arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Start ``job`` from its checkpoint, process all that has arrived, and stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
-
-
 class Replay:
     """An archived table, dealt at random into deliveries that reach an inbox one at a time.
 
@@ -53,7 +47,7 @@ class Replay:
         self._files = Files(spark)
         self._folder = new_folder(spark, "replay")
         dealt = archive.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        parquet_writer(dealt).partitionBy("delivery").parquet(f"{self._folder}/waiting")
         self._files.make_folder(f"{self._folder}/inbox")
         self.stream = arrivals(spark, f"{self._folder}/inbox", archive.schema)
 
@@ -63,9 +57,9 @@ class Replay:
             self._files.move(waiting, f"{self._folder}/inbox/{number}")
 
 
-def replay(job: DataStreamWriter, archives: Sequence[Replay], deliveries: int) -> None:
+def replay(job: StreamJob, archives: Sequence[Replay], deliveries: int) -> None:
     """Run ``job`` over the deliveries, stopping it after each and restarting it for the next."""
     for number in range(deliveries):
         for archive in archives:
             archive.deliver(number)
-        catch_up(job)
+        job.catch_up()

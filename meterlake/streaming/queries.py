@@ -10,16 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from meterlake.plans.warehouse import read_warehouse
 from meterlake.operators.summaries import HOURLY
+from meterlake.plans.warehouse import read_warehouse
 from meterlake.reports.measures import trips_and_revenue
 from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import read_table
 from meterlake.streaming import aggregates, trips
 from meterlake.streaming.inbox import Replay, replay
+from meterlake.streaming.sinks import StreamJob
 
 DELIVERIES = 3
 
@@ -62,7 +62,7 @@ def stream_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., DataStreamWriter],
+    job: Callable[..., StreamJob],
     tables: tuple[str, ...] = ("raw_trips",),
 ) -> Lake:
     needed = {*FILE_MONTH, *SOURCE_COLUMNS, "revision"}

@@ -1,39 +1,68 @@
-"""Batch handlers that can be replayed, which makes a stream's output exactly-once."""
+"""Stream jobs whose batch handlers can be replayed, which makes their output exactly-once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.matching import join_on_values
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
+from meterlake.sources.scratch import cached
 from meterlake.sources.tables import months_in
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def stream_job(
-    lake: Lake, name: str, rows: DataFrame, mode: str, handle: Callable[[DataFrame, str], None]
-) -> DataStreamWriter:
-    """A job, yet to be started, that calls ``handle(batch, token)`` and keeps its progress in the
-    lake.
+
+@dataclass(frozen=True)
+class StreamJob:
+    """Calls ``handle(batch, token)`` for each batch of ``rows``; keeps its progress in the lake.
 
     The batch is cached for the call. The token is the same when a batch is replayed after a stop,
     and differs for every other batch, even if the job is begun anew with another checkpoint.
+
+    A stream keeps one state store per shuffle partition for life, and commits each of them in
+    every batch. ``state_partitions`` spares a job with few groups the thousands of partitions that
+    suit the session's batch jobs.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
+    lake: Lake
+    name: str
+    rows: DataFrame
+    output_mode: str
+    handle: Callable[[DataFrame, str], None]
+    state_partitions: int | None = None
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start from the checkpoint, with the arguments of ``DataStreamWriter.trigger``."""
+        writer = (
+            self.rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.lake.folder('runs')}/streams/{self.name}")
+            .foreachBatch(self._handle_batch)
+            .trigger(**trigger)
+        )
+        if not self.state_partitions:
+            return writer.start()
+        # A stream takes a copy of the session's settings as it starts.
+        settings = self.lake.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
         try:
-            handle(batch, f"{name}-{query_id}/{batch_id}")
+            return writer.start()
         finally:
-            batch.unpersist()
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+    def catch_up(self) -> None:
+        """Start from the checkpoint, process all that has arrived, and stop."""
+        self.start(availableNow=True).awaitTermination()
 
-    checkpoint = f"{lake.folder('runs')}/streams/{name}"
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(handle_cached)
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(batch):
+            self.handle(batch, f"{self.name}-{query_id}/{batch_id}")
 
 
 def upsert(table: MonthTable, changed: DataFrame, keys: Sequence[str]) -> None:

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions import rules
 from meterlake.operators.cleaning import as_silver, clean_trips, standardize, strays
@@ -16,10 +15,10 @@ from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
-from meterlake.streaming.sinks import stream_job
+from meterlake.streaming.sinks import StreamJob
 
 
-def ingest_silver(lake: Lake, source: DataFrame) -> DataStreamWriter:
+def ingest_silver(lake: Lake, source: DataFrame) -> StreamJob:
     """Append arriving clean trips to Silver, and strays to their table, exactly once.
 
     These are the tables of the batch load, so Gold builds, merges and compaction work on them.
@@ -33,7 +32,7 @@ def ingest_silver(lake: Lake, source: DataFrame) -> DataStreamWriter:
         run_together(lake.spark, appends)
 
     passing = standardize(source).where(rules.passes()).select(*FILE_MONTH, *SOURCE_COLUMNS)
-    return stream_job(lake, "silver", passing, "append", store)
+    return StreamJob(lake, "silver", passing, "append", store)
 
 
 def distinct_trips_table(lake: Lake) -> MonthTable:
@@ -42,7 +41,7 @@ def distinct_trips_table(lake: Lake) -> MonthTable:
     return MonthTable(lake.spark, f"{lake.folder('silver')}_distinct", types, PICKUP_MONTH)
 
 
-def keep_distinct_trips(lake: Lake, source: DataFrame) -> DataStreamWriter:
+def keep_distinct_trips(lake: Lake, source: DataFrame) -> StreamJob:
     """Store each passing trip with a pickup once, however late it or its copies arrive.
 
     Without a bound on lateness, ``dropDuplicates`` would hold every trip ever seen in the state
@@ -62,4 +61,4 @@ def keep_distinct_trips(lake: Lake, source: DataFrame) -> DataStreamWriter:
         .withColumns({"pickup_year": F.year(PICKUP), "pickup_month": F.month(PICKUP)})
         .select(*table.types)
     )
-    return stream_job(lake, "distinct_trips", trips, "append", store)
+    return StreamJob(lake, "distinct_trips", trips, "append", store)

@@ -106,6 +106,12 @@ def test_unknown_tables_and_unbuilt_months_are_refused(lake):
     assert (trips_in(lake, DAILY), trips_in(lake, HOURLY)) == (1, 0)
 
 
+def test_the_warehouse_of_another_lake_is_not_taken_over(lake, tmp_path):
+    warehouse.set_up_warehouse(lake)
+    with pytest.raises(ValueError, match="is not stored in"):
+        warehouse.set_up_warehouse(same_names_at(lake, tmp_path))
+
+
 def test_the_warehouse_survives_the_loss_of_the_catalog(spark, lake, tmp_path):
     before = same_names_at(lake, tmp_path)
     store_gold(before, trip())

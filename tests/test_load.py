@@ -10,6 +10,7 @@ from meterlake import FolderFeed, Gate, Task, backfill, run_month, withdraw_mont
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans import accounting, gold
 from meterlake.plans.landing import land_month
+from meterlake.plans.ledger import run_history
 from meterlake.plans.queries import lake_with_warehouse
 from meterlake.plans.requests import serve_requests
 from meterlake.plans.silver import build_silver_month, check_silver_month
@@ -75,6 +76,21 @@ def test_a_failed_run_continues_at_the_task_that_failed(spark, lake, monkeypatch
     assert read_warehouse(lake, HOURLY.name).count() == 2
 
 
+def test_a_stopped_run_does_not_publish_a_reissue_that_it_never_checked(spark, lake):
+    run_month(lake, feed(spark, trip()), 2024, 2, Gate.FAIL, until=Task.CHECK)
+    faulty = feed(spark, trip(seconds=None), revision=2)
+    backfill(lake, faulty, gate=Gate.FAIL, until=Task.SILVER)
+    resumed = run_month(lake, feed(spark), 2024, 2, Gate.FAIL, until=Task.GOLD_DAILY)
+    assert resumed.blocked == [FEBRUARY] and lake.gold(DAILY).months() == []
+    history = run_history(lake).where("run = 'load-2024-02-fail' AND task = 'bronze'")
+    assert_rows(history.select("attempt", "outcome"), [(1, '["2024-02r1"]'), (2, '["2024-02r2"]')])
+
+
+def test_gold_is_not_built_from_a_month_that_silver_never_had(lake):
+    with pytest.raises(FileNotFoundError, match="2024-02"):
+        gold.build_gold_month(lake, 2024, 2)
+
+
 def test_the_gate_holds_back_only_months_with_warnings(spark, lake):
     result = backfill(lake, feed(spark, *ROWS), FEBRUARY, MARCH, gate=Gate.FAIL)
     assert (result.published, result.blocked) == ([MARCH], [FEBRUARY])

@@ -14,8 +14,8 @@ from tests.compare import assert_rows
 OLD = [(2024, 1, "january"), (2024, 2, "february"), (2024, 2, "february")]
 
 
-class Stop(Exception):
-    """Stands in for a job that is killed."""
+class Stop(BaseException):
+    """Stands in for a job that is killed, so that no ``except Exception`` gets to clean up."""
 
 
 @pytest.fixture
@@ -103,3 +103,15 @@ def test_an_old_backup_never_overwrites_a_later_load(table, rows):
     table.replace(rows((2024, 1, "reloaded")), [JANUARY])
     table.recover()
     assert_rows(table.read(), [(2024, 1, "reloaded"), *OLD[1:]])
+
+
+def test_a_rewrite_that_fails_in_its_commit_is_undone_at_once(table, rows):
+    def lose_february_and_gain_march(_rows):
+        for file in parquet_files(table.folder(FEBRUARY)):
+            file.unlink()
+        rows((2024, 3, "half")).select("note").write.parquet(table.folder(MARCH))
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        table.rewrite([FEBRUARY, MARCH], lose_february_and_gain_march)
+    assert_rows(table.read(), OLD)

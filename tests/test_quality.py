@@ -48,6 +48,12 @@ def test_range_violations_do_not_change_the_status(spark):
     assert report.status == "PASSED"
 
 
+def test_rules_of_the_caller_are_counted_but_do_not_change_the_status(spark):
+    rows = source(spark, trip(), trip(tip_amount=99.0), trip(tip_amount=None))
+    report = check(rows, "Bronze", conditions={"modest tip": "tip_amount <= fare_amount"})
+    assert (report.rule_counts, report.status) == ({"modest tip": 1}, "PASSED")
+
+
 def test_no_rows_pass(spark):
     report = check(source(spark), "Bronze")
     assert (report.total_rows, report.status) == (0, "PASSED")

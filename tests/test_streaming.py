@@ -14,7 +14,7 @@ from meterlake.plans.gold import build_gold_month
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.sources.month_table import MonthTable
 from meterlake.streaming import aggregates, trips
-from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals, catch_up
+from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals
 from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, parquet_files, raw_table, trip
 from tests.compare import assert_rows
 
@@ -44,7 +44,7 @@ def run_and_fail_after(job, method, monkeypatch):
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(MonthTable, method, write_then_fail)
-        catch_up(job)
+        job.catch_up()
 
 
 def test_a_replayed_batch_adds_no_trips(lake, inbox, monkeypatch):
@@ -52,7 +52,7 @@ def test_a_replayed_batch_adds_no_trips(lake, inbox, monkeypatch):
     inbox.drop(trip(), trip(), trip("2024-01-31 23:00:00", file=FEBRUARY))
     run_and_fail_after(job, "append_once", monkeypatch)
     inbox.drop(trip())
-    catch_up(job)
+    job.catch_up()
     assert_rows(lake.strays.read().select("file_month", "reason"), [(2, "late")])
     build_gold_month(lake, 2024, 2)
     assert_rows(lake.gold(DAILY).read().select("pickup_month", "total_trips"), [(2, 3)])
@@ -61,11 +61,11 @@ def test_a_replayed_batch_adds_no_trips(lake, inbox, monkeypatch):
 def test_a_replayed_batch_is_counted_once_and_touches_only_its_months(lake, inbox, monkeypatch):
     job, table = aggregates.track_hourly_demand(lake, inbox.stream), lake.gold(HOURLY)
     inbox.drop(trip("2024-01-10 08:00:00"), trip(), trip("2024-02-04 11:00:00"))
-    catch_up(job)
+    job.catch_up()
     january = parquet_files(table.folder(JANUARY))
     inbox.drop(trip())
     run_and_fail_after(job, "rewrite", monkeypatch)
-    catch_up(job)
+    job.catch_up()
     counts = table.read().select("pickup_month", "pickup_hour", "total_trips")
     assert_rows(counts, [(1, 8, 1), (2, 10, 2), (2, 11, 1)])
     assert parquet_files(table.folder(JANUARY)) == january
@@ -75,10 +75,10 @@ def test_copies_are_recognized_across_batches_and_files(lake, inbox):
     job = trips.keep_distinct_trips(lake, inbox.stream)
     odd = trip(vendorid=None, tip_amount=NAN, fare_amount=0.0)
     inbox.drop(trip(), trip(), odd, trip(pickup=None))
-    catch_up(job)
+    job.catch_up()
     very_late = trip("2002-06-01 10:00:00", file=MARCH)
     inbox.drop(trip(file=MARCH), odd | {"fare_amount": -0.0}, trip(passenger_count=1.5), very_late)
-    catch_up(job)
+    job.catch_up()
     assert trips.distinct_trips_table(lake).read().count() == 4
 
 
@@ -86,7 +86,7 @@ def test_the_monitor_publishes_after_every_batch(lake, inbox):
     job = aggregates.monitor_quality(lake, inbox.stream)
     for row, expected in [(trip(), (1, "PASSED")), (trip(pickup=None), (2, "WARNINGS"))]:
         inbox.drop(row)
-        catch_up(job)
+        job.catch_up()
         counts = aggregates.vendor_monitor_table(lake).read()
         assert_rows(counts.select("total_rows", "status"), [expected])
 
@@ -102,6 +102,12 @@ def test_only_a_newer_revision_replaces_a_month(lake, inbox):
         (4, [monday | {"total_amount": 0.0}], []),
     ]:
         inbox.drop(*rows, revision=revision)
-        catch_up(job)
+        job.catch_up()
         stored = read_warehouse(lake, aggregates.LIVE_DAILY_SUMMARY)
         assert_rows(stored.select("pickup_dayofweek", "revision", "total_trips"), expected)
+
+
+def test_a_stream_leaves_the_partitions_of_its_session_as_they_were(spark, lake, inbox):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    aggregates.track_hourly_demand(lake, inbox.stream).catch_up()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
