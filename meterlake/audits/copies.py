@@ -7,15 +7,21 @@ and 0 equals -0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import rules
-from meterlake.functions.numbers import finite, is_finite
+from meterlake.functions.numbers import add_up, finite, is_finite
 from meterlake.functions.times import in_files, in_months, month_index, month_label
+from meterlake.months import Month
 from meterlake.operators.cleaning import standardize
 from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, ROUTE, SOURCE_COLUMNS
 from meterlake.sources.feeds import TableFeed
+from meterlake.sources.tables import months_in
+
+_MONTHS_PER_MASK = 64
 
 
 def duplicates(source: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def duplicates(source: DataFrame) -> DataFrame:
         .groupBy(*SOURCE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct(file).alias("file_count"),
+            _distinct_months(file, months_in(source)).alias("file_count"),
             F.min(file).alias("first_file"),
             F.max(file).alias("last_file"),
         )
@@ -35,6 +41,19 @@ def duplicates(source: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_months(index: Column, months: Sequence[Month]) -> Column:
+    """Aggregate: how many of ``months`` occur as the ``month_index``, by one bit for each.
+
+    ``count_distinct`` would shuffle all records a second time.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(index, _MONTHS_PER_MASK))
+    masks = (
+        F.bit_or(F.when(F.floor(index / _MONTHS_PER_MASK) == number, bit).otherwise(0))
+        for number in sorted({month.number // _MONTHS_PER_MASK for month in months})
+    )
+    return add_up([F.lit(0).cast("bigint"), *map(F.bit_count, masks)])
+
+
 def voided_revenue(source: DataFrame) -> DataFrame:
     """Per month, the revenue in Gold that was later reversed.
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import rules
 from meterlake.functions.numbers import finite, itemized_total
-from meterlake.functions.times import MINUTE_MICROS, SECOND_MICROS, floor_to
+from meterlake.functions.times import DAY_MICROS, MINUTE_MICROS, SECOND_MICROS, floor_to
 from meterlake.operators.cleaning import standardize
 from meterlake.operators.ranking import top_per_group
 from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP
+from meterlake.sources.scratch import checkpointed, written
 
 HALF_A_CENT = 0.005
 
-# Silences are looked for within each minute, then between the minutes of a day, then between days.
-_PERIODS = (MINUTE_MICROS, 24 * 60 * MINUTE_MICROS)
+_PERIOD_MICROS = 5 * MINUTE_MICROS
 
 
 def scorecard(source: DataFrame) -> DataFrame:
@@ -44,37 +44,49 @@ def scorecard(source: DataFrame) -> DataFrame:
 def longest_gaps(trips: DataFrame, count: int = 10) -> DataFrame:
     """Each vendor's ``count`` longest stretches between one pickup and the next.
 
-    One vendor may have most of the trips, so its pickups are never put in order as a whole. They
-    are ordered within a short period, which is then stood in for by its first and last pickup.
+    One vendor may have most of the trips, so its pickups are never put in order as a whole. Every
+    five minutes are reduced to their first and last pickup, which gives all gaps between those
+    periods. Single pickups are shuffled only for the periods that could hide a longer gap.
     """
-    moment = F.unix_micros(PICKUP)
-    spans = (
+    pickups = (
         trips.dropna(subset="vendorid")
-        .select("vendorid", moment.alias("first"))
-        .distinct()
-        .withColumn("last", F.col("first"))
+        .select("vendorid", *(F.unix_micros(PICKUP).alias(end) for end in ("first", "last")))
+        .withColumn("period", floor_to(F.col("first"), _PERIOD_MICROS))
     )
-    levels = []
-    for period in _PERIODS:
-        spans = spans.withColumn("period", floor_to(F.col("first"), period))
-        levels.append(_gaps_between(spans, "vendorid", "period"))
-        spans = spans.groupBy("vendorid", "period").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
-    gaps = _gaps_between(spans, "vendorid")
-    for level in levels:
-        gaps = gaps.union(level)
-    length = F.col("end") - F.col("start")
-    return top_per_group(gaps, ["vendorid"], [length.desc(), "start"], count, "gap_rank").select(
+    periods = checkpointed(_spans(pickups, "period"))
+    periods = periods.withColumn("day", floor_to(F.col("period"), DAY_MICROS))
+    between_periods = _gaps(periods, "day").union(_gaps(_spans(periods, "day")))
+    candidates = checkpointed(_longest(between_periods, count))
+
+    to_beat = candidates.where(F.col("gap_rank") == count).select("vendorid", "length")
+    suspects = (
+        periods.join(to_beat, "vendorid", "left")
+        .where(F.col("last") - F.col("first") >= F.coalesce("length", F.lit(1)))
+        .select("vendorid", "period")
+    )
+    suspects = written(suspects, "busy-periods")
+    hidden = _gaps(pickups.join(suspects, suspects.columns, "left_semi").distinct(), "period")
+    return _longest(candidates.drop("gap_rank").unionByName(hidden), count).select(
         "vendorid",
         "gap_rank",
         F.timestamp_micros("start").alias("gap_start"),
-        F.timestamp_micros("end").alias("gap_end"),
-        (length / SECOND_MICROS).alias("gap_seconds"),
+        F.timestamp_micros(F.col("start") + F.col("length")).alias("gap_end"),
+        (F.col("length") / SECOND_MICROS).alias("gap_seconds"),
     )
 
 
-def _gaps_between(spans: DataFrame, *within: str) -> DataFrame:
-    previous_end = F.lag("last").over(Window.partitionBy(*within).orderBy("first"))
-    gaps = spans.select("vendorid", previous_end.alias("start"), F.col("first").alias("end"))
-    return gaps.dropna(subset="start")
+def _spans(shorter: DataFrame, period: str) -> DataFrame:
+    """Each vendor's ``first`` and ``last`` pickup per ``period``."""
+    ends = (F.min("first").alias("first"), F.max("last").alias("last"))
+    return shorter.groupBy("vendorid", period).agg(*ends)
+
+
+def _gaps(spans: DataFrame, *within: str) -> DataFrame:
+    """The ``start`` and ``length`` of the silence after each span but the last."""
+    next_first = F.lead("first").over(Window.partitionBy("vendorid", *within).orderBy("first"))
+    length = (next_first - F.col("last")).alias("length")
+    return spans.select("vendorid", F.col("last").alias("start"), length).dropna(subset="length")
+
+
+def _longest(gaps: DataFrame, count: int) -> DataFrame:
+    return top_per_group(gaps, ["vendorid"], [F.desc("length"), "start"], count, "gap_rank")

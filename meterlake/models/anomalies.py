@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import rules
-from meterlake.functions.numbers import add_up, finite, itemized_total
+from meterlake.functions.numbers import add_up, finite, is_finite, itemized_total
 from meterlake.functions.times import is_weekend, month_index
 from meterlake.models.tariff import METERED_RATE, monthly_tariffs
 from meterlake.operators.cleaning import enrich, standardize
@@ -47,11 +47,12 @@ class Signal(NamedTuple):
     required: bool = True
 
     def group_key(self) -> Column:
-        return F.xxhash64(F.lit(0), *(F.array(part, F.isnull(part).cast("int")) for part in self.group))
+        """One number per group. Hashes skip nulls, so their places are hashed too."""
+        return F.xxhash64(F.lit(0), *self.group, *map(F.isnull, self.group))
 
 
 class NormalTrips(NamedTuple):
-    """The learned model: the tariffs, and the ``centre`` and ``spread`` per signal and group."""
+    """The learned model: the tariffs, and a ``norm`` (centre and spread) per signal and group."""
 
     tariffs: DataFrame
     norms: DataFrame
@@ -80,28 +81,32 @@ def signals() -> dict[str, Signal]:
 
 def learn(trips: DataFrame) -> NormalTrips:
     """Learn what is normal from ``clean_trips``. The model's size follows zones and months."""
-    tariffs = monthly_tariffs(trips).select(*PICKUP_MONTH, "base_fare", "per_mile", "per_minute")
-    tariffs = written(tariffs.withColumnsRenamed(dict(zip(PICKUP_MONTH, FILE_MONTH))), "tariffs")
+    prices = ("base_fare", "per_mile", "per_minute")
+    tariffs = monthly_tariffs(trips).select(*PICKUP_MONTH, *prices).toDF(*FILE_MONTH, *prices)
+    tariffs = written(tariffs, "tariffs")
     readings = [
         F.struct(
             F.lit(number).alias("signal"),
             signal.group_key().alias("group"),
-            F.rint(finite(signal.value) / (signal.least_spread * _RESOLUTION)).alias("steps"),
+            F.rint(signal.value / (signal.least_spread * _RESOLUTION)).alias("steps"),
         )
         for number, signal in enumerate(signals().values())
     ]
     values = trips.join(tariffs, list(FILE_MONTH), "left").select(F.inline(F.array(*readings)))
     quartiles = exact_percentiles(
-        values, ["signal", "group"], "steps", {"lower": 25, "middle": 50, "upper": 75}
+        values.where(is_finite("steps")),
+        ["signal", "group"],
+        "steps",
+        {"lower": 25, "middle": 50, "upper": 75},
     )
     spread = (F.col("upper") - F.col("lower")) * _RESOLUTION / _QUARTILE_RANGE_IN_SIGMAS
     # Centre and spread are in units of the signal's least spread.
-    norms = quartiles.where(F.col("value_count") >= _MIN_GROUP_TRIPS).select(
-        "signal",
-        "group",
+    norm = F.struct(
         (F.col("middle") * _RESOLUTION).alias("centre"),
         F.greatest(spread, F.lit(1.0)).alias("spread"),
     )
+    large_enough = quartiles.where(F.col("value_count") >= _MIN_GROUP_TRIPS)
+    norms = large_enough.select("signal", "group", norm.alias("norm"))
     return NormalTrips(tariffs, written(norms, "trip-norms"))
 
 
@@ -111,27 +116,35 @@ def score(model: NormalTrips, source: DataFrame) -> DataFrame:
     ``anomaly_score`` is the root of the summed squared deviations, ``is_anomaly`` says whether it
     reaches ``ANOMALY_THRESHOLD``, and ``main_signal`` names the largest deviation.
     """
-    rows = enrich(standardize(source)).join(model.tariffs, list(FILE_MONTH), "left")
-    names = []
-    for number, (name, signal) in enumerate(signals().items()):
-        norms = model.norms.where(F.col("signal") == number).drop("signal")
-        value = F.col("value")
-        distance = F.abs(value / signal.least_spread - F.col("centre")) / F.col("spread")
-        deviation = F.when(value.isNull(), FAULT_DEVIATION if signal.required else 0.0).otherwise(
-            F.least(F.coalesce(distance, F.lit(0.0)), F.lit(FAULT_DEVIATION))
+    named, shown = signals(), (*FILE_MONTH, *SOURCE_COLUMNS)
+    values = F.array(*(signal.value / signal.least_spread for signal in named.values()))
+    rows = (
+        enrich(standardize(source))
+        .join(model.tariffs, list(FILE_MONTH), "left")
+        .select(
+            F.struct(*shown).alias("trip"),
+            F.transform(values, finite).alias("values"),
+            F.array(*(signal.group_key() for signal in named.values())).alias("groups"),
         )
-        rows = (
-            rows.withColumns({"group": signal.group_key(), "value": finite(signal.value)})
-            .join(norms, "group", "left")
-            .select(*rows.columns, deviation.alias(name))
-        )
-        names.append(name)
-    total = F.sqrt(add_up(F.col(name) * F.col(name) for name in names))
-    largest = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
-    return rows.select(
-        *FILE_MONTH,
-        *SOURCE_COLUMNS,
+    )
+    deviations = []
+    for number, (name, signal) in enumerate(named.items()):
+        norms = model.norms.where(F.col("signal") == number).select("group", "norm")
+        in_group = F.col("groups")[number] == F.col("group")
+        rows = rows.join(norms.toDF("group", name), in_group, "left").drop("group")
+        deviations.append(_deviation(F.col("values")[number], F.col(name), signal).alias(name))
+    total = F.sqrt(add_up(F.col(name) * F.col(name) for name in named))
+    largest = F.array_position(F.array(*named), F.greatest(*named)).cast("int")
+    return rows.select("trip", *deviations).select(
+        "trip.*",
         total.alias("anomaly_score"),
         (total >= ANOMALY_THRESHOLD).alias("is_anomaly"),
-        F.element_at(F.lit(names), largest).alias("main_signal"),
+        F.element_at(F.lit(list(named)), largest).alias("main_signal"),
     )
+
+
+def _deviation(value: Column, norm: Column, signal: Signal) -> Column:
+    """A value's distance from its norm in spreads; 0 if its group was too small to have one."""
+    distance = F.coalesce(F.abs(value - norm["centre"]) / norm["spread"], F.lit(0.0))
+    if_missing = FAULT_DEVIATION if signal.required else 0.0
+    return F.when(value.isNull(), if_missing).otherwise(F.least(distance, F.lit(FAULT_DEVIATION)))

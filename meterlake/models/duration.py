@@ -1,12 +1,15 @@
-"""Predicting how long a trip takes from its pickup time, zones and distance.
+"""Predicting how long a trip takes from its pickup time, pickup zone and distance.
 
-Traffic stretches a trip by a factor, so the model is linear in the logarithm of the minutes. Ids
-are hashed into a fixed number of features: any id can be scored, the model's size doesn't depend
-on the data, and the normal equations fit it in a single pass.
+Traffic stretches a trip by a factor, so the model is linear in the logarithm of the minutes. One
+scan averages the trips per hour, zone and band of distance, and the regression runs on those
+weighted means, so its cost doesn't grow with the number of trips. Zone ids are hashed into a fixed
+number of features, so any id can be scored.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -16,25 +19,44 @@ from pyspark.sql import functions as F
 from meterlake.functions.rules import MAX_MINUTES, MIN_MINUTES, is_plausible
 from meterlake.functions.times import is_weekend
 from meterlake.models.holdout import Evaluation
+from meterlake.operators.matching import union_all
 from meterlake.schemas import MINUTES, PICKUP, ROUTE
+from meterlake.session import run_together
+from meterlake.sources.scratch import checkpointed
+from meterlake.sources.tables import small_table
 
-_FEATURES = 512
+_CATEGORIES = ["time_slot", "pulocationid"]
+_NUMBERS = ["log_miles", "log_miles_squared"]
+_HASHED_FEATURES = 512
 _SHORTEST_MILES = 0.1
 
+# One assumed trip, of a mile in e² (about 7) minutes, so that a lake's first month has a model.
+_PRIOR = [(0.0, 0.0, 2.0, 1)]
+_PRIOR_SCHEMA = "log_miles double, log_miles_squared double, label double, trips bigint"
+
 
 def train(trips: DataFrame) -> PipelineModel:
     """Fit the model to the plausible ones of the enriched ``trips``."""
-    examples = _with_features(trips.where(is_plausible())).withColumn("label", F.log(MINUTES))
-    if examples.isEmpty():
-        raise ValueError("There are no plausible trips to learn durations from")
-    categories = ["time_slot", *ROUTE]
+    means = (
+        _with_features(trips.where(is_plausible()))
+        .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * 2).alias("distance_band"))
+        .agg(
+            *(F.avg(name).alias(name) for name in _NUMBERS),
+            F.avg(F.log(MINUTES)).alias("label"),
+            F.count("*").alias("trips"),
+        )
+    )
+    prior = small_table(trips.sparkSession, _PRIOR, _PRIOR_SCHEMA)
+    examples = union_all([checkpointed(means), prior])
     hasher = FeatureHasher(
-        inputCols=["log_miles", "log_miles_squared", *categories],
-        categoricalCols=categories,
-        numFeatures=_FEATURES,
+        inputCols=[*_NUMBERS, *_CATEGORIES],
+        categoricalCols=_CATEGORIES,
+        numFeatures=_HASHED_FEATURES,
         outputCol="features",
     )
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+    regression = LinearRegression(
+        solver="normal", weightCol="trips", regParam=1e-4, standardization=False
+    )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
@@ -50,12 +72,13 @@ def evaluate(training: DataFrame, held_out: DataFrame, model_path: str) -> Evalu
 
     The metrics are the mean absolute errors of the model and of always giving the training median.
     """
-    train(training).save(model_path)
+    model, median = run_together(
+        training.sparkSession, [partial(train, training), partial(_median_minutes, training)]
+    )
+    model.save(model_path)
     predictions = predict(PipelineModel.load(model_path), held_out.where(is_plausible())).select(
         PICKUP, *ROUTE, "trip_distance", F.col(MINUTES).alias("actual_minutes"), "predicted_minutes"
     )
-    # Plausible minutes take fewer than 18,000 values, which bounds the exact median's memory.
-    median = training.where(is_plausible()).agg(F.median(MINUTES)).first()[0]
     actual = F.col("actual_minutes")
     errors = predictions.agg(
         F.avg(F.abs(actual - F.col("predicted_minutes"))).alias("model_mae"),
@@ -64,6 +87,12 @@ def evaluate(training: DataFrame, held_out: DataFrame, model_path: str) -> Evalu
     return Evaluation(predictions, errors.first().asDict()).logged("The duration model")
 
 
+def _median_minutes(trips: DataFrame) -> float | None:
+    """Plausible minutes take fewer than 18,000 values, which bounds the exact median's memory."""
+    counts = trips.where(is_plausible()).groupBy(MINUTES).count()
+    return counts.agg(F.percentile(MINUTES, 0.5, F.col("count"))).first()[0]
+
+
 def _with_features(trips: DataFrame) -> DataFrame:
     log_miles = F.log(F.greatest("trip_distance", F.lit(_SHORTEST_MILES)))
     weekend = is_weekend(F.col("pickup_dayofweek")).cast("int")

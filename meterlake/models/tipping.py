@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import finite, is_finite
 from meterlake.models.holdout import Evaluation
+from meterlake.operators.matching import union_all
 from meterlake.schemas import PICKUP, ROUTE
 from meterlake.sources.scratch import checkpointed
+from meterlake.sources.tables import small_table
 
 CARD_PAYMENT = 1
 
@@ -39,9 +41,10 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 def train(trips: DataFrame, zones: DataFrame) -> PipelineModel:
     """Fit the model to the card trips among the enriched ``trips``."""
-    examples = checkpointed(_counted(_with_categories(card_trips(trips), zones)))
-    if examples.isEmpty():
-        raise ValueError("There are no card trips to learn tipping from")
+    counts = checkpointed(_counted(_with_categories(card_trips(trips), zones)))
+    # One assumed trip of each kind: with nothing else to learn from, the chances are even.
+    prior = small_table(trips.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips bigint")
+    examples = union_all([counts, prior])
     hasher = FeatureHasher(
         inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, numFeatures=4096, outputCol="features"
     )

@@ -29,6 +29,11 @@ class Month(NamedTuple):
             raise ValueError(f"Expected a month as YYYY-MM, got {text!r}")
         return cls.of(int(found[1]), int(found[2]))
 
+    @property
+    def number(self) -> int:
+        """The month counted from year 0, so that neighbours differ by 1 across year ends too."""
+        return self.year * 12 + self.month - 1
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 
@@ -47,5 +52,5 @@ def month_range(first: Month, last: Month) -> list[Month]:
     """All months from ``first`` through ``last``."""
     if last < first:
         raise ValueError(f"The range ends ({last}) before it starts ({first})")
-    start, end = (year * 12 + month - 1 for year, month in (first, last))
-    return [Month(index // 12, index % 12 + 1) for index in range(start, end + 1)]
+    numbers = range(first.number, last.number + 1)
+    return [Month(number // 12, number % 12 + 1) for number in numbers]

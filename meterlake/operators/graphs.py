@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,18 +16,30 @@ from meterlake.sources.scratch import checkpointed
 # Three 8-byte numbers per link, so at most 48 MB are broadcast.
 MAX_BROADCAST_LINKS = 2_000_000
 
-_EDGES_PER_TASK = 500_000
-_STEPS_PER_CHECKPOINT = 8
+# Five 8-byte numbers per edge, so a task holds about 20 MB.
+EDGES_PER_BLOCK = 500_000
+
+_SCORE_SCHEMA = "node bigint, score double, change double"
 _PATH_SCHEMA = "source bigint, target bigint, cost bigint, legs int"
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
     """The ``score`` of each ``node``: its long-run share of a random walk along weighted edges.
 
     With probability ``damping`` the walk follows an edge, chosen by ``weight``; otherwise, and
     from a node without edges, it jumps to any node. Scores add up to 1, and their errors add up
     to at most ``tolerance``. ``edges`` is read several times, so pass a checkpoint.
+
+    Up to a common factor, each score is 1 plus what flows in along the edges. The nodes are dealt
+    into blocks, each with its incoming edges. In a round, every block settles its own scores while
+    those of the others stay fixed (block Jacobi), so only steps between blocks cost a shuffle.
     """
+    blocks = edges.count() // edges_per_block + 1
     ends = edges.select(F.col("source").alias("node"), "weight").union(
         edges.select("target", F.lit(0))
     )
@@ -34,30 +47,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     moves = edges.join(nodes, F.col("source") == F.col("node")).select(
         "node", "target", (F.col("weight") / F.col("outflow") * damping).alias("chance")
     )
-    # A move to itself that never happens keeps a node without incoming edges in every step.
+    # A move to itself that never happens puts a node without incoming edges into its block.
     moves = moves.union(nodes.select("node", "node", F.lit(0.0)))
-    moves = checkpointed(moves.repartition(edges.count() // _EDGES_PER_TASK + 1, "node"))
-
-    scores = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(float("inf"))})
-    contraction = damping**_STEPS_PER_CHECKPOINT
+    moves = moves.withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
+    steps_to_settle = math.ceil(math.log(np.finfo(float).eps, damping))
+
+    def settle(block: pa.Table) -> pa.Table:
+        sources, chances, scores = (block[name].to_numpy() for name in ("node", "chance", "score"))
+        members, targets = np.unique(block["target"].to_numpy(), return_inverse=True)
+        inside = np.isin(sources, members)
+        places = np.searchsorted(members, sources[inside])
+        before, scores = np.empty(len(members)), scores.copy()
+        before[places] = scores[inside]
+        for _ in range(steps_to_settle):
+            settled = 1 + np.bincount(targets, chances * scores)
+            scores[inside] = settled[places]
+        return pa.table({"node": members, "score": settled, "change": np.abs(settled - before)})
+
+    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
     while True:
-        jumping = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0) * F.col("score")
-        total, jump, change = scores.agg(F.sum("score"), F.avg(jumping), F.sum("change")).first()
-        # For a fixed inflow from jumps the steps contract, and their limit is a multiple of the
-        # answer; so the last change bounds the error that is left.
-        if total is None or 2 * change * contraction / (1 - contraction) <= tolerance * total:
+        flows = moves.join(scores.select("node", "score"), "node")
+        scores = checkpointed(flows.groupBy("block").applyInArrow(settle, _SCORE_SCHEMA))
+        total, change = scores.agg(F.sum("score"), F.sum("change")).first()
+        # All error that is left comes from the changes that other blocks have not seen yet.
+        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
             return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        stepped = scores.select("node", "score")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            stepped = (
-                moves.join(stepped.hint("shuffle_hash"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg((F.sum(F.col("score") * F.col("chance")) + jump).alias("score"))
-            )
-        earlier = scores.select("node", "outflow", F.col("score").alias("earlier"))
-        compared = stepped.join(earlier.hint("shuffle_hash"), "node")
-        change_of_score = F.abs(F.col("score") - F.col("earlier")).alias("change")
-        scores = checkpointed(compared.select("node", "outflow", "score", change_of_score))
 
 
 def pointer_components(pointers: DataFrame, by: Sequence[str]) -> DataFrame:

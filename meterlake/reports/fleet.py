@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import HOUR_MICROS, MINUTE_MICROS, floor_to
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 
+_ZONE_DAY = ("pickup_date", "zone")
+
 
 def peak_in_progress(trips: DataFrame, max_trip_hours: int = 24) -> DataFrame:
     """For each clock hour with a trip under way: the most trips at one instant, and when first.
@@ -65,96 +67,96 @@ def minimum_fleet(trips: DataFrame, max_wait_minutes: int = 15) -> DataFrame:
     After a dropoff a cab waits in that zone for up to ``max_wait_minutes``. Giving each pickup to
     the cab that has waited longest is optimal, and every pickup that finds none needs a new cab.
 
-    A zone's day is cut into slices one wait long. All that a slice needs to know of the past is
-    how many cabs are still waiting. It is played through twice, starting with none and with all
-    cabs of the slice before, and any other start follows from these two (see ``_add_slice``).
+    A zone's day is cut into slices one wait long, so a slice's pickups can take only its own cabs
+    and those *carried* over from the slice before. All it needs to know of the past is how many of
+    those are gone already. Running sums reduce each slice to four numbers (``_slices``), and only
+    these, at most 96 for a day of quarter hours, are combined in order (``_add_slice``).
     """
     wait = max_wait_minutes * MINUTE_MICROS
-    pickup, dropoff = F.unix_micros(PICKUP), F.unix_micros(DROPOFF)
-    kinds = {
-        "arrivals": ("dolocationid", dropoff),
-        "pickups": ("pulocationid", pickup),
-        "timeouts": ("dolocationid", dropoff + wait),
-    }
-    events = F.array(
-        *(
-            F.struct(F.col(zone).alias("zone"), instant.alias("instant"), F.lit(code).alias("kind"))
-            for code, (zone, instant) in enumerate(kinds.values())
-        )
-    )
-    instants = (
-        trips.dropna(subset=ROUTE)
-        .where(dropoff > pickup)
-        .select("pickup_date", F.inline(events))
-        .groupBy("pickup_date", "zone", "instant")
-        .agg(*(F.count_if(F.col("kind") == code).alias(name) for code, name in enumerate(kinds)))
-    )
-    slices = (
-        instants.groupBy("pickup_date", "zone", floor_to(F.col("instant"), wait).alias("start"))
-        .agg(
-            F.sum("pickups").alias("trips"),
-            # The cabs that arrived in the slice before are exactly those that time out in this one.
-            F.sum("timeouts").alias("carried"),
-            F.sort_array(F.collect_list(F.struct("instant", *kinds))).alias("instants"),
-        )
-        .where(F.col("trips") > 0)
-    )
     outcome = F.struct(
-        "start",
-        (F.col("start") + wait).alias("end"),
-        "carried",
-        _play_slice(F.lit(0)).alias("from_none"),
-        _play_slice(F.col("carried")).alias("from_all"),
+        "start", (F.col("start") + wait).alias("end"), "trips", "carried", "unclaimed", "shortfall"
     )
     day = F.aggregate(
-        F.sort_array(F.collect_list("outcome")),
-        _counters(new_cabs=F.lit(0), waiting=F.lit(0), end=F.lit(None)),
+        F.sort_array(F.collect_list(outcome)),
+        _counters(new_cabs=F.lit(0), taken=F.lit(0), end=F.lit(None)),
         _add_slice,
     )
     return (
-        slices.select("pickup_date", "zone", "trips", outcome.alias("outcome"))
-        .groupBy("pickup_date", "zone")
+        _slices(_movements(trips), wait)
+        .groupBy(*_ZONE_DAY)
         .agg(F.sum("trips").alias("trips"), day["new_cabs"].alias("new_cabs"))
         .groupBy("pickup_date")
         .agg(F.sum("trips").alias("total_trips"), F.sum("new_cabs").alias("min_cabs"))
     )
 
 
-def _play_slice(waiting_at_start: Column) -> Column:
-    """The new cabs that a slice needs, and the cabs left waiting at its end.
+def _movements(trips: DataFrame) -> DataFrame:
+    """The ``pickups`` and ``arrivals`` at each instant of each zone's day."""
+    pickup, dropoff = F.unix_micros(PICKUP), F.unix_micros(DROPOFF)
+    ends = F.stack(
+        F.lit(2),
+        *("pulocationid", pickup, F.lit(True)),
+        *("dolocationid", dropoff, F.lit(False)),
+    )
+    return (
+        trips.dropna(subset=ROUTE)
+        .where(dropoff > pickup)
+        .select("pickup_date", ends.alias("zone", "instant", "is_pickup"))
+        .groupBy(*_ZONE_DAY, "instant")
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("arrivals"),
+        )
+    )
 
-    ``recent`` counts the cabs that arrived within the last wait. The waiting ones are always the
-    latest of these, so a timeout removes one only if all of them are still waiting.
-    """
 
-    def play(state: Column, instant: Column) -> Column:
-        spare = state["waiting"] + instant["arrivals"] - instant["pickups"]
-        recent = state["recent"] + instant["arrivals"] - instant["timeouts"]
-        return _counters(
-            new_cabs=state["new_cabs"] + F.greatest(-spare, F.lit(0)),
-            waiting=F.least(F.greatest(spare, F.lit(0)), recent),
-            recent=recent,
-        )
+def _slices(movements: DataFrame, wait: int) -> DataFrame:
+    """Each slice that has ``trips``, as it would go if all its ``carried`` cabs were still there.
 
-    opening = _counters(new_cabs=F.lit(0), waiting=waiting_at_start, recent=F.col("carried"))
-    return F.aggregate("instants", opening, play)
+    ``unclaimed`` of them would give up before a pickup came. Had none given up, the pickups would
+    at worst outnumber the cabs so far by ``shortfall``.
+    """
+    instant, none = F.col("instant"), F.lit(0).cast("bigint")
+    events = F.stack(
+        F.lit(2),
+        *(instant, "pickups", "arrivals", none),
+        *(instant + wait, none, none, "arrivals"),
+    )
+    in_order = Window.partitionBy(*_ZONE_DAY, "start").orderBy("instant")
+    unclaimed = F.sum(F.col("timeouts") - F.col("pickups")).over(in_order)
+    excess = F.sum(F.col("pickups") - F.col("arrivals")).over(in_order)
+    return (
+        movements.select(*_ZONE_DAY, events.alias("instant", "pickups", "arrivals", "timeouts"))
+        .where(F.greatest("pickups", "arrivals", "timeouts") > 0)
+        .withColumn("start", floor_to(instant, wait))
+        .withColumns({"unclaimed": unclaimed, "excess": excess})
+        .groupBy(*_ZONE_DAY, "start")
+        .agg(
+            F.sum("pickups").alias("trips"),
+            # The cabs that arrived in the slice before are exactly those that time out in this one.
+            F.sum("timeouts").alias("carried"),
+            F.max("unclaimed").alias("unclaimed"),
+            (F.max("excess") - F.sum("timeouts")).alias("shortfall"),
+        )
+        .where(F.col("trips") > 0)
+    )
 
 
 def _add_slice(day: Column, outcome: Column) -> Column:
     """Extend a zone's day by its next slice with pickups.
 
-    Each further cab waiting at the start lowers the new cabs by one, until a floor is reached,
-    and so it does the deficit: the new cabs less those left waiting. The start with all cabs
-    gives both floors. After a slice without pickups, all cabs that arrived in it are waiting.
+    Cabs leave in the order they came, so those taken in the slice before and those that give up
+    are the same first few. None gives up after a pickup found no cab, because then no carried cab
+    is left. Every cab that is ``gone`` thus adds one to the shortfall.
     """
-    waiting = F.when(day["end"] == outcome["start"], day["waiting"]).otherwise(outcome["carried"])
-    worst, best = outcome["from_none"], outcome["from_all"]
-    new_cabs = F.greatest(worst["new_cabs"] - waiting, best["new_cabs"])
-    deficit = F.greatest(
-        worst["new_cabs"] - worst["waiting"] - waiting, best["new_cabs"] - best["waiting"]
-    )
+    taken_before = F.when(day["end"] == outcome["start"], day["taken"]).otherwise(0)
+    gone = F.greatest(taken_before, outcome["unclaimed"])
+    new_cabs = F.greatest(outcome["shortfall"] + gone, F.lit(0))
+    own_cabs_taken = (outcome["trips"] - new_cabs) - (outcome["carried"] - gone)
     return _counters(
-        new_cabs=day["new_cabs"] + new_cabs, waiting=new_cabs - deficit, end=outcome["end"]
+        new_cabs=day["new_cabs"] + new_cabs,
+        taken=F.greatest(own_cabs_taken, F.lit(0)),
+        end=outcome["end"],
     )
 
 

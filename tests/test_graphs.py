@@ -43,10 +43,19 @@ def test_zone_flow_rank(spark, data_dir):
     assert_rows(queries.zone_flow_rank(spark, data_dir), solved_pagerank(edges))
 
 
+ODD_EDGES = [(1, 2, 5), (2, 1, 1), (3, 3, 2), (4, 3, 1), (4, 5, 9), (6, 1, 1), (-7, 2**40, 1)]
+
+
 def test_pagerank_with_dead_ends_loops_and_separate_parts(spark):
-    edges = [(1, 2, 5), (2, 1, 1), (3, 3, 2), (4, 3, 1), (4, 5, 9), (6, 1, 1), (-7, 2**40, 1)]
-    scores = graphs.pagerank(small_table(spark, edges, "source long, target long, weight long"))
-    assert_rows(scores, [(node, score) for node, _, _, score in solved_pagerank(edges)])
+    scores = graphs.pagerank(small_table(spark, ODD_EDGES, "source long, target long, weight long"))
+    assert_rows(scores, [(node, score) for node, _, _, score in solved_pagerank(ODD_EDGES)])
+
+
+def test_pagerank_in_several_blocks_keeps_to_its_tolerance(spark):
+    edges = small_table(spark, ODD_EDGES, "source long, target long, weight long")
+    scores = dict(tuples(graphs.pagerank(edges, tolerance=0.01, edges_per_block=3)))
+    errors = [abs(scores[node] - score) for node, _, _, score in solved_pagerank(ODD_EDGES)]
+    assert 0 < sum(errors) <= 0.01
 
 
 def test_zone_fastest_paths(spark, data_dir):
