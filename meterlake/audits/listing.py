@@ -21,11 +21,16 @@ _DATA_FILE = (
 )
 
 
-def data_files(listing: DataFrame) -> DataFrame:
-    """The rows that are data files of a layer's table, with their table and partition.
+def is_data_file(key: Column) -> Column:
+    """Whether a key names a Parquet file in a month folder of a layer's table.
 
     As in Spark's own readers, a path segment that starts with ``_`` or ``.`` hides a file.
     """
+    return ~key.contains("/_") & ~key.contains("/.") & key.rlike(_DATA_FILE)
+
+
+def data_files(listing: DataFrame) -> DataFrame:
+    """The rows that are data files, with their table and partition and whether they still exist."""
     key = F.col("object_key")
     tail = F.substring_index(key, "/", -3)
 
@@ -33,13 +38,12 @@ def data_files(listing: DataFrame) -> DataFrame:
         text = F.substring_index(F.substring_index(tail, "/", position), "=", -1)
         return F.when(~text.startswith("_"), text.try_cast("int"))
 
-    visible = ~key.contains("/_") & ~key.contains("/.")
-    return listing.where(visible & key.rlike(_DATA_FILE)).withColumns(
+    return listing.where(is_data_file(key)).withColumns(
         {
             "table_path": F.left(key, F.length(key) - F.length(tail) - 1),
             "partition_year": partition_value(1),
             "partition_month": partition_value(2),
-            "is_live": _in_latest(listing),
+            "is_live": in_latest(listing),
         }
     )
 
@@ -57,7 +61,7 @@ def months_to_fetch(requests: DataFrame, listing: DataFrame, data_set: str = "tr
             F.min("requested_at").cast("timestamp").alias("first_requested_at"),
         )
     )
-    landed = listing.where(F.col("object_key").startswith(prefix) & _in_latest(listing))
+    landed = listing.where(F.col("object_key").startswith(prefix) & in_latest(listing))
     keys = landed.select("object_key").distinct()
     return requested.join(keys, F.col("bronze_key") == F.col("object_key"), "left_anti")
 
@@ -158,6 +162,6 @@ def stale_months(listing: DataFrame) -> DataFrame:
     return months.withColumn("rerun_from", rerun_from)
 
 
-def _in_latest(listing: DataFrame) -> Column:
-    """The latest day is looked up first, so that it reaches the scan as a constant."""
+def in_latest(listing: DataFrame) -> Column:
+    """True on the latest day, which is looked up first so that it reaches the scan as a filter."""
     return F.col("listed_on") == F.lit(listing.agg(F.max("listed_on")).first()[0])

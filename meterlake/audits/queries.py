@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.audits import copies, distributions, listing, vendors
-from meterlake.operators.queries import read_clean_trips
+from meterlake.audits import (
+    alerts,
+    completeness,
+    copies,
+    distributions,
+    listing,
+    storage,
+    vendors,
+)
+from meterlake.operators import quality
+from meterlake.schemas import FILE_MONTH
 from meterlake.sources.tables import read_table
+from meterlake.sources.trips import read_clean_trips
 
 
 def bronze_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +40,33 @@ def stale_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.stale_months(read_table(spark, data_dir, "lake_objects"))
 
 
+def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the store holds data, broken files, leftovers of failed writes and the rest."""
+    return storage.usage_by_kind(read_table(spark, data_dir, "lake_objects"))
+
+
+def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed months that are spread over more files than their size calls for."""
+    return storage.fragmented_months(read_table(spark, data_dir, "lake_objects"))
+
+
+def qc_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Bronze check's share of offenders, and whether it jumped from the months before."""
+    raw = read_table(spark, data_dir, "raw_trips")
+    return alerts.rate_alerts(quality.check_results(raw, quality.BRONZE, by=FILE_MONTH))
+
+
+def late_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's trips that was known at once, a month later, and so on."""
+    return completeness.arrival_delays(read_table(spark, data_dir, "raw_trips"))
+
+
+def unlisted_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location ids that trips use but that the table of zones lacks."""
+    zones = read_table(spark, data_dir, "zones")
+    return completeness.unlisted_zones(read_clean_trips(spark, data_dir), zones)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, range, mean and spread of the numeric source columns of every raw file."""
     return distributions.profile(read_table(spark, data_dir, "raw_trips"))

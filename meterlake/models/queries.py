@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.models import anomalies, demand, duration, tariff, tipping, zone_types
 from meterlake.models.holdout import split_off_latest
 from meterlake.operators.cleaning import clean_trips
-from meterlake.operators.queries import read_clean_trips
 from meterlake.sources.scratch import new_folder
 from meterlake.sources.tables import read_table
+from meterlake.sources.trips import read_clean_trips
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:

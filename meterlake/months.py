@@ -34,6 +34,10 @@ class Month(NamedTuple):
         """The month counted from year 0, so that neighbours differ by 1 across year ends too."""
         return self.year * 12 + self.month - 1
 
+    def is_within(self, first: Month | None, last: Month | None) -> bool:
+        """Whether the month lies from ``first`` through ``last``; either end may be open."""
+        return (first or self) <= self <= (last or self)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import quality
-from meterlake.operators.cleaning import as_silver, clean_trips, passing_trips
+from meterlake.operators.cleaning import as_silver, passing_trips
 from meterlake.operators.summaries import DAILY, HOURLY
-from meterlake.schemas import CHECK_TYPES, DROPOFF, FILE_MONTH
+from meterlake.schemas import CHECK_TYPES, DROPOFF, FILE_MONTH, PICKUP
 from meterlake.sources.tables import read_table
+from meterlake.sources.trips import read_clean_trips
 
 # The columns that qc_custom_columns checks by default, per layer; None takes the layer's own list.
 COLUMN_LISTS = {
@@ -20,10 +21,15 @@ COLUMN_LISTS = {
     "Landing": None,
 }
 
-
-def read_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched clean trips of ``raw_trips``, on which the reports and models build."""
-    return clean_trips(read_table(spark, data_dir, "raw_trips"))
+# The conditions that qc_business_rules checks by default. A null never breaks one.
+BUSINESS_RULES = {
+    "dropoff_after_pickup": f"{DROPOFF} > {PICKUP}",
+    "ends_within_a_day": f"{DROPOFF} <= {PICKUP} + INTERVAL 24 HOURS",
+    "whole_passengers": "passenger_count = rint(passenger_count)",
+    "fare_within_total": "abs(fare_amount) <= abs(total_amount)",
+    "no_tip_on_cash": "payment_type <> 2 OR tip_amount = 0",
+    "flag_is_y_or_n": "offline_flag IN ('Y', 'N')",
+}
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,16 @@ def qc_custom_columns(
     )
 
 
+def qc_business_rules(
+    spark: SparkSession, data_dir: str, conditions: Mapping[str, str] = BUSINESS_RULES
+) -> DataFrame:
+    """Per raw file, the rows that break each of the named SQL conditions."""
+    suite = quality.Suite(quality.BRONZE, quality.rule_checks(conditions))
+    results = quality.run_suites(read_table(spark, data_dir, "raw_trips"), [suite], FILE_MONTH)
+    rule_name = F.col("column_name").alias("rule_name")
+    return results.select(*FILE_MONTH, rule_name, "bad_rows", "total_rows")
+
+
 def qc_bad_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text file and column, the values that can't take their Silver type."""
     return quality.bad_casts(read_table(spark, data_dir, "text_trips"))

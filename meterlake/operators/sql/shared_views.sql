@@ -21,7 +21,11 @@ parsed_cells AS (
 published_rows AS NOT MATERIALIZED (
     SELECT
         *,
-        coalesce(passenger_count >= 1 AND passenger_count < 2147483648, false) AS has_passengers,
+        -- DuckDB drops the upper bound where a file's statistics, which leave NaN out, imply it.
+        coalesce(
+            passenger_count >= 1 AND passenger_count < 2147483648 AND NOT isnan(passenger_count),
+            false
+        ) AS has_passengers,
         coalesce(trip_distance > 0 OR isnan(trip_distance), false) AS has_distance,
         coalesce(total_amount > 0 OR isnan(total_amount), false) AS has_total,
         has_passengers AND has_distance AND has_total AS passes,

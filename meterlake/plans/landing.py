@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.months import Month, SourceFile
 from meterlake.operators.matching import union_all
-from meterlake.schemas import FILE_MONTH
+from meterlake.schemas import FILE_MONTH, quoted
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import small_table
@@ -18,6 +18,10 @@ _OFFER_SCHEMA = (
     "source_table string, file_year int, file_month int, revision int,"
     " bronze_key string, outcome string"
 )
+_TALLY_SCHEMA = (
+    "file_year int, file_month int, revision int,"
+    " source_rows bigint, landed_rows bigint, checksum bigint"
+)
 
 
 class NotPublishedError(FileNotFoundError):
@@ -56,6 +60,44 @@ def land_new_months(lake: Lake, feeds: Mapping[str, Feed]) -> DataFrame:
     return joined.select(*listed.columns, "stored_rows")
 
 
+def verify_landed(lake: Lake, feed: Feed, months: Sequence[Month] | None = None) -> DataFrame:
+    """Compare each file on offer, of ``months`` only if given, with its copy in Bronze.
+
+    Landing passes over a month that is there, so it never notices a file that was changed without
+    a new revision, or a copy that lost a part. Both sides are reduced to a count and a checksum
+    that doesn't depend on the order of rows, so no row is shuffled.
+    """
+    offered = feed.files(months)
+    zeros = [(*file.month, file.revision, 0, 0, 0) for file in offered]
+    sides = [small_table(lake.spark, zeros, _TALLY_SCHEMA)]
+    for revision in sorted({file.revision for file in offered}):
+        files = [file for file in offered if file.revision == revision]
+        copies = lake.bronze.read(list(filter(lake.bronze.has, files)))
+        sides += [_tally(rows, revision, "source_rows", 1) for rows in feed.read(files)]
+        sides += [_tally(rows, revision, "landed_rows", -1) for rows in copies]
+    source_rows, copied_rows = F.sum("source_rows"), F.sum("landed_rows")
+    return (
+        union_all(sides)
+        .groupBy(*FILE_MONTH, "revision")
+        .agg(
+            source_rows.alias("source_rows"),
+            copied_rows.alias("landed_rows"),
+            ((source_rows == copied_rows) & (F.sum("checksum") == 0)).alias("is_identical"),
+        )
+    )
+
+
+def _tally(rows: DataFrame, revision: int, count_name: str, sign: int) -> DataFrame:
+    columns = [quoted(name) for name in sorted(rows.drop(*FILE_MONTH).columns)]
+    # Hashes skip nulls, so their places are hashed too. Decimals can't overflow in the sum.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")
+    return rows.groupBy(*FILE_MONTH).agg(
+        F.lit(revision).alias("revision"),
+        F.count("*").alias(count_name),
+        (F.sum(row_hash) * sign).alias("checksum"),
+    )
+
+
 def landed_rows(lake: Lake, files: Sequence[SourceFile]) -> DataFrame:
     """``file_year`` and ``file_month`` of each row of ``files``. Counting them reads no column."""
     nothing = small_table(lake.spark, [], "file_year int, file_month int")

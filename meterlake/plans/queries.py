@@ -13,24 +13,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import in_months
 from meterlake.months import FIRST_REVISION, Month
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.matching import union_all
 from meterlake.operators.summaries import DAILY, HOURLY, SUMMARIES
 from meterlake.plans import accounting, catalog, gold, silver, warehouse
-from meterlake.plans.landing import NotPublishedError, land_month, land_new_months
+from meterlake.plans.landing import NotPublishedError, land_month, land_new_months, verify_landed
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.load import Gate, Task, backfill, load_files, run_month
+from meterlake.plans.repair import repair
 from meterlake.plans.requests import serve_requests
+from meterlake.plans.trials import (
+    TRIAL_MONTH,
+    half_reloaded_lake,
+    lake_with_gold,
+    lake_with_silver,
+    lake_with_warehouse,
+    land_reissues,
+    published_files,
+    restate_gold,
+)
 from meterlake.schemas import PICKUP_MONTH
 from meterlake.session import run_together
 from meterlake.sources.feeds import TableFeed
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
-from meterlake.sources.tables import months_in, read_as_published, read_table, small_table
-
-# The month that the single-month queries run unless they are given another.
-TRIAL_MONTH = Month(2024, 2)
+from meterlake.sources.tables import months_in, read_table, small_table
 
 
 def monthly_run(spark: SparkSession, data_dir: str, month: Month = TRIAL_MONTH) -> DataFrame:
@@ -83,6 +92,14 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_new_months(Lake.scratch(spark), feeds)
 
 
+def bronze_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every revision of every month, and compare each copy with its source by checksum."""
+    lake = Lake.scratch(spark)
+    feeds = [published_files(spark, data_dir, name) for name in ("raw_trips", "reissued_trips")]
+    run_together(spark, [partial(lake.bronze.land, feed, feed.files()) for feed in feeds])
+    return union_all(verify_landed(lake, feed) for feed in feeds)
+
+
 def silver_month_build(spark: SparkSession, data_dir: str, month: Month = TRIAL_MONTH) -> DataFrame:
     """Land one month and build Silver from it; return the stored trips."""
     lake = Lake.scratch(spark)
@@ -108,7 +125,8 @@ def silver_replace_months(spark: SparkSession, data_dir: str) -> DataFrame:
         [(*file.month, file.revision) for file in lake.bronze.current(months)],
         "pickup_year int, pickup_month int, revision int",
     )
-    per_date = lake.silver.read().groupBy(*PICKUP_MONTH, "pickup_date").agg(
+    trips = lake.silver.read()
+    per_date = trips.groupBy(*PICKUP_MONTH, "pickup_date").agg(
         F.count("*").alias("total_trips"),
         F.sum("passenger_count").alias("total_passengers"),
         F.sum("total_amount").alias("total_revenue"),
@@ -206,58 +224,19 @@ def warehouse_month_load(
     """Load a republished month into a filled warehouse, then once more; return both tables."""
     lake = lake_with_warehouse(spark, data_dir)
     restate_gold(lake, data_dir, [month])
-    warehouse.load_warehouse_month(lake, *month)
-    warehouse.load_warehouse_month(lake, *month)
+    if lake.gold(DAILY).has(month):
+        for _ in range(2):
+            warehouse.load_warehouse_month(lake, *month)
     return accounting.warehouse_rows(lake)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a lake in which the reissues have reached Silver but not yet the warehouse."""
-    lake = lake_with_silver(spark, data_dir)
-    months = lake.silver.months()
-    gold.build_gold(lake, months)
-    warehouse.load_warehouse(lake, months)
-    silver.build_silver(lake, land_reissues(lake, data_dir))
-    return accounting.reconcile(lake)
-
-
-def published_files(spark: SparkSession, data_dir: str, table: str = "raw_trips") -> TableFeed:
-    """The files in ``table``: by default, the first publications of all months."""
-    return TableFeed(read_as_published(spark, data_dir, table))
-
-
-def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake that holds nothing but the clean trips of the first publications."""
-    lake, raw = Lake.scratch(spark), read_table(spark, data_dir, "raw_trips")
-    silver.store_clean_trips(lake, raw, months_in(raw))
-    return lake
-
-
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake that holds nothing but the summaries of the first publications."""
-    lake, raw = Lake.scratch(spark), read_table(spark, data_dir, "raw_trips")
-    gold.store_summaries(lake, clean_trips(raw), months_in(raw))
-    return lake
-
-
-def lake_with_warehouse(spark: SparkSession, data_dir: str) -> Lake:
-    """``lake_with_gold``, with all months loaded into the warehouse."""
-    lake = lake_with_gold(spark, data_dir)
-    warehouse.load_warehouse(lake, lake.gold(DAILY).months())
-    return lake
-
-
-def land_reissues(lake: Lake, data_dir: str, months: list[Month] | None = None) -> list[Month]:
-    """Land the republished files, of ``months`` only if given; return the months that have one."""
-    feed = published_files(lake.spark, data_dir, "reissued_trips")
-    files = feed.files(months)
-    lake.bronze.land(feed, files)
-    return sorted({file.month for file in files})
+    return accounting.reconcile(half_reloaded_lake(spark, data_dir))
 
 
-def restate_gold(lake: Lake, data_dir: str, months: list[Month] | None = None) -> list[Month]:
-    """Take the republished files as far as Gold; return the months that were rebuilt."""
-    reissued = land_reissues(lake, data_dir, months)
-    silver.build_silver(lake, reissued)
-    gold.build_gold(lake, reissued)
-    return reissued
+def layer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a lake whose reissues stopped in Silver; return the audit after that."""
+    lake = half_reloaded_lake(spark, data_dir)
+    repaired = in_months(PICKUP_MONTH, repair(lake))
+    return accounting.reconcile(lake).withColumn("repaired", repaired)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.cleaning import clean_trips
-from meterlake.operators.queries import read_clean_trips
 from meterlake.reports import estimates, fleet, periods, routes, tips, zones
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import months_in, read_table
+from meterlake.sources.trips import read_clean_trips
 
 
 def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

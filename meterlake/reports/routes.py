@@ -62,9 +62,8 @@ def fastest_paths(trips: DataFrame, min_link_trips: int = 3) -> DataFrame:
 
 def flow_rank(trips: DataFrame) -> DataFrame:
     """Each zone's pickups, dropoffs and PageRank: where a cab that follows passengers ends up."""
-    flows = checkpointed(
-        trips.dropna(subset=ROUTE).groupBy(*ROUTE).count().toDF("source", "target", "weight")
-    )
+    per_route = trips.dropna(subset=ROUTE).groupBy(*(F.col(end).cast("bigint") for end in ROUTE))
+    flows = checkpointed(per_route.count().toDF("source", "target", "weight"))
     ends = flows.select("source", "weight", F.lit(0)).union(
         flows.select("target", F.lit(0), "weight")
     )

@@ -121,9 +121,9 @@ def track_zone_windows(lake: Lake, source: DataFrame, max_lateness: str | None =
 def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
     """Keep the warehouse table ``LIVE_DAILY_SUMMARY`` on each month's highest revision so far.
 
-    A source without a ``revision`` column holds first publications. The state has up to eight rows
-    per file: its weekdays, and one for rows that aren't clean trips, so that a revision without
-    any clean trip still supersedes the one before.
+    Rows without a ``revision`` are first publications. The state has up to eight rows per file:
+    its weekdays, and one for rows that aren't clean trips, so that a revision without any clean
+    trip still supersedes the one before.
     """
     weekday = F.when(rules.is_clean(), F.col("pickup_dayofweek"))
     rows = enrich(union_all(map(_with_revision, sources))).withColumns(
@@ -147,8 +147,9 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
 
 
 def _with_revision(source: DataFrame) -> DataFrame:
-    revision = F.col("revision") if "revision" in source.columns else F.lit(FIRST_REVISION)
-    return standardize(source).select(*FILE_MONTH, *SOURCE_COLUMNS, revision.alias("revision"))
+    stated = F.col("revision") if "revision" in source.columns else F.lit(None)
+    revision = F.coalesce(stated, F.lit(FIRST_REVISION)).alias("revision")
+    return standardize(source).select(*FILE_MONTH, *SOURCE_COLUMNS, revision)
 
 
 def _upserting(

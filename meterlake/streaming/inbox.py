@@ -14,8 +14,9 @@ from meterlake.sources.scratch import new_folder
 from meterlake.sources.tables import parquet_writer
 from meterlake.streaming.sinks import StreamJob
 
-# The columns that the stream jobs need, as the publisher usually types them.
-ARRIVAL_SCHEMA = ddl(RAW_TYPES | dict.fromkeys(FILE_MONTH, "int"))
+# The columns that the stream jobs need, as the publisher usually types them. Only republished files
+# have a revision.
+ARRIVAL_SCHEMA = ddl(RAW_TYPES | dict.fromkeys((*FILE_MONTH, "revision"), "int"))
 
 
 def arrivals(

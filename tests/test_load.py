@@ -11,9 +11,9 @@ from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans import accounting, gold
 from meterlake.plans.landing import land_month
 from meterlake.plans.ledger import run_history
-from meterlake.plans.queries import lake_with_warehouse
 from meterlake.plans.requests import serve_requests
 from meterlake.plans.silver import build_silver_month, check_silver_month
+from meterlake.plans.trials import lake_with_warehouse
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.schemas import SOURCE_COLUMNS
 from meterlake.sources.tables import read_table

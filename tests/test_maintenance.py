@@ -7,13 +7,13 @@ import pytest
 
 from meterlake import Gate, Task, backfill
 from meterlake.operators.cleaning import as_silver
-from meterlake.operators.queries import read_clean_trips
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.schemas import PICKUP, PICKUP_MONTH
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
+from meterlake.sources.trips import read_clean_trips
 from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, feed, parquet_files, trip
 from tests.compare import assert_rows
 

@@ -14,14 +14,14 @@ from meterlake.plans.gold import build_gold_month
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.sources.month_table import MonthTable
 from meterlake.streaming import aggregates, trips
-from meterlake.streaming.inbox import ARRIVAL_SCHEMA, arrivals
+from meterlake.streaming.inbox import arrivals
 from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, parquet_files, raw_table, trip
 from tests.compare import assert_rows
 
 
 class Inbox:
     def __init__(self, spark, folder):
-        self.stream = arrivals(spark, str(folder), f"{ARRIVAL_SCHEMA}, revision int")
+        self.stream = arrivals(spark, str(folder))
         self._paths = (folder / f"{number}.parquet" for number in itertools.count())
 
     def drop(self, *rows, revision=1):
@@ -95,7 +95,8 @@ def test_only_a_newer_revision_replaces_a_month(lake, inbox):
     job = aggregates.follow_revisions(lake, inbox.stream)
     sunday, monday = trip("2024-02-04 10:00:00"), trip("2024-02-05 10:00:00")
     for revision, rows, expected in [
-        (1, [sunday, monday], [(1, 1, 1), (2, 1, 1)]),
+        (None, [sunday], [(1, 1, 1)]),
+        (1, [monday], [(1, 1, 1), (2, 1, 1)]),
         (3, [monday], [(2, 3, 1)]),
         (2, [sunday], [(2, 3, 1)]),
         (3, [monday], [(2, 3, 2)]),
