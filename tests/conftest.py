@@ -21,7 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("meterlake-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("meterlake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

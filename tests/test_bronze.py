@@ -4,19 +4,30 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from meterlake import FolderFeed, Lake, TableFeed
 from meterlake.months import SourceFile
-from meterlake.plans.landing import land_month
-from meterlake.sources.tables import read_table
-from tests.builders import FEBRUARY, JANUARY, feed, local, parquet_files, publish, raw_table, trip
+from meterlake.plans.landing import land_month, verify_landed
+from meterlake.sources.tables import read_as_published
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    feed,
+    local,
+    parquet_files,
+    publish,
+    raw_table,
+    source,
+    trip,
+)
 from tests.compare import assert_rows
 
 FILE = SourceFile(FEBRUARY)
 
 
 def test_a_landed_file_is_an_exact_copy(spark, lake, odd_dir):
-    raw = read_table(spark, odd_dir, "raw_trips")
+    raw = read_as_published(spark, odd_dir, "raw_trips")
     key = land_month(lake, TableFeed(raw), 2024, 2)
     landed = spark.read.parquet(lake.bronze.path(FILE))
     assert key == "bronze/trips/year=2024/month=02/yellow_tripdata_2024-02.parquet"
@@ -70,3 +81,30 @@ def test_bronze_can_have_a_root_of_its_own(spark, tmp_path):
     key = land_month(lake, feed(spark, trip()), 2024, 2)
     assert key.startswith("bronze/green/") and (tmp_path / "cold" / key).is_dir()
     assert not (tmp_path / "main").exists()
+
+
+def test_verification_ignores_the_order_of_rows_but_nothing_else(spark, lake):
+    def in_month(number, **values):
+        return trip(f"2024-0{number}-04 10:00:00", **values)
+
+    landed = [in_month(1), in_month(1, vendorid=2), in_month(2), in_month(2)]
+    landed += [in_month(3, pulocationid=None, dolocationid=7)]
+    now = [in_month(1, vendorid=2), in_month(1), *[in_month(2, meter_note="")] * 2]
+    now += [in_month(3, pulocationid=7, dolocationid=None), in_month(4)]
+    lake.bronze.land(feed(spark, *landed), feed(spark, *landed).files())
+    assert_rows(
+        verify_landed(lake, feed(spark, *now)).drop("file_year", "revision"),
+        [(1, 2, 2, True), (2, 2, 2, False), (3, 1, 1, False), (4, 1, 0, False)],
+    )
+
+
+def test_a_task_that_is_lost_midway_is_retried_without_doubling_rows(spark, lake):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    rows = source(spark, *(trip(vendorid=number) for number in range(50))).coalesce(2)
+    flaky = rows.mapInArrow(fail_at_the_end_of_the_first_attempt, rows.schema)
+    lake.bronze.land(TableFeed(flaky), [FILE])
+    assert_rows(spark.read.parquet(lake.bronze.path(FILE)), rows)

@@ -1,4 +1,4 @@
-"""Merging late trips and compacting files."""
+"""Merging late trips, repairing layers and compacting files."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ import pytest
 from meterlake import Gate, Task, backfill
 from meterlake.operators.cleaning import as_silver
 from meterlake.operators.summaries import DAILY, HOURLY
+from meterlake.plans.accounting import reconcile
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.late_trips import merge_late_trips
+from meterlake.plans.repair import repair
 from meterlake.schemas import PICKUP, PICKUP_MONTH
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
@@ -57,6 +59,17 @@ def test_a_merge_does_not_publish_a_month_that_the_gate_held_back(spark, lake):
     assert january_trips(lake) == (2, 0, 0)
 
 
+def test_a_repair_rebuilds_only_what_is_behind_and_obeys_the_gate(spark, lake):
+    backfill(lake, feed(spark, ON_TIME, trip(), trip("2024-03-04 10:00:00")))
+    january = parquet_files(lake.gold(DAILY).folder(JANUARY))
+    reissues = feed(spark, trip(), trip(), *[trip("2024-03-04", seconds=None)] * 2, revision=2)
+    backfill(lake, reissues, until=Task.SILVER)
+    assert repair(lake, Gate.FAIL) == [FEBRUARY]
+    states = reconcile(lake).select("pickup_month", "daily_trips", "in_step")
+    assert_rows(states, [(1, 1, True), (2, 2, True), (3, 1, False)])
+    assert parquet_files(lake.gold(DAILY).folder(JANUARY)) == january
+
+
 @pytest.fixture
 def scattered(spark, lake, odd_dir):
     trips = as_silver(read_clean_trips(spark, odd_dir))
