@@ -114,11 +114,15 @@ def merged_schemas(listing: DataFrame) -> DataFrame:
     )
     # A file may name a column twice, in different case, and still counts once.
     is_first_mention = F.array_position("names", F.col("column_name")) == F.col("position") + 1
+    types = columns.groupBy("table_path", "column_name", "type").agg(
+        F.min("first_written").alias("first_written"),
+        F.sum(F.when(is_first_mention, F.col("live_files")).otherwise(0)).alias("live_files"),
+    )
     dated_type = F.when(F.col("type").isNotNull(), F.struct("first_written", "type"))
-    return columns.groupBy("table_path", "column_name").agg(
+    return types.groupBy("table_path", "column_name").agg(
         F.min(dated_type)["type"].alias("data_type"),
-        F.count_distinct("type").alias("type_count"),
-        F.sum(F.when(is_first_mention, F.col("live_files")).otherwise(0)).alias("live_files"),
+        F.count("type").alias("type_count"),
+        F.sum("live_files").alias("live_files"),
     )
 
 

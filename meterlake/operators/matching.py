@@ -8,24 +8,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One 8-byte hash is broadcast per candidate: about 60 MB in all, with the table that holds them.
+MAX_BROADCAST_CANDIDATES = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames`` by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null equals null, as NaN equals NaN in any Spark join."""
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join in which null equals null, as NaN equals NaN in any Spark join."""
     equal = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
-    return left.alias("this").join(right.select(*keys).alias("other"), equal, how)
+    return rows.alias("this").join(others.select(*keys).alias("other"), equal, "left_anti")
 
 
-def not_yet_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``candidates`` that equal no row of the much larger table ``stored``.
+def not_yet_stored(
+    candidates: DataFrame, stored: DataFrame, candidate_count: int | None = None
+) -> DataFrame:
+    """Each of the ``candidates`` once, unless it equals a row of ``stored`` in every column.
 
-    A plain anti join would have to shuffle ``stored``. Looking the candidates up in it first lets
-    Spark broadcast them while they are small, and split a hot group of stored copies when they are
-    not. ``candidates`` is read twice, so pass a written table.
+    Both are grouped together in one shuffle, before which copies collapse within each task. If
+    ``candidate_count`` shows the candidates to be few, their hashes are broadcast first, so that of
+    a huge stored table only the likely matches are shuffled.
     """
-    matched = join_on_values(stored.select(*keys), candidates, keys, "left_semi").distinct()
-    return join_on_values(candidates, matched, keys, "left_anti")
+    columns = candidates.columns
+    if candidate_count is not None and candidate_count <= MAX_BROADCAST_CANDIDATES:
+        row_hash = F.xxhash64(*columns)
+        hashes = F.broadcast(candidates.select(row_hash.alias("candidate_hash")))
+        stored = stored.join(hashes, row_hash == F.col("candidate_hash"), "left_semi")
+    return (
+        union_all([candidates, stored.select(*columns, F.lit(True).alias("is_stored"))])
+        .groupBy(*columns)
+        .agg(F.count("is_stored").alias("stored_copies"))
+        .where(F.col("stored_copies") == 0)
+        .select(*columns)
+    )

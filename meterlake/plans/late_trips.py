@@ -17,7 +17,7 @@ from meterlake.plans.gold import store_summaries
 from meterlake.schemas import PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import written
-from meterlake.sources.tables import months_in
+from meterlake.sources.tables import months_in, rows_per_month
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,12 @@ def merge_late_trips(lake: Lake) -> LateMerge:
     the quality gate kept out of Gold stays out. The stray trips are left as they are, so the merge
     can be repeated after a month was rebuilt from its file.
     """
-    late = lake.strays.read().where(F.col("reason") == "late").select(*SOURCE_COLUMNS).distinct()
-    candidates = written(
-        as_silver(enrich(late)).where(in_months(PICKUP_MONTH, lake.silver.months())), "late-trips"
-    )
-    stored = lake.silver.read(months_in(candidates, PICKUP_MONTH))
-    inserted = written(not_yet_stored(candidates, stored, SOURCE_COLUMNS), "new-trips")
+    lake.silver.recover()
+    late = lake.strays.read().where(F.col("reason") == "late").select(*SOURCE_COLUMNS)
+    candidates = as_silver(enrich(late)).where(in_months(PICKUP_MONTH, lake.silver.months()))
+    offered = rows_per_month(candidates, PICKUP_MONTH)
+    stored = lake.silver.read(list(offered))
+    inserted = written(not_yet_stored(candidates, stored, sum(offered.values())), "new-trips")
     gaining = months_in(inserted, PICKUP_MONTH)
     rebuilt = list(filter(lake.gold(DAILY).has, gaining))
     if gaining:

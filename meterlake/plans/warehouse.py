@@ -113,10 +113,9 @@ def replace_months(lake: Lake, name: str, rows: DataFrame, months: Sequence[Mont
     """
     table = _table(lake, name)
     stored = _files_of(table, dict(lake.spark.table(table.name).dtypes))
-    if months:
-        stored.rewrite(months, lambda _old_rows: rows)
-        table.add_partitions({month: stored.folder(month) for month in months})
-        table.refresh()
+    stored.rewrite(months, lambda _old_rows: rows)
+    table.add_partitions({month: stored.folder(month) for month in months})
+    table.refresh()
 
 
 def _table(lake: Lake, name: str) -> ExternalTable:

@@ -112,6 +112,8 @@ class MonthTable:
         lose it. The old rows are therefore copied aside first. They are restored at once if the
         write fails, and by ``recover`` if the whole application was lost.
         """
+        if not months:
+            return
         self.recover(months)
         with self._files.own_folder(f"{self.path}/_rewrites", keep_marker="_OPEN") as folder:
             backup = self._at(f"{folder}/rows")

@@ -58,6 +58,12 @@ def months_in(rows: DataFrame, columns: Sequence[str] = FILE_MONTH) -> list[Mont
     return sorted(Month(*row) for row in rows.select(*columns).distinct().collect())
 
 
+def rows_per_month(rows: DataFrame, columns: Sequence[str]) -> dict[Month, int]:
+    """``months_in``, each with its number of rows."""
+    counts = rows.groupBy(*columns).count().collect()
+    return {Month(year, month): count for year, month, count in sorted(counts)}
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few Python rows as a relation whose size Spark knows and that needs no Python worker."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -18,6 +18,7 @@ from meterlake.plans import warehouse
 from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
+from meterlake.sources.scratch import cached
 from meterlake.sources.tables import months_in
 from meterlake.streaming.sinks import StreamJob, upsert
 
@@ -115,7 +116,8 @@ def track_zone_windows(lake: Lake, source: DataFrame, max_lateness: str | None =
         .select(*table.types)
     )
     keys = ("window_start", "pulocationid")
-    return _upserting(lake, "zone_windows", windows, table, keys, state_partitions=None)
+    one_per_core = lake.spark.sparkContext.defaultParallelism
+    return _upserting(lake, "zone_windows", windows, table, keys, state_partitions=one_per_core)
 
 
 def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
@@ -123,7 +125,7 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
 
     Rows without a ``revision`` are first publications. The state has up to eight rows per file:
     its weekdays, and one for rows that aren't clean trips, so that a revision without any clean
-    trip still supersedes the one before.
+    trip still supersedes the one before. A batch rewrites only the months that it changes.
     """
     weekday = F.when(rules.is_clean(), F.col("pickup_dayofweek"))
     rows = enrich(union_all(map(_with_revision, sources))).withColumns(
@@ -138,14 +140,25 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
     warehouse.ensure_tables(lake, {LIVE_DAILY_SUMMARY: dict(per_file.dtypes)})
 
     def publish(files: DataFrame, _token: str) -> None:
-        newest = F.max("revision").over(Window.partitionBy(*PICKUP_MONTH))
-        current = files.withColumn("newest", newest).where(F.col("revision") == F.col("newest"))
-        summary = current.dropna(subset="pickup_dayofweek").sortWithinPartitions(*DAILY.keys)
-        warehouse.replace_months(lake, LIVE_DAILY_SUMMARY, summary, months_in(files, PICKUP_MONTH))
+        with cached(files):
+            _publish_newest(lake, files)
 
     return StreamJob(lake, LIVE_DAILY_SUMMARY, per_file, "complete", publish, _FEW_STATE_PARTITIONS)
 
 
+def _publish_newest(lake: Lake, files: DataFrame) -> None:
+    newest = F.max("revision").over(Window.partitionBy(*PICKUP_MONTH))
+    summary = (
+        files.withColumn("newest", newest)
+        .where((F.col("revision") == F.col("newest")) & F.col("pickup_dayofweek").isNotNull())
+        .drop("newest")
+    )
+    stored = warehouse.read_warehouse(lake, LIVE_DAILY_SUMMARY)
+    differing = summary.unionByName(stored).groupBy(*summary.columns).count().where("count = 1")
+    in_order = summary.sortWithinPartitions(*DAILY.keys)
+    warehouse.replace_months(lake, LIVE_DAILY_SUMMARY, in_order, months_in(differing, PICKUP_MONTH))
+
+
 def _with_revision(source: DataFrame) -> DataFrame:
     stated = F.col("revision") if "revision" in source.columns else F.lit(None)
     revision = F.coalesce(stated, F.lit(FIRST_REVISION)).alias("revision")
@@ -158,7 +171,7 @@ def _upserting(
     groups: DataFrame,
     table: MonthTable,
     keys: Sequence[str],
-    state_partitions: int | None = _FEW_STATE_PARTITIONS,
+    state_partitions: int = _FEW_STATE_PARTITIONS,
 ) -> StreamJob:
     """A batch holds the new values of its groups, not increments, so a replay does no harm."""
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.matching import join_on_values
+from meterlake.operators.matching import without_keys_of
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.scratch import cached
@@ -21,8 +21,8 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamJob:
     """Calls ``handle(batch, token)`` for each batch of ``rows``; keeps its progress in the lake.
 
-    The batch is cached for the call. The token is the same when a batch is replayed after a stop,
-    and differs for every other batch, even if the job is begun anew with another checkpoint.
+    The token is the same when a batch is replayed after a stop, and differs for every other batch,
+    even if the job is begun anew with another checkpoint.
 
     A stream keeps one state store per shuffle partition for life, and commits each of them in
     every batch. ``state_partitions`` spares a job with few groups the thousands of partitions that
@@ -61,17 +61,16 @@ class StreamJob:
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            self.handle(batch, f"{self.name}-{query_id}/{batch_id}")
+        self.handle(batch, f"{self.name}-{query_id}/{batch_id}")
 
 
 def upsert(table: MonthTable, changed: DataFrame, keys: Sequence[str]) -> None:
     """Put ``changed`` in place of the rows with the same ``keys``, rewriting only their months."""
 
     def merge(stored: DataFrame) -> DataFrame:
-        merged = join_on_values(stored, changed, keys, "left_anti").unionByName(changed)
+        merged = without_keys_of(stored, changed, keys).unionByName(changed)
         order = dict.fromkeys([*table.month_columns, *keys])
         return merged.hint("rebalance", *table.month_columns).sortWithinPartitions(*order)
 
-    if months := months_in(changed, table.month_columns):
-        table.rewrite(months, merge)
+    with cached(changed):
+        table.rewrite(months_in(changed, table.month_columns), merge)

@@ -14,7 +14,7 @@ from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, RAW_TYPES, SOURC
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.month_table import MonthTable
-from meterlake.sources.tables import months_in
+from meterlake.sources.tables import rows_per_month
 from meterlake.streaming.sinks import StreamJob
 
 
@@ -51,8 +51,8 @@ def keep_distinct_trips(lake: Lake, source: DataFrame) -> StreamJob:
     table = distinct_trips_table(lake)
 
     def store(batch: DataFrame, token: str) -> None:
-        stored = table.read(months_in(batch, PICKUP_MONTH))
-        new = not_yet_stored(batch.distinct(), stored, SOURCE_COLUMNS)
+        arrived = rows_per_month(batch, PICKUP_MONTH)
+        new = not_yet_stored(batch, table.read(list(arrived)), sum(arrived.values()))
         table.append_once(new.hint("rebalance", *PICKUP_MONTH), token)
 
     trips = (
