@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT *, if(isfinite(raw), raw, NULL) AS usable
     FROM raw_trips UNPIVOT INCLUDE NULLS (
-        raw FOR column_name IN (passenger_count, trip_distance, fare_amount, tip_amount, total_amount)
+        raw FOR column_name IN (
+            passenger_count, trip_distance, fare_amount, tip_amount, total_amount
+        )
     )
 )
 GROUP BY ALL

@@ -6,4 +6,4 @@ SELECT
 FROM listed_files
 WHERE is_live
 GROUP BY table_path, partition_year, partition_month
-HAVING data_files > needed_files
+HAVING data_files > needed_files * 1.5

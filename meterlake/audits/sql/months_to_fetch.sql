@@ -9,6 +9,8 @@ SELECT
 FROM run_requests
 WHERE run_year BETWEEN 1000 AND 9999 AND run_month BETWEEN 1 AND 12
     AND bronze_key NOT IN (
-        SELECT object_key FROM lake_objects WHERE listed_on = (SELECT max(listed_on) FROM lake_objects)
+        SELECT object_key FROM lake_objects WHERE listed_on = (
+            SELECT max(listed_on) FROM lake_objects
+        )
     )
 GROUP BY ALL

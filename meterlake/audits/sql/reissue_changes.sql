@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT
-        file_year, file_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+        file_year, file_month,
+        vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
         trip_distance, pulocationid, dolocationid, fare_amount, tip_amount, total_amount,
         count(*) FILTER (NOT is_reissue) AS old_copies,
         count(*) FILTER (is_reissue AND revision = newest) AS new_copies

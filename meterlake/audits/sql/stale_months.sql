@@ -7,7 +7,9 @@ WITH months AS (
         max(modified_at) FILTER (table_segments[3] = 'hourly_demand') AS hourly_at
     FROM listed_files
     WHERE is_live AND partition_year IS NOT NULL AND partition_month IS NOT NULL
-        AND regexp_full_match(table_path, '(bronze|silver)/[^/]*|gold/[^/]*/(daily_summary|hourly_demand)')
+        AND regexp_full_match(
+            table_path, '(bronze|silver)/[^/]*|gold/[^/]*/(daily_summary|hourly_demand)'
+        )
     GROUP BY ALL
 )
 SELECT *, CASE

@@ -8,7 +8,8 @@ WITH gaps AS (
 )
 SELECT
     vendorid,
-    CAST(row_number() OVER (PARTITION BY vendorid ORDER BY gap_seconds DESC, gap_start) AS INT) AS gap_rank,
+    CAST(row_number() OVER (PARTITION BY vendorid ORDER BY gap_seconds DESC, gap_start) AS INT)
+        AS gap_rank,
     gap_start, gap_end, gap_seconds
 FROM gaps
 QUALIFY gap_rank <= 10

@@ -8,7 +8,9 @@ SELECT
     count(*) FILTER (NOT has_total) AS bad_total_rows,
     count(*) FILTER (NOT in_file_month) AS off_month_rows,
     count(*) FILTER (dropoff < pickup) AS backward_rows,
-    count(*) FILTER (isfinite(total_amount) AND isfinite(charges) AND abs(total_amount - charges) > 0.005)
+    count(*) FILTER (
+        isfinite(total_amount) AND isfinite(charges) AND abs(total_amount - charges) > 0.005
+    )
         AS mismatch_rows
 FROM (
     SELECT *, coalesce(fare_amount, 0) + coalesce(extra_amount, 0) + coalesce(tax_amount, 0)

@@ -1,5 +1,6 @@
 WITH reversals AS (
-    SELECT vendorid, pickup, pulocationid, dolocationid, -total_amount AS total_amount, count(*) AS n
+    SELECT vendorid, pickup, pulocationid, dolocationid, -total_amount AS total_amount,
+        count(*) AS n
     FROM raw_rows
     WHERE isfinite(raw_rows.total_amount) AND raw_rows.total_amount < 0
     GROUP BY ALL

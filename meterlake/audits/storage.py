@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.audits.listing import PARTITION, in_latest, is_data_file, partitions
-from meterlake.plans.compaction import TARGET_FILE_BYTES
+from meterlake.plans.compaction import TARGET_FILE_BYTES, TOLERATED_EXCESS
 
 
 def usage_by_kind(listing: DataFrame) -> DataFrame:
@@ -38,10 +38,10 @@ def usage_by_kind(listing: DataFrame) -> DataFrame:
 
 
 def fragmented_months(listing: DataFrame, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """The months, of any table, that have more files than their size calls for."""
+    """The months, of any table, that have far more files than their size calls for."""
     needed = F.greatest(F.ceil(F.col("total_bytes") / target_file_bytes), F.lit(1))
     return (
         partitions(listing)
         .select("table_path", *PARTITION, "data_files", "total_bytes", needed.alias("needed_files"))
-        .where(F.col("data_files") > F.col("needed_files"))
+        .where(F.col("data_files") > F.col("needed_files") * TOLERATED_EXCESS)
     )

@@ -49,7 +49,7 @@ def hourly_pickups(period: Period, zones: DataFrame) -> DataFrame:
 
 
 def train(pickups: DataFrame) -> DataFrame:
-    """From ``hourly_pickups``: the ``predicted_trips`` and flat ``baseline`` of each weekly slot."""
+    """From ``hourly_pickups``: each weekly slot's ``predicted_trips`` and flat ``baseline``."""
     district = Window.partitionBy("district")
     profile = (
         _with_slot(pickups)

@@ -14,7 +14,7 @@ _ATTEMPTS = 20
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
-    """For each pickup zone with enough trips: its ``profile``, the share of each hour of the day."""
+    """Each pickup zone with enough trips, and its ``profile``: the share of each hour."""
     counts = F.transform(
         F.sequence(F.lit(0), F.lit(_HOURS - 1)),
         lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)),

@@ -36,7 +36,7 @@ def pagerank(
     to at most ``tolerance``. ``edges`` is read several times, so pass a checkpoint.
 
     Up to a common factor, each score is 1 plus what flows in along the edges. The nodes are dealt
-    into blocks, each with its incoming edges. In a round, every block settles its own scores while
+    into blocks, each with its incoming edges. In a pass, every block settles its own scores while
     those of the others stay fixed (block Jacobi), so only steps between blocks cost a shuffle.
     """
     blocks = edges.count() // edges_per_block + 1

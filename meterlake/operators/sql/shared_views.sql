@@ -11,7 +11,9 @@ WITH text_cells AS (
 parsed_cells AS (
     SELECT
         *,
-        CASE WHEN regexp_full_match(trimmed, 'NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        CASE WHEN regexp_full_match(
+            trimmed, 'NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+        )
             THEN TRY_CAST(trimmed AS DOUBLE) END AS as_number,
         CASE WHEN trimmed NOT LIKE '0000%' AND regexp_full_match(
                 trimmed, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
@@ -63,7 +65,8 @@ typed_trips AS (
         file_year, file_month, in_file_month,
         TRY_CAST(vendorid AS INT) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
         passengers AS passenger_count, trip_distance,
-        TRY_CAST(pulocationid AS INT) AS pulocationid, TRY_CAST(dolocationid AS INT) AS dolocationid,
+        TRY_CAST(pulocationid AS INT) AS pulocationid,
+        TRY_CAST(dolocationid AS INT) AS dolocationid,
         fare_amount, tip_amount, total_amount,
         pickup_date, pickup_year, pickup_month, pickup_dayofweek, pickup_hour, trip_duration_minutes
     FROM raw_rows
@@ -73,7 +76,9 @@ month_statuses AS (
     SELECT
         file_year, file_month,
         count(pickup) AS clean_rows,
-        CASE WHEN bool_or(passes AND (dropoff IS NULL OR isnan(trip_distance) OR isnan(total_amount)))
+        CASE WHEN bool_or(
+            passes AND (dropoff IS NULL OR isnan(trip_distance) OR isnan(total_amount))
+        )
             THEN 'WARNINGS' ELSE 'PASSED' END AS quality_status
     FROM raw_files LEFT JOIN clean_trips USING (file_year, file_month)
     GROUP BY ALL
@@ -89,7 +94,9 @@ summary_editions AS (
         avg(trip_duration_minutes) AS avg_trip_duration_min,
         if(grouping(pickup_hour) = 1, avg(tip_amount), NULL) AS avg_tip_amount,
         if(grouping(pickup_hour) = 1, avg(passengers), NULL) AS avg_passengers
-    FROM (SELECT 'first' AS edition, * FROM clean_trips UNION ALL SELECT 'current', * FROM current_trips)
+    FROM (
+        SELECT 'first' AS edition, * FROM clean_trips UNION ALL SELECT 'current', * FROM current_trips
+    )
     GROUP BY edition, pickup_year, pickup_month, pickup_dayofweek, ROLLUP (pickup_hour)
 ),
 first_summaries AS (SELECT * EXCLUDE (edition) FROM summary_editions WHERE edition = 'first'),
@@ -106,8 +113,12 @@ listed_files AS (
     WHERE len(segments) >= 5
         AND segments[1] IN ('bronze', 'silver', 'gold')
         AND len(list_filter(segments, lambda segment: segment[1] IN ('_', '.'))) = 0
-        AND regexp_full_match(segments[-3], '(pickup_)?year=([0-9]{1,4}|__HIVE_DEFAULT_PARTITION__)')
-        AND regexp_full_match(segments[-2], '(pickup_)?month=([0-9]{1,4}|__HIVE_DEFAULT_PARTITION__)')
+        AND regexp_full_match(
+            segments[-3], '(pickup_)?year=([0-9]{1,4}|__HIVE_DEFAULT_PARTITION__)'
+        )
+        AND regexp_full_match(
+            segments[-2], '(pickup_)?month=([0-9]{1,4}|__HIVE_DEFAULT_PARTITION__)'
+        )
         AND starts_with(segments[-3], 'pickup_') = starts_with(segments[-2], 'pickup_')
         AND ends_with(segments[-1], '.parquet')
 )

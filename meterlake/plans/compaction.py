@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,9 +22,18 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Sorted files compress better. Without this slack, a compacted month would seem to need even fewer
+# files and be rewritten again.
+TOLERATED_EXCESS = 1.5
 
-def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each month that has more files than its size calls for; no row changes.
+# A pass needs spare room for two copies of its months, and a stop costs at most one pass.
+PASS_BYTES = 1024**4
+
+
+def compact_silver(
+    lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
+    """Rewrite each month that has far more files than its size calls for; no row changes.
 
     The new files are sorted by pickup time and cover consecutive periods, so time filters skip
     most of them. A stop midway is undone by the next write to those months, or the next call.
@@ -35,16 +44,12 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
         raise ValueError("The target file size must be positive")
     lake.silver.recover()
     before = checkpointed(silver_files(lake))
-    wanted = {}
-    for year, month, data_files, total_bytes in before.collect():
-        needed = max(1, math.ceil(total_bytes / target_file_bytes))
-        if needed < data_files:
-            wanted[Month(year, month)] = needed
-    if wanted:
-        lake.silver.rewrite(sorted(wanted), partial(_into_files, wanted))
-    log.info("Compacted %d months into %d files", len(wanted), sum(wanted.values()))
+    for wanted in _passes(before, target_file_bytes, pass_bytes):
+        lake.silver.rewrite(list(wanted), partial(_into_files, wanted))
+        log.info("Compacted %d months into %d files", len(wanted), sum(wanted.values()))
 
-    report = lake.silver.read().groupBy(*PICKUP_MONTH).agg(
+    trips = lake.silver.read()
+    report = trips.groupBy(*PICKUP_MONTH).agg(
         F.count("*").alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
         F.min(PICKUP).alias("first_pickup"),
@@ -57,7 +62,7 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> Da
 
 
 def silver_files(lake: Lake) -> DataFrame:
-    """``data_files`` and ``total_bytes`` of each Silver month, from a listing that opens no file."""
+    """``data_files`` and ``total_bytes`` of each Silver month, from a listing; no file is read."""
     if not lake.silver.months():
         schema = "pickup_year int, pickup_month int, data_files bigint, total_bytes bigint"
         return small_table(lake.spark, [], schema)
@@ -67,6 +72,21 @@ def silver_files(lake: Lake) -> DataFrame:
     )
 
 
+def _passes(sizes: DataFrame, file_bytes: int, pass_bytes: int) -> Iterator[dict[Month, int]]:
+    """The months to rewrite and the files that each needs, in groups of about ``pass_bytes``."""
+    wanted, taken_bytes = {}, 0
+    for year, month, data_files, total_bytes in sorted(sizes.collect()):
+        needed = max(1, math.ceil(total_bytes / file_bytes))
+        if data_files > needed * TOLERATED_EXCESS:
+            if wanted and taken_bytes + total_bytes > pass_bytes:
+                yield wanted
+                wanted, taken_bytes = {}, 0
+            wanted[Month(year, month)] = needed
+            taken_bytes += total_bytes
+    if wanted:
+        yield wanted
+
+
 def _into_files(wanted: Mapping[Month, int], trips: DataFrame) -> DataFrame:
     """Partition ``trips`` so that each month is written as its ``wanted`` number of files."""
     small = [month for month, files in wanted.items() if files == 1]

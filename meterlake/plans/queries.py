@@ -36,7 +36,6 @@ from meterlake.plans.trials import (
 )
 from meterlake.schemas import PICKUP_MONTH
 from meterlake.session import run_together
-from meterlake.sources.feeds import TableFeed
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
 from meterlake.sources.tables import months_in, read_table, small_table

@@ -8,7 +8,8 @@ WITH stored (table_name, partition_year, partition_month) AS (
 SELECT
     table_name, partition_year, partition_month,
     count(*) FILTER (
-        partition_year * 100 + partition_month < (SELECT max(file_year * 100 + file_month) FROM raw_files)
+        partition_year * 100 + partition_month
+            < (SELECT max(file_year * 100 + file_month) FROM raw_files)
     ) AS rows_before,
     count(*) AS rows_after
 FROM stored

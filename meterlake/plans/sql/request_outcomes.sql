@@ -3,7 +3,9 @@ SELECT
     CASE
         WHEN run_year IS NULL OR run_month IS NULL OR run_month NOT BETWEEN 1 AND 12 THEN 'invalid'
         WHEN file_year IS NULL THEN 'no_file'
-        WHEN row_number() OVER (PARTITION BY run_year, run_month ORDER BY requested_at, request_id) = 1
+        WHEN row_number() OVER (
+            PARTITION BY run_year, run_month ORDER BY requested_at, request_id
+        ) = 1
             THEN 'first_run'
         ELSE 'rerun'
     END AS outcome,

@@ -7,10 +7,13 @@ WITH counted AS (
 SELECT
     table_name,
     name AS column_name,
-    CASE WHEN name LIKE 'pickup%' THEN 'int' WHEN name = 'total_trips' THEN 'bigint' ELSE 'double' END
+    CASE WHEN name LIKE 'pickup%' THEN 'int' WHEN name = 'total_trips' THEN 'bigint'
+        ELSE 'double' END
         AS data_type,
     value AS filled_rows
 FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (table_name)))
 WHERE if(
-    table_name = 'daily_summary', name <> 'pickup_hour', name NOT IN ('avg_tip_amount', 'avg_passengers')
+    table_name = 'daily_summary',
+    name <> 'pickup_hour',
+    name NOT IN ('avg_tip_amount', 'avg_passengers')
 )

@@ -34,7 +34,7 @@ _COUNTER_SHARDS = 8
 def percentiles(
     trips: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Monthly percentiles of the finite ``MEASURES``, each off by at most ``rank_error`` in rank."""
+    """Monthly percentiles of the finite ``MEASURES``, at most ``rank_error`` off in rank."""
     fractions, accuracy = [percent / 100 for percent in percents], math.ceil(1 / rank_error)
     summaries = [
         F.struct(

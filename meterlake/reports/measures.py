@@ -15,4 +15,5 @@ def trips_and_revenue() -> list[Column]:
 
 
 def mean_duration() -> Column:
+    """The mean minutes of the trips that have a dropoff, as in Gold."""
     return F.avg(MINUTES).alias("avg_trip_duration_min")

@@ -38,8 +38,9 @@ def busiest_hours(trips: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` busiest hours of each weekday in each month, with their share of its trips."""
     share = F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy(*DAILY.keys))
     hours = trips.groupBy(*HOURLY.keys).agg(F.count("*").alias("total_trips"))
+    hours = hours.withColumn("trip_share", share)
     order = [F.desc("total_trips"), "pickup_hour"]
-    peaks = top_per_group(hours.withColumn("trip_share", share), DAILY.keys, order, count, "peak_rank")
+    peaks = top_per_group(hours, DAILY.keys, order, count, "peak_rank")
     return peaks.select(*DAILY.keys, "peak_rank", "pickup_hour", "total_trips", "trip_share")
 
 

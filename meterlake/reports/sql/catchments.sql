@@ -12,7 +12,9 @@ main AS (
     GROUP BY ALL
 ),
 links (pickup_year, pickup_month, locationid, neighbour) AS (
-    SELECT * FROM main UNION SELECT pickup_year, pickup_month, main_destination, locationid FROM main
+    SELECT * FROM main
+    UNION
+    SELECT pickup_year, pickup_month, main_destination, locationid FROM main
 ),
 reach (pickup_year, pickup_month, locationid, reached_from) AS (
     SELECT DISTINCT

@@ -4,7 +4,8 @@ WITH dates AS (
     FROM clean_trips
 ),
 days AS (
-    SELECT pickup_date, count(pickup) AS total_trips, coalesce(sum(finite_total), 0) AS total_revenue
+    SELECT pickup_date, count(pickup) AS total_trips,
+        coalesce(sum(finite_total), 0) AS total_revenue
     FROM dates LEFT JOIN clean_trips USING (pickup_date)
     GROUP BY ALL
 )

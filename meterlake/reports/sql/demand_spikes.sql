@@ -1,4 +1,6 @@
-WITH days AS (SELECT pulocationid, pickup_date, count(*) AS total_trips FROM clean_trips GROUP BY ALL)
+WITH days AS (
+    SELECT pulocationid, pickup_date, count(*) AS total_trips FROM clean_trips GROUP BY ALL
+)
 SELECT this.*, coalesce(sum(earlier.total_trips), 0) / 4 AS usual_trips
 FROM days AS this
 LEFT JOIN days AS earlier ON earlier.pulocationid = this.pulocationid

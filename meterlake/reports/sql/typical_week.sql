@@ -2,12 +2,17 @@ WITH clock_hours AS (
     SELECT
         pickup_year, pickup_month,
         unnest(range(start, start + INTERVAL 1 MONTH, INTERVAL 1 HOUR)) AS hour_start
-    FROM (SELECT DISTINCT pickup_year, pickup_month, date_trunc('month', pickup) AS start FROM clean_trips)
+    FROM (
+        SELECT DISTINCT pickup_year, pickup_month, date_trunc('month', pickup) AS start FROM clean_trips
+    )
 ),
 counted AS (
-    SELECT pickup_year, pickup_month, hour_start, coalesce(n, 0) AS n, dayname(hour_start) AS weekday
+    SELECT pickup_year, pickup_month, hour_start, coalesce(n, 0) AS n,
+        dayname(hour_start) AS weekday
     FROM clock_hours
-    LEFT JOIN (SELECT date_trunc('hour', pickup) AS hour_start, count(*) AS n FROM clean_trips GROUP BY ALL)
+    LEFT JOIN (
+        SELECT date_trunc('hour', pickup) AS hour_start, count(*) AS n FROM clean_trips GROUP BY ALL
+    )
         USING (hour_start)
 )
 SELECT

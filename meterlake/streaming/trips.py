@@ -27,7 +27,7 @@ def ingest_silver(lake: Lake, source: DataFrame) -> StreamJob:
     def store(batch: DataFrame, token: str) -> None:
         appends = [
             partial(lake.silver.append_once, as_silver(clean_trips(batch)), token),
-            partial(lake.strays.append_once, strays(batch), token),
+            partial(lake.strays.append_once, strays(batch).hint("rebalance", *FILE_MONTH), token),
         ]
         run_together(lake.spark, appends)
 

@@ -163,6 +163,7 @@ def _lake_objects() -> pa.Table:
     old, new = [date(2024, 4, 1)], [date(2024, 6, 1)]
     both = old + new
     usual = [("VendorID", "bigint"), ("fare", "double")]
+    named_twice = [("b", "y"), ("B", "x")]
     null = "__HIVE_DEFAULT_PARTITION__"
     objects = [
         ("bronze/trips/year=2024/month=01/yellow_tripdata_2024-01.parquet", both, 1, usual),
@@ -183,7 +184,7 @@ def _lake_objects() -> pa.Table:
         ("silver/trips/pickup_year=2024/pickup_month=1/b=c.parquet", new, 3, [(None, "int")]),
         ("silver/trips/pickup_year=2024/pickup_month=1/.c.parquet", new, 9, usual),
         ("silver/trips/pickup_year=2024/pickup_month=5/a.parquet", new, 4, [("É ", "z")] * 2),
-        ("silver/trips/pickup_year=2024/pickup_month=6/a.parquet", new, 1, [("b", "y"), ("B", "x")]),
+        ("silver/trips/pickup_year=2024/pickup_month=6/a.parquet", new, 1, named_twice),
         ("silver/trips/_temporary/0/pickup_year=2024/pickup_month=1/a.parquet", new, 9, usual),
         (f"silver/trips/pickup_year={null}/pickup_month={null}/a.parquet", both, 1, usual),
         (f"silver/trips/pickup_year=2024/pickup_month={null}/a.parquet", new, 1, usual),
@@ -206,20 +207,22 @@ def _lake_objects() -> pa.Table:
             "file_columns": pa.list_(entry),
         }
     )
-    rows = [
-        dict(zip(schema.names, (key, day, len(key) * day.month, datetime(2024, 3, written), columns)))
+    listed = [
+        (key, day, len(key) * day.month, datetime(2024, 3, written), columns)
         for key, days, written, columns in objects
         for day in days
     ]
+    rows = [dict(zip(schema.names, values, strict=True)) for values in listed]
     return pa.Table.from_pylist(rows + rows[::2], schema)
 
 
 def _zones() -> pa.Table:
+    names = ["Harbour", "Harbour", None, " Café ", "Unknown", "Airport", "Moor", "Far"]
     return pa.table(
         {
             "locationid": [1, 2, 3, 4, 5, 6, 77, HUGE_ID],
             "district": ["North", "North", "north", "North ", None, "Süd", "Unvisited", "Süd"],
-            "zone_name": ["Harbour", "Harbour", None, " Café ", "Unknown", "Airport", "Moor", "Far"],
+            "zone_name": names,
             "service_area": ["core", "core", "outer", None, None, "airport", "outer", "outer"],
         }
     )

@@ -66,7 +66,8 @@ def test_a_vanished_month_is_deprecated_rather_than_dropped(spark, lake):
 
 
 def test_bronze_gains_columns_and_keeps_types_without_changing_a_landed_file(spark, lake):
-    first = TableFeed(source(spark, trip()).selectExpr("file_year", "file_month", "1.5D n", "'x' old"))
+    columns = ("file_year", "file_month", "1.5D n", "'x' old")
+    first = TableFeed(source(spark, trip()).selectExpr(*columns))
     lake.bronze.land(first, first.files())
     register_bronze(lake)
     files = parquet_files(lake.bronze.path(SourceFile(FEBRUARY)))

@@ -32,7 +32,8 @@ def test_distinct_routes_are_within_five_percent(spark, data_dir):
     exact = select(
         data_dir,
         """SELECT time_span, count(*), count(DISTINCT (pulocationid, dolocationid)) FROM (
-            SELECT *, unnest([strftime(pickup, '%Y-%m'), strftime(pickup, '%Y'), 'all']) AS time_span
+            SELECT *, unnest([strftime(pickup, '%Y-%m'), strftime(pickup, '%Y'), 'all'])
+                AS time_span
             FROM routed_trips
         ) GROUP BY ALL""",
     )
@@ -53,7 +54,9 @@ def assert_frequent(found, counts):
 
 
 def test_frequent_routes(spark, data_dir):
-    exact = select(data_dir, "SELECT pulocationid, dolocationid, count(*) FROM routed_trips GROUP BY ALL")
+    exact = select(
+        data_dir, "SELECT pulocationid, dolocationid, count(*) FROM routed_trips GROUP BY ALL"
+    )
     found = tuples(queries.approx_frequent_routes(spark, data_dir))
     assert_frequent(found, {row[:2]: row[2] for row in exact})
 
@@ -61,7 +64,8 @@ def test_frequent_routes(spark, data_dir):
 def test_frequent_routes_among_far_more_routes_than_counters(spark):
     thinly_spread, in_a_burst = F.col("id") % 500 == 0, F.col("id") < 1300
     too_rare = F.col("id") % 1100 == 1
-    origin = F.when(thinly_spread, -1).when(in_a_burst, -2).when(too_rare, -3).otherwise(F.col("id"))
+    planted = F.when(thinly_spread, -1).when(in_a_burst, -2).when(too_rare, -3)
+    origin = planted.otherwise(F.col("id"))
     trips = spark.range(0, 600_000, 1, 2).select(
         origin.alias("pulocationid"), F.lit(2**40).alias("dolocationid")
     )

@@ -73,7 +73,8 @@ def test_minimum_fleet_equals_a_maximum_matching(spark, step_seconds):
 def test_minimum_fleet_size(spark, data_dir):
     trips = select(
         data_dir,
-        "SELECT pickup, dropoff, pulocationid, dolocationid FROM routed_trips WHERE dropoff > pickup",
+        """SELECT pickup, dropoff, pulocationid, dolocationid
+        FROM routed_trips WHERE dropoff > pickup""",
     )
     assert_rows(queries.minimum_fleet_size(spark, data_dir), fleets_by_matching(trips))
 
@@ -82,7 +83,8 @@ def test_a_cab_waits_exactly_fifteen_minutes(spark):
     follow_ups = ["10:09:59.999999", "10:10:00", "10:25:00", "10:25:00.000001"]
     rows = []
     for day, time in enumerate(follow_ups, start=1):
-        rows += [trip(f"2024-02-0{day} 10:00:00", 600), trip(f"2024-02-0{day} {time}", pulocationid=20)]
+        rows.append(trip(f"2024-02-0{day} 10:00:00", 600))
+        rows.append(trip(f"2024-02-0{day} {time}", pulocationid=20))
     assert_rows(
         fleet.minimum_fleet(clean_trips(source(spark, *rows))),
         [(date(2024, 2, day), 2, cabs) for day, cabs in enumerate([2, 1, 1, 2], start=1)],

@@ -39,7 +39,9 @@ def floyd_warshall(links):
 
 
 def test_zone_flow_rank(spark, data_dir):
-    edges = select(data_dir, "SELECT pulocationid, dolocationid, count(*) FROM routed_trips GROUP BY ALL")
+    edges = select(
+        data_dir, "SELECT pulocationid, dolocationid, count(*) FROM routed_trips GROUP BY ALL"
+    )
     assert_rows(queries.zone_flow_rank(spark, data_dir), solved_pagerank(edges))
 
 

@@ -53,7 +53,9 @@ def test_a_month_can_be_run_again_and_harms_no_other(spark, lake):
         assert result.tasks_run == list(Task)
         assert (result.statuses, result.blocked) == ({FEBRUARY: "WARNINGS"}, [])
     assert warehouse_trips(lake) == {1: 1, 2: 2}
-    assert_rows(accounting.row_account(lake, result), [(2024, 2, 4, 1, 1, 2, 2, 2, 40.0, "WARNINGS")])
+    assert_rows(
+        accounting.row_account(lake, result), [(2024, 2, 4, 1, 1, 2, 2, 2, 40.0, "WARNINGS")]
+    )
     assert [parquet_files(t.folder(JANUARY)) for t in (lake.silver, lake.gold(DAILY))] == january
 
 
@@ -167,7 +169,9 @@ def test_a_silver_build_reports_and_stores_its_checks(spark, lake):
 def test_summaries_are_stored_as_one_sorted_file_per_month(spark, small_dir):
     lake = lake_with_warehouse(spark, small_dir)
     for area in ("gold", "warehouse"):
-        (file,) = parquet_files(f"{lake.folder(area)}/{HOURLY.name}/pickup_year=2024/pickup_month=2")
+        (file,) = parquet_files(
+            f"{lake.folder(area)}/{HOURLY.name}/pickup_year=2024/pickup_month=2"
+        )
         rows = pq.ParquetFile(file).read().to_pylist()
         slots = [(row["pickup_dayofweek"], row["pickup_hour"]) for row in rows]
         assert len(slots) > 50 and slots == sorted(slots)

@@ -9,7 +9,7 @@ from meterlake import Gate, Task, backfill
 from meterlake.operators.cleaning import as_silver
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans.accounting import reconcile
-from meterlake.plans.compaction import compact_silver
+from meterlake.plans.compaction import compact_silver, silver_files
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.repair import repair
 from meterlake.schemas import PICKUP, PICKUP_MONTH
@@ -103,6 +103,12 @@ def test_a_large_month_is_split_evenly_in_time_order_despite_equal_trips(lake, s
     assert_rows(lake.silver.read(), scattered)
 
 
+def test_compaction_in_several_passes_ends_the_same(lake, scattered):
+    size = sum(row.total_bytes for row in silver_files(lake).collect())
+    assert {row.files_after for row in compact_silver(lake, pass_bytes=size // 2).collect()} == {1}
+    assert_rows(lake.silver.read(), scattered)
+
+
 def test_an_empty_lake_needs_no_maintenance(lake):
     assert compact_silver(lake).isEmpty()
     assert merge_late_trips(lake).inserted.isEmpty()

@@ -17,7 +17,9 @@ from meterlake.sources.tables import read_table
 from tests.builders import source, trip
 from tests.compare import assert_rows, select, tuples
 
-IN_LATEST_FILE = "file_year * 12 + file_month = (SELECT max(file_year * 12 + file_month) FROM raw_files)"
+IN_LATEST_FILE = (
+    "file_year * 12 + file_month = (SELECT max(file_year * 12 + file_month) FROM raw_files)"
+)
 PLAUSIBLE = "trip_distance <= 100 AND trip_duration_minutes BETWEEN 1 AND 180"
 
 
@@ -39,11 +41,15 @@ def test_tariffs_equal_least_squares(spark, data_dir):
 
 
 def test_a_tariff_that_is_not_unique_is_null(spark):
-    same_distance = [trip("2024-01-05", 60 * n, trip_distance=0.1, fare_amount=n) for n in range(1, 31)]
+    same_distance = [
+        trip("2024-01-05", 60 * n, trip_distance=0.1, fare_amount=n) for n in range(1, 31)
+    ]
     same_speed = [trip("2024-02-05", 60 * n, trip_distance=0.3 * n + 1) for n in range(1, 31)]
     too_few = [trip("2024-03-05", 60 * n, trip_distance=n * n) for n in range(1, 10)]
     trips = clean_trips(source(spark, *same_distance, *same_speed, *too_few))
-    assert_rows(tariff.monthly_tariffs(trips), [(2024, m, 30, None, None, None, None) for m in (1, 2)])
+    assert_rows(
+        tariff.monthly_tariffs(trips), [(2024, m, 30, None, None, None, None) for m in (1, 2)]
+    )
 
 
 def test_durations_halve_the_error_of_the_median(spark, medium_dir, tmp_path):
@@ -52,7 +58,8 @@ def test_durations_halve_the_error_of_the_median(spark, medium_dir, tmp_path):
     actual, predicted = np.array([row[-2:] for row in tuples(predictions)]).T
     ((median,),) = select(
         medium_dir,
-        f"SELECT median(trip_duration_minutes) FROM clean_trips WHERE {PLAUSIBLE} AND NOT {IN_LATEST_FILE}",
+        f"""SELECT median(trip_duration_minutes)
+        FROM clean_trips WHERE {PLAUSIBLE} AND NOT {IN_LATEST_FILE}""",
     )
     assert metrics["model_mae"] == pytest.approx(np.abs(actual - predicted).mean())
     assert metrics["baseline_mae"] == pytest.approx(np.abs(actual - median).mean())
