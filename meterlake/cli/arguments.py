@@ -93,6 +93,7 @@ def _parser() -> ArgumentParser:
 
     report = add("report", commands.report, _month_range, _lake, _output)
     report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--zones", metavar="URI", help="table of zones, for the reports with names")
     query = add("query", commands.query, _output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, metavar="URI", help="folder of input tables")

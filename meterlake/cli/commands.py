@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from meterlake.audits.alerts import rate_alerts
-from meterlake.cli.menu import QUERIES, REPORTS, STREAMS
+from meterlake.cli.menu import QUERIES, REPORTS, STREAMS, Input
 from meterlake.functions.times import in_months
+from meterlake.months import Month
 from meterlake.operators import quality
+from meterlake.operators.cleaning import clean_trips, standardize
+from meterlake.operators.matching import union_all
 from meterlake.plans import accounting, catalog, gold, landing, load, silver, warehouse
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.late_trips import merge_late_trips
@@ -166,10 +170,10 @@ def stream(options: Namespace) -> bool:
 
 
 def report(options: Namespace) -> bool:
-    """Run a report on the lake's Silver table, or on a range of its months."""
-    table = _lake(options).silver
-    months = [month for month in table.months() if month.is_within(options.first, options.last)]
-    return _emit(REPORTS[options.name](table.read(months)), options)
+    """Run a report or an audit on a lake, or on a range of its months."""
+    lake = _lake(options)
+    function, *inputs = REPORTS[options.name]
+    return _emit(function(*(_report_input(lake, kind, options) for kind in inputs)), options)
 
 
 def query(options: Namespace) -> bool:
@@ -179,7 +183,8 @@ def query(options: Namespace) -> bool:
 
 def list_names(_options: Namespace) -> bool:
     """List the names that the stream, report and query commands take."""
-    for command, menu in (("stream", STREAMS), ("report", REPORTS), ("query", QUERIES)):
+    reports = {name: function for name, (function, *_) in REPORTS.items()}
+    for command, menu in (("stream", STREAMS), ("report", reports), ("query", QUERIES)):
         for name, function in menu.items():
             print(f"{command:7}{name:28}{inspect.getdoc(function).splitlines()[0]}")
     return True
@@ -202,6 +207,23 @@ def _feed(options: Namespace) -> Feed:
     return FolderFeed(build_session(), options.feed_folder, options.revision)
 
 
+def _report_input(lake: Lake, kind: Input, options: Namespace) -> DataFrame:
+    def chosen(months: Iterable[Month]) -> list[Month]:
+        return [month for month in sorted(months) if month.is_within(options.first, options.last)]
+
+    if kind is Input.SILVER:
+        return lake.silver.read(chosen(lake.silver.months()))
+    if kind is Input.ZONES:
+        if not options.zones:
+            raise FileNotFoundError(f"This report needs {kind.value}; name it with --zones")
+        return lake.spark.read.parquet(options.zones)
+    layouts = landing.current_layouts(lake, chosen({file.month for file in lake.bronze.landed()}))
+    if not layouts:
+        raise FileNotFoundError("Bronze has no file for these months")
+    source = union_all(map(standardize, layouts))
+    return source if kind is Input.SOURCE else clean_trips(source)
+
+
 def _print_statuses(result: load.LoadResult) -> bool:
     for month, status in result.statuses.items():
         print(f"{month}: {status}{', held back' if month in result.blocked else ''}")

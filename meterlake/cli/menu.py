@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from enum import Enum
 from types import ModuleType
 
-from meterlake.audits import distributions, vendors
+from meterlake.audits import completeness, copies, distributions, vendors
 from meterlake.audits import queries as audit_queries
+from meterlake.models import anomalies, tariff, zone_types
 from meterlake.models import queries as model_queries
-from meterlake.models import zone_types
 from meterlake.operators import queries as operator_queries
 from meterlake.plans import queries as plan_queries
-from meterlake.reports import estimates, fleet, periods, routes, zones
+from meterlake.reports import estimates, fleet, periods, routes, tips, zones
 from meterlake.reports import queries as report_queries
 from meterlake.streaming import aggregates, trips
 from meterlake.streaming import queries as stream_queries
@@ -27,27 +28,48 @@ STREAMS = {
     "revisions": aggregates.follow_revisions,
 }
 
-# Each takes the trips of a lake's Silver table and needs nothing else.
+
+class Input(Enum):
+    """A table that a report takes."""
+
+    SILVER = "the trips in Silver"
+    SOURCE = "all rows of the current Bronze files"
+    FULL_TRIPS = "the clean trips of those files, with the columns that Silver drops"
+    ZONES = "the table of zones"
+
+
+# Each report with the tables that it takes, in order.
 REPORTS = {
-    "rollup": periods.rollup,
-    "busiest-hours": periods.busiest_hours,
-    "typical-week": periods.typical_week,
-    "daily-trend": periods.daily_trend,
-    "zone-growth": zones.month_over_month,
-    "zone-balance": zones.hourly_balance,
-    "zone-types": zone_types.cluster_zones,
-    "spikes": zones.spikes,
-    "route-durations": routes.duration_percentiles,
-    "fastest-paths": routes.fastest_paths,
-    "flow-rank": routes.flow_rank,
-    "catchments": routes.catchments,
-    "peak-trips": fleet.peak_in_progress,
-    "fleet-size": fleet.minimum_fleet,
-    "percentiles": estimates.percentiles,
-    "frequent-routes": estimates.frequent_routes,
-    "drift": distributions.monthly_drift,
-    "fare-outliers": distributions.fare_outliers,
-    "vendor-gaps": vendors.longest_gaps,
+    "rollup": (periods.rollup, Input.SILVER),
+    "busiest-hours": (periods.busiest_hours, Input.SILVER),
+    "typical-week": (periods.typical_week, Input.SILVER),
+    "daily-trend": (periods.daily_trend, Input.SILVER),
+    "zone-months": (zones.monthly_summary, Input.SILVER, Input.ZONES),
+    "zone-growth": (zones.month_over_month, Input.SILVER),
+    "zone-balance": (zones.hourly_balance, Input.SILVER),
+    "zone-types": (zone_types.cluster_zones, Input.SILVER),
+    "spikes": (zones.spikes, Input.SILVER),
+    "busiest-routes": (routes.busiest, Input.SILVER, Input.ZONES),
+    "route-durations": (routes.duration_percentiles, Input.SILVER),
+    "fastest-paths": (routes.fastest_paths, Input.SILVER),
+    "flow-rank": (routes.flow_rank, Input.SILVER),
+    "catchments": (routes.catchments, Input.SILVER),
+    "peak-trips": (fleet.peak_in_progress, Input.SILVER),
+    "fleet-size": (fleet.minimum_fleet, Input.SILVER),
+    "percentiles": (estimates.percentiles, Input.SILVER),
+    "frequent-routes": (estimates.frequent_routes, Input.SILVER),
+    "tip-rates": (tips.rates_by_payment, Input.FULL_TRIPS),
+    "tariffs": (tariff.monthly_tariffs, Input.FULL_TRIPS),
+    "anomalies": (anomalies.learn_and_score, Input.SOURCE),
+    "profile": (distributions.profile, Input.SOURCE),
+    "drift": (distributions.monthly_drift, Input.SILVER),
+    "fare-outliers": (distributions.fare_outliers, Input.SILVER),
+    "duplicates": (copies.duplicates, Input.SOURCE),
+    "voided-revenue": (copies.voided_revenue, Input.SOURCE),
+    "arrival-delays": (completeness.arrival_delays, Input.SOURCE),
+    "unlisted-zones": (completeness.unlisted_zones, Input.SILVER, Input.ZONES),
+    "vendor-scorecard": (vendors.scorecard, Input.SOURCE),
+    "vendor-gaps": (vendors.longest_gaps, Input.SILVER),
 }
 
 

@@ -17,7 +17,7 @@ from meterlake.functions import rules
 from meterlake.functions.numbers import add_up, finite, is_finite, itemized_total
 from meterlake.functions.times import is_weekend, month_index
 from meterlake.models.tariff import METERED_RATE, monthly_tariffs
-from meterlake.operators.cleaning import enrich, standardize
+from meterlake.operators.cleaning import clean_trips, enrich, standardize
 from meterlake.operators.ranking import exact_percentiles
 from meterlake.schemas import FILE_MONTH, MINUTES, PICKUP_MONTH, ROUTE, SOURCE_COLUMNS
 from meterlake.sources.scratch import written
@@ -143,6 +143,11 @@ def score(model: NormalTrips, source: DataFrame) -> DataFrame:
     )
 
 
+def learn_and_score(source: DataFrame) -> DataFrame:
+    """Score every row of ``source`` by what is normal among its own clean trips."""
+    return score(learn(clean_trips(source)), source)
+
+
 def _deviation(value: Column, norm: Column, signal: Signal) -> Column:
     """A value's distance from its norm in spreads; 0 if its group was too small to have one."""
     distance = F.coalesce(F.abs(value - norm["centre"]) / norm["spread"], F.lit(0.0))

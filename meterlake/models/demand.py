@@ -29,6 +29,8 @@ _PATTERNS = (
 # A pattern counts half once this many trips were expected under it.
 _PRIOR_TRIPS = 30
 
+_RUSH_FACTOR = 3
+
 
 def hourly_pickups(period: Period, zones: DataFrame) -> DataFrame:
     """``actual_trips`` for every district and every clock hour of the period, empty hours too."""
@@ -49,14 +51,34 @@ def hourly_pickups(period: Period, zones: DataFrame) -> DataFrame:
 
 
 def train(pickups: DataFrame) -> DataFrame:
-    """From ``hourly_pickups``: each weekly slot's ``predicted_trips`` and flat ``baseline``."""
-    district = Window.partitionBy("district")
+    """From ``hourly_pickups``: each weekly slot's ``predicted_trips`` and flat ``baseline``.
+
+    A one-off rush, or a meter that sends one trip again and again, says nothing about next week.
+    So the model believes no hour beyond ``_RUSH_FACTOR`` times its slot's upper quartile.
+    """
+    upper_quartile = F.percentile("actual_trips", 0.75).over(Window.partitionBy(*_WEEK_SLOT))
+    believed = F.least("actual_trips", (upper_quartile + 1) * _RUSH_FACTOR)
+
+    def district_mean(count: str) -> Column:
+        district = Window.partitionBy("district")
+        return F.sum(count).over(district) / F.sum("hours").over(district)
+
     profile = (
         _with_slot(pickups)
+        .withColumn("believed", believed)
         .groupBy(*_WEEK_SLOT)
-        .agg(F.sum("actual_trips").alias("trips"), F.count("*").alias("hours"))
-        .withColumn("baseline", F.sum("trips").over(district) / F.sum("hours").over(district))
-        .withColumns({"weekend": is_weekend(F.col("weekday")), "rate": F.col("baseline")})
+        .agg(
+            F.sum("believed").alias("trips"),
+            F.sum("actual_trips").alias("all_trips"),
+            F.count("*").alias("hours"),
+        )
+        .withColumns(
+            {
+                "weekend": is_weekend(F.col("weekday")),
+                "rate": district_mean("trips"),
+                "baseline": district_mean("all_trips"),
+            }
+        )
     )
     for pattern in _PATTERNS:
         alike = Window.partitionBy(*pattern)

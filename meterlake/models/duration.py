@@ -31,19 +31,22 @@ _HASHED_FEATURES = 512
 _SHORTEST_MILES = 0.1
 
 # One assumed trip, of a mile in e² (about 7) minutes, so that a lake's first month has a model.
-_PRIOR = [(0.0, 0.0, 2.0, 1)]
-_PRIOR_SCHEMA = "log_miles double, log_miles_squared double, label double, trips bigint"
+_PRIOR = [(0.0, 0.0, 2.0, 1.0)]
+_PRIOR_SCHEMA = "log_miles double, log_miles_squared double, label double, weight double"
 
 
 def train(trips: DataFrame) -> PipelineModel:
-    """Fit the model to the plausible ones of the enriched ``trips``."""
+    """Fit the model to the plausible ones of the enriched ``trips``.
+
+    A mean weighs as the logarithm of its trips, so that a flood of copies can't outvote the rest.
+    """
     means = (
         _with_features(trips.where(is_plausible()))
         .groupBy(*_CATEGORIES, F.floor(F.col("log_miles") * 2).alias("distance_band"))
         .agg(
             *(F.avg(name).alias(name) for name in _NUMBERS),
             F.avg(F.log(MINUTES)).alias("label"),
-            F.count("*").alias("trips"),
+            F.log1p(F.count("*")).alias("weight"),
         )
     )
     prior = small_table(trips.sparkSession, _PRIOR, _PRIOR_SCHEMA)
@@ -55,7 +58,7 @@ def train(trips: DataFrame) -> PipelineModel:
         outputCol="features",
     )
     regression = LinearRegression(
-        solver="normal", weightCol="trips", regParam=1e-4, standardization=False
+        solver="normal", weightCol="weight", regParam=1e-4, standardization=False
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, demand, duration, tariff, tipping, zone_types
 from meterlake.models.holdout import split_off_latest
-from meterlake.operators.cleaning import clean_trips
 from meterlake.sources.scratch import new_folder
 from meterlake.sources.tables import read_table
 from meterlake.sources.trips import read_clean_trips
@@ -44,5 +43,4 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with a score of how unusual it is, and the signal that stands out most."""
-    raw = read_table(spark, data_dir, "raw_trips")
-    return anomalies.score(anomalies.learn(clean_trips(raw)), raw)
+    return anomalies.learn_and_score(read_table(spark, data_dir, "raw_trips"))

@@ -40,15 +40,19 @@ def card_trips(trips: DataFrame) -> DataFrame:
 
 
 def train(trips: DataFrame, zones: DataFrame) -> PipelineModel:
-    """Fit the model to the card trips among the enriched ``trips``."""
+    """Fit the model to the card trips among the enriched ``trips``.
+
+    A combination weighs as the root of its trips, so that a flood of copies can't outvote all
+    others. Its share of tipped trips stays as it is.
+    """
     counts = checkpointed(_counted(_with_categories(card_trips(trips), zones)))
     # One assumed trip of each kind: with nothing else to learn from, the chances are even.
-    prior = small_table(trips.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips bigint")
-    examples = union_all([counts, prior])
+    prior = small_table(trips.sparkSession, [(0.0, 1.0), (1.0, 1.0)], "label double, weight double")
+    examples = union_all([counts.withColumn("weight", F.col("trips") / F.sqrt("alike")), prior])
     hasher = FeatureHasher(
         inputCols=_CATEGORIES, categoricalCols=_CATEGORIES, numFeatures=4096, outputCol="features"
     )
-    regression = LogisticRegression(family="binomial", weightCol="trips", regParam=1e-3, tol=1e-4)
+    regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
@@ -87,8 +91,15 @@ def _with_categories(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _counted(trips: DataFrame) -> DataFrame:
-    label = F.col("tipped").cast("double").alias("label")
-    return trips.groupBy(*_CATEGORIES, label).agg(F.count("*").alias("trips"))
+    """Per combination and ``label``: its ``trips``, and all that are ``alike`` in their inputs."""
+    tipped, alike = F.col("tipped"), F.col("alike")
+    outcomes = F.stack(F.lit(2), F.lit(1.0), tipped, F.lit(0.0), alike - tipped)
+    return (
+        trips.groupBy(*_CATEGORIES)
+        .agg(F.count_if(tipped).alias("tipped"), F.count("*").alias("alike"))
+        .select(*_CATEGORIES, alike, outcomes.alias("label", "trips"))
+        .where(F.col("trips") > 0)
+    )
 
 
 def _with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -80,30 +80,39 @@ def pointer_components(pointers: DataFrame, by: Sequence[str]) -> DataFrame:
     ``pointers`` has exactly one row for each node as ``source``; a node may point at itself. The
     result gives each ``source`` a ``component`` label that it shares with just its component.
 
-    Following the edges from any node ends in the component's only cycle. Each pass doubles how far
-    every node has looked ahead, so a chain of n nodes takes about log2(n) passes.
+    Following the edges from any node ends in the component's only cycle. Each join doubles how far
+    every node has looked ahead, so a chain of n nodes takes about log2(n) joins.
     """
-    keys = [*by, "source"]
-    # 'component' is the smallest node on the second half of the way to 'ahead'.
-    walks = pointers.select(*keys, "target", F.col("target").alias("ahead"), "source").toDF(
-        *keys, "target", "ahead", "smallest"
-    )
+    walks = pointers.withColumns({"ahead": F.col("target"), "smallest": F.col("source")})
     while True:
-        for _ in range(2):
-            onward = walks.select(*keys, "ahead", "smallest").toDF(
-                *by, "ahead", "further", "component"
-            )
-            walks = walks.drop("component").join(onward, [*by, "ahead"]).select(
-                *keys,
-                "target",
-                F.col("further").alias("ahead"),
-                F.least("smallest", "component").alias("smallest"),
-                "component",
-            )
-        walks = checkpointed(walks)
-        neighbours = walks.select(*keys, "component").toDF(*by, "target", "component")
-        if walks.join(neighbours, neighbours.columns, "left_anti").isEmpty():
-            return walks.select(*keys, "component")
+        walks = checkpointed(_doubled(_doubled(walks, by), by))
+        labels = walks.select(*by, "source", "component")
+        labels_of_targets = labels.withColumnRenamed("source", "target")
+        if walks.join(labels_of_targets, [*by, "target", "component"], "left_anti").isEmpty():
+            return labels
+
+
+def _doubled(walks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Continue each walk with the one that starts at its end, the node ``ahead``.
+
+    ``smallest`` is the smallest node on a walk, and ``component`` that on its second half. Once
+    that half runs around the whole cycle and nothing else, all nodes of a component agree on it.
+    """
+    second_half = walks.select(
+        *by,
+        F.col("source").alias("ahead"),
+        F.col("ahead").alias("further"),
+        F.col("smallest").alias("component"),
+    )
+    joined = walks.drop("component").join(second_half, [*by, "ahead"])
+    return joined.select(
+        *by,
+        "source",
+        "target",
+        F.col("further").alias("ahead"),
+        F.least("smallest", "component").alias("smallest"),
+        "component",
+    )
 
 
 def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS) -> DataFrame:

@@ -41,6 +41,8 @@ def exact_percentiles(
         .agg(F.count("*").alias("copies"))
         # Never null; saying so keeps null checks out of the join, and both sides share one scan.
         .withColumn("band", F.coalesce(F.floor(magnitude * _BANDS_PER_E_FOLD), F.lit(0)))
+        # One shuffle serves both the counts per band and the order within a band.
+        .repartition(*keys, "band")
     )
 
     def reaches(count: Column, percent: int) -> Column:

@@ -95,7 +95,9 @@ summary_editions AS (
         if(grouping(pickup_hour) = 1, avg(tip_amount), NULL) AS avg_tip_amount,
         if(grouping(pickup_hour) = 1, avg(passengers), NULL) AS avg_passengers
     FROM (
-        SELECT 'first' AS edition, * FROM clean_trips UNION ALL SELECT 'current', * FROM current_trips
+        SELECT 'first' AS edition, * FROM clean_trips
+        UNION ALL
+        SELECT 'current', * FROM current_trips
     )
     GROUP BY edition, pickup_year, pickup_month, pickup_dayofweek, ROLLUP (pickup_hour)
 ),

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import in_months
 from meterlake.months import Month, SourceFile
 from meterlake.operators.matching import union_all
 from meterlake.schemas import FILE_MONTH, quoted
@@ -98,6 +99,13 @@ def _tally(rows: DataFrame, revision: int, count_name: str, sign: int) -> DataFr
     )
 
 
+def current_layouts(lake: Lake, months: Sequence[Month]) -> list[DataFrame]:
+    """The rows of each month's current file, in one frame per layout; none if it was withdrawn."""
+    files = lake.bronze.current(months)
+    in_force = [file.month for file in files if not lake.bronze.is_withdrawn(file)]
+    return [rows.where(in_months(FILE_MONTH, in_force)) for rows in lake.bronze.read(files)]
+
+
 def landed_rows(lake: Lake, files: Sequence[SourceFile]) -> DataFrame:
     """``file_year`` and ``file_month`` of each row of ``files``. Counting them reads no column."""
     nothing = small_table(lake.spark, [], "file_year int, file_month int")

@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from meterlake.functions import rules
-from meterlake.functions.times import in_months
 from meterlake.months import Month
 from meterlake.operators import cleaning, quality
 from meterlake.operators.matching import union_all
 from meterlake.operators.quality import QualityReport
+from meterlake.plans.landing import current_layouts
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
@@ -56,9 +56,7 @@ def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports
     """
     if not months:
         return {}
-    files = lake.bronze.current(months)
-    in_force = in_months(FILE_MONTH, [f.month for f in files if not lake.bronze.is_withdrawn(f)])
-    layouts = [layout.where(in_force) for layout in lake.bronze.read(files)]
+    layouts = current_layouts(lake, months)
     source = union_all(
         cleaning.standardize(layout).select(*FILE_MONTH, *SOURCE_COLUMNS) for layout in layouts
     )

@@ -1,7 +1,8 @@
 WITH counted AS (
     SELECT count(*) AS total_rows, unnest([
         {
-            check_name: 'null_or_nan', column_name: 'pickup_date', bad_rows: count(*) - count(pickup_date)
+            check_name: 'null_or_nan', column_name: 'pickup_date',
+            bad_rows: count(*) - count(pickup_date)
         },
         ('null_or_nan', 'pickup_year', count(*) - count(pickup_year)),
         ('null_or_nan', 'pickup_month', count(*) - count(pickup_month)),

@@ -3,7 +3,8 @@ WITH clock_hours AS (
         pickup_year, pickup_month,
         unnest(range(start, start + INTERVAL 1 MONTH, INTERVAL 1 HOUR)) AS hour_start
     FROM (
-        SELECT DISTINCT pickup_year, pickup_month, date_trunc('month', pickup) AS start FROM clean_trips
+        SELECT DISTINCT pickup_year, pickup_month, date_trunc('month', pickup) AS start
+        FROM clean_trips
     )
 ),
 counted AS (

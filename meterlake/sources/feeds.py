@@ -20,7 +20,7 @@ from meterlake.sources.tables import parquet_writer
 
 # The publisher's name for the file of a year and month.
 FILE_NAME = "yellow_tripdata_%04d-%02d.parquet"
-FILE_NAME_PATTERN = re.compile(r"/yellow_tripdata_([0-9]{4})-([0-9]{2})\.parquet$")
+FILE_NAME_PATTERN = re.compile(r"/yellow_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet$")
 
 
 class Copy(NamedTuple):

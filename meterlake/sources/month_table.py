@@ -173,7 +173,7 @@ class MonthTable:
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.types.items())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.range(0).selectExpr(*nulls).where("false")
 
     def _any_file(self, month: Month) -> str | None:
         return next(self._files.data_files(self.folder(month)), None)

@@ -70,7 +70,8 @@ def test_the_highest_revision_is_current_whatever_the_order_of_arrival(spark, la
 
 def test_a_folder_feed_offers_only_well_named_files(spark, tmp_path):
     path = publish(tmp_path, FEBRUARY, raw_table([trip()]))
-    for name in ("notes.txt", f"{path.name}.tmp", "yellow_tripdata_2024-3.parquet"):
+    misnamed = [f"yellow_tripdata_2024-{month}.parquet" for month in ("3", "13", "00")]
+    for name in ("notes.txt", f"{path.name}.tmp", *misnamed):
         (tmp_path / name).touch()
     assert FolderFeed(spark, str(tmp_path)).files() == [FILE]
     assert FolderFeed(spark, str(tmp_path)).files([JANUARY]) == []

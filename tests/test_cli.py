@@ -8,12 +8,10 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake import Lake
 from meterlake.cli import main
 from meterlake.cli.arguments import NEEDS_ATTENTION, OK, REFUSED
 from meterlake.cli.menu import QUERIES, REPORTS
-from meterlake.plans.silver import store_clean_trips
-from tests.builders import FEBRUARY, JANUARY, publish, raw_table, source, trip
+from tests.builders import FEBRUARY, JANUARY, publish, raw_table, trip
 
 
 class Site:
@@ -100,11 +98,13 @@ def test_streamed_trips_show_in_a_report_of_their_months(site):
     assert (peak["pickup_month"], peak["total_trips"]) == (2, 1)
 
 
-def test_every_report_runs_on_the_columns_that_silver_has(spark):
-    lake = Lake.scratch(spark)
-    rows = [trip("2024-01-05 10:00:00"), trip(fare_amount=99.0), *[trip()] * 20]
-    store_clean_trips(lake, source(spark, *rows), [JANUARY, FEBRUARY])
-    assert [name for name, report in REPORTS.items() if report(lake.silver.read()).isEmpty()] == []
+def test_every_report_runs_on_a_loaded_lake(site, odd_dir):
+    site.publish(JANUARY, trip("2024-01-05 10:00:00"))
+    site.publish(FEBRUARY, trip(fare_amount=99.0), *[trip()] * 20)
+    site.run("backfill", *site.feed, "--until", "silver")
+    zones = ("--zones", f"{odd_dir}/zones.parquet")
+    assert [name for name in REPORTS if not site.rows("report", name, *zones)] == []
+    assert site.run("report", "busiest-routes") == REFUSED
 
 
 def test_queries_are_listed_and_run_by_name(site, small_dir, capsys):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +18,7 @@ from meterlake.plans.silver import build_silver_month, check_silver_month
 from meterlake.plans.trials import lake_with_warehouse
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.schemas import SOURCE_COLUMNS
+from meterlake.session import run_together
 from meterlake.sources.tables import read_table
 from tests.builders import (
     FEBRUARY,
@@ -59,6 +62,13 @@ def test_a_month_can_be_run_again_and_harms_no_other(spark, lake):
     assert [parquet_files(t.folder(JANUARY)) for t in (lake.silver, lake.gold(DAILY))] == january
 
 
+def test_different_months_can_be_loaded_at_the_same_time(spark, lake):
+    runs = [partial(run_month, lake, feed(spark, *ROWS), 2024, month) for month in (1, 2, 3)]
+    run_together(spark, runs)
+    assert warehouse_trips(lake) == {1: 1, 2: 2, 3: 1}
+    assert spark.table(f"{lake.catalog_database}.bronze_trips").count() == len(ROWS)
+
+
 def test_a_failed_run_continues_at_the_task_that_failed(spark, lake, monkeypatch):
     store_summary = gold.store_summary
 

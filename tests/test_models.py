@@ -136,6 +136,44 @@ def test_the_forecast_covers_every_hour_and_ignores_the_month_it_predicts(spark,
     assert_rows(blind.drop("actual_trips"), forecast.drop("actual_trips"))
 
 
+@pytest.fixture
+def flooded(spark, medium_dir):
+    """The input tables, with a third of the training rows being copies of one untypical trip."""
+    raw = read_table(spark, medium_dir, "raw_trips")
+    ((zone,),) = select(medium_dir, "SELECT mode(pulocationid) FROM clean_trips")
+    stuck = trip(seconds=9000, vendorid=2, pulocationid=zone, dolocationid=zone, tip_amount=0.0)
+    earlier, latest = split_off_latest(raw.unionByName(source(spark, *[stuck] * 15_000)))
+    return earlier, latest, read_table(spark, medium_dir, "zones")
+
+
+def test_a_flood_of_copies_does_not_spoil_the_forecast(flooded):
+    metrics = demand.evaluate(*flooded).metrics
+    assert metrics["model_sse"] < metrics["baseline_sse"]
+
+
+def test_a_flood_of_copies_does_not_spoil_the_tipping_model(flooded):
+    earlier, latest, zones = flooded
+    assert tipping.evaluate(earlier.trips, latest.trips, zones).metrics["auc"] >= 0.7
+
+
+def test_a_flood_of_copies_does_not_spoil_the_durations(spark, medium_dir, flooded, tmp_path):
+    unspoiled, latest = split_off_latest(read_table(spark, medium_dir, "raw_trips"))
+    usual, with_flood = (
+        duration.evaluate(training.trips, latest.trips, str(tmp_path / name)).metrics["model_mae"]
+        for name, training in (("usual", unspoiled), ("flooded", flooded[0]))
+    )
+    assert with_flood <= usual * 1.05
+
+
+def test_the_first_month_of_a_lake_is_predicted_without_any_history(spark, odd_dir, tmp_path):
+    nothing, first = split_off_latest(source(spark, trip()))
+    zones = read_table(spark, odd_dir, "zones")
+    durations = duration.evaluate(nothing.trips, first.trips, str(tmp_path / "model"))
+    assert 1 <= durations.predictions.first().predicted_minutes <= 180
+    tips = tipping.evaluate(nothing.trips, first.trips, zones)
+    assert tips.predictions.first().tip_probability == pytest.approx(0.5)
+
+
 def test_every_zone_is_nearest_to_its_own_centre(spark, data_dir):
     counts = defaultdict(lambda: np.zeros(24))
     for zone, hour in select(data_dir, "SELECT pulocationid, pickup_hour FROM clean_trips"):
