@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.audits.alerts import rate_alerts
 from meterlake.cli.menu import QUERIES, REPORTS, STREAMS, Input
@@ -145,7 +146,7 @@ def alerts(options: Namespace) -> bool:
 
 def history(options: Namespace) -> bool:
     """List the tasks that have finished, latest first."""
-    return _emit(run_history(_lake(options)).orderBy("started_at", ascending=False), options)
+    return _emit(run_history(_lake(options)), options, order=[F.desc("started_at")])
 
 
 def check_table(options: Namespace) -> bool:
@@ -230,12 +231,14 @@ def _print_statuses(result: load.LoadResult) -> bool:
     return not result.blocked
 
 
-def _emit(rows: DataFrame, options: Namespace, expected: str | None = None) -> bool:
-    """Write or show ``rows``, and say whether all of them meet the condition ``expected``."""
+def _emit(
+    rows: DataFrame, options: Namespace, expected: str | None = None, order: list | None = None
+) -> bool:
+    """Write ``rows`` or show the first in ``order``; say whether all meet ``expected``."""
     if expected:
         rows = checkpointed(rows)
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(_SHOWN_ROWS, truncate=False)
+        rows.orderBy(order or rows.columns).show(_SHOWN_ROWS, truncate=False)
     return not expected or rows.where(f"NOT ({expected})").isEmpty()

@@ -76,8 +76,8 @@ def store_clean_trips(lake: Lake, source: DataFrame, months: Sequence[Month]) ->
 def store_unclean_rows(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
     """``store_strays`` and ``store_rejects`` from a single scan of ``source``."""
     with cached(cleaning.standardize(source).where(~rules.is_clean())) as unclean:
-        stores = (store_strays, store_rejects)
-        run_together(lake.spark, [partial(store, lake, unclean, months) for store in stores])
+        store_strays(lake, unclean, months)
+        store_rejects(lake, unclean, months)
 
 
 def store_strays(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.schemas import FILE_MONTH, RAW_TYPES, ddl
 from meterlake.sources.files import Files
-from meterlake.sources.scratch import new_folder
+from meterlake.sources.scratch import shared_folder
 from meterlake.sources.tables import parquet_writer
 from meterlake.streaming.sinks import StreamJob
 
@@ -36,31 +36,27 @@ def arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-class Replay:
-    """An archived table, dealt at random into deliveries that reach an inbox one at a time.
+def replay(
+    archives: Sequence[DataFrame], make_job: Callable[..., StreamJob], deliveries: int
+) -> None:
+    """Run the job ``make_job(*streams)`` over archived tables as if they were still arriving.
 
-    Every file thus spans several batches and arrives out of time order, which is the hardest case
-    for a stream job.
+    The rows are dealt at random into ``deliveries``, and the job is stopped after each and
+    restarted for the next. Every file thus spans several batches and arrives out of time order,
+    which is the hardest case for a stream job.
     """
-
-    def __init__(self, archive: DataFrame, deliveries: int, seed: int = 0):
-        spark = archive.sparkSession
-        self._files = Files(spark)
-        self._folder = new_folder(spark, "replay")
-        dealt = archive.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-        parquet_writer(dealt).partitionBy("delivery").parquet(f"{self._folder}/waiting")
-        self._files.make_folder(f"{self._folder}/inbox")
-        self.stream = arrivals(spark, f"{self._folder}/inbox", archive.schema)
-
-    def deliver(self, number: int) -> None:
-        waiting = f"{self._folder}/waiting/delivery={number}"
-        if self._files.exists(waiting):
-            self._files.move(waiting, f"{self._folder}/inbox/{number}")
-
-
-def replay(job: StreamJob, archives: Sequence[Replay], deliveries: int) -> None:
-    """Run ``job`` over the deliveries, stopping it after each and restarting it for the next."""
-    for number in range(deliveries):
-        for archive in archives:
-            archive.deliver(number)
-        job.catch_up()
+    spark = archives[0].sparkSession
+    files = Files(spark)
+    with files.own_folder(f"{shared_folder(spark)}/meterlake/replays") as folder:
+        streams = []
+        for table, archive in enumerate(archives):
+            dealt = archive.withColumn("delivery", F.floor(F.rand(seed=table) * deliveries))
+            parquet_writer(dealt).partitionBy("delivery").parquet(f"{folder}/waiting/{table}")
+            files.make_folder(f"{folder}/inbox/{table}")
+            streams.append(arrivals(spark, f"{folder}/inbox/{table}", archive.schema))
+        job = make_job(*streams)
+        for delivery in range(deliveries):
+            for table in range(len(archives)):
+                if files.exists(waiting := f"{folder}/waiting/{table}/delivery={delivery}"):
+                    files.move(waiting, f"{folder}/inbox/{table}/{delivery}")
+            job.catch_up()

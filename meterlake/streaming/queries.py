@@ -7,6 +7,7 @@ deliveries, and returns what the job has stored at the end.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import read_table
 from meterlake.streaming import aggregates, trips
-from meterlake.streaming.inbox import Replay, replay
+from meterlake.streaming.inbox import replay
 from meterlake.streaming.sinks import StreamJob
 
 DELIVERIES = 3
@@ -66,10 +67,8 @@ def _replayed(
     tables: tuple[str, ...] = ("raw_trips",),
 ) -> Lake:
     needed = {*FILE_MONTH, *SOURCE_COLUMNS, "revision"}
-    archives = []
-    for name in tables:
-        rows = read_table(spark, data_dir, name)
-        archives.append(Replay(rows.drop(*set(rows.columns) - needed), DELIVERIES))
+    archives = [read_table(spark, data_dir, name) for name in tables]
+    narrowed = [rows.drop(*set(rows.columns) - needed) for rows in archives]
     lake = Lake.scratch(spark)
-    replay(job(lake, *(archive.stream for archive in archives)), archives, DELIVERIES)
+    replay(narrowed, partial(job, lake), DELIVERIES)
     return lake

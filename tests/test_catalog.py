@@ -84,6 +84,21 @@ def test_bronze_gains_columns_and_keeps_types_without_changing_a_landed_file(spa
     assert dict(reissue.dtypes)["N"] == "bigint"
 
 
+def test_a_file_with_narrower_types_needs_no_converted_copy(spark, lake):
+    layouts = {
+        1: ("1L a", "1D b", "1D c", "TIMESTAMP '2024-02-01 10:00:00' d"),
+        2: ("2 a", "2 b", "2.5F c", "TIMESTAMP_NTZ '2024-02-01 11:00:00' d"),
+    }
+    for revision, columns in layouts.items():
+        keys = ("file_year", "file_month", f"{revision} revision")
+        offer = TableFeed(source(spark, trip()).selectExpr(*keys, *columns))
+        lake.bronze.land(offer, offer.files())
+    register_bronze(lake)
+    table = spark.table(f"{lake.catalog_database}.bronze_trips")
+    assert_rows(table.selectExpr("a", "b", "c", "hour(d)"), [(1, 1.0, 1.0, 10), (2, 2.0, 2.5, 11)])
+    assert not lake.files.exists(f"{lake.folder('catalog')}/converted")
+
+
 def test_a_table_that_fails_to_load_keeps_its_rows_and_stops_no_other(spark, lake):
     store_gold(lake, trip())
     warehouse.load_warehouse_month(lake, 2024, 2)
