@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import finite, is_finite
 from meterlake.functions.times import month_index
+from meterlake.operators.matching import broadcast_if_few
 from meterlake.operators.ranking import exact_percentiles
 from meterlake.schemas import FILE_MONTH, MINUTES, PICKUP, PICKUP_MONTH, ROUTE
-from meterlake.sources.scratch import written
+from meterlake.sources.scratch import checkpointed
 
 PROFILED_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 
@@ -88,19 +89,19 @@ def monthly_drift(trips: DataFrame, bin_widths: Mapping[str, float] = BIN_WIDTHS
 def fare_outliers(trips: DataFrame, factor: float = 2.0, min_route_trips: int = 5) -> DataFrame:
     """The trips that cost more than ``factor`` times the exact median fare of their route.
 
-    The medians are written out first. While they are small enough to broadcast, which Spark
-    checks, the trips themselves are never shuffled.
+    The medians are worked out first. While they are few enough to broadcast, the trips themselves
+    are never shuffled.
     """
     fare = F.col("fare_amount")
     priced = trips.where(is_finite(fare) & (fare > 0))
-    medians = (
+    medians = checkpointed(
         exact_percentiles(priced, ROUTE, "fare_amount", {"median_fare": 50})
         .withColumnRenamed("value_count", "route_trips")
         .where(F.col("route_trips") >= min_route_trips)
     )
     shown = ("vendorid", PICKUP, *ROUTE, "trip_distance", "fare_amount")
     return (
-        priced.join(written(medians, "route-fares"), list(ROUTE))
+        priced.join(broadcast_if_few(medians, medians.count()), list(ROUTE))
         .where(fare > F.col("median_fare") * factor)
         .select(*shown, "route_trips", "median_fare")
     )

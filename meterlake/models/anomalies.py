@@ -18,6 +18,7 @@ from meterlake.functions.numbers import add_up, finite, is_finite, itemized_tota
 from meterlake.functions.times import is_weekend, month_index
 from meterlake.models.tariff import METERED_RATE, monthly_tariffs
 from meterlake.operators.cleaning import clean_trips, enrich, standardize
+from meterlake.operators.matching import broadcast_if_few
 from meterlake.operators.ranking import exact_percentiles
 from meterlake.schemas import FILE_MONTH, MINUTES, PICKUP_MONTH, ROUTE, SOURCE_COLUMNS
 from meterlake.sources.scratch import written
@@ -84,6 +85,7 @@ def learn(trips: DataFrame) -> NormalTrips:
     prices = ("base_fare", "per_mile", "per_minute")
     tariffs = monthly_tariffs(trips).select(*PICKUP_MONTH, *prices).toDF(*FILE_MONTH, *prices)
     tariffs = written(tariffs, "tariffs")
+    tariffs = broadcast_if_few(tariffs, tariffs.count())
     readings = [
         F.struct(
             F.lit(number).alias("signal"),
@@ -123,15 +125,17 @@ def score(model: NormalTrips, source: DataFrame) -> DataFrame:
         .join(model.tariffs, list(FILE_MONTH), "left")
         .select(
             F.struct(*shown).alias("trip"),
+            # Spark compiles no lambda into a whole stage. This one keeps the signals and the joins
+            # from growing into a single method that is too large for the JVM to optimize.
             F.transform(values, finite).alias("values"),
             F.array(*(signal.group_key() for signal in named.values())).alias("groups"),
         )
     )
-    deviations = []
+    deviations, norm_counts = [], dict(model.norms.groupBy("signal").count().collect())
     for number, (name, signal) in enumerate(named.items()):
         norms = model.norms.where(F.col("signal") == number).select("group", "norm")
-        in_group = F.col("groups")[number] == F.col("group")
-        rows = rows.join(norms.toDF("group", name), in_group, "left").drop("group")
+        norms = broadcast_if_few(norms.toDF("group", name), norm_counts.get(number, 0))
+        rows = rows.join(norms, F.col("groups")[number] == F.col("group"), "left").drop("group")
         deviations.append(_deviation(F.col("values")[number], F.col(name), signal).alias(name))
     total = F.sqrt(add_up(F.col(name) * F.col(name) for name in named))
     largest = F.array_position(F.array(*named), F.greatest(*named)).cast("int")

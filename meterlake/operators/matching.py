@@ -1,4 +1,4 @@
-"""Comparing sets of trips, which have no id and are known only by their values."""
+"""Combining and comparing tables. Trips have no id and are known only by their values."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One 8-byte hash is broadcast per candidate: about 60 MB in all, with the table that holds them.
-MAX_BROADCAST_CANDIDATES = 1_000_000
+# For rows of a few numbers this is at most about 100 MB, with the hash table that holds them.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,15 +17,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Prepare a ``lookup`` of a few number columns for a join with all trips.
+
+    Up to ``MAX_BROADCAST_ROWS`` it is broadcast, and the trips stay where they are. A larger one is
+    joined by a shuffle, in which adaptive execution splits the partitions of busy keys.
+    """
+    return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join in which null equals null, as NaN equals NaN in any Spark join."""
     equal = [F.col(f"this.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
     return rows.alias("this").join(others.select(*keys).alias("other"), equal, "left_anti")
 
 
-def not_yet_stored(
-    candidates: DataFrame, stored: DataFrame, candidate_count: int | None = None
-) -> DataFrame:
+def not_yet_stored(candidates: DataFrame, stored: DataFrame, candidate_count: int) -> DataFrame:
     """Each of the ``candidates`` once, unless it equals a row of ``stored`` in every column.
 
     Both are grouped together in one shuffle, before which copies collapse within each task. If
@@ -33,7 +40,7 @@ def not_yet_stored(
     a huge stored table only the likely matches are shuffled.
     """
     columns = candidates.columns
-    if candidate_count is not None and candidate_count <= MAX_BROADCAST_CANDIDATES:
+    if candidate_count <= MAX_BROADCAST_ROWS:
         row_hash = F.xxhash64(*columns)
         hashes = F.broadcast(candidates.select(row_hash.alias("candidate_hash")))
         stored = stored.join(hashes, row_hash == F.col("candidate_hash"), "left_semi")

@@ -67,7 +67,8 @@ def silver_files(lake: Lake) -> DataFrame:
         schema = "pickup_year int, pickup_month int, data_files bigint, total_bytes bigint"
         return small_table(lake.spark, [], schema)
     listing = lake.spark.read.format("binaryFile").load(lake.silver.path)
-    return listing.groupBy(*PICKUP_MONTH).agg(
+    in_some_month = listing.dropna(subset=PICKUP_MONTH)
+    return in_some_month.groupBy(*PICKUP_MONTH).agg(
         F.count("*").alias("data_files"), F.sum("length").alias("total_bytes")
     )
 

@@ -68,9 +68,10 @@ class ExternalTable:
         return {row.col_name: row.data_type for row in described}["Location"]
 
     def partitions(self) -> set[tuple[int, ...]]:
-        """The registered partitions, each as its tuple of numbers."""
+        """The registered partitions, each as its tuple of numbers; any others are passed over."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(int(part.split("=")[1]) for part in row[0].split("/")) for row in listed}
+        values = ([part.partition("=")[2] for part in row[0].split("/")] for row in listed)
+        return {tuple(map(int, texts)) for texts in values if all(map(str.isdecimal, texts))}
 
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())

@@ -74,7 +74,9 @@ class MonthTable:
         if not paths:
             return self._no_rows()
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.types)
+        # Other writers may have left a folder for rows without a month.
+        has_month = " AND ".join(f"{name} IS NOT NULL" for name in self.month_columns)
+        return reader.parquet(*paths).where(has_month).selectExpr(*self.types)
 
     def replace(self, rows: DataFrame, months: Sequence[Month]) -> None:
         """Make each of ``months`` hold exactly its part of ``rows``, in one job and no shuffle.

@@ -44,11 +44,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now into a Parquet table.
-
-    Unlike a checkpoint, the table has a measured size, so a later join broadcasts it exactly when
-    it fits ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-    """
+    """Compute ``rows`` now into a Parquet table, whose scans can skip columns and rows."""
     folder = new_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

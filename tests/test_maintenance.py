@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import Gate, Task, backfill
-from meterlake.operators.cleaning import as_silver
+from meterlake.operators.cleaning import as_silver, passing_trips
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans.accounting import reconcile
 from meterlake.plans.compaction import compact_silver, silver_files
@@ -16,7 +16,7 @@ from meterlake.schemas import PICKUP, PICKUP_MONTH
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
 from meterlake.sources.trips import read_clean_trips
-from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, feed, parquet_files, trip
+from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, feed, parquet_files, source, trip
 from tests.compare import assert_rows
 
 ON_TIME = trip("2024-01-10 08:00:00", tip_amount=NAN, vendorid=None)
@@ -109,6 +109,15 @@ def test_compaction_in_several_passes_ends_the_same(lake, scattered):
     assert_rows(lake.silver.read(), scattered)
 
 
+def test_a_silver_table_from_another_writer_can_be_taken_over(spark, lake):
+    trips = as_silver(passing_trips(source(spark, trip(), trip(), trip(pickup=None))))
+    foreign = trips.withColumnRenamed("vendorid", "VendorID").write.option("maxRecordsPerFile", 1)
+    foreign.partitionBy(*PICKUP_MONTH).parquet(lake.silver.path)
+    assert_rows(compact_silver(lake).select("files_before", "files_after"), [(2, 1)])
+    assert repair(lake) == [FEBRUARY]
+    assert_rows(spark.read.parquet(lake.silver.path).selectExpr("count(vendorid)"), [(3,)])
+
+
 def test_an_empty_lake_needs_no_maintenance(lake):
     assert compact_silver(lake).isEmpty()
     assert merge_late_trips(lake).inserted.isEmpty()

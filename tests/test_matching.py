@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from meterlake.operators.matching import MAX_BROADCAST_CANDIDATES, not_yet_stored
+from meterlake.operators.matching import MAX_BROADCAST_ROWS, not_yet_stored
 from meterlake.sources.tables import small_table
 from tests.builders import NAN
 from tests.compare import assert_rows
 
 
-@pytest.mark.parametrize("count", [6, MAX_BROADCAST_CANDIDATES + 1], ids=["few", "many"])
+@pytest.mark.parametrize("count", [6, MAX_BROADCAST_ROWS + 1], ids=["few", "many"])
 def test_new_rows_are_the_same_with_and_without_the_broadcast(spark, count):
     stored = [(1.0, None), (NAN, NAN), (0.0, 5.0), (9.0, 9.0)] * 2
     # (None, 1.0) has the same hash as the stored (1.0, None), but is another row.

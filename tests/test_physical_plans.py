@@ -12,6 +12,7 @@ from meterlake.audits import queries as audits
 from meterlake.models import queries as models
 from meterlake.months import SourceFile
 from meterlake.operators import queries as operators
+from meterlake.operators.matching import broadcast_if_few
 from meterlake.plans.trials import lake_with_silver, published_files
 from meterlake.reports import queries as reports
 from tests.builders import FEBRUARY
@@ -78,3 +79,15 @@ def test_reading_a_month_lists_only_its_own_files(spark, small_dir):
 
 def test_a_top_list_is_cut_in_every_task_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(reports.top_routes(spark, small_dir)))
+
+
+@pytest.mark.parametrize("query", [audits.route_fare_outliers, models.trip_anomaly_scores])
+def test_counted_lookups_spare_the_trips_a_shuffle_in_any_session(spark, small_dir, query):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert steps(plan_of(query(session, small_dir)), "Exchange") == 0
+
+
+def test_a_lookup_beyond_the_limit_is_not_broadcast(spark):
+    lookup = broadcast_if_few(spark.range(10**9), 10**9)
+    assert "Broadcast" not in plan_of(spark.range(10**10).join(lookup, "id"))
