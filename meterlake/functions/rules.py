@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterlake.functions.casts import INT_LIMIT
+from meterlake.functions.times import utc_date
 from meterlake.schemas import MINUTES, PICKUP
 
 MIN_MINUTES, MAX_MINUTES = 1, 180
@@ -22,9 +23,6 @@ _HAS_PASSENGERS = (
 _HAS_DISTANCE = "trip_distance IS NOT NULL AND (trip_distance > 0 OR isnan(trip_distance))"
 _HAS_TOTAL = "total_amount IS NOT NULL AND (total_amount > 0 OR isnan(total_amount))"
 _PASSES = f"{_HAS_PASSENGERS} AND {_HAS_DISTANCE} AND {_HAS_TOTAL}"
-_IN_FILE_MONTH = (
-    f"{PICKUP} IS NOT NULL AND year({PICKUP}) = file_year AND month({PICKUP}) = file_month"
-)
 
 
 def has_passengers() -> Column:
@@ -49,7 +47,9 @@ def passes() -> Column:
 
 def in_file_month() -> Column:
     """The pickup lies in the month of the file that held the row."""
-    return F.expr(_IN_FILE_MONTH)
+    date = utc_date(PICKUP)
+    same_month = (F.year(date) == F.col("file_year")) & (F.month(date) == F.col("file_month"))
+    return F.isnotnull(PICKUP) & same_month
 
 
 def is_clean() -> Column:

@@ -1,4 +1,4 @@
-"""Trip durations and month arithmetic."""
+"""Dates, hours, trip durations and month arithmetic."""
 
 from __future__ import annotations
 
@@ -19,6 +19,21 @@ HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
 
+def utc_date(time: str) -> Column:
+    """The UTC date of the timestamp column ``time``.
+
+    ``to_date`` and ``hour`` look up the session zone's rules for every row, which would be about a
+    third of the cost of a summary. In UTC, division gives the same.
+    """
+    midnight = f"unix_micros({time}) - pmod(unix_micros({time}), {DAY_MICROS})"
+    return F.expr(f"date_from_unix_date(int(({midnight}) DIV {DAY_MICROS}))")
+
+
+def utc_hour(time: str) -> Column:
+    """The UTC hour, 0 to 23, of the timestamp column ``time``."""
+    return F.expr(f"int(pmod(unix_micros({time}), {DAY_MICROS}) DIV {HOUR_MICROS})")
+
+
 def trip_seconds() -> Column:
     """Dropoff minus pickup, each first cut to whole seconds. May be negative."""
     return F.unix_timestamp(DROPOFF) - F.unix_timestamp(PICKUP)

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType
 
 from meterlake.functions import rules
 from meterlake.functions.casts import convert, to_int
-from meterlake.functions.times import month_index, trip_minutes
+from meterlake.functions.times import month_index, trip_minutes, utc_date, utc_hour
 from meterlake.schemas import (
     FILE_MONTH,
     MINUTES,
@@ -66,7 +66,7 @@ def standardize(source: DataFrame) -> DataFrame:
 
 def enrich(rows: DataFrame) -> DataFrame:
     """Truncate the passenger count of standardized rows; add the pickup calendar and duration."""
-    date = F.to_date(PICKUP)
+    date = utc_date(PICKUP)
     return rows.withColumns(
         {
             "passenger_count": to_int(F.col("passenger_count")),
@@ -74,7 +74,7 @@ def enrich(rows: DataFrame) -> DataFrame:
             "pickup_year": F.year(date),
             "pickup_month": F.month(date),
             "pickup_dayofweek": F.dayofweek(date),
-            "pickup_hour": F.hour(PICKUP),
+            "pickup_hour": utc_hour(PICKUP),
             MINUTES: trip_minutes(),
         }
     )
@@ -87,7 +87,11 @@ def passing_trips(source: DataFrame) -> DataFrame:
 
 def clean_trips(source: DataFrame) -> DataFrame:
     """The enriched clean trips, still with 64-bit ids and with the source's further columns."""
-    return enrich(standardize(source).where(rules.is_clean()))
+    trips = enrich(standardize(source).where(rules.is_clean()))
+    # The two months are equal. Taking the file's lets a filter on either one skip whole files.
+    return trips.withColumns(
+        {"pickup_year": F.expr("int(file_year)"), "pickup_month": F.expr("int(file_month)")}
+    )
 
 
 def as_silver(trips: DataFrame) -> DataFrame:

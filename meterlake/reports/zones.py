@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import first_day, month_index
+from meterlake.functions.times import first_day, month_index, utc_date, utc_hour
 from meterlake.reports.measures import mean_duration, trips_and_revenue
 from meterlake.schemas import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE
 from meterlake.sources.scratch import checkpointed
@@ -65,8 +65,8 @@ def hourly_balance(trips: DataFrame) -> DataFrame:
     def movement(zone: str, time: str, is_arrival: bool) -> Column:
         return F.struct(
             F.col(zone).alias("locationid"),
-            F.dayofweek(time).alias("day_of_week"),
-            F.hour(time).alias("hour_of_day"),
+            F.dayofweek(utc_date(time)).alias("day_of_week"),
+            utc_hour(time).alias("hour_of_day"),
             F.lit(is_arrival).alias("is_arrival"),
         )
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.functions.casts import parse_number, parse_time, to_int
-from meterlake.functions.times import trip_minutes
+from meterlake.functions.times import HOUR_MICROS, trip_minutes, utc_date, utc_hour
 from meterlake.operators import cleaning
 from meterlake.operators.summaries import DAILY, HOURLY, totals
 from meterlake.schemas import DROPOFF, MINUTES, PICKUP, SILVER_TYPES
@@ -120,6 +120,14 @@ def test_minutes_equal_half_up_rounding_exactly(spark):
     assert rows.where(trip_minutes() != F.round(F.col("id") / 60, 2)).isEmpty()
 
 
+def test_dates_and_hours_equal_those_of_the_built_in_functions(spark):
+    hours = spark.range(-100, 100).union(spark.range(-17_000_000, 70_000_000, 9973))
+    around_the_hour = F.explode(F.array(*(F.col("id") * HOUR_MICROS + off for off in (-1, 0, 1))))
+    times = hours.select(around_the_hour).select(F.timestamp_micros("col").alias("time"))
+    differs = (utc_date("time") != F.to_date("time")) | (utc_hour("time") != F.hour("time"))
+    assert times.where(differs).isEmpty()
+
+
 def test_text_numbers(spark):
     # Made-up meter output, partly garbled on purpose.
     expected = [

@@ -63,6 +63,11 @@ def test_the_cleaning_rules_and_the_choice_of_columns_reach_the_scan(spark, smal
     assert "pulocationid" not in plan and "tip_amount" not in plan
 
 
+def test_a_summary_of_one_month_skips_the_row_groups_of_others(spark, small_dir):
+    february = operators.gold_daily_summary(spark, small_dir).where("pickup_month = 2")
+    assert re.search(r"PushedFilters: .*EqualTo\(file_month,2\)", plan_of(february))
+
+
 def test_each_text_value_is_parsed_once(spark, small_dir):
     assert plan_of(operators.silver_from_text(spark, small_dir)).count("RLIKE") == 10
 
