@@ -20,6 +20,25 @@ parsed_cells AS (
             THEN TRY_CAST(trimmed AS TIMESTAMP) END AS as_time
     FROM text_cells
 ),
+converted_text AS (
+    SELECT
+        file_year, file_month,
+        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'vendorid')) AS INT) AS vendorid,
+        any_value(as_time) FILTER (column_name = 'tpep_pickup_datetime') AS tpep_pickup_datetime,
+        any_value(as_time) FILTER (column_name = 'tpep_dropoff_datetime') AS tpep_dropoff_datetime,
+        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'passenger_count')) AS INT)
+            AS passenger_count,
+        any_value(as_number) FILTER (column_name = 'trip_distance') AS trip_distance,
+        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'pulocationid')) AS INT)
+            AS pulocationid,
+        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'dolocationid')) AS INT)
+            AS dolocationid,
+        any_value(as_number) FILTER (column_name = 'fare_amount') AS fare_amount,
+        any_value(as_number) FILTER (column_name = 'tip_amount') AS tip_amount,
+        any_value(as_number) FILTER (column_name = 'total_amount') AS total_amount
+    FROM parsed_cells
+    GROUP BY row_id, file_year, file_month
+),
 published_rows AS NOT MATERIALIZED (
     SELECT
         *,

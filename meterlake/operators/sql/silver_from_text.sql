@@ -1,23 +1,5 @@
-WITH converted AS (
-    SELECT
-        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'vendorid')) AS INT) AS vendorid,
-        any_value(as_time) FILTER (column_name = 'tpep_pickup_datetime') AS tpep_pickup_datetime,
-        any_value(as_time) FILTER (column_name = 'tpep_dropoff_datetime') AS tpep_dropoff_datetime,
-        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'passenger_count')) AS INT)
-            AS passenger_count,
-        any_value(as_number) FILTER (column_name = 'trip_distance') AS trip_distance,
-        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'pulocationid')) AS INT)
-            AS pulocationid,
-        TRY_CAST(trunc(any_value(as_number) FILTER (column_name = 'dolocationid')) AS INT)
-            AS dolocationid,
-        any_value(as_number) FILTER (column_name = 'fare_amount') AS fare_amount,
-        any_value(as_number) FILTER (column_name = 'tip_amount') AS tip_amount,
-        any_value(as_number) FILTER (column_name = 'total_amount') AS total_amount
-    FROM parsed_cells
-    GROUP BY row_id
-)
 SELECT
-    *,
+    * EXCLUDE (file_year, file_month),
     CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
     CAST(year(tpep_pickup_datetime) AS INT) AS pickup_year,
     CAST(month(tpep_pickup_datetime) AS INT) AS pickup_month,
@@ -28,5 +10,5 @@ SELECT
             / 60.0::DOUBLE,
         2
     ) AS trip_duration_minutes
-FROM converted
+FROM converted_text
 WHERE passenger_count > 0 AND trip_distance > 0 AND total_amount > 0

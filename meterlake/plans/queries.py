@@ -71,6 +71,12 @@ def backfill_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.row_account(lake, backfill(lake, published_files(spark, data_dir)))
 
 
+def text_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the files that were written as text through the same load, and account for each row."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir, "text_trips")
+    return accounting.row_account(lake, backfill(lake, feed))
+
+
 def gated_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver for every month, but Gold only for months without quality warnings."""
     lake, feed = Lake.scratch(spark), published_files(spark, data_dir)

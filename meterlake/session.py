@@ -13,18 +13,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# What results and stored files depend on. The jobs apply these to whatever session they are given.
-REQUIRED_SETTINGS = {
-    # Meter times carry no zone. In any other, dates, hours and durations would depend on the
-    # machine and on its daylight-saving rules.
+# But for the time zone, only speed and housekeeping depend on these.
+SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this encoding has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
-# What only speed and housekeeping depend on.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task sees few months. With a file open for each, it need not sort its rows to write them.
@@ -42,20 +36,22 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session with the ``RECOMMENDED_SETTINGS``, overridden by ``settings``.
+    """Start or join a session with the library's ``SETTINGS``, overridden by ``settings``.
 
     Memory, shuffle partitions, store connectors and the metastore belong to the deployment and
     are left to ``spark-submit``.
     """
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
-    builder = SparkSession.builder.appName(app_name).config(map=merged)
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def prepare(spark: SparkSession) -> None:
-    """Apply the ``REQUIRED_SETTINGS`` to a session that someone else may have started."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session to UTC. This is the only lasting change to a session that a job is given.
+
+    Meter times carry no zone. In any other zone, dates, hours and durations would depend on the
+    machine and on its daylight-saving rules.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from meterlake import schemas
 from meterlake.operators.summaries import Summary
-from meterlake.session import prepare
+from meterlake.session import use_utc
 from meterlake.sources.bronze import BronzeStore
 from meterlake.sources.files import Files
 from meterlake.sources.month_table import MonthTable
@@ -39,7 +39,7 @@ class Lake:
         roots = roots or {}
         if unknown := sorted(set(roots) - set(AREAS)):
             raise ValueError(f"Unknown areas {unknown}; choose from {list(AREAS)}")
-        prepare(spark)
+        use_utc(spark)
         self.spark = spark
         self.files = Files(spark)
         self.data_set = _identifier(data_set)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 
 from meterlake.months import Month
 from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP
-from meterlake.session import prepare
+from meterlake.session import use_utc
 
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -23,7 +23,7 @@ _PARQUET_OPTIONS = {
 
 def read_as_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with exactly the types that it was written with, for copying it."""
-    prepare(spark)
+    use_utc(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from meterlake.schemas import FILE_MONTH, RAW_TYPES, ddl
 from meterlake.sources.files import Files
 from meterlake.sources.scratch import shared_folder
-from meterlake.sources.tables import parquet_writer
+from meterlake.sources.tables import parquet_writer, with_utc_times
 from meterlake.streaming.sinks import StreamJob
 
 # The columns that the stream jobs need, as the publisher usually types them. Only republished files
@@ -53,7 +53,8 @@ def replay(
             dealt = archive.withColumn("delivery", F.floor(F.rand(seed=table) * deliveries))
             parquet_writer(dealt).partitionBy("delivery").parquet(f"{folder}/waiting/{table}")
             files.make_folder(f"{folder}/inbox/{table}")
-            streams.append(arrivals(spark, f"{folder}/inbox/{table}", archive.schema))
+            schema = with_utc_times(archive.schema)
+            streams.append(arrivals(spark, f"{folder}/inbox/{table}", schema))
         job = make_job(*streams)
         for delivery in range(deliveries):
             for table in range(len(archives)):

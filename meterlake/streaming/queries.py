@@ -17,7 +17,7 @@ from meterlake.plans.warehouse import read_warehouse
 from meterlake.reports.measures import trips_and_revenue
 from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_as_published
 from meterlake.streaming import aggregates, trips
 from meterlake.streaming.inbox import replay
 from meterlake.streaming.sinks import StreamJob
@@ -67,7 +67,7 @@ def _replayed(
     tables: tuple[str, ...] = ("raw_trips",),
 ) -> Lake:
     needed = {*FILE_MONTH, *SOURCE_COLUMNS, "revision"}
-    archives = [read_table(spark, data_dir, name) for name in tables]
+    archives = [read_as_published(spark, data_dir, name) for name in tables]
     narrowed = [rows.drop(*set(rows.columns) - needed) for rows in archives]
     lake = Lake.scratch(spark)
     replay(narrowed, partial(job, lake), DELIVERIES)

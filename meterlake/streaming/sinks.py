@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from meterlake.sources.scratch import cached
 from meterlake.sources.tables import months_in
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,16 +46,15 @@ class StreamJob:
             .foreachBatch(self._handle_batch)
             .trigger(**trigger)
         )
-        if not self.state_partitions:
-            return writer.start()
         # A stream takes a copy of the session's settings as it starts.
-        settings = self.lake.spark.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+        settings = self.rows.sparkSession.conf
+        with _STARTING:
+            usual = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self) -> None:
         """Start from the checkpoint, process all that has arrived, and stop."""

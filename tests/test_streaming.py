@@ -91,6 +91,18 @@ def test_the_monitor_publishes_after_every_batch(lake, inbox):
         assert_rows(counts.select("total_rows", "status"), [expected])
 
 
+@pytest.mark.parametrize(("max_lateness", "zones"), [(None, [1, 2, 3]), ("10 days", [1, 2])])
+def test_a_trip_is_too_late_only_if_a_limit_was_set(lake, inbox, max_lateness, zones):
+    job = aggregates.track_zone_windows(lake, inbox.stream, max_lateness)
+    wrong_clock = trip("2087-01-01 10:00:00", file=MARCH)
+    inbox.drop(trip("2024-03-20 10:00:00", pulocationid=1), wrong_clock)
+    job.catch_up()
+    inbox.drop(trip("2024-03-15 10:00:00", pulocationid=2), trip(pulocationid=3))
+    job.catch_up()
+    windows = aggregates.zone_windows_table(lake).read()
+    assert_rows(windows.select("pulocationid"), [(zone,) for zone in zones] * 2)
+
+
 def test_only_a_newer_revision_replaces_a_month(lake, inbox):
     job = aggregates.follow_revisions(lake, inbox.stream)
     sunday, monday = trip("2024-02-04 10:00:00"), trip("2024-02-05 10:00:00")
