@@ -17,27 +17,32 @@ _CHECK = ("layer", "check_name", "column_name")
 def rate_alerts(
     results: DataFrame, months: int = 3, factor: float = 1.5, min_z_score: float = 4.0
 ) -> DataFrame:
-    """Compare each file's share of offenders with that of the ``months`` calendar months before.
+    """Compare each file's share of offenders with the worst of the ``months`` months before.
 
     ``results`` are check results per file, such as those that every load stores in
-    ``Lake.file_checks``. An alert needs a rate of at least ``factor`` times the usual one, which
-    keeps large files from raising trifles, and a two-proportion ``z_score`` of ``min_z_score``,
-    which keeps small files from raising chance. A file without history raises none.
+    ``Lake.file_checks``. Their mean would be no yardstick: after one spotless file, every ordinary
+    one would stand out. An alert needs a rate of at least ``factor`` times the worst, which keeps
+    large files from raising trifles, and a two-proportion ``z_score`` of ``min_z_score``, which
+    keeps small files from raising chance. A file without history raises none.
     """
     before = Window.partitionBy(*_CHECK).orderBy(month_index(*FILE_MONTH)).rangeBetween(-months, -1)
-    bad, rows = F.col("bad_rows"), F.col("total_rows")
-    bad_before, rows_before = F.sum(bad).over(before), F.sum(rows).over(before)
-    rate, usual_rate = bad / rows, bad_before / rows_before
-    pooled = (bad + bad_before) / (rows + rows_before)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / rows_before))
-    z_score = F.try_divide(rate - usual_rate, standard_error)
-    is_alert = (rate >= usual_rate * factor) & (z_score >= min_z_score)
-    return results.where(bad.isNotNull() & (rows > 0)).select(
-        *FILE_MONTH,
-        *_CHECK,
-        bad,
-        rate.alias("bad_rate"),
-        usual_rate.alias("usual_rate"),
-        z_score.alias("z_score"),
-        F.coalesce(is_alert, F.lit(False)).alias("is_alert"),
+    bad, rows, rate = F.col("bad_rows"), F.col("total_rows"), F.col("bad_rate")
+    worst = F.col("worst")
+    pooled = (bad + worst["bad_rows"]) / (rows + worst["total_rows"])
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / worst["total_rows"]))
+    z_score = F.try_divide(rate - worst["bad_rate"], standard_error)
+    is_alert = (rate >= worst["bad_rate"] * factor) & (z_score >= min_z_score)
+    return (
+        results.where(bad.isNotNull() & (rows > 0))
+        .withColumn("bad_rate", bad / rows)
+        .withColumn("worst", F.max(F.struct(rate, rows, bad)).over(before))
+        .select(
+            *FILE_MONTH,
+            *_CHECK,
+            bad,
+            rate,
+            worst["bad_rate"].alias("worst_recent_rate"),
+            z_score.alias("z_score"),
+            F.coalesce(is_alert, F.lit(False)).alias("is_alert"),
+        )
     )

@@ -20,19 +20,20 @@ results AS (
     GROUP BY ALL
 ),
 compared AS (
-    SELECT
-        own.*,
-        sum(earlier.bad_rows) AS bad_before, sum(earlier.total_rows) AS rows_before
+    SELECT own.*, earlier.bad_rows AS bad_before, earlier.total_rows AS rows_before
     FROM results AS own LEFT JOIN results AS earlier
         ON (own.check_name, own.column_name) = (earlier.check_name, earlier.column_name)
         AND own.file_number - earlier.file_number BETWEEN 1 AND 3
-    GROUP BY ALL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY own.file_number, own.check_name, own.column_name
+        ORDER BY bad_before / rows_before DESC, rows_before DESC
+    )
 )
 SELECT
     file_year, file_month, 'Bronze' AS layer, check_name, column_name, bad_rows,
     bad_rows / total_rows AS bad_rate,
-    bad_before / rows_before AS usual_rate,
-    (bad_rate - usual_rate)
+    bad_before / rows_before AS worst_recent_rate,
+    (bad_rate - worst_recent_rate)
         / nullif(sqrt(pooled * (1 - pooled) * (1 / total_rows + 1 / rows_before)), 0) AS z_score,
-    coalesce(bad_rate >= usual_rate * 1.5 AND z_score >= 4, false) AS is_alert
+    coalesce(bad_rate >= worst_recent_rate * 1.5 AND z_score >= 4, false) AS is_alert
 FROM (SELECT *, (bad_rows + bad_before) / (total_rows + rows_before) AS pooled FROM compared)

@@ -52,6 +52,7 @@ def test_an_alert_needs_a_rise_that_is_both_large_and_unlikely(spark):
         "first fault": [(0, 1000), (0, 1000), (20, 1000)],
         "trifle": [(10**7, 10**9), (10**7, 10**9), (11 * 10**6, 10**9)],
         "chance": [(1, 100), (0, 100), (3, 100)],
+        "as dirty as before a spotless file": [(400, 10_000), (0, 10_000), (410, 10_000)],
         "spotless": [(0, 1000), (0, 0), (0, 1000)],
     }
     rows = [
