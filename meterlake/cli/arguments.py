@@ -69,7 +69,7 @@ def _parser() -> ArgumentParser:
     load = add("load-warehouse", commands.load_warehouse, _month, _lake)
     load.add_argument("--table", choices=[summary.name for summary in SUMMARIES])
 
-    add("merge-late", commands.merge_late, _lake)
+    add("merge-late", commands.merge_late, _lake, _gate)
     compact = add("compact", commands.compact, _lake, _output)
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     reconcile = add("reconcile", commands.reconcile, _lake, _gate, _output)

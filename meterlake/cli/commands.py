@@ -111,7 +111,7 @@ def load_warehouse(options: Namespace) -> bool:
 def merge_late(options: Namespace) -> bool:
     """Add late trips to their own months, and update Gold and the warehouse."""
     lake = _lake(options)
-    merge = merge_late_trips(lake)
+    merge = merge_late_trips(lake, options.gate)
     warehouse.load_warehouse(lake, merge.rebuilt)
     print(f"{merge.inserted.count()} trips added, {len(merge.rebuilt)} months rebuilt")
     return True

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import in_months
 from meterlake.months import Month
+from meterlake.operators import quality
 from meterlake.operators.cleaning import as_silver, enrich
 from meterlake.operators.matching import not_yet_stored
 from meterlake.operators.summaries import DAILY
 from meterlake.plans.gold import store_summaries
+from meterlake.plans.load import Gate
 from meterlake.schemas import PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import written
@@ -29,12 +31,13 @@ class LateMerge(NamedTuple):
     rebuilt: list[Month]
 
 
-def merge_late_trips(lake: Lake) -> LateMerge:
+def merge_late_trips(lake: Lake, gate: Gate = Gate.WARN) -> LateMerge:
     """Add each distinct late trip to its own Silver month, unless that holds an equal row.
 
-    Only months that are loaded can gain trips, only those that do are written to, and a month that
-    the quality gate kept out of Gold stays out. The stray trips are left as they are, so the merge
-    can be repeated after a month was rebuilt from its file.
+    Only months that are loaded can gain trips, and only those that do are written to. Of these,
+    the ones that are in Gold are rebuilt there, if with their new trips they pass the ``gate``.
+    The stray trips are left as they are, so the merge can be repeated after a month was rebuilt
+    from its file.
     """
     lake.silver.recover()
     late = lake.strays.read().where(F.col("reason") == "late").select(*SOURCE_COLUMNS)
@@ -44,6 +47,11 @@ def merge_late_trips(lake: Lake) -> LateMerge:
     inserted = written(not_yet_stored(candidates, stored, sum(offered.values())), "new-trips")
     gaining = months_in(inserted, PICKUP_MONTH)
     rebuilt = list(filter(lake.gold(DAILY).has, gaining))
+    if Gate(gate) is Gate.FAIL:
+        merged = lake.silver.read(rebuilt).unionByName(inserted)
+        results = quality.check_results(merged, by=PICKUP_MONTH)
+        passing = months_in(results.where(F.col("status") == quality.PASSED), PICKUP_MONTH)
+        rebuilt = [month for month in rebuilt if month in passing]
     if gaining:
         # Gold goes first. After a stop in between, the same trips are found to be new again; in
         # the other order they would not be, and Gold would stay behind for good.

@@ -65,6 +65,19 @@ def test_a_month_that_is_held_back_needs_attention(site, capsys):
     assert not any(row["is_alert"] for row in site.rows("alerts", "2024-02"))
 
 
+def test_requests_late_trips_compaction_and_withdrawal(site, odd_dir, capsys):
+    site.publish(JANUARY, trip("2024-01-05 10:00:00"))
+    site.publish(FEBRUARY, trip(), trip("2024-01-06 10:00:00"))
+    served = site.rows("serve", *site.feed, "--requests", f"{odd_dir}/run_requests.parquet")
+    assert [row["outcome"] for row in served].count("first_run") == 2
+    assert site.run("merge-late") == OK
+    assert "1 trips added, 1 months rebuilt" in capsys.readouterr().out
+    files = {(row["files_before"], row["files_after"]) for row in site.rows("compact")}
+    assert files == {(2, 1), (1, 1)}
+    assert site.run("withdraw", "2024-02") == site.run("set-up-warehouse") == OK
+    assert [row["daily_trips"] for row in site.rows("reconcile")] == [2]
+
+
 def test_a_file_that_changed_after_landing_needs_attention(site):
     site.publish(FEBRUARY, trip())
     site.run("land", "2024-02", *site.feed)

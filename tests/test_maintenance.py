@@ -59,6 +59,14 @@ def test_a_merge_does_not_publish_a_month_that_the_gate_held_back(spark, lake):
     assert january_trips(lake) == (2, 0, 0)
 
 
+def test_a_late_trip_with_warnings_stays_out_of_gold_if_the_gate_says_so(spark, lake):
+    without_dropoff = trip("2024-01-11 09:00:00", seconds=None, file=MARCH)
+    rows = [ON_TIME, without_dropoff, trip(), trip("2024-02-05 10:00:00", file=MARCH)]
+    backfill(lake, feed(spark, *rows), gate=Gate.FAIL, until=Task.GOLD_HOURLY)
+    assert merge_late_trips(lake, Gate.FAIL).rebuilt == [FEBRUARY]
+    assert january_trips(lake) == (2, 1, 1)
+
+
 def test_a_repair_rebuilds_only_what_is_behind_and_obeys_the_gate(spark, lake):
     backfill(lake, feed(spark, ON_TIME, trip(), trip("2024-03-04 10:00:00")))
     january = parquet_files(lake.gold(DAILY).folder(JANUARY))
