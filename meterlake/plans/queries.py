@@ -208,12 +208,13 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register Bronze, add the reissues with their changed layout, and describe the table."""
-    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
-    lake.bronze.land(feed, feed.files())
-    catalog.register_bronze(lake)
-    land_reissues(lake, data_dir)
-    catalog.register_bronze(lake)
-    return catalog.bronze_columns(lake)
+    lake, announced = Lake.scratch(spark), {}
+    for revision, table in enumerate(("raw_trips", "reissued_trips"), start=FIRST_REVISION):
+        feed = published_files(spark, data_dir, table)
+        announced[revision] = feed.schema
+        lake.bronze.land(feed, feed.files())
+        catalog.register_bronze(lake, announced)
+    return catalog.bronze_columns(lake, announced)
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ class TableFeed:
     """A table of many files, told apart by ``file_year``, ``file_month`` and any ``revision``."""
 
     def __init__(self, rows: DataFrame):
+        self.schema = rows.schema
         self._rows = rows
         self._revision = F.col("revision") if "revision" in rows.columns else F.lit(FIRST_REVISION)
 
@@ -62,9 +63,8 @@ class TableFeed:
         number = _file_number(*map(F.col, FILE_MONTH), self._revision.cast("bigint"))
         (rows,) = self.read(files)
         parquet_writer(rows.withColumn("copy_of", number)).partitionBy("copy_of").parquet(folder)
-        schema = self._rows.schema
         return [
-            Copy(file, f"{folder}/copy_of={_file_number(*file.month, file.revision)}", schema)
+            Copy(file, f"{folder}/copy_of={_file_number(*file.month, file.revision)}", self.schema)
             for file in files
         ]
 

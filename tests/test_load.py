@@ -176,8 +176,11 @@ def test_a_silver_build_reports_and_stores_its_checks(spark, lake):
     assert check_silver_month(lake, 2024, 2)[:3] == (2024, 2, "WARNINGS")
 
 
-def test_summaries_are_stored_as_one_sorted_file_per_month(spark, small_dir):
-    lake = lake_with_warehouse(spark, small_dir)
+@pytest.mark.parametrize("open_files", [0, 4])
+def test_summaries_are_stored_as_one_sorted_file_per_month(spark, small_dir, open_files):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", open_files)
+    lake = lake_with_warehouse(session, small_dir)
     for area in ("gold", "warehouse"):
         (file,) = parquet_files(
             f"{lake.folder(area)}/{HOURLY.name}/pickup_year=2024/pickup_month=2"
