@@ -4,74 +4,75 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.scratch import checkpointed
+from meterlake.functions.numbers import add_up
+from meterlake.operators.matching import union_all
+from meterlake.sources.scratch import checkpointed, written
 
-# Three 8-byte numbers per link, so at most 48 MB are broadcast.
-MAX_BROADCAST_LINKS = 2_000_000
+# The steps of the walk between two stored results.
+_STEPS = 7
 
-# Five 8-byte numbers per edge, so a task holds about 20 MB.
-EDGES_PER_BLOCK = 500_000
 
-_SCORE_SCHEMA = "node bigint, score double, change double"
-_PATH_SCHEMA = "source bigint, target bigint, cost bigint, legs int"
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``node``: its long-run share of a random walk along weighted edges.
 
     With probability ``damping`` the walk follows an edge, chosen by ``weight``; otherwise, and
     from a node without edges, it jumps to any node. Scores add up to 1, and their errors add up
     to at most ``tolerance``. ``edges`` is read several times, so pass a checkpoint.
 
-    Up to a common factor, each score is 1 plus what flows in along the edges. The nodes are dealt
-    into blocks, each with its incoming edges. In a pass, every block settles its own scores while
-    those of the others stay fixed (block Jacobi), so only steps between blocks cost a shuffle.
+    Up to a common factor, each score is 1 plus what flows in along the edges, which a join and a
+    sum work out. After several such steps, the scores jump to the blend of those steps that changes
+    least (reduced rank extrapolation). That takes only their inner products, and saves most steps.
     """
-    blocks = edges.count() // edges_per_block + 1
     ends = edges.select(F.col("source").alias("node"), "weight").union(
         edges.select("target", F.lit(0))
     )
-    nodes = checkpointed(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    nodes = written(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), "nodes")
     moves = edges.join(nodes, F.col("source") == F.col("node")).select(
         "node", "target", (F.col("weight") / F.col("outflow") * damping).alias("chance")
     )
-    # A move to itself that never happens puts a node without incoming edges into its block.
-    moves = moves.union(nodes.select("node", "node", F.lit(0.0)))
-    moves = moves.withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
-    steps_to_settle = math.ceil(math.log(np.finfo(float).eps, damping))
-
-    def settle(block: pa.Table) -> pa.Table:
-        sources, chances, scores = (block[name].to_numpy() for name in ("node", "chance", "score"))
-        members, targets = np.unique(block["target"].to_numpy(), return_inverse=True)
-        inside = np.isin(sources, members)
-        places = np.searchsorted(members, sources[inside])
-        before, scores = np.empty(len(members)), scores.copy()
-        before[places] = scores[inside]
-        for _ in range(steps_to_settle):
-            settled = 1 + np.bincount(targets, chances * scores)
-            scores[inside] = settled[places]
-        return pa.table({"node": members, "score": settled, "change": np.abs(settled - before)})
-
-    scores = nodes.withColumn("score", F.lit(1 / (1 - damping)))
+    moves = written(moves, "moves")
+
+    steps = [f"step_{number}" for number in range(_STEPS + 1)]
+    changes = [f"({later} - {earlier})" for earlier, later in itertools.pairwise(steps)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    sums = f"sum({steps[-1]})", f"sum(abs({changes[-1]}))", f"array({products})"
+    scores, assured = nodes.select("node", F.lit(1 / (1 - damping))), math.inf
     while True:
-        flows = moves.join(scores.select("node", "score"), "node")
-        scores = checkpointed(flows.groupBy("block").applyInArrow(settle, _SCORE_SCHEMA))
-        total, change = scores.agg(F.sum("score"), F.sum("change")).first()
-        # All error that is left comes from the changes that other blocks have not seen yet.
-        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+        walked = written(_walk(scores.toDF("node", steps[0]), moves, steps), "scores")
+        total, change, inner = walked.selectExpr(*sums).first()
+        if total is None or 2 * change * damping / (1 - damping) <= tolerance * total:
+            return walked.select("node", (F.col(steps[-1]) / F.lit(total)).alias("score"))
+        # Plain steps shrink the change by a known factor. Jumps are made only while ahead of that.
+        start = _steadiest_blend(steps[1:], inner) if change <= assured else F.col(steps[-1])
+        scores, assured = walked.select("node", start), min(assured, change) * damping**_STEPS
+
+
+def _walk(start: DataFrame, moves: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Each node's score after 0, 1, 2 ... ``steps``. A step advances all columns so far by one."""
+    walked = start
+    for taken in range(1, len(steps)):
+        pairs = list(itertools.pairwise(steps[: taken + 1]))
+        flows = moves.join(walked, "node").selectExpr(
+            "target AS node", *(f"{earlier} * chance AS {later}" for earlier, later in pairs)
+        )
+        inflows = (F.expr(f"1 + coalesce(sum({later}), 0) AS {later}") for _, later in pairs)
+        by_node = union_all([start, flows]).groupBy("node")
+        walked = by_node.agg(F.sum(steps[0]).alias(steps[0]), *inflows)
+    return walked
+
+
+def _steadiest_blend(steps: Sequence[str], inner_products: Sequence[float]) -> Column:
+    """The weighted mean of ``steps`` for which the same mean of their changes is shortest."""
+    products = np.reshape(inner_products, (len(steps), -1))
+    weights = np.linalg.solve(products + 1e-14 * np.diag(products.diagonal()), np.ones(len(steps)))
+    last, weights = F.col(steps[-1]), (weights / weights.sum()).tolist()
+    return last + add_up((F.col(step) - last) * weight for step, weight in zip(steps, weights))
 
 
 def pointer_components(pointers: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,60 +116,24 @@ def _doubled(walks: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """For each pair of different nodes joined by links of positive ``cost``: the least total
     ``cost``, and the fewest ``legs`` that achieve it.
 
-    Up to ``max_broadcast_links``, the links are broadcast and the starting nodes are spread over
-    the tasks. Larger graphs are searched by joins. ``links`` is read several times.
+    This is Bellman-Ford from all nodes at once. A pass extends only the paths that the pass before
+    it improved, and each task passes on only its cheapest offer for a pair. ``links`` is read
+    several times.
     """
-    if links.count() <= max_broadcast_links:
-        return _search_in_tasks(links)
-    return _search_by_joins(links)
-
-
-def _search_in_tasks(links: DataFrame) -> DataFrame:
-    context = links.sparkSession.sparkContext
-    table = links.select("source", "target", "cost").toArrow()
-    nodes, ends = np.unique(np.stack([table["source"], table["target"]]), return_inverse=True)
-    graph = context.broadcast((nodes, *ends.reshape(2, -1), table["cost"].to_numpy()))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, tails, heads, costs = graph.value
-        for start in (start for batch in batches for start in batch["source"].to_pylist()):
-            improved = ids == start
-            best = np.where(improved, 0, np.iinfo(np.int64).max)
-            legs = np.zeros(len(ids), np.int32)
-            while improved.any():
-                usable, earlier = improved[tails], best.copy()
-                np.minimum.at(best, heads[usable], earlier[tails[usable]] + costs[usable])
-                improved = best < earlier
-                legs[improved] = legs.max() + 1
-            found = legs > 0
-            columns = [np.full(found.sum(), start), ids[found], best[found], legs[found]]
-            yield pa.record_batch(columns, names=["source", "target", "cost", "legs"])
-
-    starts = links.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return starts.mapInArrow(search, _PATH_SCHEMA)
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from all nodes at once; each pass extends only the paths it just improved."""
     onward = links.select("source", "target", "cost").toDF("target", "further", "added")
     paths = links.select("source", "target", "cost", F.lit(1).alias("legs"))
     for legs in itertools.count(1):
         frontier = paths.where(F.col("legs") == legs)
         if frontier.isEmpty():
-            break
-        extended = frontier.join(onward, "target").select(
-            "source", "further", F.col("cost") + F.col("added"), F.col("legs") + 1
-        )
-        best_first = Window.partitionBy("source", "target").orderBy("cost", "legs")
-        paths = checkpointed(
-            paths.union(extended)
-            .where(F.col("source") != F.col("target"))
-            .withColumn("choice", F.row_number().over(best_first))
-            .where(F.col("choice") == 1)
-            .drop("choice")
+            return paths
+        offers = frontier.join(onward, "target").selectExpr(
+            "source", "further AS target", "cost + added AS offer"
         )
-    return paths
+        cheapest = F.least(F.min("cost"), F.min("offer"))
+        fewest = F.when(cheapest == F.min("cost"), F.min("legs")).otherwise(legs + 1)
+        pairs = union_all([paths, offers]).where("source <> target").groupBy("source", "target")
+        paths = written(pairs.agg(cheapest.alias("cost"), fewest.alias("legs")), "paths")

@@ -6,7 +6,6 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pytest
 
 from meterlake.operators import graphs
 from meterlake.reports import queries
@@ -53,10 +52,11 @@ def test_pagerank_with_dead_ends_loops_and_separate_parts(spark):
     assert_rows(scores, [(node, score) for node, _, _, score in solved_pagerank(ODD_EDGES)])
 
 
-def test_pagerank_in_several_blocks_keeps_to_its_tolerance(spark):
-    edges = small_table(spark, ODD_EDGES, "source long, target long, weight long")
-    scores = dict(tuples(graphs.pagerank(edges, tolerance=0.01, edges_per_block=3)))
-    errors = [abs(scores[node] - score) for node, _, _, score in solved_pagerank(ODD_EDGES)]
+def test_pagerank_keeps_to_a_loose_tolerance_on_a_slowly_mixing_ring(spark):
+    ring = [(node, (node + 1) % 40, 1) for node in range(40)] + [(0, 20, 3)]
+    edges = small_table(spark, ring, "source long, target long, weight long")
+    scores = dict(tuples(graphs.pagerank(edges, tolerance=0.01)))
+    errors = [abs(scores[node] - score) for node, _, _, score in solved_pagerank(ring)]
     assert 0 < sum(errors) <= 0.01
 
 
@@ -72,13 +72,12 @@ def test_zone_fastest_paths(spark, data_dir):
     assert_rows(queries.zone_fastest_paths(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_broadcast_links", [1000, 0], ids=["in tasks", "by joins"])
-def test_both_path_searches_prefer_fewer_legs_at_equal_cost(spark, max_broadcast_links):
+def test_the_path_search_prefers_fewer_legs_at_equal_cost(spark):
     chance = random.Random(3)
     pairs = {tuple(chance.sample(range(25), 2)) for _ in range(70)}
     links = [(*pair, chance.randint(1, 3)) for pair in sorted(pairs)] + [(2**40, -1, 7)]
     table = small_table(spark, links, "source long, target long, cost long")
-    assert_rows(graphs.shortest_paths(table, max_broadcast_links), floyd_warshall(links))
+    assert_rows(graphs.shortest_paths(table), floyd_warshall(links))
 
 
 def test_graphs_without_edges(spark):
