@@ -3,7 +3,8 @@
 A trip is judged on several *signals*, each against trips that are like it: its distance against its
 route, its pace against the hour, its fare against the month's tariff, and so on. Normal is the
 median of such a group, and the spread comes from its quartiles, so the faults among the training
-trips don't shift either. A deviation is measured in spreads, like a z-score.
+trips don't shift either. A deviation is measured in spreads, like a z-score. Where too few trips
+are alike to give quartiles, a wider group stands in, up to all trips, so every trip is judged.
 """
 
 from __future__ import annotations
@@ -28,16 +29,25 @@ ANOMALY_THRESHOLD = 6.0
 # The deviation of a required value that is missing or impossible, and the most that any can have.
 FAULT_DEVIATION = 25.0
 
-_MIN_GROUP_TRIPS = 8
+# With fewer trips than this, a group's quartiles could be its faults; a wider group is used.
+_TRIPS_FOR_QUARTILES = 8
+
+# Pace is compared within bands of distance. The outer ones are open, below 0.5 and above 6 miles,
+# so that absurd distances can't form a band of their own.
+_DISTANCE_BANDS = (-2, 4)
+
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 # Values are counted in steps of this share of their signal's least spread.
 _RESOLUTION = 0.25
 
+_NORM = "struct<centre: double, spread: double>"
+
 
 class Signal(NamedTuple):
     """A ``value`` that is compared among the trips that agree in ``group``.
 
+    The wider groups are those that agree in ever fewer of its leading columns.
     ``least_spread`` keeps a group of near-equal values from making every small difference look
     large. A trip without a ``required`` value is faulty; other signals are then just not judged.
     """
@@ -47,9 +57,11 @@ class Signal(NamedTuple):
     least_spread: float
     required: bool = True
 
-    def group_key(self) -> Column:
-        """One number per group. Hashes skip nulls, so their places are hashed too."""
-        return F.xxhash64(F.lit(0), *self.group, *map(F.isnull, self.group))
+    def group_keys(self) -> Column:
+        """One number for each of the trip's groups, the widest first."""
+        groups = (self.group[:depth] for depth in range(len(self.group) + 1))
+        # Hashes skip nulls, so their places are hashed too.
+        return F.array(*(F.xxhash64(F.lit(0), *one, *map(F.isnull, one)) for one in groups))
 
 
 class NormalTrips(NamedTuple):
@@ -67,13 +79,14 @@ def signals() -> dict[str, Signal]:
     yardstick = F.when(is_metered & (by_tariff > 0), by_tariff).otherwise(1.0)
     weekend = is_weekend(F.col("pickup_dayofweek")).cast("int")
     unexplained = F.when(rules.has_total(), F.col("total_amount") - itemized_total())
+    shortest, longest = map(F.lit, _DISTANCE_BANDS)
+    band = F.least(F.greatest(F.rint(F.log(miles) * 2), shortest), longest)
+    hour = weekend * 24 + F.col("pickup_hour")
     return {
         "clock": Signal(month_index(*FILE_MONTH) - month_index(*PICKUP_MONTH), (), 1.0),
         "distance": Signal(F.log(miles), ROUTE, 0.25),
-        "pace": Signal(
-            F.log(minutes) - F.log(miles), (weekend, "pickup_hour", F.rint(F.log(miles) * 2)), 0.2
-        ),
-        "fare": Signal(F.log(fare / yardstick), (*FILE_MONTH, "rate_code"), 0.08),
+        "pace": Signal(F.log(minutes) - F.log(miles), (band, hour), 0.2),
+        "fare": Signal(F.log(fare / yardstick), ("rate_code", month_index(*FILE_MONTH)), 0.08),
         "total": Signal(unexplained, (F.isnull("congestion_fee").cast("int"),), 0.5),
         "tip": Signal(F.try_divide("tip_amount", fare), ("payment_type",), 0.1, required=False),
         "passengers": Signal(F.col("passenger_count"), (), 1.5, required=False),
@@ -89,17 +102,19 @@ def learn(trips: DataFrame) -> NormalTrips:
     readings = [
         F.struct(
             F.lit(number).alias("signal"),
-            signal.group_key().alias("group"),
+            signal.group_keys().alias("groups"),
             F.rint(signal.value / (signal.least_spread * _RESOLUTION)).alias("steps"),
         )
         for number, signal in enumerate(signals().values())
     ]
     values = trips.join(tariffs, list(FILE_MONTH), "left").select(F.inline(F.array(*readings)))
+    counted = values.where(is_finite("steps")).groupBy("signal", "groups", "steps").count()
     quartiles = exact_percentiles(
-        values.where(is_finite("steps")),
-        ["signal", "group"],
+        counted.select("*", F.posexplode("groups").alias("depth", "group")),
+        ["signal", "depth", "group"],
         "steps",
         {"lower": 25, "middle": 50, "upper": 75},
+        copies="count",
     )
     spread = (F.col("upper") - F.col("lower")) * _RESOLUTION / _QUARTILE_RANGE_IN_SIGMAS
     # Centre and spread are in units of the signal's least spread.
@@ -107,8 +122,8 @@ def learn(trips: DataFrame) -> NormalTrips:
         (F.col("middle") * _RESOLUTION).alias("centre"),
         F.greatest(spread, F.lit(1.0)).alias("spread"),
     )
-    large_enough = quartiles.where(F.col("value_count") >= _MIN_GROUP_TRIPS)
-    norms = large_enough.select("signal", "group", norm.alias("norm"))
+    usable = quartiles.where(f"depth = 0 OR value_count >= {_TRIPS_FOR_QUARTILES}")
+    norms = usable.select("signal", "depth", "group", norm.alias("norm"))
     return NormalTrips(tariffs, written(norms, "trip-norms"))
 
 
@@ -128,15 +143,23 @@ def score(model: NormalTrips, source: DataFrame) -> DataFrame:
             # Spark compiles no lambda into a whole stage. This one keeps the signals and the joins
             # from growing into a single method that is too large for the JVM to optimize.
             F.transform(values, finite).alias("values"),
-            F.array(*(signal.group_key() for signal in named.values())).alias("groups"),
+            F.array(*(signal.group_keys() for signal in named.values())).alias("groups"),
         )
     )
-    deviations, norm_counts = [], dict(model.norms.groupBy("signal").count().collect())
+    levels = model.norms.groupBy("signal", "depth").agg(F.count("*"), F.first("norm")).collect()
+    sizes = {(number, depth): size for number, depth, size, _ in levels}
+    overall = {number: norm for number, depth, _, norm in levels if depth == 0}
+    deviations = []
     for number, (name, signal) in enumerate(named.items()):
-        norms = model.norms.where(F.col("signal") == number).select("group", "norm")
-        norms = broadcast_if_few(norms.toDF("group", name), norm_counts.get(number, 0))
-        rows = rows.join(norms, F.col("groups")[number] == F.col("group"), "left").drop("group")
-        deviations.append(_deviation(F.col("values")[number], F.col(name), signal).alias(name))
+        norm = F.struct(*map(F.lit, overall.get(number, (None, None)))).cast(_NORM)
+        for depth in range(1, len(signal.group) + 1):
+            norms = model.norms.where(f"signal = {number} AND depth = {depth}")
+            norms = norms.select("group", F.col("norm").alias(f"{name}_{depth}"))
+            norms = broadcast_if_few(norms, sizes.get((number, depth), 0))
+            is_own = F.col("groups")[number][depth] == F.col("group")
+            rows = rows.join(norms, is_own, "left").drop("group")
+            norm = F.coalesce(f"{name}_{depth}", norm)
+        deviations.append(_deviation(F.col("values")[number], norm, signal).alias(name))
     total = F.sqrt(add_up(F.col(name) * F.col(name) for name in named))
     largest = F.array_position(F.array(*named), F.greatest(*named)).cast("int")
     return rows.select("trip", *deviations).select(
@@ -153,7 +176,7 @@ def learn_and_score(source: DataFrame) -> DataFrame:
 
 
 def _deviation(value: Column, norm: Column, signal: Signal) -> Column:
-    """A value's distance from its norm in spreads; 0 if its group was too small to have one."""
+    """A value's distance from its norm in spreads; 0 only if no trip at all was learned."""
     distance = F.coalesce(F.abs(value - norm["centre"]) / norm["spread"], F.lit(0.0))
     if_missing = FAULT_DEVIATION if signal.required else 0.0
     return F.when(value.isNull(), if_missing).otherwise(F.least(distance, F.lit(FAULT_DEVIATION)))

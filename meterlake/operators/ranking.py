@@ -26,23 +26,26 @@ def top_per_group(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group of non-null ``keys``: ``value_count`` and one column for each of ``percents``.
 
     The P-th percentile of n values is the one at ascending position ceil(P * n / 100). No group is
     sorted as a whole: equal values are counted, counts per narrow band of values locate the band
-    that holds each position, and only the distinct values of those bands are put in order.
+    that holds each position, and only the distinct values of those bands are put in order. A row
+    counts once, or as often as its column ``copies`` says.
     """
     magnitude = F.signum(value) * F.log1p(F.abs(value))
     histogram = (
         rows.dropna(subset=[*keys, value])
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
+        .agg((F.sum(copies) if copies else F.count("*")).alias("copies"))
         # Never null; saying so keeps null checks out of the join, and both sides share one scan.
         .withColumn("band", F.coalesce(F.floor(magnitude * _BANDS_PER_E_FOLD), F.lit(0)))
-        # One shuffle serves both the counts per band and the order within a band.
-        .repartition(*keys, "band")
     )
 
     def reaches(count: Column, percent: int) -> Column:

@@ -7,12 +7,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlake.models import anomalies, demand, duration, queries, tariff, tipping, zone_types
 from meterlake.models.holdout import split_off_latest
 from meterlake.operators.cleaning import clean_trips
-from meterlake.schemas import DROPOFF, PICKUP
+from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.sources.tables import read_table
 from tests.builders import source, trip
 from tests.compare import assert_rows, select, tuples
@@ -222,6 +223,29 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark, medium_dir):
         assert share(ordinary.withColumns(changes), caught) > 0.9, signal
 
 
+@pytest.mark.parametrize("route", ["rare", "unseen"])
+def test_absurd_distances_are_flagged_on_any_route_and_at_any_rate(spark, medium_dir, route):
+    raw = read_table(spark, medium_dir, "raw_trips")
+    is_rare = F.count("*").over(Window.partitionBy(*ROUTE)) < 8
+    chosen = is_rare & ((F.col("rate_code") != 1) | (F.dayofmonth(PICKUP) == 15))
+    faulty = raw.withColumn("trip_distance", F.when(chosen, 900.0).otherwise(raw.trip_distance))
+    model = anomalies.learn(clean_trips(faulty))
+    planted = clean_trips(faulty).where("trip_distance = 900").select(*raw.columns)
+    if route == "unseen":
+        planted = planted.withColumns(dict.fromkeys(ROUTE, F.lit(10**6)))
+    for rate in (1, 2, 5):
+        scores = anomalies.score(model, planted.where(f"rate_code = {rate}"))
+        assert scores.agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] > 0.9, rate
+
+
+def test_a_trip_unlike_any_group_is_judged_by_all_trips(spark):
+    usual = [trip(pulocationid=zone, rate_code=5.0) for zone in range(20)]
+    model = anomalies.learn(clean_trips(source(spark, *usual)))
+    far = trip(seconds=754 * 40, trip_distance=100.0, pulocationid=99, rate_code=5.0)
+    scored = anomalies.score(model, source(spark, far)).first()
+    assert (scored.is_anomaly, scored.main_signal) == (True, "distance")
+
+
 def test_every_record_gets_a_finite_anomaly_score(spark, odd_dir):
     scores = [row.anomaly_score for row in queries.trip_anomaly_scores(spark, odd_dir).collect()]
     assert len(scores) == read_table(spark, odd_dir, "raw_trips").count()
