@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import rules
-from meterlake.functions.numbers import add_up, finite, is_finite
+from meterlake.functions.numbers import add_up, finite, finite_sum, is_finite
 from meterlake.functions.times import in_files, in_months, month_index, month_label
 from meterlake.months import Month
-from meterlake.operators.cleaning import standardize
+from meterlake.operators.cleaning import clean_trips, standardize
+from meterlake.operators.matching import broadcast_if_few
 from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, ROUTE, SOURCE_COLUMNS
 from meterlake.sources.feeds import TableFeed
+from meterlake.sources.scratch import written
 from meterlake.sources.tables import months_in
 
 _MONTHS_PER_MASK = 64
@@ -58,29 +59,29 @@ def voided_revenue(source: DataFrame) -> DataFrame:
     """Per month, the revenue in Gold that was later reversed.
 
     A reversal repeats a trip's vendor, pickup and route with the opposite total. Cleaning drops it
-    but keeps the charge. Each reversal voids at most one clean trip.
+    but keeps the charge. Each reversal voids at most one clean trip. Only the trips that have a
+    reversal are grouped by their values; all others of a month make one group.
     """
-    total = F.col("total_amount")
-    is_reversal = is_finite(total) & (total < 0)
+    total, rows = F.col("total_amount"), standardize(source)
+    amount = finite(F.abs(total))
+    charge = F.struct("vendorid", PICKUP, *ROUTE, amount.alias("amount"))
+    reversals = rows.where(is_finite(total) & (total < 0)).groupBy(charge.alias("charge"))
+    reversals = written(reversals.agg(F.count("*").alias("reversals")), "reversals")
+    reversals = broadcast_if_few(reversals, reversals.count())
     charges = (
-        standardize(source)
-        .where(rules.is_clean() | is_reversal)
-        .groupBy("vendorid", PICKUP, *ROUTE, finite(F.abs(total)).alias("amount"))
-        .agg(F.count_if(~is_reversal).alias("trips"), F.count_if(is_reversal).alias("reversals"))
-        .where(F.col("trips") > 0)
+        clean_trips(rows)
+        .join(reversals, charge == F.col("charge"), "left")
+        .groupBy(*PICKUP_MONTH, "charge", "reversals")
+        .agg(F.count("*").alias("trips"), finite_sum(total).alias("gross"))
     )
-    trips, voided = F.col("trips"), F.least("trips", "reversals")
-    amount = F.coalesce("amount", F.lit(0.0))
-    return (
-        charges.withColumns({"pickup_year": F.year(PICKUP), "pickup_month": F.month(PICKUP)})
-        .groupBy(*PICKUP_MONTH)
-        .agg(
-            F.sum(trips).alias("total_trips"),
-            F.sum(voided).alias("voided_trips"),
-            F.sum(trips * amount).alias("gross_revenue"),
-            F.sum(voided * amount).alias("voided_revenue"),
-            F.sum((trips - voided) * amount).alias("net_revenue"),
-        )
+    trips, each = F.col("trips"), F.col("charge.amount")
+    voided = F.least(trips, F.zeroifnull("reversals"))
+    return charges.groupBy(*PICKUP_MONTH).agg(
+        F.sum(trips).alias("total_trips"),
+        F.sum(voided).alias("voided_trips"),
+        F.sum("gross").alias("gross_revenue"),
+        F.sum(voided * F.zeroifnull(each)).alias("voided_revenue"),
+        F.sum(F.coalesce((trips - voided) * each, "gross")).alias("net_revenue"),
     )
 
 

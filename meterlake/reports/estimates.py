@@ -28,8 +28,6 @@ _SKETCH_TYPES = {
     "routes": "binary",
 }
 
-_COUNTER_SHARDS = 8
-
 
 def percentiles(
     trips: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
@@ -92,18 +90,22 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
+def frequent_routes(
+    trips: DataFrame, share: float = 0.002, shard_count: int | None = None
+) -> DataFrame:
     """Every route with at least ``share`` of all trips, and none with less than half of that.
 
     Each task keeps a fixed number of counters (Misra-Gries), however many routes there are. With
     k counters a count is off by less than 3/k of the trips for any row order, which here is a
-    quarter of ``share``. Routes are sharded so that no single task merges all counters.
+    quarter of ``share``. Routes are sharded so that no single task merges all counters; by default
+    there is a shard for each core of the cluster.
     """
+    shard_count = shard_count or trips.sparkSession.sparkContext.defaultParallelism
     reported_from, counters = 0.75 * share, math.ceil(12 / share)
     route = F.concat_ws(">", *ROUTE)
     shards = checkpointed(
         trips.dropna(subset=ROUTE)
-        .groupBy(F.pmod(F.xxhash64(*ROUTE), F.lit(_COUNTER_SHARDS)).alias("shard"))
+        .groupBy(F.pmod(F.xxhash64(*ROUTE), F.lit(shard_count)).alias("shard"))
         .agg(
             F.count("*").alias("trips"),
             F.call_function("approx_top_k", route, F.lit(counters), F.lit(counters)).alias("top"),
