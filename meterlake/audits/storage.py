@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.audits.listing import PARTITION, in_latest, is_data_file, partitions
-from meterlake.plans.compaction import TARGET_FILE_BYTES, TOLERATED_EXCESS
+from meterlake.plans.compaction import TARGET_FILE_BYTES
+
+# A month counts as fragmented if it has over this many times the files that its size calls for.
+FRAGMENTED_FROM = 1.5
 
 
 def usage_by_kind(listing: DataFrame) -> DataFrame:
@@ -43,5 +46,5 @@ def fragmented_months(listing: DataFrame, target_file_bytes: int = TARGET_FILE_B
     return (
         partitions(listing)
         .select("table_path", *PARTITION, "data_files", "total_bytes", needed.alias("needed_files"))
-        .where(F.col("data_files") > F.col("needed_files") * TOLERATED_EXCESS)
+        .where(F.col("data_files") > F.col("needed_files") * FRAGMENTED_FROM)
     )

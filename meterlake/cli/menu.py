@@ -15,7 +15,7 @@ from meterlake.operators import queries as operator_queries
 from meterlake.plans import queries as plan_queries
 from meterlake.reports import estimates, fleet, periods, routes, tips, zones
 from meterlake.reports import queries as report_queries
-from meterlake.streaming import aggregates, trips
+from meterlake.streaming import aggregates, handover, trips, windows
 from meterlake.streaming import queries as stream_queries
 
 # Each takes a lake and a stream of arriving rows.
@@ -24,7 +24,9 @@ STREAMS = {
     "distinct-trips": trips.keep_distinct_trips,
     "hourly-demand": aggregates.track_hourly_demand,
     "quality": aggregates.monitor_quality,
-    "zone-windows": aggregates.track_zone_windows,
+    "zone-windows": windows.track_zone_windows,
+    "closed-windows": windows.close_zone_windows,
+    "provisional-demand": handover.track_provisional_demand,
     "revisions": aggregates.follow_revisions,
 }
 

@@ -57,6 +57,11 @@ def is_clean() -> Column:
     return passes() & in_file_month()
 
 
+def is_feed_trip() -> Column:
+    """A row of the vendors' feed passes, and its meter's clock didn't run ahead of its receipt."""
+    return passes() & F.coalesce(F.col(PICKUP) <= F.col("received_at"), F.lit(False))
+
+
 def is_plausible() -> Column:
     """An enriched trip's duration and distance could be real, so models may learn from it."""
     minutes, miles = F.col(MINUTES), F.col("trip_distance")

@@ -34,6 +34,11 @@ def utc_hour(time: str) -> Column:
     return F.expr(f"int(pmod(unix_micros({time}), {DAY_MICROS}) DIV {HOUR_MICROS})")
 
 
+def calendar(time: str, names: Sequence[str]) -> dict[str, Column]:
+    """The UTC year, month and day of the column ``time``, as far as there are ``names`` for them."""
+    return {name: part(utc_date(time)) for name, part in zip(names, (F.year, F.month, F.day))}
+
+
 def trip_seconds() -> Column:
     """Dropoff minus pickup, each first cut to whole seconds. May be negative."""
     return F.unix_timestamp(DROPOFF) - F.unix_timestamp(PICKUP)

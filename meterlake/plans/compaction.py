@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,21 +22,19 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-# Sorted files compress better. Without this slack, a compacted month would seem to need even fewer
-# files and be rewritten again.
-TOLERATED_EXCESS = 1.5
-
-# A pass needs spare room for two copies of its months, and a stop costs at most one pass.
+# A stop costs at most one pass.
 PASS_BYTES = 1024**4
 
 
 def compact_silver(
     lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, pass_bytes: int = PASS_BYTES
 ) -> DataFrame:
-    """Rewrite each month that has far more files than its size calls for; no row changes.
+    """Rewrite every month into as few files as its size calls for; no row changes.
 
     The new files are sorted by pickup time and cover consecutive periods, so time filters skip
-    most of them. A stop midway is undone by the next write to those months, or the next call.
+    most of them. A month is passed over only if it holds exactly the files that an earlier
+    compaction to the same size wrote. A stop midway is undone by the next write to those months,
+    or the next call.
 
     Returns one row per month with trips, read back afterwards, with its file counts.
     """
@@ -44,8 +42,18 @@ def compact_silver(
         raise ValueError("The target file size must be positive")
     lake.silver.recover()
     before = checkpointed(silver_files(lake))
-    for wanted in _passes(before, target_file_bytes, pass_bytes):
-        lake.silver.rewrite(list(wanted), partial(_into_files, wanted))
+
+    def record(_month: Month, files: list[str]) -> dict:
+        return {"target_file_bytes": target_file_bytes, "files": files}
+
+    def is_compact(month: Month) -> bool:
+        note = lake.silver.note(month)
+        return note is not None and note == record(month, lake.silver.file_names(month))
+
+    sizes = {Month(year, month): size for year, month, *size in sorted(before.collect())}
+    due = {month: size for month, size in sizes.items() if not is_compact(month)}
+    for wanted in _passes(due, target_file_bytes, pass_bytes):
+        lake.silver.rewrite(list(wanted), partial(_into_files, wanted), note=record)
         log.info("Compacted %d months into %d files", len(wanted), sum(wanted.values()))
 
     trips = lake.silver.read()
@@ -73,17 +81,17 @@ def silver_files(lake: Lake) -> DataFrame:
     )
 
 
-def _passes(sizes: DataFrame, file_bytes: int, pass_bytes: int) -> Iterator[dict[Month, int]]:
-    """The months to rewrite and the files that each needs, in groups of about ``pass_bytes``."""
+def _passes(
+    sizes: Mapping[Month, Sequence[int]], file_bytes: int, pass_bytes: int
+) -> Iterator[dict[Month, int]]:
+    """The files that each month needs, by its files and bytes, in groups of about ``pass_bytes``."""
     wanted, taken_bytes = {}, 0
-    for year, month, data_files, total_bytes in sorted(sizes.collect()):
-        needed = max(1, math.ceil(total_bytes / file_bytes))
-        if data_files > needed * TOLERATED_EXCESS:
-            if wanted and taken_bytes + total_bytes > pass_bytes:
-                yield wanted
-                wanted, taken_bytes = {}, 0
-            wanted[Month(year, month)] = needed
-            taken_bytes += total_bytes
+    for month, (data_files, total_bytes) in sizes.items():
+        if wanted and taken_bytes + total_bytes > pass_bytes:
+            yield wanted
+            wanted, taken_bytes = {}, 0
+        wanted[month] = max(1, min(data_files, math.ceil(total_bytes / file_bytes)))
+        taken_bytes += total_bytes
     if wanted:
         yield wanted
 

@@ -111,10 +111,21 @@ def replace_months(lake: Lake, name: str, rows: DataFrame, months: Sequence[Mont
     ``INSERT OVERWRITE`` alone would not be all or nothing: it deletes a named partition before it
     starts to write, and an unnamed one in a commit that can stop halfway.
     """
-    table = _table(lake, name)
-    stored = _files_of(table, dict(lake.spark.table(table.name).dtypes))
+    stored = stored_table(lake, name)
     stored.rewrite(months, lambda _old_rows: rows)
-    table.add_partitions({month: stored.folder(month) for month in months})
+    register_months(lake, name, {month: stored.folder(month) for month in months})
+
+
+def stored_table(lake: Lake, name: str) -> MonthTable:
+    """The files of a warehouse table, with its declared types."""
+    table = _table(lake, name)
+    return _files_of(table, dict(lake.spark.table(table.name).dtypes))
+
+
+def register_months(lake: Lake, name: str, folders: Mapping[Month, str]) -> None:
+    """Show the readers of a warehouse table the months that were just written to ``folders``."""
+    table = _table(lake, name)
+    table.add_partitions(folders)
     table.refresh()
 
 

@@ -10,6 +10,7 @@ MINUTES = "trip_duration_minutes"
 
 FILE_MONTH = ("file_year", "file_month")
 PICKUP_MONTH = ("pickup_year", "pickup_month")
+PICKUP_DAY = (*PICKUP_MONTH, "pickup_day")
 ROUTE = ("pulocationid", "dolocationid")
 
 # The ten columns that every source file must have, with the types they take in Silver.
@@ -36,6 +37,9 @@ RAW_TYPES = {
     "dolocationid": "bigint",
 }
 
+# The vendors' feed: when a record reached its vendor, and when its delivery reached the lake.
+FEED_TIMES = ("received_at", "delivered_at")
+
 # The charges that should add up to total_amount.
 CHARGES = (
     "fare_amount",

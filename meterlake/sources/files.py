@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -53,6 +54,15 @@ class Files:
         with closing(store.open(located)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_text_if_there(self, path: str) -> str | None:
+        """``read_text``, or ``None`` if the file is missing, even if it only went meanwhile."""
+        try:
+            return self.read_text(path)
+        except Py4JJavaError:
+            if self.exists(path):
+                raise
+            return None
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""External tables in the session's catalog. Nothing here reads, moves or drops data."""
+"""External tables and views in the session's catalog. Nothing here reads, moves or drops data."""
 
 from __future__ import annotations
 
@@ -27,8 +27,14 @@ def create_database(spark: SparkSession, name: str, description: str, folder: st
     )
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or change it in one step, so that readers never find it missing."""
+    exists = spark.catalog.tableExists(name)
+    spark.sql(f"{'ALTER VIEW' if exists else 'CREATE VIEW IF NOT EXISTS'} {name} AS {query}")
+
+
 class ExternalTable:
-    """A partitioned Parquet table over a folder."""
+    """A Parquet table over a folder."""
 
     def __init__(
         self, spark: SparkSession, name: str, folder: str, partition_columns: Sequence[str]
@@ -46,10 +52,11 @@ class ExternalTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return False
+        columns = ", ".join(self.partition_columns)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(types)}) USING parquet"
             " OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({', '.join(self.partition_columns)})"
+            f"{columns and f' PARTITIONED BY ({columns})'}"
             f" LOCATION {literal(self.folder)}"
         )
         return True

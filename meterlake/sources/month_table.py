@@ -1,181 +1,25 @@
-"""A Parquet table with a declared schema and one folder per month."""
+"""A table with one folder per calendar month."""
 
 from __future__ import annotations
 
-import json
-import logging
-import posixpath
-import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-from meterlake.functions.times import in_months
 from meterlake.months import Month
-from meterlake.schemas import ddl
-from meterlake.session import run_together
-from meterlake.sources.files import Files
-from meterlake.sources.tables import parquet_writer
-
-log = logging.getLogger(__name__)
-
-_MONTH_FOLDER = re.compile(r"=(-?[0-9]+)/[^/=]+=([0-9]+)$")
-
+from meterlake.sources.partitioned import PartitionedTable
 
-class MonthTable:
-    """Reads list only the months they need, and writes never touch another month.
 
-    Jobs may write different months at the same time, but a month has one writer at a time.
-    """
+class MonthTable(PartitionedTable):
+    """Its two partition columns hold the year and the month."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        types: Mapping[str, str],
-        month_columns: tuple[str, str],
-    ):
-        self.spark = spark
-        self.path = path
-        self.types = types
-        self.month_columns = month_columns
-        self._files = Files(spark)
-
-    def folder(self, month: Month | tuple[str, str]) -> str:
-        """Where a month is stored. Year and month may also be glob patterns."""
-        year_column, month_column = self.month_columns
-        return f"{self.path}/{year_column}={month[0]}/{month_column}={month[1]}"
-
-    def has(self, month: Month) -> bool:
-        """Whether the month was ever written, with or without rows."""
-        return self._files.exists(self.folder(month))
+    def months(self) -> list[Month]:
+        """All months that were written, in order."""
+        return [Month(*key) for key in self.keys()]
 
     def require(self, months: Sequence[Month]) -> None:
         """Fail if a month was never written, so that it isn't mistaken for an empty one."""
         if missing := [str(month) for month in months if not self.has(month)]:
             raise FileNotFoundError(f"{self.path} has not been built for {', '.join(missing)}")
 
-    def months(self) -> list[Month]:
-        """All months that were written, in order."""
-        found = map(_MONTH_FOLDER.search, self._files.glob(self.folder(("*", "*"))))
-        return sorted(Month(int(match[1]), int(match[2])) for match in found if match)
-
     def folders(self) -> dict[Month, str]:
         """The folder of each month that was written, as the catalog needs them."""
         return {month: self.folder(month) for month in self.months()}
-
-    def read(self, months: Sequence[Month] | None = None) -> DataFrame:
-        """The whole table, or only ``months``. What was never written reads as no rows."""
-        if months is None:
-            paths = [self.path] if self._files.exists(self.path) else []
-        else:
-            paths = [self.folder(month) for month in sorted(set(months)) if self.has(month)]
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        # Other writers may have left a folder for rows without a month.
-        has_month = " AND ".join(f"{name} IS NOT NULL" for name in self.month_columns)
-        return reader.parquet(*paths).where(has_month).selectExpr(*self.types)
-
-    def replace(self, rows: DataFrame, months: Sequence[Month]) -> None:
-        """Make each of ``months`` hold exactly its part of ``rows``, in one job and no shuffle.
-
-        Spark stages the new files and swaps a month in only after all tasks have succeeded, so a
-        failed job leaves the old rows. A month that gets no rows is cleared.
-        """
-        self.recover(months)
-        self._overwrite(rows, months)
-
-    def append(self, rows: DataFrame, months: Sequence[Month]) -> None:
-        """Add the ``rows`` of ``months`` as new files. Existing files stay as they are."""
-        self.recover(months)
-        self._writer(self._within(rows, months)).mode("append").parquet(self.path)
-
-    def append_once(self, rows: DataFrame, token: str) -> None:
-        """Add ``rows`` exactly once, however often the call is stopped or repeated for ``token``.
-
-        The rows are staged under the token, where readers don't look, and their files are then
-        moved into the months. A repeat finds the stage complete and moves only what is left.
-        """
-        stage = self._at(f"{self.path}/_staged/{token}")
-        if not self._files.exists(complete := f"{stage.path}/_COMPLETE"):
-            writer = self._writer(rows).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(stage.path)
-            self._files.write_text(complete, "")
-        months = stage.months()
-        self.recover(months)
-        run_together(self.spark, [partial(self._take_files, stage, month) for month in months])
-
-    def rewrite(self, months: Sequence[Month], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace ``months`` by ``change`` of their own rows, all or nothing.
-
-        Spark's commit removes a month before it moves the new one in, so a stop in between would
-        lose it. The old rows are therefore copied aside first. They are restored at once if the
-        write fails, and by ``recover`` if the whole application was lost.
-        """
-        if not months:
-            return
-        self.recover(months)
-        with self._files.own_folder(f"{self.path}/_rewrites", keep_marker="_OPEN") as folder:
-            backup = self._at(f"{folder}/rows")
-            if any(map(self.has, months)):
-                self._writer(self.read(months)).parquet(backup.path)
-            self._files.write_text(f"{folder}/_OPEN", json.dumps(months))
-            try:
-                self._overwrite(change(backup.read(months)), months)
-            except Exception:
-                self.recover(months)
-                raise
-            self._files.move(f"{folder}/_OPEN", f"{folder}/_CLOSED")
-
-    def recover(self, months: Sequence[Month] | None = None) -> None:
-        """Undo any ``rewrite`` of ``months`` (default: of any month) that stopped midway.
-
-        Every write starts with this, so a backup can never be older than its month.
-        """
-        for marker in self._files.glob(f"{self.path}/_rewrites/*/_OPEN"):
-            folder = posixpath.dirname(marker)
-            saved = [Month(*month) for month in json.loads(self._files.read_text(marker))]
-            if months is None or set(saved) & set(months):
-                log.warning("Restoring %d months of %s from %s", len(saved), self.path, folder)
-                self._overwrite(self._at(f"{folder}/rows").read(saved), saved)
-                self._files.move(marker, f"{folder}/_CLOSED")
-
-    def _overwrite(self, rows: DataFrame, months: Sequence[Month]) -> None:
-        if not months:
-            return
-        old_files = {month: self._any_file(month) for month in months}
-        writer = self._writer(self._within(rows, months))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite passes over months without rows: they still show their old files.
-        passed_over = [month for month, old in old_files.items() if self._any_file(month) == old]
-        run_together(self.spark, [partial(self._clear, month) for month in passed_over])
-
-    def _clear(self, month: Month) -> None:
-        """Leave one file without rows, so that even readers that infer the schema still work."""
-        empty = self._no_rows().drop(*self.month_columns)
-        empty.write.mode("overwrite").parquet(self.folder(month))
-
-    def _take_files(self, stage: MonthTable, month: Month) -> None:
-        for source in self._files.data_files(stage.folder(month)):
-            target = f"{self.folder(month)}/{posixpath.basename(source)}"
-            if not self._files.exists(target):
-                self._files.move(source, target)
-
-    def _at(self, path: str) -> MonthTable:
-        return MonthTable(self.spark, path, self.types, self.month_columns)
-
-    def _within(self, rows: DataFrame, months: Sequence[Month]) -> DataFrame:
-        return rows.where(in_months(self.month_columns, months))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.types.items())
-        return parquet_writer(rows.selectExpr(*casts)).partitionBy(*self.month_columns)
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in self.types.items())
-        return self.spark.range(0).selectExpr(*nulls).where("false")
-
-    def _any_file(self, month: Month) -> str | None:
-        return next(self._files.data_files(self.folder(month)), None)

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import rules
-from meterlake.functions.numbers import finite_sum
 from meterlake.months import FIRST_REVISION
 from meterlake.operators import quality
 from meterlake.operators.cleaning import clean_trips, enrich, standardize
-from meterlake.operators.matching import union_all
 from meterlake.operators.summaries import DAILY, HOURLY, measures, totals
 from meterlake.plans import warehouse
 from meterlake.schemas import DROPOFF, FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
@@ -25,7 +23,8 @@ from meterlake.streaming.sinks import StreamJob, upsert
 LIVE_DAILY_SUMMARY = f"live_{DAILY.name}"
 
 # Enough for a few hundred groups a month: tasks combine their rows before they reach the state.
-_FEW_STATE_PARTITIONS = 2
+# A job keeps the number that it first started with for as long as its checkpoint lives.
+STATE_PARTITIONS = 2
 
 # The monitor's counters, each with the source column that it watches.
 _MISSING_COUNTERS = {
@@ -39,10 +38,28 @@ _MISSING_COUNTERS = {
 _RANGE_COUNTERS = {"negative_totals": "total_amount", "nonpositive_distances": "trip_distance"}
 
 
-def track_hourly_demand(lake: Lake, source: DataFrame) -> StreamJob:
-    """Keep Gold's hourly demand current. With 168 groups a month, no watermark is needed."""
-    hourly = HOURLY.of_trips(clean_trips(source))
-    return _upserting(lake, HOURLY.name, hourly, lake.gold(HOURLY), HOURLY.keys)
+def live_demand_table(lake: Lake) -> MonthTable:
+    """The hourly demand of the streamed trips. It lies beside Gold's, which only loads write."""
+    path = f"{lake.folder('gold')}/live_{HOURLY.name}"
+    return MonthTable(lake.spark, path, HOURLY.types, PICKUP_MONTH)
+
+
+def track_hourly_demand(
+    lake: Lake, source: DataFrame, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
+    """Keep the hourly demand of the arriving trips current, without touching loaded figures.
+
+    With 168 groups a month, no watermark is needed.
+    """
+    hourly, table = HOURLY.of_trips(clean_trips(source)), live_demand_table(lake)
+    return _upserting(lake, f"live_{HOURLY.name}", hourly, table, HOURLY.keys, state_partitions)
+
+
+def loaded_and_streamed_demand(lake: Lake) -> DataFrame:
+    """Trips and revenue per hour of Gold and the stream together, if no trip comes both ways."""
+    both = lake.gold(HOURLY).read().unionByName(live_demand_table(lake).read())
+    sums = (F.sum(name).alias(name) for name in ("total_trips", "total_revenue"))
+    return both.groupBy(*HOURLY.keys).agg(*sums)
 
 
 def vendor_monitor_table(lake: Lake) -> MonthTable:
@@ -53,7 +70,9 @@ def vendor_monitor_table(lake: Lake) -> MonthTable:
     return MonthTable(lake.spark, path, {**types, "status": "string"}, FILE_MONTH)
 
 
-def monitor_quality(lake: Lake, source: DataFrame) -> StreamJob:
+def monitor_quality(
+    lake: Lake, source: DataFrame, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """Apply the Bronze checks to all arriving rows, so that a bad feed shows before it ends."""
     rows = standardize(source)
     keys = (*FILE_MONTH, "vendorid")
@@ -70,57 +89,13 @@ def monitor_quality(lake: Lake, source: DataFrame) -> StreamJob:
         .agg(F.count("*").alias("total_rows"), *missing, *out_of_range)
         .withColumn("status", quality.status_of(_MISSING_COUNTERS))
     )
-    return _upserting(lake, "vendor_monitor", counts, vendor_monitor_table(lake), keys)
+    table = vendor_monitor_table(lake)
+    return _upserting(lake, "vendor_monitor", counts, table, keys, state_partitions)
 
 
-def zone_windows_table(lake: Lake) -> MonthTable:
-    """Pickups per zone and sliding window, by the month in which the window starts."""
-    types = {
-        "pulocationid": "bigint",
-        "window_start": "timestamp",
-        "window_end": "timestamp",
-        "total_trips": "bigint",
-        "total_passengers": "bigint",
-        "total_revenue": "double",
-        **dict.fromkeys(PICKUP_MONTH, "int"),
-    }
-    return MonthTable(lake.spark, f"{lake.folder('gold')}/zone_windows", types, PICKUP_MONTH)
-
-
-def track_zone_windows(lake: Lake, source: DataFrame, max_lateness: str | None = None) -> StreamJob:
-    """Count each zone's pickups in one-hour windows that start every half hour.
-
-    Open windows are published too, and corrected as more trips come. By default no trip is too
-    late, and the state gains 48 rows per zone and day. A feed that promises a ``max_lateness``,
-    such as ``"100 days"``, lets Spark retire older windows.
-    """
-    trips = clean_trips(source).dropna(subset="pulocationid")
-    if max_lateness:
-        trips = trips.withWatermark(PICKUP, max_lateness)
-    table = zone_windows_table(lake)
-    windows = (
-        trips.groupBy("pulocationid", F.window(PICKUP, "60 minutes", "30 minutes"))
-        .agg(
-            F.count("*").alias("total_trips"),
-            F.sum("passenger_count").alias("total_passengers"),
-            finite_sum("total_amount").alias("total_revenue"),
-        )
-        .withColumns(
-            {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "pickup_year": F.year("window.start"),
-                "pickup_month": F.month("window.start"),
-            }
-        )
-        .select(*table.types)
-    )
-    keys = ("window_start", "pulocationid")
-    one_per_core = lake.spark.sparkContext.defaultParallelism
-    return _upserting(lake, "zone_windows", windows, table, keys, state_partitions=one_per_core)
-
-
-def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
+def follow_revisions(
+    lake: Lake, source: DataFrame, state_partitions: int = STATE_PARTITIONS
+) -> StreamJob:
     """Keep the warehouse table ``LIVE_DAILY_SUMMARY`` on each month's highest revision so far.
 
     Rows without a ``revision`` are first publications. The state has up to eight rows per file:
@@ -128,7 +103,7 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
     trip still supersedes the one before. A batch rewrites only the months that it changes.
     """
     weekday = F.when(rules.is_clean(), F.col("pickup_dayofweek"))
-    rows = enrich(union_all(map(_with_revision, sources))).withColumns(
+    rows = enrich(_with_revision(source)).withColumns(
         {
             "pickup_year": F.col("file_year"),
             "pickup_month": F.col("file_month"),
@@ -143,7 +118,7 @@ def follow_revisions(lake: Lake, *sources: DataFrame) -> StreamJob:
         with cached(files):
             _publish_newest(lake, files)
 
-    return StreamJob(lake, LIVE_DAILY_SUMMARY, per_file, "complete", publish, _FEW_STATE_PARTITIONS)
+    return StreamJob(lake, LIVE_DAILY_SUMMARY, per_file, "complete", publish, state_partitions)
 
 
 def _publish_newest(lake: Lake, files: DataFrame) -> None:
@@ -171,11 +146,11 @@ def _upserting(
     groups: DataFrame,
     table: MonthTable,
     keys: Sequence[str],
-    state_partitions: int = _FEW_STATE_PARTITIONS,
+    state_partitions: int,
 ) -> StreamJob:
     """A batch holds the new values of its groups, not increments, so a replay does no harm."""
 
-    def store(changed: DataFrame, _token: str) -> None:
-        upsert(table, changed, keys)
+    def store(changed: DataFrame, token: str) -> None:
+        upsert(table, changed, keys, token)
 
     return StreamJob(lake, name, groups, "update", store, state_partitions)

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlake.schemas import FILE_MONTH, RAW_TYPES, ddl
+from meterlake.operators.cleaning import standardize
+from meterlake.operators.matching import union_all
+from meterlake.schemas import FEED_TIMES, FILE_MONTH, RAW_TYPES, ddl
 from meterlake.sources.files import Files
 from meterlake.sources.scratch import shared_folder
 from meterlake.sources.tables import parquet_writer, with_utc_times
 from meterlake.streaming.sinks import StreamJob
 
 # The columns that the stream jobs need, as the publisher usually types them. Only republished files
-# have a revision.
-ARRIVAL_SCHEMA = ddl(RAW_TYPES | dict.fromkeys((*FILE_MONTH, "revision"), "int"))
+# have a revision, and the vendors' feed has its two times in place of the file's month.
+_ARRIVAL_TYPES = {
+    **RAW_TYPES,
+    **dict.fromkeys((*FILE_MONTH, "revision"), "int"),
+    **dict.fromkeys(FEED_TIMES, "timestamp"),
+}
+ARRIVAL_SCHEMA = ddl(_ARRIVAL_TYPES)
 
 
 def arrivals(
@@ -36,28 +43,51 @@ def arrivals(
     return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
+def layout_of(spark: SparkSession, folder: str) -> StructType | str:
+    """The schema of the files below ``folder``, or the usual one while none has arrived."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    if not reader.format("binaryFile").load(folder).inputFiles():
+        return ARRIVAL_SCHEMA
+    return with_utc_times(reader.parquet(folder).schema)
+
+
+def together(streams: Sequence[DataFrame]) -> DataFrame:
+    """One stream of the columns that the jobs need, from inboxes whose files differ in layout."""
+
+    def needed(stream: DataFrame) -> DataFrame:
+        return stream.select(*(name for name in _ARRIVAL_TYPES if name in stream.columns))
+
+    return union_all(needed(standardize(stream)) for stream in streams)
+
+
 def replay(
-    archives: Sequence[DataFrame], make_job: Callable[..., StreamJob], deliveries: int
+    archives: Sequence[DataFrame],
+    make_job: Callable[[DataFrame], StreamJob],
+    sitting: Column,
+    sittings: int,
+    after: Callable[[int], object] | None = None,
 ) -> None:
-    """Run the job ``make_job(*streams)`` over archived tables as if they were still arriving.
+    """Run the job ``make_job(stream)`` over archived tables as if they were still arriving.
 
-    The rows are dealt at random into ``deliveries``, and the job is stopped after each and
-    restarted for the next. Every file thus spans several batches and arrives out of time order,
-    which is the hardest case for a stream job.
+    Each row arrives in its ``sitting``, counted from 0. The job is stopped after each sitting, which
+    is when ``after`` is called with its number, and is restarted for the next.
     """
     spark = archives[0].sparkSession
     files = Files(spark)
     with files.own_folder(f"{shared_folder(spark)}/meterlake/replays") as folder:
         streams = []
         for table, archive in enumerate(archives):
-            dealt = archive.withColumn("delivery", F.floor(F.rand(seed=table) * deliveries))
-            parquet_writer(dealt).partitionBy("delivery").parquet(f"{folder}/waiting/{table}")
+            archive = archive.drop(*set(archive.columns) - set(_ARRIVAL_TYPES))
+            writer = parquet_writer(archive.withColumn("sitting", sitting))
+            writer.partitionBy("sitting").parquet(f"{folder}/waiting/{table}")
             files.make_folder(f"{folder}/inbox/{table}")
             schema = with_utc_times(archive.schema)
             streams.append(arrivals(spark, f"{folder}/inbox/{table}", schema))
-        job = make_job(*streams)
-        for delivery in range(deliveries):
+        job = make_job(together(streams))
+        for number in range(sittings):
             for table in range(len(archives)):
-                if files.exists(waiting := f"{folder}/waiting/{table}/delivery={delivery}"):
-                    files.move(waiting, f"{folder}/inbox/{table}/{delivery}")
+                if files.exists(waiting := f"{folder}/waiting/{table}/sitting={number}"):
+                    files.move(waiting, f"{folder}/inbox/{table}/{number}")
             job.catch_up()
+            if after:
+                after(number)

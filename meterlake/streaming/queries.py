@@ -1,74 +1,130 @@
 """The stream jobs as queries over a folder of input tables.
 
-Each replays its tables into a new lake, in random order and with a stop and restart between the
-deliveries, and returns what the job has stored at the end.
+Each replays its tables into a new lake, with a stop and restart between the sittings, and returns
+what the job has stored at the end. The monthly files arrive in random order, and the vendors' feed
+in the order of its deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.summaries import HOURLY
+from meterlake.functions.numbers import add_up
+from meterlake.operators.matching import union_all
+from meterlake.plans.load import load_files
+from meterlake.plans.trials import published_files
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.reports.measures import trips_and_revenue
-from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS
+from meterlake.schemas import FILE_MONTH, PICKUP
 from meterlake.sources.lake import Lake
+from meterlake.sources.scratch import checkpointed
 from meterlake.sources.tables import read_as_published
-from meterlake.streaming import aggregates, trips
+from meterlake.streaming import aggregates, handover, trips, windows
 from meterlake.streaming.inbox import replay
 from meterlake.streaming.sinks import StreamJob
 
-DELIVERIES = 3
+SITTINGS = 3
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as built from arriving files."""
-    return _replayed(spark, data_dir, trips.ingest_silver).silver.read()
+    return _replayed(spark, data_dir, trips.ingest_silver, _by_row()).silver.read()
 
 
 def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per date after repeated and resent trips were dropped on arrival."""
-    lake = _replayed(spark, data_dir, trips.keep_distinct_trips)
+    lake = _replayed(spark, data_dir, trips.keep_distinct_trips, _by_file())
     stored = trips.distinct_trips_table(lake).read()
     return stored.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(*trips_and_revenue())
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold's hourly demand as kept current from arriving files."""
-    return _replayed(spark, data_dir, aggregates.track_hourly_demand).gold(HOURLY).read()
+    """The hourly demand as kept current from arriving files."""
+    lake = _replayed(spark, data_dir, aggregates.track_hourly_demand, _by_row())
+    return aggregates.live_demand_table(lake).read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running Bronze check counts and status per file and vendor."""
-    lake = _replayed(spark, data_dir, aggregates.monitor_quality)
+    lake = _replayed(spark, data_dir, aggregates.monitor_quality, _by_row())
     return aggregates.vendor_monitor_table(lake).read()
 
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, passengers and revenue per zone in sliding one-hour windows."""
-    lake = _replayed(spark, data_dir, aggregates.track_zone_windows)
-    return aggregates.zone_windows_table(lake).read().drop(*PICKUP_MONTH)
+    lake = _replayed(spark, data_dir, windows.track_zone_windows, _by_file())
+    stored = windows.zone_windows_table(lake).read()
+    totals = "total_trips", "total_passengers", "total_revenue"
+    return stored.select("pulocationid", "window_start", "window_end", *totals)
 
 
 def stream_reissue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of each month's newest revision, with all revisions arriving mixed."""
-    lake = _replayed(spark, data_dir, aggregates.follow_revisions, ("raw_trips", "reissued_trips"))
+    tables = "raw_trips", "reissued_trips"
+    lake = _replayed(spark, data_dir, aggregates.follow_revisions, _by_row(), tables)
     return read_warehouse(lake, aggregates.LIVE_DAILY_SUMMARY)
 
 
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's zone windows as a watermark closed them, with the trips that came too late."""
+    times = _delivery_times(spark, data_dir)
+    restarts = [times[len(times) * number // SITTINGS] for number in range(1, SITTINGS) if times]
+    job, sitting = windows.close_zone_windows, _by_delivery(restarts)
+    return windows.window_account(_replayed(spark, data_dir, job, sitting, ["trip_feed"]))
+
+
+def live_month_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served hourly demand before and after the latest file and the last delivery come in."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
+    files, stages = feed.files(), []
+    load_files(lake, feed, files[:-1])
+
+    def read_and_load(sitting: int) -> None:
+        stage = F.lit("after" if sitting else "before").alias("stage")
+        stages.append(checkpointed(handover.read_served_demand(lake).select(stage, "*")))
+        if files and not sitting:
+            handover.hand_over(lake, feed, *files[-1].month)
+
+    archive = read_as_published(spark, data_dir, "trip_feed")
+    sitting = _by_delivery(_delivery_times(spark, data_dir)[-1:])
+    replay([archive], partial(handover.track_provisional_demand, lake), sitting, 2, read_and_load)
+    return union_all(stages)
+
+
+def _by_row() -> Column:
+    """Every file spans all sittings."""
+    return F.floor(F.rand(seed=0) * SITTINGS)
+
+
+def _by_file() -> Column:
+    return F.pmod(F.hash(*FILE_MONTH), F.lit(SITTINGS))
+
+
+def _by_delivery(restarts: Sequence[int]) -> Column:
+    """A new sitting begins with each of the deliveries in ``restarts``."""
+    return add_up([F.lit(0), *((_delivery_time() >= time).cast("int") for time in restarts)])
+
+
+def _delivery_time() -> Column:
+    return F.unix_micros(F.col("delivered_at").cast("timestamp"))
+
+
+def _delivery_times(spark: SparkSession, data_dir: str) -> list[int]:
+    times = read_as_published(spark, data_dir, "trip_feed").select(_delivery_time()).distinct()
+    return sorted(time for (time,) in times.collect())
+
+
 def _replayed(
     spark: SparkSession,
     data_dir: str,
-    job: Callable[..., StreamJob],
-    tables: tuple[str, ...] = ("raw_trips",),
+    job: Callable[[Lake, DataFrame], StreamJob],
+    sitting: Column,
+    tables: Sequence[str] = ("raw_trips",),
 ) -> Lake:
-    needed = {*FILE_MONTH, *SOURCE_COLUMNS, "revision"}
-    archives = [read_as_published(spark, data_dir, name) for name in tables]
-    narrowed = [rows.drop(*set(rows.columns) - needed) for rows in archives]
-    lake = Lake.scratch(spark)
-    replay(narrowed, partial(job, lake), DELIVERIES)
+    lake, archives = Lake.scratch(spark), [read_as_published(spark, data_dir, t) for t in tables]
+    replay(archives, partial(job, lake), sitting, SITTINGS)
     return lake

@@ -7,13 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.matching import without_keys_of
 from meterlake.sources.lake import Lake
-from meterlake.sources.month_table import MonthTable
+from meterlake.sources.partitioned import Key, PartitionedTable
 from meterlake.sources.scratch import cached
-from meterlake.sources.tables import months_in
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
@@ -65,13 +65,36 @@ class StreamJob:
         self.handle(batch, f"{self.name}-{query_id}/{batch_id}")
 
 
-def upsert(table: MonthTable, changed: DataFrame, keys: Sequence[str]) -> None:
-    """Put ``changed`` in place of the rows with the same ``keys``, rewriting only their months."""
+def upsert(table: PartitionedTable, changed: DataFrame, keys: Sequence[str], token: str) -> None:
+    """Put ``changed`` in place of the rows with the same ``keys``, in only their partitions."""
 
     def merge(stored: DataFrame) -> DataFrame:
-        merged = without_keys_of(stored, changed, keys).unionByName(changed)
-        order = dict.fromkeys([*table.month_columns, *keys])
-        return merged.hint("rebalance", *table.month_columns).sortWithinPartitions(*order)
+        return _in_order(table, without_keys_of(stored, changed, keys).unionByName(changed), keys)
 
     with cached(changed):
-        table.rewrite(months_in(changed, table.month_columns), merge)
+        table.rewrite(table.keys_in(changed), merge, token)
+
+
+def add_totals(
+    table: PartitionedTable, totals: DataFrame, keys: Sequence[str], token: str
+) -> list[Key]:
+    """Add a batch's ``totals`` to the rows with the same ``keys``, once for its ``token``.
+
+    The table is then all the state that the stream has. Only the partitions of these totals are
+    read and rewritten, and they are returned.
+    """
+    groups = dict.fromkeys([*table.partition_columns, *keys])
+    sums = [F.sum(name).alias(name) for name in table.types if name not in groups]
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return _in_order(table, stored.unionByName(totals).groupBy(*groups).agg(*sums), keys)
+
+    with cached(totals):
+        touched = table.keys_in(totals)
+        table.rewrite(touched, merge, token)
+    return touched
+
+
+def _in_order(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    order = dict.fromkeys([*table.partition_columns, *keys])
+    return rows.hint("rebalance", *table.partition_columns).sortWithinPartitions(*order)

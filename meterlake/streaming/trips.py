@@ -8,57 +8,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import rules
-from meterlake.operators.cleaning import as_silver, clean_trips, standardize, strays
+from meterlake.functions.times import calendar
+from meterlake.operators.cleaning import as_silver, clean_trips, rejects, standardize, strays
 from meterlake.operators.matching import not_yet_stored
-from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, RAW_TYPES, SOURCE_COLUMNS
+from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_DAY, RAW_TYPES, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
-from meterlake.sources.month_table import MonthTable
-from meterlake.sources.tables import rows_per_month
+from meterlake.sources.partitioned import PartitionedTable
 from meterlake.streaming.sinks import StreamJob
 
 
 def ingest_silver(lake: Lake, source: DataFrame) -> StreamJob:
-    """Append arriving clean trips to Silver, and strays to their table, exactly once.
+    """Append arriving clean trips to Silver, and the other rows to quarantine, exactly once.
 
     These are the tables of the batch load, so Gold builds, merges and compaction work on them.
     """
 
     def store(batch: DataFrame, token: str) -> None:
-        appends = [
-            partial(lake.silver.append_once, as_silver(clean_trips(batch)), token),
-            partial(lake.strays.append_once, strays(batch).hint("rebalance", *FILE_MONTH), token),
-        ]
+        fates = {
+            lake.silver: as_silver(clean_trips(batch)),
+            lake.strays: strays(batch).hint("rebalance", *FILE_MONTH),
+            lake.rejected: rejects(batch).hint("rebalance", *FILE_MONTH),
+        }
+        appends = [partial(table.append_once, rows, token) for table, rows in fates.items()]
         run_together(lake.spark, appends)
 
-    passing = standardize(source).where(rules.passes()).select(*FILE_MONTH, *SOURCE_COLUMNS)
-    return StreamJob(lake, "silver", passing, "append", store)
+    rows = standardize(source).select(*FILE_MONTH, *SOURCE_COLUMNS)
+    return StreamJob(lake, "silver", rows, "append", store)
 
 
-def distinct_trips_table(lake: Lake) -> MonthTable:
-    """Each trip once, with its raw values, by pickup month."""
-    types = {**RAW_TYPES, **dict.fromkeys(PICKUP_MONTH, "int")}
-    return MonthTable(lake.spark, f"{lake.folder('silver')}_distinct", types, PICKUP_MONTH)
+def distinct_trips_table(lake: Lake) -> PartitionedTable:
+    """Each trip once, with its raw values, by pickup day."""
+    types = {**RAW_TYPES, **dict.fromkeys(PICKUP_DAY, "int")}
+    return PartitionedTable(lake.spark, f"{lake.folder('silver')}_distinct", types, PICKUP_DAY)
 
 
 def keep_distinct_trips(lake: Lake, source: DataFrame) -> StreamJob:
     """Store each passing trip with a pickup once, however late it or its copies arrive.
 
     Without a bound on lateness, ``dropDuplicates`` would hold every trip ever seen in the state
-    store. The table itself is the memory instead: a batch is compared with just the months that
-    it has pickups in.
+    store. The table itself is the memory instead: a batch is compared with just the days that it
+    has pickups in, and since their files are sorted, with just its own span of time.
     """
     table = distinct_trips_table(lake)
 
     def store(batch: DataFrame, token: str) -> None:
-        arrived = rows_per_month(batch, PICKUP_MONTH)
-        new = not_yet_stored(batch, table.read(list(arrived)), sum(arrived.values()))
-        table.append_once(new.hint("rebalance", *PICKUP_MONTH), token)
+        time = F.unix_micros(PICKUP)
+        spans = F.count("*").alias("trips"), F.min(time).alias("first"), F.max(time).alias("last")
+        days = batch.groupBy(*PICKUP_DAY).agg(*spans).collect()
+        if not days:
+            return
+        span = min(day.first for day in days), max(day.last for day in days)
+        in_span = F.col(PICKUP).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        stored = table.read([day[: len(PICKUP_DAY)] for day in days]).where(in_span)
+        new = not_yet_stored(batch, stored, sum(day.trips for day in days))
+        in_order = new.hint("rebalance", *PICKUP_DAY).sortWithinPartitions(*PICKUP_DAY, PICKUP)
+        table.append_once(in_order, token)
 
     trips = (
         standardize(source)
         .where(rules.passes() & F.col(PICKUP).isNotNull())
-        .withColumns({"pickup_year": F.year(PICKUP), "pickup_month": F.month(PICKUP)})
+        .withColumns(calendar(PICKUP, PICKUP_DAY))
         .select(*table.types)
     )
     return StreamJob(lake, "distinct_trips", trips, "append", store)

@@ -15,7 +15,7 @@ from meterlake.plans.silver import store_clean_trips
 from meterlake.schemas import PICKUP_MONTH, ddl
 from meterlake.sources.metastore import DEPRECATED_PROPERTY, ExternalTable
 from meterlake.sources.tables import small_table
-from tests.builders import FEBRUARY, INF, JANUARY, NAN, parquet_files, source, trip
+from tests.builders import FEBRUARY, INF, JANUARY, NAN, local, parquet_files, source, trip
 from tests.compare import assert_rows
 
 
@@ -84,10 +84,11 @@ def test_bronze_gains_columns_and_keeps_types_without_changing_a_landed_file(spa
     assert dict(reissue.dtypes)["N"] == "bigint"
 
 
-def test_a_file_with_narrower_types_needs_no_converted_copy(spark, lake):
+def test_files_with_other_types_are_converted_as_they_are_read(spark, lake):
     layouts = {
         1: ("1L a", "1D b", "1D c", "TIMESTAMP '2024-02-01 10:00:00' d"),
         2: ("2 a", "2 b", "2.5F c", "TIMESTAMP_NTZ '2024-02-01 11:00:00' d"),
+        3: ("'3' a", "3L b", "'N/A' c", "'2024-02-01 12:00:00' d"),
     }
     for revision, columns in layouts.items():
         keys = ("file_year", "file_month", f"{revision} revision")
@@ -95,8 +96,9 @@ def test_a_file_with_narrower_types_needs_no_converted_copy(spark, lake):
         lake.bronze.land(offer, offer.files())
     register_bronze(lake)
     table = spark.table(f"{lake.catalog_database}.bronze_trips")
-    assert_rows(table.selectExpr("a", "b", "c", "hour(d)"), [(1, 1.0, 1.0, 10), (2, 2.0, 2.5, 11)])
-    assert not lake.files.exists(f"{lake.folder('catalog')}/converted")
+    expected = [(1, 1.0, 1.0, 10), (2, 2.0, 2.5, 11), (3, 3.0, None, 12)]
+    assert_rows(table.selectExpr("a", "b", "c", "hour(d)"), expected)
+    assert not list(local(lake.folder("catalog")).rglob("*.parquet"))
 
 
 def test_a_table_that_fails_to_load_keeps_its_rows_and_stops_no_other(spark, lake):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.sources.files import Files
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import small_table
-from tests.builders import FEBRUARY, JANUARY, MARCH, parquet_files
+from tests.builders import FEBRUARY, JANUARY, MARCH, local, parquet_files
 from tests.compare import assert_rows
 
 OLD = [(2024, 1, "january"), (2024, 2, "february"), (2024, 2, "february")]
@@ -82,36 +85,76 @@ def test_an_append_that_stopped_between_two_months_is_completed(table, rows, mon
     assert_rows(table.read(), OLD + new)
 
 
-def stop_a_rewrite_with_february_gone(table):
-    def lose_february(_rows):
-        for file in parquet_files(table.folder(FEBRUARY)):
-            file.unlink()
-        raise Stop
+def shout(stored):
+    march = stored.where("m = 1").withColumn("m", F.lit(3))
+    return stored.union(march).withColumn("note", F.upper("note"))
+
+
+MONTHS = [JANUARY, FEBRUARY, MARCH]
+SHOUTED = [(*row[:2], row[2].upper()) for row in [*OLD, (2024, 3, "january")]]
+
+
+def fail_at_move(action, number, error, monkeypatch):
+    move, moves = Files.move, itertools.count()
 
-    with pytest.raises(Stop):
-        table.rewrite([JANUARY, FEBRUARY], lose_february)
+    def failing(*arguments):
+        if next(moves) == number:
+            raise error
+        move(*arguments)
 
+    with monkeypatch.context() as patched, pytest.raises(error):
+        patched.setattr(Files, "move", failing)
+        action()
 
-def test_a_rewrite_that_stopped_in_its_commit_is_undone(table):
-    stop_a_rewrite_with_february_gone(table)
-    table.rewrite([FEBRUARY], lambda stored: stored.withColumn("note", F.upper("note")))
-    assert_rows(table.read(), [OLD[0], (2024, 2, "FEBRUARY"), (2024, 2, "FEBRUARY")])
+
+@pytest.mark.parametrize("move", range(7))
+def test_a_rewrite_that_stopped_at_any_step_takes_effect_once(table, monkeypatch, move):
+    rewrite = partial(table.rewrite, MONTHS, shout, "batch")
+    fail_at_move(rewrite, move, ConnectionError, monkeypatch)
+    assert_rows(table.read(), OLD)
+    fail_at_move(rewrite, move, Stop, monkeypatch)
+    for _ in range(2):
+        rewrite()
+    assert_rows(table.read(), SHOUTED)
 
 
-def test_an_old_backup_never_overwrites_a_later_load(table, rows):
-    stop_a_rewrite_with_february_gone(table)
+@pytest.mark.parametrize("move", range(6))
+def test_a_recovery_can_itself_be_stopped(table, monkeypatch, move):
+    fail_at_move(partial(table.rewrite, MONTHS, shout), 6, Stop, monkeypatch)
+    fail_at_move(table.recover, move, Stop, monkeypatch)
+    table.recover()
+    assert_rows(table.read(), OLD)
+
+
+def test_a_rewrite_keeps_the_old_files_as_its_backup_instead_of_copying_them(table):
+    old = table.file_names(FEBRUARY)
+    table.rewrite([FEBRUARY], shout, note=lambda _month, files: files)
+    assert sorted(file.name for file in local(table.path).glob("_*/**/*.parquet")) == old
+    assert table.note(FEBRUARY) == table.file_names(FEBRUARY) and table.note(JANUARY) is None
+
+
+def test_an_old_backup_never_overwrites_a_later_load(table, rows, monkeypatch):
+    fail_at_move(partial(table.rewrite, MONTHS, shout), 4, Stop, monkeypatch)
     table.replace(rows((2024, 1, "reloaded")), [JANUARY])
     table.recover()
     assert_rows(table.read(), [(2024, 1, "reloaded"), *OLD[1:]])
 
 
-def test_a_rewrite_that_fails_in_its_commit_is_undone_at_once(table, rows):
-    def lose_february_and_gain_march(_rows):
-        for file in parquet_files(table.folder(FEBRUARY)):
-            file.unlink()
-        rows((2024, 3, "half")).select("note").write.parquet(table.folder(MARCH))
-        raise ConnectionError
+def test_the_writer_of_another_month_may_finish_between_listing_and_reading(table, rows, monkeypatch):
+    move, data_files, listed = Files.move, Files.data_files, []
 
-    with pytest.raises(ConnectionError):
-        table.rewrite([FEBRUARY, MARCH], lose_february_and_gain_march)
-    assert_rows(table.read(), OLD)
+    def list_just_before_the_end(files, source, target):
+        listed[:] = data_files(files, f"{table.path}/_swapping")
+        move(files, source, target)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Files, "move", list_just_before_the_end)
+        table.rewrite([JANUARY], shout)
+
+    def stale(files, folder):
+        return iter(listed) if folder.endswith("/_swapping") else data_files(files, folder)
+
+    monkeypatch.setattr(Files, "data_files", stale)
+    table.replace(rows((2024, 2, "new")), [FEBRUARY])
+    assert len(listed) == 1
+    assert_rows(table.read(), [SHOUTED[0], (2024, 2, "new")])

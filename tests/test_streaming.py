@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterlake import backfill
+from meterlake.cli.menu import STREAMS
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans.gold import build_gold_month
 from meterlake.plans.warehouse import read_warehouse
-from meterlake.sources.month_table import MonthTable
-from meterlake.streaming import aggregates, trips
+from meterlake.sources.partitioned import PartitionedTable
+from meterlake.streaming import aggregates, trips, windows
 from meterlake.streaming.inbox import arrivals
-from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, parquet_files, raw_table, trip
+from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, feed, local, parquet_files, raw_table, trip
 from tests.compare import assert_rows
 
 
@@ -36,30 +38,32 @@ def inbox(spark, tmp_path):
 
 def run_and_fail_after(job, method, monkeypatch):
     """Let the batch write all its output, but fail before Spark records it as done."""
-    write = getattr(MonthTable, method)
+    write = getattr(PartitionedTable, method)
 
     def write_then_fail(*arguments):
         write(*arguments)
         raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(MonthTable, method, write_then_fail)
+        patched.setattr(PartitionedTable, method, write_then_fail)
         job.catch_up()
 
 
 def test_a_replayed_batch_adds_no_trips(lake, inbox, monkeypatch):
     job = trips.ingest_silver(lake, inbox.stream)
-    inbox.drop(trip(), trip(), trip("2024-01-31 23:00:00", file=FEBRUARY))
+    inbox.drop(trip(), trip(), trip("2024-01-31 23:00:00", file=FEBRUARY), trip(total_amount=0.0))
     run_and_fail_after(job, "append_once", monkeypatch)
     inbox.drop(trip())
     job.catch_up()
     assert_rows(lake.strays.read().select("file_month", "reason"), [(2, "late")])
+    assert_rows(lake.rejected.read().select("file_month", "bad_total"), [(2, True)])
     build_gold_month(lake, 2024, 2)
     assert_rows(lake.gold(DAILY).read().select("pickup_month", "total_trips"), [(2, 3)])
 
 
 def test_a_replayed_batch_is_counted_once_and_touches_only_its_months(lake, inbox, monkeypatch):
-    job, table = aggregates.track_hourly_demand(lake, inbox.stream), lake.gold(HOURLY)
+    job = aggregates.track_hourly_demand(lake, inbox.stream)
+    table = aggregates.live_demand_table(lake)
     inbox.drop(trip("2024-01-10 08:00:00"), trip(), trip("2024-02-04 11:00:00"))
     job.catch_up()
     january = parquet_files(table.folder(JANUARY))
@@ -91,16 +95,40 @@ def test_the_monitor_publishes_after_every_batch(lake, inbox):
         assert_rows(counts.select("total_rows", "status"), [expected])
 
 
-@pytest.mark.parametrize(("max_lateness", "zones"), [(None, [1, 2, 3]), ("10 days", [1, 2])])
-def test_a_trip_is_too_late_only_if_a_limit_was_set(lake, inbox, max_lateness, zones):
-    job = aggregates.track_zone_windows(lake, inbox.stream, max_lateness)
-    wrong_clock = trip("2087-01-01 10:00:00", file=MARCH)
-    inbox.drop(trip("2024-03-20 10:00:00", pulocationid=1), wrong_clock)
+def test_streams_on_a_loaded_lake_lose_and_double_no_loaded_trip(spark, lake, inbox):
+    backfill(lake, feed(spark, *[trip()] * 5, trip(pickup=None), trip(total_amount=0.0)))
+    loaded = set(local(lake.folder("silver")).parents[1].rglob("*.parquet"))
+    inbox.drop(trip())
+    for make_job in STREAMS.values():
+        for _restart in range(2):
+            make_job(lake, inbox.stream).catch_up()
+    assert all(file.exists() for file in loaded)
+    assert lake.silver.read().count() == 6
+    assert_rows(lake.gold(HOURLY).read().select("total_trips"), [(5,)])
+    assert_rows(aggregates.loaded_and_streamed_demand(lake).select("total_trips"), [(6,)])
+
+
+@pytest.mark.parametrize(
+    ("make_job", "table_of", "write"),
+    [
+        (windows.track_zone_windows, windows.zone_windows_table, "rewrite"),
+        (trips.keep_distinct_trips, trips.distinct_trips_table, "append_once"),
+    ],
+)
+def test_a_batch_of_one_day_opens_no_other_day(lake, inbox, monkeypatch, make_job, table_of, write):
+    job, table = make_job(lake, inbox.stream), table_of(lake)
+    inbox.drop(trip(), trip("2024-02-20 10:00:00"))
     job.catch_up()
-    inbox.drop(trip("2024-03-15 10:00:00", pulocationid=2), trip(pulocationid=3))
+    (other_day,) = parquet_files(table.folder((2024, 2, 20)))
+    other_day.write_text("deliberately corrupted, so that any reader would fail")
+    inbox.drop(trip(total_amount=5.0))
+    run_and_fail_after(job, write, monkeypatch)
     job.catch_up()
-    windows = aggregates.zone_windows_table(lake).read()
-    assert_rows(windows.select("pulocationid"), [(zone,) for zone in zones] * 2)
+    day = table.read([(2024, 2, 4)])
+    if "total_trips" in table.types:
+        assert_rows(day.select("total_trips", "total_revenue"), [(2, 25.0)] * 2)
+    assert day.count() == 2 and other_day.exists()
+    assert not list(local(lake.folder("runs")).rglob("state"))
 
 
 def test_only_a_newer_revision_replaces_a_month(lake, inbox):
@@ -122,5 +150,7 @@ def test_only_a_newer_revision_replaces_a_month(lake, inbox):
 
 def test_a_stream_leaves_the_partitions_of_its_session_as_they_were(spark, lake, inbox):
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    aggregates.track_hourly_demand(lake, inbox.stream).catch_up()
+    inbox.drop(trip())
+    aggregates.track_hourly_demand(lake, inbox.stream, state_partitions=3).catch_up()
+    assert len(list(local(lake.folder("runs")).rglob("state/0/[0-9]"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
