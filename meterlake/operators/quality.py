@@ -95,6 +95,17 @@ class QualityReport:
         first = results[0]
         return cls(first.layer, first.total_rows, *counts.values(), first.status)
 
+    @classmethod
+    def of_counts(
+        cls, layer: str, total_rows: int, offenders: Iterable[tuple[Check, int]]
+    ) -> QualityReport:
+        """The report of checks whose offenders were counted elsewhere."""
+        counts = {NULL_OR_NAN: {}, RANGE: {}, BAD_CAST: {}, RULE: {}}
+        for one, bad_rows in offenders:
+            counts[one.name][one.column] = bad_rows
+        status = WARNINGS if any(counts[NULL_OR_NAN].values()) else PASSED
+        return cls(layer, total_rows, *counts.values(), status)
+
     def log(self, subject: object) -> None:
         """Write one line: a warning that lists the findings, if there are any."""
         findings = [

@@ -22,13 +22,17 @@ MEANS = {
 }
 
 
-def totals(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Additive totals of enriched trips per ``keys``. Nulls are skipped; NaN spreads."""
+def totals(trips: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Additive totals of enriched trips per ``keys``, and any ``more`` aggregates.
+
+    Nulls are skipped; NaN spreads.
+    """
     return trips.groupBy(*keys).agg(
         F.count("*").alias("total_trips"),
         F.sum("total_amount").alias("total_revenue"),
         *(F.sum(column).alias(f"{column}_sum") for column in MEANS.values()),
         *(F.count(column).alias(f"{column}_count") for column in MEANS.values()),
+        *more,
     )
 
 

@@ -16,6 +16,7 @@ from meterlake.operators.matching import not_yet_stored
 from meterlake.operators.summaries import DAILY
 from meterlake.plans.gold import store_summaries
 from meterlake.plans.load import Gate
+from meterlake.plans.silver import mark_merged
 from meterlake.schemas import PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import written
@@ -34,14 +35,17 @@ class LateMerge(NamedTuple):
 def merge_late_trips(lake: Lake, gate: Gate = Gate.WARN) -> LateMerge:
     """Add each distinct late trip to its own Silver month, unless that holds an equal row.
 
-    Only months that are loaded can gain trips, and only those that do are written to. Of these,
-    the ones that are in Gold are rebuilt there, if with their new trips they pass the ``gate``.
-    The stray trips are left as they are, so the merge can be repeated after a month was rebuilt
-    from its file.
+    Only months that are loaded and not withdrawn can gain trips, and only those that do are written
+    to. Of these, the ones that are in Gold are rebuilt there, if with their new trips they pass the
+    ``gate``. The stray trips are left as they are, so the merge can be repeated after a month was
+    rebuilt from its file; that rebuild warns of it.
     """
     lake.silver.recover()
+    newest = {file.month: file for file in lake.bronze.landed()}
+    withdrawn = {month for month, file in newest.items() if lake.bronze.is_withdrawn(file)}
+    in_force = set(lake.silver.months()) - withdrawn
     late = lake.strays.read().where(F.col("reason") == "late").select(*SOURCE_COLUMNS)
-    candidates = as_silver(enrich(late)).where(in_months(PICKUP_MONTH, lake.silver.months()))
+    candidates = as_silver(enrich(late)).where(in_months(PICKUP_MONTH, in_force))
     offered = rows_per_month(candidates, PICKUP_MONTH)
     stored = lake.silver.read(list(offered))
     inserted = written(not_yet_stored(candidates, stored, sum(offered.values())), "new-trips")
@@ -56,6 +60,7 @@ def merge_late_trips(lake: Lake, gate: Gate = Gate.WARN) -> LateMerge:
         # Gold goes first. After a stop in between, the same trips are found to be new again; in
         # the other order they would not be, and Gold would stay behind for good.
         store_summaries(lake, lake.silver.read(rebuilt).unionByName(inserted), rebuilt)
+        mark_merged(lake, gaining)
         lake.silver.append(inserted.hint("rebalance", *PICKUP_MONTH), gaining)
     log.info("Merged late trips into %d months", len(gaining))
     return LateMerge(inserted, rebuilt)

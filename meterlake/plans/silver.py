@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions import rules
 from meterlake.months import Month
 from meterlake.operators import cleaning, quality
 from meterlake.operators.matching import union_all
 from meterlake.operators.quality import QualityReport
+from meterlake.operators.summaries import HOURLY, totals
 from meterlake.plans.landing import current_layouts
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached, checkpointed
 
+log = logging.getLogger(__name__)
+
 
 class FileReports(NamedTuple):
     """The checks of one file before and after cleaning."""
@@ -41,6 +46,13 @@ class MonthCheck(NamedTuple):
     results: DataFrame
 
 
+class Inspection(NamedTuple):
+    """What one scan tells about stored months: their quality statuses, and their hourly totals."""
+
+    statuses: dict[Month, str]
+    hourly_totals: DataFrame
+
+
 def build_silver_month(lake: Lake, year: int, month: int) -> FileReports:
     """``build_silver`` for one month."""
     wanted = Month.of(year, month)
@@ -57,6 +69,8 @@ def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports
     if not months:
         return {}
     layouts = current_layouts(lake, months)
+    if merged := [str(month) for month in months if lake.files.exists(_merge_mark(lake, month))]:
+        log.warning("Rebuilding %s drops the late trips merged in; merge again", ", ".join(merged))
     source = union_all(
         cleaning.standardize(layout).select(*FILE_MONTH, *SOURCE_COLUMNS) for layout in layouts
     )
@@ -68,6 +82,13 @@ def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports
     return run_together(lake.spark, actions)[-1]
 
 
+def mark_merged(lake: Lake, months: Sequence[Month]) -> None:
+    """Record, until their next rebuild, that ``months`` hold trips from other months' files."""
+    for month in months:
+        if not lake.files.exists(mark := _merge_mark(lake, month)):
+            lake.files.write_text(mark, "")
+
+
 def store_clean_trips(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
     """Replace ``months`` in Silver with the clean trips of ``source``."""
     lake.silver.replace(cleaning.as_silver(cleaning.clean_trips(source)), months)
@@ -105,12 +126,31 @@ def check_silver_month(lake: Lake, year: int, month: int) -> MonthCheck:
 
 def check_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, str]:
     """The quality status of each stored month, from one scan. An empty month passes."""
-    results = quality.check_results(lake.silver.read(months), by=PICKUP_MONTH)
+    return inspect_silver(lake, months).statuses
+
+
+def inspect_silver(lake: Lake, months: Sequence[Month]) -> Inspection:
+    """Check stored months in the same aggregation that gives the totals for their summaries."""
+    trips = lake.silver.read(months)
+    checks = quality.layer_checks(trips.schema, quality.SILVER)
+    offenders = F.array(*(F.count_if(check.offends) for check in checks))
+    hourly = checkpointed(totals(trips, HOURLY.keys, offenders.alias("offenders")))
+
+    counts = defaultdict(list)
+    for hour in hourly.select(*PICKUP_MONTH, "total_trips", "offenders").collect():
+        counts[Month(*hour[:2])].append([hour.total_trips, *hour.offenders])
     statuses = dict.fromkeys(months, quality.PASSED)
-    for (month, _), report in _reports(results, PICKUP_MONTH).items():
+    for month in sorted(counts):
+        rows, *bad_rows = map(sum, zip(*counts[month], strict=True))
+        report = QualityReport.of_counts(quality.SILVER, rows, zip(checks, bad_rows, strict=True))
         report.log(f"stored month {month}")
         statuses[month] = report.status
-    return statuses
+    return Inspection(statuses, hourly.drop("offenders"))
+
+
+def _merge_mark(lake: Lake, month: Month) -> str:
+    """It lies with the month's strays, which a rebuild replaces and a compaction leaves alone."""
+    return f"{lake.strays.folder(month)}/_MERGED"
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake import Gate, Task, backfill
+from meterlake import Gate, Task, backfill, withdraw_month
 from meterlake.operators.cleaning import as_silver, passing_trips
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans.accounting import reconcile
 from meterlake.plans.compaction import compact_silver, silver_files
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.repair import repair
+from meterlake.plans.silver import build_silver
 from meterlake.schemas import PICKUP, PICKUP_MONTH
 from meterlake.sources.month_table import MonthTable
 from meterlake.sources.tables import months_in
@@ -67,6 +68,22 @@ def test_a_late_trip_with_warnings_stays_out_of_gold_if_the_gate_says_so(spark,
     assert january_trips(lake) == (2, 1, 1)
 
 
+def test_a_withdrawn_month_stays_empty_through_a_merge(spark, lake):
+    backfill(lake, feed(spark, *ROWS), until=Task.GOLD_HOURLY)
+    withdraw_month(lake, *JANUARY)
+    assert merge_late_trips(lake).rebuilt == []
+    assert january_trips(lake) == (0, 0, 0)
+
+
+def test_a_rerun_warns_once_that_it_drops_merged_trips(spark, lake, caplog):
+    backfill(lake, feed(spark, *ROWS), until=Task.GOLD_HOURLY)
+    merge_late_trips(lake)
+    compact_silver(lake)
+    for _ in range(2):
+        build_silver(lake, [JANUARY, FEBRUARY])
+    assert caplog.text.count("Rebuilding 2024-01 drops the late trips") == 1
+
+
 def test_a_repair_rebuilds_only_what_is_behind_and_obeys_the_gate(spark, lake):
     backfill(lake, feed(spark, ON_TIME, trip(), trip("2024-03-04 10:00:00")))
     january = parquet_files(lake.gold(DAILY).folder(JANUARY))
@@ -111,6 +128,17 @@ def test_a_large_month_is_split_evenly_in_time_order_despite_equal_trips(lake, s
     assert_rows(lake.silver.read(), scattered)
 
 
+def test_a_month_with_few_files_too_many_is_compacted_once(lake, scattered):
+    lake.silver.replace(scattered.repartition(6), [FEBRUARY])
+    size = sum(file.stat().st_size for file in parquet_files(lake.silver.folder(FEBRUARY)))
+    names = []
+    for _ in range(2):
+        compact_silver(lake, target_file_bytes=size // 4 + 1)
+        names.append(lake.silver.file_names(FEBRUARY))
+    assert len(names[0]) == 4 and names[0] == names[1]
+    assert all(pickups == sorted(pickups) for pickups in pickups_per_file(lake, FEBRUARY))
+
+
 def test_compaction_in_several_passes_ends_the_same(lake, scattered):
     size = sum(row.total_bytes for row in silver_files(lake).collect())
     assert {row.files_after for row in compact_silver(lake, pass_bytes=size // 2).collect()} == {1}

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from meterlake import backfill
 from meterlake.audits import queries as audits
 from meterlake.models import queries as models
 from meterlake.months import SourceFile
@@ -15,7 +16,7 @@ from meterlake.operators import queries as operators
 from meterlake.operators.matching import broadcast_if_few
 from meterlake.plans.trials import lake_with_silver, published_files
 from meterlake.reports import queries as reports
-from tests.builders import FEBRUARY
+from tests.builders import FEBRUARY, feed, trip
 
 # Queries that read their input once, each with the most shuffles that it may have.
 SHUFFLES = {
@@ -28,7 +29,6 @@ SHUFFLES = {
     operators.qc_business_rules: 1,
     operators.qc_bad_casts: 1,
     audits.duplicate_trips: 1,
-    audits.reversed_charges: 2,
     audits.vendor_quality_scorecard: 1,
     audits.column_profile: 2,
     reports.gold_rollup: 2,
@@ -82,6 +82,25 @@ def test_reading_a_month_lists_only_its_own_files(spark, small_dir):
     assert files and all("/pickup_year=2024/pickup_month=2/" in file for file in files)
 
 
+def test_only_trips_with_a_reversal_are_grouped_by_their_values(spark, small_dir):
+    plan = plan_of(audits.reversed_charges(spark, small_dir))
+    assert steps(plan, "BroadcastHashJoin") == 1 and steps(plan, "Exchange") == 2
+    assert not re.search(r"hashpartitioning\(.*tpep_pickup_datetime#", plan)
+
+
+def test_percentiles_shuffle_the_values_by_band_at_most_once(spark, small_dir):
+    plan = plan_of(reports.route_duration_percentiles(spark, small_dir))
+    by_band = re.findall(r"Input .*seconds#.*\nArguments: hashpartitioning\(.*band#", plan)
+    assert len(by_band) == 1 and "REPARTITION_BY_COL" not in plan
+
+
+def test_a_load_reads_silver_once(spark, lake, monkeypatch):
+    reads, read = [], lake.silver.read
+    monkeypatch.setattr(lake.silver, "read", lambda months: reads.append(months) or read(months))
+    backfill(lake, feed(spark, trip()))
+    assert reads == [[FEBRUARY]]
+
+
 def test_a_top_list_is_cut_in_every_task_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(reports.top_routes(spark, small_dir)))
 
