@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from meterlake.cli import commands
 from meterlake.cli.menu import QUERIES, REPORTS, STREAMS
@@ -15,7 +16,6 @@ from meterlake.operators.summaries import SUMMARIES
 from meterlake.plans.compaction import TARGET_FILE_BYTES
 from meterlake.plans.load import Gate, Task
 from meterlake.sources.lake import AREAS
-from meterlake.streaming.inbox import ARRIVAL_SCHEMA
 
 OK, REFUSED, NEEDS_ATTENTION = 0, 2, 3
 
@@ -69,6 +69,15 @@ def _parser() -> ArgumentParser:
     load = add("load-warehouse", commands.load_warehouse, _month, _lake)
     load.add_argument("--table", choices=[summary.name for summary in SUMMARIES])
 
+    star = add("load-star", commands.load_star, _month_range, _lake)
+    star.add_argument("--zones", required=True, metavar="URI", help="table of zones")
+    add("update-trip-history", commands.update_trip_history, _month_range, _lake)
+    as_of = add("trips-as-of", commands.trips_as_of, _month, _lake, _output)
+    as_of.add_argument("--revision", type=int, required=True)
+    add("recover-rejected", commands.recover_rejected, _month_range, _lake, _output)
+    match = add("match-feed", commands.match_feed, _month, _lake, _output)
+    match.add_argument("--records", required=True, metavar="URI", help="the vendors' feed")
+
     add("merge-late", commands.merge_late, _lake, _gate)
     compact = add("compact", commands.compact, _lake, _output)
     compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
@@ -86,8 +95,14 @@ def _parser() -> ArgumentParser:
 
     stream = add("stream", commands.stream, _lake)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, metavar="URI", help="where the files arrive")
-    stream.add_argument("--schema", default=ARRIVAL_SCHEMA, help="of the files, as a column list")
+    stream.add_argument(
+        "--inbox", action="append", required=True, metavar="URI", help="one for each file layout"
+    )
+    stream.add_argument(
+        "--schema", action="append", help="of each inbox, as a column list; default: its files'"
+    )
+    stream.add_argument("--state-partitions", type=int, help="for the jobs that keep state")
+    stream.add_argument("--lateness", type=_parse_minutes, metavar="MINUTES", help="of closed-windows")
     stream.add_argument("--max-batch-bytes", type=int, help="spreads a backlog over batches")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
 
@@ -154,6 +169,10 @@ def _parse_area_root(text: str) -> tuple[str, str]:
     return area, root
 
 
+def _parse_minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _parse_month(text: str) -> Month:
     try:
         return Month.parse(text)

@@ -16,7 +16,19 @@ from meterlake.months import Month
 from meterlake.operators import quality
 from meterlake.operators.cleaning import clean_trips, standardize
 from meterlake.operators.matching import union_all
-from meterlake.plans import accounting, catalog, gold, landing, load, silver, warehouse
+from meterlake.plans import (
+    accounting,
+    catalog,
+    feed_matching,
+    gold,
+    landing,
+    load,
+    recovery,
+    silver,
+    star,
+    trip_history,
+    warehouse,
+)
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.ledger import run_history
@@ -27,7 +39,7 @@ from meterlake.session import build_session
 from meterlake.sources.feeds import Feed, FolderFeed, TableFeed
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
-from meterlake.streaming.inbox import arrivals
+from meterlake.streaming.inbox import arrivals, layout_of, together
 
 _SHOWN_ROWS = 200
 
@@ -108,6 +120,41 @@ def load_warehouse(options: Namespace) -> bool:
     return True
 
 
+def load_star(options: Namespace) -> bool:
+    """Load the clean trips of the landed months into the fact table and its dimensions."""
+    lake = _lake(options)
+    star.load_star(lake, lake.spark.read.parquet(options.zones), _landed_months(lake, options))
+    return True
+
+
+def update_trip_history(options: Namespace) -> bool:
+    """Merge newly landed files and revisions into the history of the clean trips."""
+    lake = _lake(options)
+    print(f"{len(trip_history.update_history(lake, _landed_months(lake, options)))} files merged")
+    return True
+
+
+def trips_as_of(options: Namespace) -> bool:
+    """Read a month's clean trips as they stood at a revision."""
+    return _emit(trip_history.read_as_of(_lake(options), *options.month, options.revision), options)
+
+
+def recover_rejected(options: Namespace) -> bool:
+    """Fill in paid trips that lack passengers or distance, and report what Gold leaves out."""
+    lake = _lake(options)
+    months = _chosen(lake.rejected.months(), options)
+    recovery.recover_rejected(lake, months)
+    return _emit(recovery.recovery_account(lake, months), options)
+
+
+def match_feed(options: Namespace) -> bool:
+    """Link a landed month's trips to the vendors' feed, and report the differences by vendor."""
+    lake = _lake(options)
+    feed_matching.match_feed_month(lake, lake.spark.read.parquet(options.records), *options.month)
+    links = feed_matching.feed_links_table(lake).read([options.month])
+    return _emit(feed_matching.vendor_differences(links), options)
+
+
 def merge_late(options: Namespace) -> bool:
     """Add late trips to their own months, and update Gold and the warehouse."""
     lake = _lake(options)
@@ -118,7 +165,7 @@ def merge_late(options: Namespace) -> bool:
 
 
 def compact(options: Namespace) -> bool:
-    """Rewrite Silver months that have too many small files."""
+    """Rewrite the Silver months into few files, sorted by time."""
     return _emit(compact_silver(_lake(options), options.target_file_bytes), options)
 
 
@@ -159,10 +206,15 @@ def check_table(options: Namespace) -> bool:
 
 
 def stream(options: Namespace) -> bool:
-    """Process the files that have arrived in an inbox since the last call."""
-    lake = _lake(options)
-    source = arrivals(lake.spark, options.inbox, options.schema, options.max_batch_bytes)
-    job = STREAMS[options.name](lake, source)
+    """Process the files that have arrived in the inboxes since the last call."""
+    lake, make_job = _lake(options), STREAMS[options.name]
+    schemas = options.schema or [layout_of(lake.spark, inbox) for inbox in options.inbox]
+    # The checkpoint knows the inboxes by their position, so their order must not vary.
+    inboxes = sorted(zip(options.inbox, schemas, strict=True), key=lambda inbox: inbox[0])
+    source = together([arrivals(lake.spark, *inbox, options.max_batch_bytes) for inbox in inboxes])
+    given = {"state_partitions": options.state_partitions, "lateness": options.lateness}
+    taken = given.keys() & inspect.signature(make_job).parameters.keys()
+    job = make_job(lake, source, **{name: given[name] for name in taken if given[name] is not None})
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -208,17 +260,22 @@ def _feed(options: Namespace) -> Feed:
     return FolderFeed(build_session(), options.feed_folder, options.revision)
 
 
-def _report_input(lake: Lake, kind: Input, options: Namespace) -> DataFrame:
-    def chosen(months: Iterable[Month]) -> list[Month]:
-        return [month for month in sorted(months) if month.is_within(options.first, options.last)]
+def _chosen(months: Iterable[Month], options: Namespace) -> list[Month]:
+    return [month for month in sorted(months) if month.is_within(options.first, options.last)]
+
+
+def _landed_months(lake: Lake, options: Namespace) -> list[Month]:
+    return _chosen({file.month for file in lake.bronze.landed()}, options)
 
+
+def _report_input(lake: Lake, kind: Input, options: Namespace) -> DataFrame:
     if kind is Input.SILVER:
-        return lake.silver.read(chosen(lake.silver.months()))
+        return lake.silver.read(_chosen(lake.silver.months(), options))
     if kind is Input.ZONES:
         if not options.zones:
             raise FileNotFoundError(f"This report needs {kind.value}; name it with --zones")
         return lake.spark.read.parquet(options.zones)
-    layouts = landing.current_layouts(lake, chosen({file.month for file in lake.bronze.landed()}))
+    layouts = landing.current_layouts(lake, _landed_months(lake, options))
     if not layouts:
         raise FileNotFoundError("Bronze has no file for these months")
     source = union_all(map(standardize, layouts))

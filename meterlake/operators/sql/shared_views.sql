@@ -91,6 +91,17 @@ typed_trips AS (
     FROM raw_rows
     WHERE passes
 ),
+feed_rows AS NOT MATERIALIZED (
+    SELECT
+        *,
+        passenger_count >= 1 AND passenger_count < 2147483648 AND NOT isnan(passenger_count)
+            AND (trip_distance > 0 OR isnan(trip_distance))
+            AND (total_amount > 0 OR isnan(total_amount)) AS passes,
+        tpep_pickup_datetime AS pickup,
+        CASE WHEN isfinite(total_amount) THEN total_amount ELSE 0 END AS finite_total
+    FROM trip_feed
+),
+feed_trips AS (SELECT * FROM feed_rows WHERE passes AND pickup <= received_at),
 month_statuses AS (
     SELECT
         file_year, file_month,

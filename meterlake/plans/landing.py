@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import in_months
 from meterlake.months import Month, SourceFile
+from meterlake.operators.cleaning import standardize
 from meterlake.operators.matching import union_all
-from meterlake.schemas import FILE_MONTH, quoted
+from meterlake.schemas import FILE_MONTH, RAW_TYPES, ddl, quoted
 from meterlake.sources.feeds import Feed
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import small_table
@@ -106,6 +107,23 @@ def current_layouts(lake: Lake, months: Sequence[Month]) -> list[DataFrame]:
     return [rows.where(in_months(FILE_MONTH, in_force)) for rows in lake.bronze.read(files)]
 
 
+def current_source(
+    lake: Lake, months: Sequence[Month], further: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``current_layouts`` as one standardized frame of the file and source columns.
+
+    The ``further`` columns, given with their types, are null where a file lacks them.
+    """
+    types = {**dict.fromkeys(FILE_MONTH, "int"), **RAW_TYPES, **(further or {})}
+
+    def typed(rows: DataFrame) -> DataFrame:
+        present = set(map(str.lower, rows.columns)) & set(types)
+        return rows.select(*(F.col(name).try_cast(types[name]).alias(name) for name in present))
+
+    layouts = (typed(standardize(rows)) for rows in current_layouts(lake, months))
+    return union_all([small_table(lake.spark, [], ddl(types)), *layouts])
+
+
 def landed_rows(lake: Lake, files: Sequence[SourceFile]) -> DataFrame:
     """``file_year`` and ``file_month`` of each row of ``files``. Counting them reads no column."""
     nothing = small_table(lake.spark, [], "file_year int, file_month int")

@@ -18,7 +18,8 @@ from meterlake.months import FIRST_REVISION, Month
 from meterlake.operators.cleaning import clean_trips
 from meterlake.operators.matching import union_all
 from meterlake.operators.summaries import DAILY, HOURLY, SUMMARIES
-from meterlake.plans import accounting, catalog, gold, silver, warehouse
+from meterlake.plans import accounting, catalog, gold, recovery, silver, star, warehouse
+from meterlake.plans.feed_matching import feed_links_table, match_feed_month
 from meterlake.plans.landing import NotPublishedError, land_month, land_new_months, verify_landed
 from meterlake.plans.late_trips import merge_late_trips
 from meterlake.plans.load import Gate, Task, backfill, load_files, run_month
@@ -34,7 +35,8 @@ from meterlake.plans.trials import (
     published_files,
     restate_gold,
 )
-from meterlake.schemas import PICKUP_MONTH
+from meterlake.plans.trip_history import history_table, update_history
+from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
@@ -246,3 +248,50 @@ def layer_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = half_reloaded_lake(spark, data_dir)
     repaired = in_months(PICKUP_MONTH, repair(lake))
     return accounting.reconcile(lake).withColumn("repaired", repaired)
+
+
+def feed_file_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the latest file's trips to those of the vendors' feed; return the stored links."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
+    for file in lake.bronze.land(feed, feed.files()[-1:]):
+        match_feed_month(lake, read_table(spark, data_dir, "trip_feed"), *file.month)
+    return feed_links_table(lake).read().drop(*FILE_MONTH)
+
+
+def rejected_trip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the rejected trips that lack only passengers or distance; return them as stored."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
+    months = [file.month for file in lake.bronze.land(feed, feed.files())]
+    silver.store_rejects(lake, read_table(spark, data_dir, "raw_trips"), months)
+    recovery.recover_rejected(lake, months)
+    return recovery.recovered_table(lake).read()
+
+
+def silver_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the first publications, then merge in their revisions; return the stored history."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
+    lake.bronze.land(feed, feed.files())
+    update_history(lake)
+    update_history(lake, land_reissues(lake, data_dir))
+    return history_table(lake).read().drop(*PICKUP_MONTH)
+
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema, the latest month last and twice; read the facts with their members."""
+    lake, feed = Lake.scratch(spark), published_files(spark, data_dir)
+    months = [file.month for file in lake.bronze.land(feed, feed.files())]
+    zones = read_table(spark, data_dir, "zones")
+    for loaded in (months[:-1], months[-1:], months[-1:]):
+        star.load_star(lake, zones, loaded)
+    return star.read_star(lake).selectExpr(
+        *("trip_key", "vendor_key", "payment_key", "pickup_zone_key", "dropoff_zone_key", PICKUP),
+        "date.date AS pickup_date",
+        "date.dayofweek AS pickup_dayofweek",
+        "vendor.vendorid",
+        "payment.payment_type",
+        "pickup_zone.locationid AS pulocationid",
+        "pickup_zone.district AS pickup_district",
+        "dropoff_zone.locationid AS dolocationid",
+        "dropoff_zone.district AS dropoff_district",
+        "total_amount",
+    )

@@ -9,15 +9,16 @@ from __future__ import annotations
 from importlib.resources import files
 
 
-def _read(package: str, name: str) -> str:
+def read_sql(package: str, name: str) -> str:
+    """The statement ``name`` of ``package``, as it is written."""
     return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def statement(package: str, name: str) -> str:
     """The statement ``name`` of ``package``, ready to run over the input tables."""
-    return with_shared_views(_read(package, name))
+    return with_shared_views(read_sql(package, name))
 
 
 def with_shared_views(sql: str) -> str:
     """``sql``, preceded by the views that all statements share, such as ``clean_trips``."""
-    return f"{_read('meterlake.operators', 'shared_views')}\nSELECT * FROM (\n{sql})"
+    return f"{read_sql('meterlake.operators', 'shared_views')}\nSELECT * FROM (\n{sql})"

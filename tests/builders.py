@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import Month, TableFeed
-from meterlake.schemas import DROPOFF, PICKUP
+from meterlake.schemas import DROPOFF, FEED_TIMES, PICKUP, SOURCE_COLUMNS
 
 NAN, INF = float("nan"), float("inf")
 JANUARY, FEBRUARY, MARCH = Month(2024, 1), Month(2024, 2), Month(2024, 3)
@@ -83,6 +83,16 @@ def raw_table(rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), RAW_SCHEMA)
 
 
+def delivered(row: dict, at: datetime) -> dict:
+    """A trip as a record of the vendors' feed that was received just before its delivery."""
+    return row | dict.fromkeys(FEED_TIMES, at)
+
+
+def feed_table(rows: Iterable[dict]) -> pa.Table:
+    times = [(name, pa.timestamp("us")) for name in FEED_TIMES]
+    return pa.Table.from_pylist(list(rows), pa.schema([*map(RAW_SCHEMA.field, SOURCE_COLUMNS), *times]))
+
+
 def source(spark: SparkSession, *rows: dict) -> DataFrame:
     return spark.createDataFrame(raw_table(rows))
 

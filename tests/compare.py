@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 
 from meterlake.sqltext import with_shared_views
 
-TABLES = ("raw_trips", "reissued_trips", "text_trips", "lake_objects", "zones", "run_requests")
-
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run ``sql`` in an in-process DuckDB that sees the input tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

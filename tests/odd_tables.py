@@ -14,7 +14,18 @@ import pyarrow.parquet as pq
 
 from meterlake import Month
 from meterlake.schemas import DROPOFF, PICKUP, SOURCE_COLUMNS
-from tests.builders import FEBRUARY, INF, JANUARY, MARCH, NAN, RAW_SCHEMA, raw_table, trip
+from tests.builders import (
+    FEBRUARY,
+    INF,
+    JANUARY,
+    MARCH,
+    NAN,
+    RAW_SCHEMA,
+    delivered,
+    feed_table,
+    raw_table,
+    trip,
+)
 
 HUGE_ID = 2**40
 
@@ -63,6 +74,7 @@ def write_odd_tables(folder: Path) -> None:
         "lake_objects": _lake_objects(),
         "zones": _zones(),
         "run_requests": _run_requests(),
+        "trip_feed": _trip_feed(raw, chance),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=97)
@@ -146,6 +158,20 @@ def _reissued_trips(raw: list[dict], chance: random.Random) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(types))
 
 
+def _trip_feed(raw: list[dict], chance: random.Random) -> pa.Table:
+    """May and June, with clocks that are a little off, and deliveries that are early or late."""
+    times = [datetime(2024, 5, 2, 9) + timedelta(weeks=week) for week in range(10)]
+    trips = [row for row in raw if row["file_month"] == MAY.month]
+    trips += [_random_trip(JUNE, chance) for _ in range(60)]
+    rows = []
+    for row in trips + trips[::5]:
+        error = timedelta(seconds=chance.choice([0, 0, 0, -60, 60, 60.5, 150]))
+        due = next((time for time in times if row[PICKUP] and time >= row[PICKUP]), times[-1])
+        sent = row | {PICKUP: row[PICKUP] and row[PICKUP] + error}
+        rows.append(delivered(sent, chance.choice([due, due, chance.choice(times)])))
+    return feed_table(rows)
+
+
 def _text_trips() -> pa.Table:
     ordinary = trip("2023-03-04 17:00:00")
     base = {name: str(ordinary[name]) for name in SOURCE_COLUMNS} | {"file_year": 2023}

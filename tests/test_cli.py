@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import shutil
 import uuid
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from meterlake.cli import main
 from meterlake.cli.arguments import NEEDS_ATTENTION, OK, REFUSED
 from meterlake.cli.menu import QUERIES, REPORTS
 from tests.builders import FEBRUARY, JANUARY, publish, raw_table, trip
+from tests.compare import assert_rows, select
 
 
 class Site:
@@ -111,6 +113,31 @@ def test_streamed_trips_show_in_a_report_of_their_months(site):
     assert (peak["pickup_month"], peak["total_trips"]) == (2, 1)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_revisions_stream_in_from_inboxes_of_different_layouts(spark, site, small_dir, order):
+    names = ["raw_trips", "reissued_trips"][::order]
+    for name in names:
+        (site.folder / name).mkdir()
+    for name, given in zip(names, (names, names[::-1]), strict=True):
+        shutil.copy(f"{small_dir}/{name}.parquet", site.folder / name)
+        inboxes = [f"--inbox={site.folder / inbox}" for inbox in given]
+        assert site.run("stream", "revisions", *inboxes, "--state-partitions=3") == OK
+    stored = spark.table(f"{site.data_set}_warehouse.live_daily_summary")
+    expected = select(small_dir, "SELECT count(*) FROM current_trips")
+    assert_rows(stored.groupBy().sum("total_trips"), expected)
+
+
+def test_history_recovery_matching_and_the_star(spark, site, odd_dir):
+    records = site.publish(FEBRUARY, trip(), trip("2024-02-05 10:00:00", passenger_count=0.0))
+    site.run("backfill", *site.feed, "--until", "silver")
+    assert site.run("update-trip-history") == OK
+    assert len(site.rows("trips-as-of", "2024-02", "--revision=1")) == 1
+    assert site.rows("recover-rejected")[0]["recovered_trips"] == 1
+    assert site.rows("match-feed", "2024-02", f"--records={records}")[0]["matched_trips"] == 1
+    assert site.run("load-star", f"--zones={odd_dir}/zones.parquet") == OK
+    assert spark.table(f"{site.data_set}_warehouse.fact_trips").count() == 1
+
+
 def test_every_report_runs_on_a_loaded_lake(site, odd_dir):
     site.publish(JANUARY, trip("2024-01-05 10:00:00"))
     site.publish(FEBRUARY, trip(fare_amount=99.0), *[trip()] * 20)
