@@ -33,9 +33,40 @@ _EXCERPT_LENGTHS = (10, 20, 50, 200)
 
 # The bounded training sample is dealt to this many tasks, each of which returns one small matrix.
 _TRAINING_TASKS = 8
+_TEXTS_PER_PRODUCT = 32
+
+# The outputs for a text in a learned language add up to about 1.
+_LEAST_TOTAL = 0.4
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """The sorted hashes of all landmarks' n-grams, and each landmark's positions among them."""
+
+    longest_gram: int
+    grams: np.ndarray
+    members: list[np.ndarray]
+
+    @classmethod
+    def of(cls, passages: Sequence[str], longest_gram: int) -> Landmarks:
+        spectra = [_spectrum(passage, longest_gram) for passage in passages]
+        grams = np.unique(np.concatenate(spectra))
+        return cls(longest_gram, grams, [np.searchsorted(grams, spectrum) for spectrum in spectra])
+
+    def kernel(self, texts: Sequence[str]) -> np.ndarray:
+        """The kernel values of ``texts`` (rows) with the landmarks (columns)."""
+        sizes = np.array([len(present) for present in self.members])
+        grams, owners = np.concatenate(self.members), np.repeat(np.arange(len(sizes)), sizes)
+        rows = []
+        for presence, used, norms in _presence_matrices(texts, self.grams, self.longest_gram):
+            landmarks = np.zeros((presence.shape[1], len(sizes)), "f4")
+            landmarks[(np.cumsum(used) - 1)[grams[used[grams]]], owners[used[grams]]] = 1
+            rows.append(presence.astype("f4") @ landmarks / norms[:, None] / np.sqrt(sizes))
+        return np.vstack(rows)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The landmarks' sorted n-gram hashes, and a weight for each of them and each language.
@@ -50,16 +81,23 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        """Each text's language with the highest output, and its share of the positive outputs."""
+        """Each text's language with the highest output, and its share of the positive outputs.
+
+        Outputs that are all small, as in an unknown script, are measured against ``_LEAST_TOTAL``.
+        """
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        presence, used = _presence(texts, self.grams, self.longest_gram)
-        outputs = presence @ self.weights[used]
-        positive = outputs.clip(0).round(9)
-        shares = positive.max(axis=1) / positive.sum(axis=1).clip(1e-12)
+        parts = []
+        for presence, used, norms in _presence_matrices(texts, self.grams, self.longest_gram):
+            # Every text holds a space, so that one n-gram alone is no evidence.
+            scales = (presence.sum(axis=1) > 1) / norms
+            parts.append(presence @ self.weights[used] * scales[:, None])
+        # Rounded, so that ties don't depend on the order in which a batch adds its terms.
+        outputs = np.vstack(parts).round(9)
+        shares = outputs.max(axis=1).clip(0) / outputs.clip(0).sum(axis=1).clip(_LEAST_TOTAL)
         return [
             (self.languages[best], share) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
-            for text, best, share in zip(texts, outputs.round(9).argmax(axis=1), shares.tolist())
+            for text, best, share in zip(texts, outputs.argmax(axis=1), shares.tolist())
         ]
 
 
@@ -87,19 +125,15 @@ def fit(
         return LanguageModel((), longest_gram, np.empty(0, "u4"), np.empty((0, 0)))
 
     passages = _landmarks(sample, max(1, landmarks // len(languages)))
-    spectra = [_spectrum(passage, longest_gram) for passage in passages]
-    grams = np.unique(np.concatenate(spectra))
-    members = [np.searchsorted(grams, spectrum) for spectrum in spectra]
-    basis = _Basis(longest_gram, grams, members)
-
+    basis = Landmarks.of(passages, longest_gram)
     moments = _moments(sample, basis, languages)
     penalty = ridge * basis.kernel(passages) + 1e-8 * np.eye(len(passages))
     squares, targets = np.hsplit(moments, [len(passages)])
     coefficients = np.linalg.solve(squares + penalty, targets)
-    weights = np.zeros((len(grams), len(languages)))
-    for present, row in zip(members, coefficients):
+    weights = np.zeros((len(basis.grams), len(languages)))
+    for present, row in zip(basis.members, coefficients):
         weights[present] += row / np.sqrt(len(present))
-    return LanguageModel(languages, longest_gram, grams, weights)
+    return LanguageModel(languages, longest_gram, basis.grams, weights)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -143,29 +177,6 @@ def keep_languages(
     return judged.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
 
 
-@dataclass(frozen=True)
-class _Basis:
-    """The landmarks: all their n-grams, and for each landmark the positions of its own."""
-
-    longest_gram: int
-    grams: np.ndarray
-    members: list[np.ndarray]
-
-    def kernel(self, texts: Sequence[str], step: int = 64) -> np.ndarray:
-        """The kernel values of ``texts`` (rows) with the landmarks (columns)."""
-        sizes = np.array([len(present) for present in self.members])
-        grams, owners = np.concatenate(self.members), np.repeat(np.arange(len(sizes)), sizes)
-        rows = []
-        for start in range(0, len(texts), step):
-            presence, used = _presence(texts[start : start + step], self.grams, self.longest_gram)
-            landmarks = np.zeros((presence.shape[1], len(sizes)), "f4")
-            landmarks[(np.cumsum(used) - 1)[grams[used[grams]]], owners[used[grams]]] = 1
-            # Counts of shared n-grams are exact in single precision; only their scale is not.
-            shared = (presence > 0).astype("f4") @ landmarks
-            rows.append(shared * presence.max(axis=1, initial=0)[:, None] / np.sqrt(sizes))
-        return np.vstack(rows)
-
-
 def _sample(rows: DataFrame, size: int, seed: int) -> tuple[DataFrame, tuple[str, ...]]:
     """The text with the smallest hash in each of a language's ``size`` slots; and the languages.
 
@@ -194,7 +205,7 @@ def _landmarks(sample: DataFrame, per_language: int) -> list[str]:
     return sorted(row[-1] for row in slots.agg(F.min_by(passage, "draw")).collect())
 
 
-def _moments(sample: DataFrame, basis: _Basis, languages: Sequence[str]) -> np.ndarray:
+def _moments(sample: DataFrame, basis: Landmarks, languages: Sequence[str]) -> np.ndarray:
     """K'K beside K'Y, for the kernel values K and the one-hot languages Y of the examples."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,22 +252,23 @@ def _spectrum(text: str, longest_gram: int) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
-def _presence(
+def _presence_matrices(
     texts: Sequence[str], grams: np.ndarray, longest_gram: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' unit-length presence vectors, over only those ``grams`` that any of them has.
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their presence matrix, the mask of its columns, and their norms.
 
-    Also gives the mask of these grams.
+    It has a column for only those of the ``grams`` that any of these texts has.
     """
-    rows, used = [], np.zeros(len(grams), bool)
-    for text in texts:
-        spectrum = _spectrum(text, longest_gram)
-        places = np.searchsorted(grams[:-1], spectrum)
-        known = places[grams[places] == spectrum]
-        used[known] = True
-        rows.append((known, len(spectrum) ** -0.5))
-    columns = np.cumsum(used) - 1
-    presence = np.zeros((len(texts), used.sum()))
-    for row, (known, scale) in zip(presence, rows):
-        row[columns[known]] = scale
-    return presence, used
+    for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
+        rows, sizes, used = [], [], np.zeros(len(grams), bool)
+        for text in texts[start : start + _TEXTS_PER_PRODUCT]:
+            spectrum = _spectrum(text, longest_gram)
+            places = np.searchsorted(grams[:-1], spectrum)
+            rows.append(places[grams[places] == spectrum])
+            sizes.append(len(spectrum))
+            used[rows[-1]] = True
+        columns = np.cumsum(used) - 1
+        presence = np.zeros((len(rows), columns[-1] + 1))
+        for row, known in zip(presence, rows):
+            row[columns[known]] = 1
+        yield presence, used, np.sqrt(sizes)

@@ -8,6 +8,7 @@ stops when its budget is spent.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,8 +19,8 @@ from meterlake.llm.columns import spare_name, with_value
 from meterlake.operators.matching import broadcast_if_few
 from meterlake.sources.scratch import written
 
-# Weights become whole numbers up to this, so that budgets add up to the token.
-_WEIGHT_UNITS = 10**9
+# Weights become whole numbers of up to so many digits, so that budgets add up to the token.
+_WEIGHT_DIGITS = 9
 _EXACT = "decimal(38, 0)"
 
 
@@ -37,11 +38,12 @@ class Level:
     default: float = 1.0
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight < float("inf") for weight in (self.default, *self.weights.values())):
+        if not all(0 <= weight < math.inf for weight in (self.default, *self.weights.values())):
             raise ValueError("Weights must be finite and not negative")
 
     def weight_of(self, path: Column) -> Column:
-        scale = _WEIGHT_UNITS / (max((self.default, *self.weights.values())) or 1)
+        largest = max((self.default, *self.weights.values())) or 1
+        scale = 10.0 ** (_WEIGHT_DIGITS - math.ceil(math.log10(largest)))
 
         def units(weight: float) -> int:
             return max(round(weight * scale), int(weight > 0))

@@ -18,6 +18,7 @@ DAMAGED = "damaged"
 _MAGIC = b"\x1f\x8b\x08"
 _GZIP = 16 + zlib.MAX_WBITS
 _VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
 _BLANK_LINE = b"\r\n\r\n"
 
 # Deflate copies data that it can't compress as it is, in blocks of at most this size.
@@ -129,11 +130,12 @@ class Archive:
 
         head, _, block = bytes(content).partition(_BLANK_LINE)
         headers, http_headers = _fields(head), {}
-        declared = headers.get("content-length", "")
-        sound = _VERSION.match(head) and "warc-type" in headers and declared.isdecimal()
-        if not sound or float(declared) > len(block):
+        declared = _LENGTH.fullmatch(headers.get("content-length", ""))
+        if not (_VERSION.match(head) and "warc-type" in headers and declared):
+            return None
+        block, rest = block[: int(declared[0])], block[int(declared[0]) :]
+        if len(block) < int(declared[0]) or rest.strip():
             return None
-        block = block[: int(float(declared))]
         if headers.get("content-type", "").startswith("application/http"):
             http_head, _, block = block.partition(_BLANK_LINE)
             http_headers = _fields(http_head)
