@@ -83,6 +83,13 @@ _APACHE_NOTICE = """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
     except in compliance with the License.
 """
+_APACHE_GRANT = """
+    Grant of Copyright License. Subject to the terms and conditions of this License, each
+    Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free,
+    irrevocable copyright license to reproduce, prepare Derivative Works of, publicly display,
+    publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or
+    Object form.
+"""
 _MPL_NOTICE = """
     This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
     of the MPL was not distributed with this file, You can obtain one at
@@ -98,15 +105,23 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_CONDITIONS),
     ("ISC", _ISC_GRANT),
+    ("0BSD", _ISC_GRANT.partition(", provided")[0]),
     ("BSD-2-Clause", _BSD_TERMS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_ENDORSEMENT),
     ("Apache-2.0", _APACHE_NOTICE),
+    ("Apache-2.0", _APACHE_GRANT),
     ("MPL-2.0", _MPL_NOTICE),
     ("GPL-2.0", _GNU_NOTICE.format("General", "2")),
     ("GPL-3.0", _GNU_NOTICE.format("General", "3")),
     ("LGPL-2.1", _GNU_NOTICE.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_NOTICE.format("Lesser General", "3")),
     ("AGPL-3.0", _GNU_NOTICE.format("Affero General", "3")),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
