@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# A task works on this much at a time, so its memory follows the longest text, not the batch.
+# A task works on so many texts at a time, and on a long text in blocks, so that what it derives
+# from them, which is many times their size, stays small.
 CHUNK_BYTES = 1 << 19
 CHUNK_TEXTS = 256
+BLOCK_SIZE = 1 << 16
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -28,6 +33,20 @@ def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield chunk
 
 
+def word_blocks(text: bytes, overlap: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of ``text`` in at least one block, each with the number of words before it.
+
+    A block begins with the last ``overlap`` words of the one before.
+    """
+    start, skipped, words = 0, 0, []
+    while start <= len(text):
+        gap = _WHITE_SPACE.search(text, start + BLOCK_SIZE)
+        end, passed = gap.start() if gap else len(text), max(0, len(words) - overlap)
+        skipped, words = skipped + passed, words[passed:] + text[start:end].split()
+        yield skipped, words
+        start = end + 1
+
+
 def decoded(text: bytes) -> str:
     """``text`` as a string, with the replacement character for what isn't UTF-8."""
     return text.decode(errors="replace")

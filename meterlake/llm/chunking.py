@@ -8,6 +8,7 @@ match by chance, nor huge ones, inside which a repeated passage could hide.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.batches import chunks
+from meterlake.llm.batches import BLOCK_SIZE, chunks
 from meterlake.llm.columns import covered, document_key, let, merged_spans, span, spare_name
 from meterlake.sources.scratch import written
 
@@ -27,6 +28,9 @@ from meterlake.sources.scratch import written
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], "u2")
 _GEAR_WINDOW = 16
 
+# In multiples of the reach. Ordinary text rarely goes that far without a local minimum.
+_LONGEST_CHUNK = 5
+
 # Added to the hash, so that a cut falls between words if it can, and never inside a character.
 _INSIDE_WORD = np.array([(not bytes([byte]).isspace()) << 16 for byte in range(256)], "u4")
 _INSIDE_CHARACTER = np.array([(byte >> 6 == 2) << 17 for byte in range(256)], "u4")
@@ -107,8 +111,23 @@ def content_chunks(
 
 def cut_points(text: bytes, reach: int) -> np.ndarray:
     """The offsets at which the chunks of ``text`` begin, followed by its length."""
-    if len(text) <= 2 * reach:
-        return np.unique([0, len(text)])
+    cuts = [[0] if text else np.empty(0, int)]
+    for start in range(0, len(text) - reach if len(text) > 2 * reach else 0, BLOCK_SIZE):
+        first = max(0, start - reach - _GEAR_WINDOW)
+        found = first + _local_minima(text[first : start + BLOCK_SIZE + reach], reach)
+        cuts.append(found[found >= start])
+    cuts = np.concatenate([*cuts, [len(text)]])
+
+    # Text that repeats itself every few bytes has no local minima. It is cut into even pieces, at
+    # words if it has any, and these pieces then repeat too.
+    piece = re.compile(rb"(?s).{%d}(?:\S{0,%d}\s|[\x80-\xbf]*+)(?=.)" % (2 * reach, reach))
+    gaps = np.flatnonzero(cuts[1:] - cuts[:-1] > _LONGEST_CHUNK * reach)
+    forced = [match.end() for gap in gaps for match in piece.finditer(text, *cuts[gap : gap + 2])]
+    return np.union1d(cuts, forced) if forced else cuts
+
+
+def _local_minima(text: bytes, reach: int) -> np.ndarray:
+    """The offsets that cost less than any within ``reach`` before, and no more than any after."""
     data = np.frombuffer(text, "u1")
     # hash = (hash << 1) + gear[byte] at all offsets at once, doubling the bytes that it covers.
     rolling, width = _GEAR.take(data), 1
@@ -123,7 +142,7 @@ def cut_points(text: bytes, reach: int) -> np.ndarray:
         lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
     middle = cost[reach:-reach]
     cuts = np.flatnonzero((middle < lowest[: -reach - 1]) & (middle <= lowest[reach + 1 :]))
-    return np.concatenate([[0], cuts + reach + 1, [len(text)]])
+    return cuts + reach + 1
 
 
 def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.batches import text_function
+from meterlake.llm.batches import text_function, word_blocks
 from meterlake.llm.columns import covered, document_key, merged_spans, span, spare_name
 from meterlake.operators.matching import broadcast_if_few
 from meterlake.sources.scratch import written
@@ -25,7 +26,6 @@ from meterlake.sources.scratch import written
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# ``passage`` holds all the consecutive windows of ``length`` words that share the fingerprint.
 _MARKS = "array<struct<fingerprint: long, length: int, start: int, passage: binary>>"
 
 # The sieve takes between 0.5 and 32 MB, and sets three bits of one word for a fingerprint.
@@ -34,6 +34,15 @@ _BIT_FIELDS = (0, 6, 12)
 _WORD_FIELD = 18
 
 
+class _Mark(NamedTuple):
+    """A ``passage``, from word ``start``, whose windows of ``length`` words share a fingerprint."""
+
+    fingerprint: int
+    length: int
+    start: int
+    passage: bytes
+
+
 @dataclass(frozen=True)
 class Rule:
     """When a document counts as contaminated.
@@ -119,7 +128,7 @@ def _overlaps(
 
 
 def _item_marks(benchmark: DataFrame, rule: Rule) -> DataFrame:
-    def marks(text: bytes) -> list[tuple]:
+    def marks(text: bytes) -> list[_Mark]:
         words = text.translate(_FOLDED).split()
         return list(_winnow(words, {min(len(words), rule.window_words)}, rule.gram_words))
 
@@ -132,8 +141,11 @@ def _scan(docs: DataFrame, items: DataFrame, rule: Rule, id_col: str, text_col:
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items, sum(counts.values())))
 
     def scan(text: bytes) -> tuple:
-        words = text.translate(_FOLDED).split()
-        return len(words), list(_winnow(words, counts, rule.gram_words, sieve.value))
+        marks = []
+        for skipped, words in word_blocks(text.translate(_FOLDED), rule.window_words - 1):
+            found = _winnow(words, counts, rule.gram_words, sieve.value)
+            marks += (mark._replace(start=skipped + mark.start) for mark in found)
+        return skipped + len(words), marks
 
     found = text_function(scan, f"n_words long, marks {_MARKS}")(F.col(text_col))
     keyed = docs.select(document_key(id_col, text_col).alias("key"), found.alias("found"))
@@ -142,7 +154,7 @@ def _scan(docs: DataFrame, items: DataFrame, rule: Rule, id_col: str, text_col:
 
 def _winnow(
     words: list[bytes], lengths: Collection[int], gram_words: int, sieve: np.ndarray | None = None
-) -> Iterator[tuple]:
+) -> Iterator[_Mark]:
     """The marks of ``words`` for windows of each of the ``lengths``."""
     hashes = smallest = np.fromiter(map(xxh3_64_intdigest, words), "u8", len(words))
     for length in range(1, min(max(lengths, default=0), len(words)) + 1):
@@ -157,7 +169,7 @@ def _winnow(
         kept = range(len(fingerprints)) if sieve is None else _passing(fingerprints, sieve)
         for run in kept:
             passage = b" ".join(words[edges[run] : edges[run + 1] + length - 1])
-            yield fingerprints[run], length, edges[run], passage
+            yield _Mark(fingerprints[run], length, edges[run], passage)
 
 
 def _sieve(marks: DataFrame, count: int) -> np.ndarray:

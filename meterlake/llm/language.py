@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import chunk_function, chunks, decoded
+from meterlake.llm.batches import BLOCK_SIZE, chunk_function, chunks, decoded
 from meterlake.llm.columns import spare_name, with_value
 from meterlake.sources.scratch import written
 
@@ -161,19 +161,23 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
     text_col: str = "text",
+    fill_col: str | None = None,
 ) -> DataFrame:
-    """The unchanged rows that are in one of ``languages`` (default: any learned) by ``min_score``.
+    """The rows that are in one of ``languages`` (default: any learned) by at least ``min_score``.
 
-    Null texts and those without a letter always go. A model that knows no language can't judge the
-    others, so they stay.
+    The default keeps a text in two languages, which scores about a half. Null texts and those
+    without a letter always go. A model that knows no language can't judge the others, so they stay.
+    Rows are unchanged, but that a null in the column ``fill_col`` becomes the language found.
     """
     if not model.languages:
         return docs.where(F.col(text_col).cast("string").rlike(r"\p{L}"))
     name = spare_name(docs, "language")
     wanted = F.col(name)["lang_pred"].isin(*(model.languages if languages is None else languages))
     judged = with_value(docs, name, language_of(F.col(text_col), model))
+    if fill_col:
+        judged = judged.withColumn(fill_col, F.coalesce(fill_col, F.col(name)["lang_pred"]))
     return judged.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
 
 
@@ -242,14 +246,19 @@ def _letters() -> np.ndarray:
 
 def _spectrum(text: str, longest_gram: int) -> np.ndarray:
     """The sorted, distinct hashes of the n-grams of ``text`` as lower-case words between spaces."""
-    points = _letters()[np.frombuffer(f" {text} ".lower().encode("utf-32-le"), "<u4")]
-    in_word = points != ord(" ")
-    points = points[np.append(True, in_word[1:] | in_word[:-1])]
-    orders = [points]
-    for skip in range(1, longest_gram):
-        orders.append(orders[-1][:-1] * _MULTIPLIER + points[skip:])
-    hashes = np.sort(np.concatenate(orders))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+    text = f" {text} ".lower()
+    spectrum = points = np.empty(0, "u4")
+    for start in range(0, len(text), BLOCK_SIZE):
+        block = np.frombuffer(text[start : start + BLOCK_SIZE].encode("utf-32-le"), "<u4")
+        points = np.concatenate([points[-longest_gram:], _letters().take(block)])
+        in_word = points != ord(" ")
+        points = points[np.concatenate([[True], in_word[1:] | in_word[:-1]])]
+        orders = [points]
+        for skip in range(1, longest_gram):
+            orders.append(orders[-1][:-1] * _MULTIPLIER + points[skip:])
+        hashes = np.sort(np.concatenate([spectrum, *orders]))
+        spectrum = hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
+    return spectrum
 
 
 def _presence_matrices(

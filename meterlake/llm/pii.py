@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.findings import Finding, combined, redacted, with_findings
-from meterlake.llm.pii_features import Tokens, has_anchor, luhn_sum
+from meterlake.llm.pii_features import has_anchor, luhn_sum, token_blocks
 from meterlake.llm.semi_crf import Lattice, SemiCrf
 
 
@@ -117,20 +117,22 @@ def _anchored_lines(text: str) -> Iterator[tuple[int, str]]:
 
 def _entities(lines: Sequence[str], model: SemiCrf) -> Iterator[tuple]:
     """The line, start, end, label and score of each entity in the best segmentation."""
-    tokens, parts = Tokens(lines), []
-    for first, length, features in tokens.candidates():
-        scores = model.scores(features)
-        hopeful = model.may_win(scores).any(axis=1)
-        parts.append((first[hopeful], first[hopeful] + length, scores[hopeful]))
-    first, stop, scores = map(np.concatenate, zip(*parts))
-    for segment, label in model.decode(first, stop, scores):
-        head, tail = first[segment], stop[segment] - 1
-        start, end = int(tokens.start[head]), int(tokens.end[tail])
-        yield tokens.line[head], start, end, label, float(scores[segment, label])
+    places, all_scores = [], []
+    for tokens in token_blocks(lines):
+        for first, length, features in tokens.candidates():
+            scores = model.scores(features)
+            hopeful = model.may_win(scores).any(axis=1)
+            first, stop = first[hopeful], first[hopeful] + length
+            extent = tokens.line[first], tokens.start[first], tokens.end[stop - 1]
+            places.append(np.column_stack([tokens.skipped + first, tokens.skipped + stop, *extent]))
+            all_scores.append(scores[hopeful])
+    places, scores = np.vstack(places), np.vstack(all_scores)
+    for segment, label in model.decode(places[:, 0], places[:, 1], scores):
+        yield *places[segment, 2:].tolist(), label, float(scores[segment, label])
 
 
 def _lattice(lines: Sequence[str], golds: Sequence[dict[tuple[int, int], int]]) -> Lattice:
-    tokens = Tokens(lines)
+    (tokens,) = token_blocks(lines, size=None)
     parts = [(first, first + length, features) for first, length, features in tokens.candidates()]
     first, stop, features = map(np.concatenate, zip(*parts))
     line = tokens.line[first]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -13,22 +14,27 @@ from meterlake.llm.semi_crf import FEATURE_BITS
 
 # No entity has more tokens than this, or reaches beyond its line.
 MAX_ENTITY_TOKENS = 20
+# The features of a candidate look this far beyond its ends.
+_CONTEXT_TOKENS = 3
 
 # Every entity holds a digit, an at sign or a spelled-out dot.
 _ANCHOR = re.compile(r"[0-9@]")
-_SPELLED_ANCHOR = re.compile(r"dot\b(?<!\wdot)|at[)\]](?<=[(\[]at.)")
+_SPELLED_ANCHORS = ("dot", "(at)", "[at]")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _HEX_GROUP = re.compile(r"[0-9a-f]{1,4}")
 
 _CLASSES = ("number", "word", "mixed", "other", "at", "dot", *"@.-:([+/,_")
 _BIT = {name: 1 << place for place, name in enumerate(_CLASSES)}
+# Beside the classes of its tokens, a segment records whether it spans a gap as wide as a table's.
+_WIDE_GAP = 1 << len(_CLASSES)
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
 
 def has_anchor(text: str) -> bool:
     """Whether ``text`` can hold a candidate at all."""
-    return bool(_ANCHOR.search(text) or _SPELLED_ANCHOR.search(text.lower()))
+    lowered = text.lower()
+    return any(word in lowered for word in _SPELLED_ANCHORS) or bool(_ANCHOR.search(text))
 
 
 def luhn_sum(digits: str) -> int:
@@ -36,19 +42,37 @@ def luhn_sum(digits: str) -> int:
     return sum(map(int, digits[::-2] + digits[-2::-2].translate(_DOUBLED)))
 
 
+def token_blocks(lines: Sequence[str], size: int | None = 1 << 15) -> Iterator[Tokens]:
+    """The tokens of ``lines`` in blocks of about ``size``, or in one.
+
+    The blocks overlap just enough for every candidate to have the same features as in a single one.
+    """
+    rows = (
+        (number, *match.span(), *_describe(match[0]))
+        for number, line in enumerate(lines)
+        for match in _TOKEN.finditer(line)
+    )
+    block, skipped, own_from = np.fromiter(islice(rows, size), "10i8"), 0, 0
+    while len(following := np.fromiter(islice(rows, size), "10i8")):
+        ahead = following[: MAX_ENTITY_TOKENS + _CONTEXT_TOKENS]
+        yield Tokens(np.vstack([block, ahead]), skipped, range(own_from, len(block)))
+        skipped, own_from = skipped + len(block) - _CONTEXT_TOKENS, _CONTEXT_TOKENS
+        block = np.vstack([block[-_CONTEXT_TOKENS:], following])
+    yield Tokens(block, skipped, range(own_from, len(block)))
+
+
 class Tokens:
-    """The tokens of some lines, in one row: each one's ``line``, and ``start`` and ``end`` in it."""
+    """A row of tokens: each one's ``line``, and its ``start`` and ``end`` in that.
 
-    def __init__(self, lines: Sequence[str]):
-        rows = (
-            (number, *match.span(), *_describe(match[0]))
-            for number, line in enumerate(lines)
-            for match in _TOKEN.finditer(line)
-        )
-        columns = np.fromiter(rows, "10i8").T
+    ``skipped`` tokens come before the row, and its candidates are those that begin in ``own``.
+    """
+
+    def __init__(self, rows: np.ndarray, skipped: int, own: range):
+        self.skipped, self._own, columns = skipped, own, rows.T.copy()
         self.line, self.start, self.end, self._word, self._shape, self._class = columns[:6]
         self._digits, self._luhn, self._shifted_luhn, self._is_word = columns[6:]
-        self._glued = self._beside(self.end, -1) == self.start
+        self._gap = self.start - self._beside(self.end, -1)
+        self._glued = self._gap == 0
 
     def candidates(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """For each length: the first tokens of the candidates that have it, and their features.
@@ -62,18 +86,21 @@ class Tokens:
         outline_step = np.where(plain, 1, self._word) * 2 + self._glued
         before, after = self._context(-1), self._context(1)
 
-        first = np.flatnonzero(self._is_word | (self._class & (_BIT["+"] | _BIT["("])))
+        first = np.arange(self._own.start, self._own.stop)
+        anchors_before = np.append(0, anchors.cumsum())
+        near = anchors_before.take(first + MAX_ENTITY_TOKENS, mode="clip") > anchors_before[first]
+        first = first[near & (self._is_word | self._class & (_BIT["+"] | _BIT["("]) > 0)[first]]
         summaries = np.zeros((8, len(first)), "i8")
         for length in range(1, MAX_ENTITY_TOKENS + 1):
             fits = self._beside(self.line, length - 1)[first] == self.line[first]
             first, summaries = first[fits], summaries[:, fits]
             shape, outline, classes, gaps, digits, luhn, shifted_luhn, anchored = summaries
             last = first + length - 1
-            spaced = ~self._glued[last] & (length > 1)
-            shape[:] = (shape + self._shape[last] * 2 + spaced) * _MULTIPLIER
+            gap = self._gap[last].clip(max=2) * (length > 1)
+            shape[:] = (shape + self._shape[last] * 3 + gap) * _MULTIPLIER
             outline[:] = (outline + (outline_step[last] | (length == 1))) * _MULTIPLIER
-            classes |= self._class[last]
-            gaps += spaced
+            classes |= self._class[last] | (gap > 1) * _WIDE_GAP
+            gaps += gap > 0
             digits += self._digits[last]
             sums = np.where(self._digits[last] % 2, [shifted_luhn, luhn], [luhn, shifted_luhn])
             luhn[:], shifted_luhn[:] = sums + [self._luhn[last], self._shifted_luhn[last]]
@@ -95,6 +122,9 @@ class Tokens:
             (shape, card_like),
             (outline,),
             (classes,),
+            (classes & (_WIDE_GAP | _BIT[","] | _BIT["other"]) > 0,),
+            (classes & (_BIT["@"] | _BIT["at"] | _BIT["dot"] | _BIT[":"]), lettered),
+            (size // 7,),
             (classes, gaps.clip(max=8)),
             (classes, tail - head),
             (size,),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from meterlake.llm.batches import text_function
+from meterlake.llm.batches import text_function, word_blocks
 from meterlake.llm.columns import document_key, spare_name
 from meterlake.llm.components import connected_components
 from meterlake.sources.scratch import written
@@ -115,11 +115,15 @@ def fingerprint_links(
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "u8")
-    votes = np.unpackbits(hashes.view("u1")).reshape(-1, BITS).sum(axis=0, dtype="u4")
-    return int(np.packbits(votes > len(hashes) // 2).view("i8")[0])
+    votes, count = np.zeros(BITS, int), 0
+    for _, words in word_blocks(text.lower(), shingle_words - 1):
+        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "u8")
+        votes += np.unpackbits(hashes.view("u1")).reshape(-1, BITS).sum(axis=0, dtype="u4")
+        count += len(hashes)
+    if words and not count:
+        return int(np.uint64(xxh64_intdigest(b" ".join(words), HASH_SEED)).view("i8"))
+    return int(np.packbits(2 * votes > count).view("i8")[0])
 
 
 def _grouped(

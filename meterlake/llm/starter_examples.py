@@ -43,6 +43,9 @@ _CHOICES = {
     "top": "com org net edu gov io info de fr es uk".split(),
     "user": ["<lower3-9>", "<lower3-9>", "<lower3-7>.<lower3-8>", "<lower4-7><d1-4>"]
     + ["<lower3-7>.<d1-2>", "<lower3-6>_<lower3-6>", "<lower3-6>-<lower3-6>", "<lower5>+<lower4>"],
+    "sep": [" ", " ", "  ", "    ", ", ", ", ", ",", "_", " + ", " - ", " * ", "/", "\\", "; ", ") ("],
+    "figure": ["<d1-2>", "<d1-4>", "<d1-5>", "<d1-3>.<d1-4>", "<year>", "-<d1-3>"],
+    "entry": ["<sep><figure>"],
     "host": ["<lower4-9>", "<lower4-9>", "<lower4><d>"],
 }
 
@@ -57,9 +60,9 @@ _PERSONAL_FORMATS = {
     """,
     "ip": """
         <byte>.<byte>.<byte>.<byte> | 10.<d>.<d>.<byte> | <byte>[.]<byte>[.]<byte>[.]<byte>
-        <byte>.<byte>.<byte>[.]<byte> | 2<hex3>:<hex3-4>::<hex1-4>
+        <byte>.<byte>.<byte>[.]<byte> | 2<d3>:<hex3-4>::<hex1-4>
         <hex4>:<hex4>:<hex4>:<hex1-4>:<hex1-4>:<hex4>:<hex3-4>:<hex4>
-        2<d3>:<hex3-4>:<hex4>::<hex4>:<hex3-4>:<hex4> | fe80::<hex4>:<hex4>:<hex4>:<hex4>
+        2<d3>:<hex3-4>:<hex4>::<hex4>:<hex3-4>:<hex4> | fe80::<hex4>:<hex2-4>:<hex3-4>:<hex3-4>
     """,
     "card": """
         4<d15> | 5<d15> | 37<d13> | 4<d3> <d4> <d4> <d4> | 5<d3> <d4> <d4> <d4>
@@ -93,6 +96,9 @@ _LOOKALIKES = f"""
     <hex8>-<hex4>-<hex4>-<hex4>-<hex12> | <lower5>@<d>.<d>.<d> | <n> @ $<d2>.<d2> | dot <word>
     the dot com <word> | at the dot | polka dot | www.<host>.<top>/<d3> | <lower4><d1-3>
     <n><d2>.<n>6<d>.<n><d2>.<n><d2> | <lower3>-<lower2> <d>.<d> | {_CUED_PHONES}
+    <month>:<d2>:<d2>+<month>00 | UTC+<month>00 | <d>.<d2-8>e+<d1-4> | U+<d4> | +<d1-5>
+    <figure><entry2-8> | <figure><entry2-8> | [<figure><entry3-8>] | <figure><entry3-8>
+    <year>, <year>, <year>, <year>, <year> | <d4>  <d4>  <d4>  <d4>  <d4> | <d5>_<d5>_<d5>
 """
 
 # Credentials by kind and format, and long tokens that are none.
@@ -117,7 +123,7 @@ _SECRET_FORMATS = {
 }
 
 
-def personal_data(spark: SparkSession, rows: int = 4000, seed: int = 0) -> DataFrame:
+def personal_data(spark: SparkSession, rows: int = 5000, seed: int = 0) -> DataFrame:
     """Lines of ``text`` with the ``spans`` of the personal data in them, among lookalikes."""
     chance = random.Random(seed)
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -155,7 +161,7 @@ def _card(chance: random.Random, valid: bool) -> str:
 
 def _mention(chance: random.Random) -> tuple[str, str, str | None]:
     """A cue or nothing; a value; and its kind, or None for a lookalike."""
-    kind = chance.choice([*_PERSONAL_FORMATS, "phone", None, None, None, None])
+    kind = chance.choice([*_PERSONAL_FORMATS, "phone", *[None] * 6])
     if kind is None:
         lookalike = _filled(_one_of(_LOOKALIKES, chance), chance)
         return "", _card(chance, valid=False) if chance.random() < 0.15 else lookalike, None

@@ -46,8 +46,10 @@ def test_cuts_are_the_local_minima_of_the_rolling_hash(text, reach):
         for at in range(reach, len(costs) - reach)
         if min(range(at - reach, at + reach + 1), key=costs.__getitem__) == at
     ]
-    assert cut_points(data, reach).tolist() == sorted({0, *inner, len(data)})
-    assert all(data[cut] >> 6 != 2 for cut in inner)
+    cuts, minima = cut_points(data, reach).tolist(), sorted({0, *inner, len(data)})
+    long_gaps = [range(a + 1, b) for a, b in pairwise(minima) if b - a > 5 * reach]
+    assert [cut for cut in cuts if not any(cut in gap for gap in long_gaps)] == minima
+    assert all(0 < len(data[a:b].decode().encode()) <= 5 * reach for a, b in pairwise(cuts))
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
@@ -83,10 +85,11 @@ def test_a_passage_in_every_document_reaches_its_digest_once_per_batch(spark):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_odd_rows(spark, partitions):
-    later = [(20, LONG_TEXT), (None, prose("far id")), (21, "x" * 300_000)]
+    later = [(20, LONG_TEXT), (None, prose("far id"))]
     docs = with_clashing_columns(texts(spark, later + ODD_TEXTS).repartition(partitions))
     found = remove_repeats(docs)
-    assert_rows(found.select("doc_id", "text"), ODD_TEXTS + [(key, "") for key, _ in later])
+    first = [(key, "x" * 32 if key == 7 else text) for key, text in ODD_TEXTS]
+    assert_rows(found.select("doc_id", "text"), first + [(key, "") for key, _ in later])
     assert has_clashing_columns(found)
 
 

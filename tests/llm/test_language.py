@@ -77,6 +77,12 @@ def test_odd_rows(spark, model):
     assert kept.columns == docs.columns and has_clashing_columns(kept)
 
 
+def test_only_missing_labels_are_filled_in(spark, model):
+    docs = documents(spark, [(1, prose(1, lang="ru"), None, "s"), (2, prose(2), "en-GB", "s")])
+    kept = language.keep_languages(docs, model, fill_col="lang")
+    assert_rows(kept.select("doc_id", "lang"), [(1, "ru"), (2, "en-GB")])
+
+
 def test_a_script_that_was_never_seen_scores_zero(model):
     assert model.predict(["ελληνικά και άλλα"]) == [("de", 0.0)]
 

@@ -105,6 +105,8 @@ def test_other_numbers_are_left_alone(model):
     text = (
         "On 2024-02-29 at 10:45:07 we shipped version 3.12.1 to 1,204,000 users for $19.99.\n"
         "See order 2125550142, pages 114-131, serial 4111111111111112 and the dot com years.\n"
+        "Copyright 2015, 2016, 2017, 2018; sent 21:34:59+0100; rows [37.2, 19.66, 1712]\n"
+        "  284  47  11   4  15   3.14E+5000\n"
         "Licensed under CC BY-NC 4.0."
     )
     assert found_in(text, model) == []
