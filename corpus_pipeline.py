@@ -23,9 +23,9 @@ from meterlake.sources.tables import read_as_published
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop texts that are clearly in none.
 
-    Null texts and those without a letter go. A missing label doesn't matter, and repeats stay.
+    Null texts and those without a letter go. A missing label is filled in, and repeats stay.
     """
-    return language.keep_languages(docs, language.fit(docs))
+    return language.keep_languages(docs, language.fit(docs), fill_col="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
