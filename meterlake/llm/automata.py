@@ -23,8 +23,8 @@ class Automaton:
     def log_likelihood(self, text: str, smoothed: bool = False) -> float:
         """The log2 probability of ``text``.
 
-        An unseen move rules it out, unless ``smoothed``: then it counts as seen once in a while, and
-        leads to the busiest state.
+        An unseen move rules it out, unless ``smoothed``: then it counts as seen once in a while,
+        and leads to the busiest state.
         """
         state, total = 0, 0.0
         for symbol in (*text, _END):

@@ -2,8 +2,8 @@
 
 Fixed patterns find the standard spellings. A semi-Markov conditional random field reads the same
 text and adds what they can't express: spelled-out addresses, IPv6, national phone numbers, cards
-that run on into other digits. It scores whole candidate segments, by their shape, digit count, check
-sum and surroundings, and picks the boundaries and kinds of all entities in a line together.
+that run on into other digits. It scores whole candidate segments, by their shape, digit count,
+check sum and surroundings, and picks the boundaries and kinds of all entities in a line together.
 """
 
 from __future__ import annotations

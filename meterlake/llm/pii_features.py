@@ -152,7 +152,7 @@ class Tokens:
     def _context(self, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """On one ``side`` of each token: how the next two look, and the nearest two words."""
         touches = self._glued if side < 0 else self._beside(self._glued, 1, False)
-        further = np.where(self._beside(touches, side, False), self._beside(self._class, 2 * side), 0)
+        further = self._beside(touches, side, False) * self._beside(self._class, 2 * side)
         look = (self._beside(self._class, side) << 20) + (further << 1) + touches
         words = [self._beside(self._word, distance * side) for distance in (1, 2, 3)]
         at_once = self._beside(self._is_word, side, 1) > 0
@@ -178,4 +178,5 @@ def _describe(token: str) -> tuple[int, ...]:
     else:
         kind, shape = {")": "(", "]": "["}.get(token, "other"), token
     sums = luhn_sum(digits), luhn_sum(digits + "0")
-    return crc32(word.encode()), crc32(shape.encode()), _BIT[kind], len(digits), *sums, word.isalnum()
+    hashes = crc32(word.encode()), crc32(shape.encode())
+    return *hashes, _BIT[kind], len(digits), *sums, word.isalnum()

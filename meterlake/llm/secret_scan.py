@@ -53,7 +53,7 @@ class Format:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A candidate is a secret if a format is ``2 ** min_bits`` times likelier than ordinary text."""
+    """A candidate is a secret if a format is ``2 ** min_bits`` times likelier than ordinary."""
 
     formats: tuple[Format, ...]
     ordinary: Automaton
@@ -75,7 +75,7 @@ class SecretModel:
 
 def examples_in(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """What a corpus teaches: the credentials that the patterns find, and its long plain words."""
-    examples = text_function(_examples, "array<struct<kind: string, format: string, value: string>>")
+    examples = text_function(_examples, f"array<struct<{EXAMPLE_SCHEMA}>>")
     return docs.select(F.inline(examples(F.col(text_col))))
 
 

@@ -69,7 +69,7 @@ class SemiCrf:
         return scores + 2 * self.transitions.max(initial=0) > 0
 
     def marginals(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: each labelled segment's probability, and the expected transitions."""
+        """By forward-backward: each labelled segment's probability, and expected transitions."""
         sequence, first, length, features, _ = lattice
         count, size, longest = sequence.max() + 1, (first + length).max(), length.max()
         outside, scores = len(self.transitions), self.scores(features)

@@ -2,7 +2,7 @@ WITH texts AS (
     SELECT
         doc_id, item_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(concat(text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
@@ -24,7 +24,9 @@ hit_words AS (
 ),
 hits AS (
     SELECT
-        doc_id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT CAST(item_id AS TEXT))) AS items
+        doc_id,
+        count(DISTINCT word) AS hit,
+        list_sort(list(DISTINCT CAST(item_id AS TEXT))) AS items
     FROM hit_words
     GROUP BY doc_id
 )

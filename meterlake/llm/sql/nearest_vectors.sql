@@ -4,7 +4,8 @@ WITH vectors AS (
     WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ),
 scored AS (
-    SELECT q.vec_id AS query_id, v.vec_id, CAST(list_dot_product(q.steps, v.steps) AS BIGINT) AS score
+    SELECT
+        q.vec_id AS query_id, v.vec_id, CAST(list_dot_product(q.steps, v.steps) AS BIGINT) AS score
     FROM vectors AS q JOIN vectors AS v ON q.vec_id <> v.vec_id
     WHERE q.vec_id % 20 = 0
 )

@@ -43,7 +43,7 @@ _CHOICES = {
     "top": "com org net edu gov io info de fr es uk".split(),
     "user": ["<lower3-9>", "<lower3-9>", "<lower3-7>.<lower3-8>", "<lower4-7><d1-4>"]
     + ["<lower3-7>.<d1-2>", "<lower3-6>_<lower3-6>", "<lower3-6>-<lower3-6>", "<lower5>+<lower4>"],
-    "sep": [" ", " ", "  ", "    ", ", ", ", ", ",", "_", " + ", " - ", " * ", "/", "\\", "; ", ") ("],
+    "sep": r" | |  |    |, |, |,|_| + | - | * |/|\|; |) (".split("|"),
     "figure": ["<d1-2>", "<d1-4>", "<d1-5>", "<d1-3>.<d1-4>", "<year>", "-<d1-3>"],
     "entry": ["<sep><figure>"],
     "host": ["<lower4-9>", "<lower4-9>", "<lower4><d>"],
@@ -131,7 +131,7 @@ def personal_data(spark: SparkSession, rows: int = 5000, seed: int = 0) -> DataF
 
 
 def credentials(spark: SparkSession, per_format: int = 300, seed: int = 0) -> DataFrame:
-    """Credentials of well-known formats, and ordinary long tokens, as ``secret_scan`` learns them."""
+    """Credentials of well-known formats, and ordinary long tokens, for ``secret_scan.fit``."""
     chance = random.Random(seed)
     rows = [
         (*label, _filled(_one_of(templates, chance), chance))

@@ -72,12 +72,13 @@ class Archive:
         self._held_from, self._held = 0, b""
 
     def records(self, start: int, end: int) -> Iterator[Record]:
-        """The records and damaged stretches that begin at ``start`` or later, and before ``end``."""
+        """The records and damaged stretches that begin from ``start`` up to ``end``."""
         offset = self._foothold(start)
         while offset < min(end, self._size):
             record = self._record_at(offset)
             if record is None:
-                record = Record(offset, self._next_member(offset + 1) - offset, DAMAGED, {}, {}, b"")
+                length = self._next_member(offset + 1) - offset
+                record = Record(offset, length, DAMAGED, {}, {}, b"")
             if offset >= start:
                 yield record
             offset += record.length

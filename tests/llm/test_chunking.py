@@ -73,7 +73,8 @@ def test_passages_of_fifty_words_are_caught_and_clean_texts_are_left(spark, lang
     found = remove_repeats(texts(spark, rows).repartition(7)).orderBy("doc_id").collect()
     assert [row.doc_id for row in found if row.shared_bytes] == list(range(600))
     assert [row.doc_id for row in found if row.text != text(row.doc_id)] == list(range(300, 600))
-    assert all(len(r.text.encode()) + r.removed_bytes == len(text(r.doc_id).encode()) for r in found)
+    for row in found:
+        assert len(row.text.encode()) + row.removed_bytes == len(text(row.doc_id).encode())
 
 
 def test_a_passage_in_every_document_reaches_its_digest_once_per_batch(spark):

@@ -33,11 +33,11 @@ def longest_text(name):
 def test_pruning_loses_no_match(spark, threshold):
     chance = random.Random(2)
     vocabulary = prose("vocabulary", 25).split()
-    templates = [(f"t{size}", " ".join(chance.choices(vocabulary, k=size))) for size in range(2, 40)]
+    templates = [(f"t{n}", " ".join(chance.choices(vocabulary, k=n))) for n in range(2, 40)]
 
     def edited(words):
-        start = chance.randint(0, len(words))
-        words[start : start + chance.randint(0, 4)] = chance.sample(vocabulary, chance.randint(0, 4))
+        start, removed = chance.randint(0, len(words)), chance.randint(0, 4)
+        words[start : start + removed] = chance.sample(vocabulary, chance.randint(0, 4))
         return " ".join(words)
 
     def closest(text):
@@ -59,7 +59,7 @@ def test_licences_are_found_however_they_are_set(spark):
         (longest_text("BSD-2-Clause").upper(), ["BSD-2-Clause"]),
         (f"{prose(3)}. Released under the MIT licence. {prose(4)}", ["MIT"]),
         (f"{prose(5)}\n// SPDX-License-Identifier: GPL-2.0\n{prose(6)}", ["GPL-2.0"]),
-        ("Licensed under the ISC License\nLicensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0", "ISC"]),
+        ("Licensed under the ISC License\nLicensed under CC BY-SA 4.0", ["CC-BY-SA-4.0", "ISC"]),
         ("The driver's license was released under the counter, all rights aside.", []),
     ]
     found = find_licenses(texts(spark, enumerate(text for text, _ in cases)))

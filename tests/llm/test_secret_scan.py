@@ -25,10 +25,11 @@ from tests.llm.corpus import (
 
 
 def plain_matches(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    matches = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
-    matches += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    matches += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
+    matches = [("assign", *m.span()) for m in assignments if len(m[2]) >= 6]
+    for kind, pattern, least in [("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)]:
+        matches += [(kind, *m.span()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
     return sorted(matches, key=lambda match: match[1])
 
 
@@ -112,5 +113,6 @@ def test_odd_rows(spark, model):
 
 def test_nothing_to_learn_from_or_to_scan(spark, model):
     ignorant = secret_scan.fit(secret_scan.examples_in(texts(spark, [])))
-    assert found_in(f"passwd: abcdef ghp_{token(1, 36)}", ignorant) == [("assign", "passwd: abcdef")]
+    text = f"passwd: abcdef ghp_{token(1, 36)}"
+    assert found_in(text, ignorant) == [("assign", "passwd: abcdef")]
     assert secret_scan.find(texts(spark, []), model).isEmpty()

@@ -62,14 +62,16 @@ def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
 
 
 @pytest.mark.parametrize(
-    ("radius", "parts", "tile_size"), [(2, 1, 16), (2, 7, 4), (3, 16, 1024), (6, None, 8), (0, 2, 8)]
+    ("radius", "parts", "tile_size"),
+    [(2, 1, 16), (2, 7, 4), (3, 16, 1024), (6, None, 8), (0, 2, 8)],
 )
 def test_tiling_loses_no_link(spark, radius, parts, tile_size):
     chance, values = random.Random(radius), set()
     for value in [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(30))]:
         for _ in range(12):
             values.add(signed(value))
-            value ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, radius + 1)))
+            flipped = chance.sample(range(64), chance.randint(1, radius + 1))
+            value ^= sum(1 << bit for bit in flipped)
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     links = tuples(simhash.fingerprint_links(table, radius, tile_size, parts))
     assert groups_of(links) == groups_of(close_pairs(values, radius))
@@ -84,8 +86,8 @@ def test_a_dense_cluster_is_not_expanded_into_pairs(spark):
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(10**6), 400)
     links = [*pairwise(chain), *((-1, -leaf) for leaf in range(2, 300)), (5, 5), (-2, -1)]
-    members = defaultdict(set)
-    for node, component in tuples(connected_components(small_table(spark, links, "a long, b long"))):
+    members, table = defaultdict(set), small_table(spark, links, "a long, b long")
+    for node, component in tuples(connected_components(table)):
         members[component].add(node)
     assert sorted(members.values(), key=len) == [set(range(-299, 0)), set(chain)]
     assert all(component in nodes for component, nodes in members.items())

@@ -72,8 +72,8 @@ def test_damage_is_reported_once_and_the_rest_is_read(size):
 
 
 def test_records_of_other_writers(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n lines\r\nContent-Length: 2\r\n\r\nhi"
-    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(record + b"\r\n\r\n"))
+    record = b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n lines\r\nContent-Length: 2"
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(record + b"\r\n\r\nhi\r\n\r\n"))
     (tmp_path / "empty.warc.gz").touch()
     found = warc.read_records(spark, str(tmp_path)).select("record_type", "headers.note", "payload")
     assert_rows(found, [("warcinfo", "two lines", b"hi")])
@@ -86,7 +86,7 @@ def test_several_records_in_one_member_are_not_passed_over_in_silence():
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     large, small, tricky = "é" * 50, "s" * 99, "\r\n\r\nWARC/1.1\r\n\0😀"
-    stored = [(1, "u", large), (1, "u", large), (None, "u", large), (4, "u", small), (5, "u", small)]
+    stored = [*[(1, "u", large)] * 2, (None, "u", large), (4, "u", small), (5, "u", small)]
     stored += [(6, "u", ""), (7, "u", LONG_TEXT), (8, "u", tricky), (2, "u", "shares an id")]
     changed = [(2, "http://a/ b\r\nX: é", large), (3, None, None)]
     folder = str(tmp_path / "with space%20")
