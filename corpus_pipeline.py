@@ -45,7 +45,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count the characters anew. All rows stay; null is null."""
+    """Replace personal data by marks, and count the characters anew.
+
+    All rows stay, and a null text stays null.
+    """
     model = pii.fit(starter_examples.personal_data(spark))
     return pii.redact(docs, model).withColumn("n_chars", F.length("text").cast("long"))
 
