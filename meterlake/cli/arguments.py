@@ -102,7 +102,7 @@ def _parser() -> ArgumentParser:
         "--schema", action="append", help="of each inbox, as a column list; default: its files'"
     )
     stream.add_argument("--state-partitions", type=int, help="for the jobs that keep state")
-    stream.add_argument("--lateness", type=_parse_minutes, metavar="MINUTES", help="of closed-windows")
+    stream.add_argument("--lateness", type=_parse_minutes, metavar="MINUTES", help="of windows")
     stream.add_argument("--max-batch-bytes", type=int, help="spreads a backlog over batches")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
 

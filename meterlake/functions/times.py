@@ -35,7 +35,7 @@ def utc_hour(time: str) -> Column:
 
 
 def calendar(time: str, names: Sequence[str]) -> dict[str, Column]:
-    """The UTC year, month and day of the column ``time``, as far as there are ``names`` for them."""
+    """The UTC year, month and day of the column ``time``, as far as there are ``names``."""
     return {name: part(utc_date(time)) for name, part in zip(names, (F.year, F.month, F.day))}
 
 

@@ -24,13 +24,13 @@ _EVENTS_PER_BUCKET = 200_000
 def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
     """Pair rows with equal ``keys`` whose ``time`` (a long) differs by at most ``max_gap``.
 
-    Each side has one row per key and time, with a ``value``. Pairs form closest first among the rows
-    still unpaired, and ties go to the earlier ones; null keys equal each other. The result has the
-    keys, ``left_time``, ``right_time``, ``left_value`` and ``right_value``, and each row once.
+    Each side has one row per key and time, with a ``value``. Pairs form closest first among the
+    rows still unpaired, and ties go to the earlier ones; null keys equal each other. The result has
+    the keys, ``left_time``, ``right_time``, ``left_value`` and ``right_value``, and each row once.
 
-    Two rows that are each other's nearest are a pair whatever happens elsewhere. So even a very busy
-    key is cut into slices of time, and each slice settles what can't depend on its neighbours. The
-    few rows that are left meet in the next pass, whose slices are shifted by half.
+    Two rows that are each other's nearest are a pair whatever happens elsewhere. So even a very
+    busy key is cut into slices of time, and each slice settles what can't depend on its neighbours.
+    The few rows that are left meet in the next pass, whose slices are shifted by half.
     """
     sides = zip((left, right), (True, False), strict=True)
     waiting = union_all(
@@ -43,7 +43,8 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     schema = waiting.selectExpr("*", "time other_time", "value other_value", "true settled").schema
 
     def settle(group: tuple[pa.Scalar, ...], events: pa.Table) -> pa.Table:
-        return _settle(events.drop_columns(["slice", "bucket"]), keys, group[0].as_py(), width, max_gap)
+        events = events.drop_columns(["slice", "bucket"])
+        return _settle(events, keys, group[0].as_py(), width, max_gap)
 
     settled = []
     for shift in itertools.cycle((0, width // 2)):
@@ -51,8 +52,8 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
             "slice": floor_to(F.col("time") + shift, width) - shift,
             "bucket": F.pmod(F.hash(*keys), F.lit(buckets)),
         }
-        judged = waiting.withColumns(places).groupBy(*places).applyInArrow(settle, schema.toNullable())
-        judged = written(judged, "pairs")
+        groups = waiting.withColumns(places).groupBy(*places)
+        judged = written(groups.applyInArrow(settle, schema.toNullable()), "pairs")
         settled.append(judged.where("settled"))
         waiting = judged.where("NOT settled").select(*waiting.columns)
         if waiting.isEmpty():
@@ -66,7 +67,9 @@ def pair_closest(left: DataFrame, right: DataFrame, keys: Sequence[str], max_gap
     )
 
 
-def _settle(events: pa.Table, keys: Sequence[str], start: int, width: int, max_gap: int) -> pa.Table:
+def _settle(
+    events: pa.Table, keys: Sequence[str], start: int, width: int, max_gap: int
+) -> pa.Table:
     """One slice: each left row with its partner, if it has one, and the right rows without one."""
     events = events.sort_by([(name, "ascending") for name in (*keys, "time")])
     is_left = events["is_left"].to_numpy()

@@ -84,7 +84,7 @@ def silver_files(lake: Lake) -> DataFrame:
 def _passes(
     sizes: Mapping[Month, Sequence[int]], file_bytes: int, pass_bytes: int
 ) -> Iterator[dict[Month, int]]:
-    """The files that each month needs, by its files and bytes, in groups of about ``pass_bytes``."""
+    """The files that each month needs for its size, in groups of about ``pass_bytes``."""
     wanted, taken_bytes = {}, 0
     for month, (data_files, total_bytes) in sizes.items():
         if wanted and taken_bytes + total_bytes > pass_bytes:

@@ -38,8 +38,8 @@ def match_feed_month(
 ) -> None:
     """Replace a month's links between its current Bronze file and ``feed_rows``.
 
-    Trips have no id, and the file corrects the meters' clocks. So trips of the same vendor and route
-    pair up, closest first, if their pickups are at most ``max_seconds`` apart.
+    Trips have no id, and the file corrects the meters' clocks. So trips of the same vendor and
+    route pair up, closest first, if their pickups are at most ``max_seconds`` apart.
     """
     wanted = Month.of(year, month)
     sides = (_trips(rows, wanted) for rows in (current_source(lake, [wanted]), feed_rows))
@@ -58,7 +58,7 @@ def match_feed_month(
 
 
 def vendor_differences(links: DataFrame) -> DataFrame:
-    """Per month and vendor: the pairs, those whose totals differ, and each side's unpaired trips."""
+    """Per month and vendor: the pairs, those whose totals differ, and the unpaired trips."""
     outcomes = ("matched", "file_only", "feed_only")
     differs = F.expr("outcome = 'matched' AND file_total IS DISTINCT FROM feed_total")
     return links.groupBy(*FILE_MONTH, "vendorid").agg(

@@ -21,7 +21,11 @@ from meterlake.sources.month_table import MonthTable
 from meterlake.sources.scratch import written
 
 # The donors of a trip agree with it in these columns; the first level that has any is used.
-DONOR_LEVELS = {"route": (*FILE_MONTH, *ROUTE), "zone": (*FILE_MONTH, ROUTE[0]), "month": FILE_MONTH}
+DONOR_LEVELS = {
+    "route": (*FILE_MONTH, *ROUTE),
+    "zone": (*FILE_MONTH, "pulocationid"),
+    "month": FILE_MONTH,
+}
 
 _RECOVERED_TYPES = {
     **dict.fromkeys(FILE_MONTH, "int"),
@@ -84,7 +88,8 @@ def recovery_account(lake: Lake, months: Sequence[Month] | None = None) -> DataF
     """Per month: its rejected rows, recovered or not, and the revenue that Gold leaves out."""
     rejected = lake.rejected.read(months).groupBy(*FILE_MONTH)
     recovered = recovered_table(lake).read(months).groupBy(*FILE_MONTH)
-    gains = F.count("*").alias("recovered_trips"), finite_sum("total_amount").alias("recovered_revenue")
+    revenue = finite_sum("total_amount").alias("recovered_revenue")
+    gains = F.count("*").alias("recovered_trips"), revenue
     return (
         rejected.agg(F.count("*").alias("rejected_rows"))
         .join(recovered.agg(*gains), list(FILE_MONTH), "left")
@@ -107,7 +112,7 @@ def _medians(donors: DataFrame) -> DataFrame:
     groups = F.explode(F.array(*map(_group, DONOR_LEVELS.values())))
     counted = per_route.groupBy(*per_route.columns).count().withColumn("group", groups)
     known = counted.where(F.size(F.array_compact("group")) == F.size("group"))
-    medians = exact_percentiles(known, ["group", "measure"], "value", {"median": 50}, copies="count")
+    medians = exact_percentiles(known, ["group", "measure"], "value", {"median": 50}, "count")
     return medians.groupBy("group").agg(
         F.min_by("median", "measure").alias("passengers"),
         F.max_by("median", "measure").alias("distance"),

@@ -1,5 +1,8 @@
 WITH files AS (
-    SELECT *, row_number() OVER by_revision AS place, lead(revision) OVER by_revision AS next_revision
+    SELECT
+        *,
+        row_number() OVER by_revision AS place,
+        lead(revision) OVER by_revision AS next_revision
     FROM (SELECT DISTINCT file_year, file_month, revision FROM published_rows)
     WINDOW by_revision AS (PARTITION BY file_year, file_month ORDER BY revision)
 ),

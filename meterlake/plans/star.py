@@ -1,4 +1,4 @@
-"""The warehouse's star schema: a fact per clean trip, with date, zone, vendor and payment dimensions.
+"""The star schema: a fact per clean trip, with date, zone, vendor and payment dimensions.
 
 A member's key is the XXH64 of its id, which maps 64-bit numbers one to one. Keys therefore never
 change, and facts get theirs without a lookup.
@@ -33,7 +33,11 @@ PAYMENT_NAMES = {0: "unknown", 1: "card", 2: "cash", 3: "no charge", 4: "dispute
 
 # Each dimension's columns: its key, its id, and what describes a member.
 DIMENSIONS = {
-    "dim_date": {"date_key": "bigint", "date": "date", "year": "int", "month": "int", "dayofweek": "int"},
+    "dim_date": {
+        "date_key": "bigint",
+        "date": "date",
+        **dict.fromkeys(("year", "month", "dayofweek"), "int"),
+    },
     "dim_zone": {
         "zone_key": "bigint",
         "locationid": "bigint",
@@ -59,10 +63,10 @@ REFERENCES = {
     "dropoff_zone_key": Reference("dim_zone", "dolocationid"),
 }
 
-_MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount", MINUTES)
+_MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 _FACT_TYPES = {
     **dict.fromkeys(("trip_key", *REFERENCES), "bigint"),
-    **{name: SILVER_TYPES[name] for name in (PICKUP, DROPOFF, *_MEASURES, *PICKUP_MONTH)},
+    **{name: SILVER_TYPES[name] for name in (PICKUP, DROPOFF, MINUTES, *_MEASURES, *PICKUP_MONTH)},
 }
 
 # A trip's key is made of its month, the task that read it, and its place in that task.
@@ -102,7 +106,7 @@ def broken_references(lake: Lake, months: Sequence[Month] | None = None) -> Data
 
 
 def read_star(lake: Lake) -> DataFrame:
-    """The facts, each with its members as structs: ``date``, ``vendor``, ``pickup_zone`` and so on."""
+    """The facts, each with its members as structs: ``date``, ``pickup_zone`` and so on."""
     rows = warehouse.read_warehouse(lake, FACTS)
     for key, reference in REFERENCES.items():
         members = lake.spark.table(f"{lake.warehouse_schema}.{reference.dimension}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.operators.cleaning import standardize
@@ -69,8 +68,8 @@ def replay(
 ) -> None:
     """Run the job ``make_job(stream)`` over archived tables as if they were still arriving.
 
-    Each row arrives in its ``sitting``, counted from 0. The job is stopped after each sitting, which
-    is when ``after`` is called with its number, and is restarted for the next.
+    Each row arrives in its ``sitting``, counted from 0. The job is stopped after each sitting,
+    which is when ``after`` is called with its number, and is restarted for the next.
     """
     spark = archives[0].sparkSession
     files = Files(spark)

@@ -1,5 +1,6 @@
 WITH marks AS (
-    SELECT delivered_at, max(max(pickup)) OVER (ORDER BY delivered_at) - INTERVAL 2 HOUR AS watermark
+    SELECT
+        delivered_at, max(max(pickup)) OVER (ORDER BY delivered_at) - INTERVAL 2 HOUR AS watermark
     FROM feed_trips
     WHERE pulocationid IS NOT NULL
     GROUP BY delivered_at

@@ -32,6 +32,7 @@ _SLIDE_MICROS = HOUR_MICROS // 2
 _WINDOW_TYPES = {"window_start": "timestamp", "window_end": "timestamp", "pulocationid": "bigint"}
 _TOTAL_TYPES = {"total_trips": "bigint", "total_revenue": "double"}
 _FEED_TYPES = {**RAW_TYPES, **dict.fromkeys(FEED_TIMES, "timestamp")}
+_DELIVERY_SCHEMA = "delivered_at long, before long, watermark long"
 _DELIVERY_MONTH = ("delivery_year", "delivery_month")
 
 
@@ -70,10 +71,11 @@ class WindowTables(NamedTuple):
     @classmethod
     def of(cls, lake: Lake) -> WindowTables:
         totals = {**_WINDOW_TYPES, **_TOTAL_TYPES}
+        closed = {**totals, "closed_at": "timestamp"}
         late = {**_FEED_TYPES, "missed_windows": "array<timestamp>"}
         marks = {"delivered_at": "timestamp", "watermark": "timestamp", "batch": "string"}
         return cls(
-            _table(lake, "gold", "closed_windows", totals | {"closed_at": "timestamp"}, PICKUP_MONTH),
+            _table(lake, "gold", "closed_windows", closed, PICKUP_MONTH),
             _table(lake, "runs", "open_windows", totals),
             _table(lake, "quarantine", "late_feed_trips", late, _DELIVERY_MONTH),
             _table(lake, "quarantine", "rejected_feed_rows", _FEED_TYPES, _DELIVERY_MONTH),
@@ -97,7 +99,7 @@ def close_zone_windows(
     def store(batch: DataFrame, token: str) -> None:
         trips = batch.where(is_trip)
         deliveries = list(_deliveries(tables, trips, lateness, token))
-        marks = small_table(lake.spark, deliveries, "delivered_at long, before long, watermark long")
+        marks = small_table(lake.spark, deliveries, _DELIVERY_SCHEMA)
         marks = marks.select(*(F.timestamp_micros(name).alias(name) for name in marks.columns))
         trips = trips.join(broadcast_if_few(marks, len(deliveries)), "delivered_at")
 
@@ -110,8 +112,9 @@ def close_zone_windows(
         tables.open.recover()
         running = _summed(tables.open.read().unionByName(in_time.select(*tables.open.types)))
         with cached(_with_closing(running, marks)) as windows:
+            closed = windows.where("closed_at IS NOT NULL")
             appends = {
-                tables.closed: _dated(windows.dropna(subset="closed_at"), "window_start", tables.closed),
+                tables.closed: _dated(closed, "window_start", tables.closed),
                 tables.late_trips: _dated(late, "delivered_at", tables.late_trips),
                 tables.quarantine: _dated(batch.where(~is_trip), "delivered_at", tables.quarantine),
                 tables.watermarks: marks.withColumn("batch", F.lit(token)).coalesce(1),
@@ -128,14 +131,15 @@ def close_zone_windows(
 def window_account(lake: Lake) -> DataFrame:
     """Every zone window that had trips, closed or open, with the ``late_trips`` that it missed."""
     tables = WindowTables.of(lake)
-    missed = tables.late_trips.read().select(
-        "pulocationid", F.explode("missed_windows").alias("window_start"), F.lit(1).alias("late_trips")
+    missed = tables.late_trips.read().selectExpr(
+        "pulocationid", "explode(missed_windows) AS window_start", "1 AS late_trips"
     )
     missed = missed.withColumn("window_end", _end(F.col("window_start")))
-    late = _with_closing(_summed(union_all([tables.open.read(), missed]), "late_trips"), tables.watermarks.read())
+    open_or_late = _summed(union_all([tables.open.read(), missed]), "late_trips")
+    open_or_late = _with_closing(open_or_late, tables.watermarks.read())
     keys = "pulocationid", "window_start", "window_end", "closed_at"
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in (*_TOTAL_TYPES, "late_trips"))
-    return union_all([tables.closed.read(), late]).groupBy(*keys).agg(*sums)
+    return union_all([tables.closed.read(), open_or_late]).groupBy(*keys).agg(*sums)
 
 
 def _deliveries(

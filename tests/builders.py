@@ -90,7 +90,8 @@ def delivered(row: dict, at: datetime) -> dict:
 
 def feed_table(rows: Iterable[dict]) -> pa.Table:
     times = [(name, pa.timestamp("us")) for name in FEED_TIMES]
-    return pa.Table.from_pylist(list(rows), pa.schema([*map(RAW_SCHEMA.field, SOURCE_COLUMNS), *times]))
+    schema = pa.schema([*map(RAW_SCHEMA.field, SOURCE_COLUMNS), *times])
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def source(spark: SparkSession, *rows: dict) -> DataFrame:

@@ -36,7 +36,8 @@ def test_every_rejected_row_is_recovered_or_stays_rejected(spark, lake):
     backfill(lake, feed(spark, *rows), until=Task.SILVER)
     for _ in range(2):
         recovery.recover_rejected(lake, [JANUARY, FEBRUARY])
-    assert_rows(recovery.recovery_account(lake), [(2024, 1, 1, 0, 0.0, 1), (2024, 2, 2, 1, 20.0, 1)])
+    account = recovery.recovery_account(lake)
+    assert_rows(account, [(2024, 1, 1, 0, 0.0, 1), (2024, 2, 2, 1, 20.0, 1)])
     assert lake.silver.read().count() == 1
 
 

@@ -41,7 +41,7 @@ def at(clock):
 
 
 @pytest.mark.parametrize("last_write", ["append_once", "rewrite"])
-def test_a_window_is_published_once_and_late_trips_are_kept(lake, deliveries, monkeypatch, last_write):
+def test_a_window_closes_once_and_late_trips_are_kept(lake, deliveries, monkeypatch, last_write):
     job = windows.close_zone_windows(lake, deliveries.stream, timedelta(minutes=30))
     tables = windows.WindowTables.of(lake)
     deliveries.drop(1, trip(at("10:10")), trip("2087-01-01"), trip(at("20:00"), pulocationid=None))
@@ -114,11 +114,13 @@ def test_the_latest_file_is_linked_to_the_feed(spark, data_dir):
     trips = """
         SELECT vendorid, pulocationid, dolocationid, pickup,
             max(total_amount) FILTER (isfinite(total_amount))
-        FROM {} AND (year(pickup), month(pickup)) = (SELECT max((file_year, file_month)) FROM raw_files)
+        FROM {}
+            AND (year(pickup), month(pickup)) = (SELECT max((file_year, file_month)) FROM raw_files)
         GROUP BY ALL"""
     tables = "clean_trips WHERE true", "feed_rows WHERE passes"
     sides = [select(data_dir, trips.format(table)) for table in tables]
-    assert_rows(queries.feed_file_matching(spark, data_dir), closest_first(*sides, timedelta(minutes=1)))
+    expected = closest_first(*sides, timedelta(minutes=1))
+    assert_rows(queries.feed_file_matching(spark, data_dir), expected)
 
 
 def test_a_rerun_replaces_the_links_and_vendors_are_compared(spark, lake):

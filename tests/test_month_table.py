@@ -140,7 +140,7 @@ def test_an_old_backup_never_overwrites_a_later_load(table, rows, monkeypatch):
     assert_rows(table.read(), [(2024, 1, "reloaded"), *OLD[1:]])
 
 
-def test_the_writer_of_another_month_may_finish_between_listing_and_reading(table, rows, monkeypatch):
+def test_another_months_writer_may_finish_between_listing_and_reading(table, rows, monkeypatch):
     move, data_files, listed = Files.move, Files.data_files, []
 
     def list_just_before_the_end(files, source, target):

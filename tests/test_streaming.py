@@ -17,7 +17,17 @@ from meterlake.plans.warehouse import read_warehouse
 from meterlake.sources.partitioned import PartitionedTable
 from meterlake.streaming import aggregates, trips, windows
 from meterlake.streaming.inbox import arrivals
-from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, feed, local, parquet_files, raw_table, trip
+from tests.builders import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    NAN,
+    feed,
+    local,
+    parquet_files,
+    raw_table,
+    trip,
+)
 from tests.compare import assert_rows
 
 
