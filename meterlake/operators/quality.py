@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 from meterlake.functions import rules
 from meterlake.functions.casts import convert
 from meterlake.operators.cleaning import enrich, narrow_ids, source_types, standardize
+from meterlake.operators.matching import union_all
 from meterlake.schemas import FILE_MONTH, SOURCE_COLUMNS, quoted
 
 log = logging.getLogger(__name__)
@@ -66,11 +67,15 @@ class Check(NamedTuple):
 
 
 class Suite(NamedTuple):
-    """The checks of one layer, over the rows where the boolean column ``scope`` holds, or all."""
+    """The checks of one layer, over the rows where the boolean column ``scope`` holds, or all.
+
+    The aggregate ``total_rows`` is needed only if rows without findings were left out beforehand.
+    """
 
     layer: str
     checks: Sequence[Check]
     scope: str | None = None
+    total_rows: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -208,27 +213,45 @@ def file_check_results(source: DataFrame, layers: Sequence[str] = (BRONZE, SILVE
     can't take their Silver type. ``Silver`` covers the rows that pass, strays included, so its
     ``total_rows`` is the number of passing rows, even if that is 0.
     """
-    types = source_types(source)
-    rows = _before_and_after(source)
-    bronze_checks = [
-        *(
-            Check(NULL_OR_NAN, name, is_missing(f"published.{name}", types[name]))
-            for name in BRONZE_CRITICAL
-        ),
-        *(
-            Check(RANGE, name, breaks(F.col(name)))
-            for name, breaks in OUT_OF_RANGE.items()
-            if name in types
-        ),
-        *(Check(BAD_CAST, name, _is_bad_cast(name)) for name in types),
-    ]
-    suites = {
-        BRONZE: Suite(BRONZE, bronze_checks),
-        SILVER: Suite(SILVER, layer_checks(rows.schema, SILVER), scope="passes"),
-    }
+    rows, suites = _file_suites(source)
     return run_suites(rows, [suites[layer] for layer in layers], FILE_MONTH)
 
 
+class Faults(NamedTuple):
+    """The few source ``rows`` that aren't clean trips or that offend a check of their file.
+
+    They are standardized, and are all that quarantine and the files' checks need to see.
+    """
+
+    rows: DataFrame
+    suites: Mapping[str, Suite]
+
+    @classmethod
+    def among(cls, layouts: Sequence[DataFrame]) -> Faults:
+        parts = []
+        for rows, suites in map(_file_suites, layouts):
+            offences = {
+                layer: F.array(*(one.offends for one in suite.checks))
+                for layer, suite in suites.items()
+            }
+            offends = F.array_contains(F.concat(*suites), True)
+            is_clean = F.col("passes") & rules.in_file_month()
+            faulty = rows.withColumns(offences).where(~is_clean | offends)
+            parts.append(faulty.select(*FILE_MONTH, "standardized.*", "passes", *suites))
+        return cls(union_all(parts), suites)
+
+    def check_results(self, clean_counts: DataFrame) -> DataFrame:
+        """``file_check_results``, given the number of each file's ``clean_trips``."""
+        strays = F.count_if(F.col("passes") & ~rules.in_file_month())
+        passing = F.zeroifnull(F.sum("clean_trips")) + strays
+        totals = {BRONZE: passing + F.count_if(~F.col("passes")), SILVER: passing}
+        suites = []
+        for layer, suite in self.suites.items():
+            noted = [one._replace(offends=F.col(layer)[n]) for n, one in enumerate(suite.checks)]
+            suites.append(suite._replace(checks=noted, total_rows=totals[layer]))
+        return run_suites(union_all([self.rows, clean_counts]), suites, FILE_MONTH)
+
+
 def bad_casts(source: DataFrame) -> DataFrame:
     """Per file and source column: values that were null, and values lost in the Silver cast.
 
@@ -254,6 +277,27 @@ def bad_casts(source: DataFrame) -> DataFrame:
     )
 
 
+def _file_suites(source: DataFrame) -> tuple[DataFrame, dict[str, Suite]]:
+    types = source_types(source)
+    rows = _before_and_after(source)
+    bronze_checks = [
+        *(
+            Check(NULL_OR_NAN, name, is_missing(f"published.{name}", types[name]))
+            for name in BRONZE_CRITICAL
+        ),
+        *(
+            Check(RANGE, name, breaks(F.col(name)))
+            for name, breaks in OUT_OF_RANGE.items()
+            if name in types
+        ),
+        *(Check(BAD_CAST, name, _is_bad_cast(name)) for name in types),
+    ]
+    return rows, {
+        BRONZE: Suite(BRONZE, bronze_checks),
+        SILVER: Suite(SILVER, layer_checks(rows.schema, SILVER), scope="passes"),
+    }
+
+
 def _tally(suite: Suite) -> Column:
     """Aggregate: a suite's ``layer``, its ``results`` and the ``total_rows`` that it checked."""
 
@@ -267,10 +311,11 @@ def _tally(suite: Suite) -> Column:
         F.lit([check.column for check in suite.checks]),
         F.array(*(count(check.offends) for check in suite.checks)),
     )
+    total_rows = count(F.lit(True)) if suite.total_rows is None else suite.total_rows
     return F.struct(
         F.lit(suite.layer).alias("layer"),
         results.cast(_RESULTS).alias("results"),
-        count(F.lit(True)).alias("total_rows"),
+        total_rows.alias("total_rows"),
     )
 
 
@@ -279,9 +324,10 @@ def _status(has_missing_values: Column) -> Column:
 
 
 def _before_and_after(source: DataFrame) -> DataFrame:
-    """All rows in their Silver types, with their ``published`` values and whether they pass."""
+    """All rows in their Silver types, with their earlier values and whether they pass."""
     rows = standardize(source.withColumn("published", F.struct(*source_types(source))))
-    return narrow_ids(enrich(rows.withColumn("passes", rules.passes())))
+    noted = {"standardized": F.struct(*SOURCE_COLUMNS), "passes": rules.passes()}
+    return narrow_ids(enrich(rows.withColumns(noted)))
 
 
 def _is_bad_cast(name: str) -> Column:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import rules
 from meterlake.months import Month
 from meterlake.operators import cleaning, quality
 from meterlake.operators.matching import union_all
@@ -22,6 +21,7 @@ from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import cached, checkpointed
+from meterlake.sources.tables import rows_per_month, small_table
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,9 @@ class MonthCheck(NamedTuple):
 
 
 class Inspection(NamedTuple):
-    """What one scan tells about stored months: their quality statuses, and their hourly totals."""
+    """What one scan tells about stored months: their trips, quality statuses and hourly totals."""
 
+    trips: dict[Month, int]
     statuses: dict[Month, str]
     hourly_totals: DataFrame
 
@@ -59,12 +60,19 @@ def build_silver_month(lake: Lake, year: int, month: int) -> FileReports:
     return build_silver(lake, [wanted])[wanted]
 
 
-def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports]:
+def build_silver(
+    lake: Lake,
+    months: Sequence[Month],
+    count_stored: Callable[[], Mapping[Month, int]] | None = None,
+) -> dict[Month, FileReports]:
     """Rebuild ``months`` from their current Bronze files and return each file's check reports.
 
     Clean trips replace the month in Silver. Stray trips, rejected rows and the check results
     replace it in their own tables, so that every source row is accounted for. The number of Spark
     jobs doesn't depend on the number of months, and no clean trip is shuffled.
+
+    Bronze is scanned twice: for the clean trips, and for the few rows that all else concerns. A
+    caller that reads the new months anyway can supply their trips per month with ``count_stored``.
     """
     if not months:
         return {}
@@ -74,12 +82,18 @@ def build_silver(lake: Lake, months: Sequence[Month]) -> dict[Month, FileReports
     source = union_all(
         cleaning.standardize(layout).select(*FILE_MONTH, *SOURCE_COLUMNS) for layout in layouts
     )
-    actions = [
-        partial(store_clean_trips, lake, source, months),
-        partial(store_unclean_rows, lake, source, months),
-        partial(_check_files, lake, layouts, months),
-    ]
-    return run_together(lake.spark, actions)[-1]
+    faults = quality.Faults.among(layouts)
+
+    def store_and_check() -> dict[Month, FileReports]:
+        store_clean_trips(lake, source, months)
+        if count_stored:
+            return _check_files(lake, faults, count_stored(), months)
+        counts = rows_per_month(lake.silver.read(months), PICKUP_MONTH)
+        return _check_files(lake, faults, counts, months)
+
+    with cached(faults.rows) as rows:
+        quarantine = [partial(store, lake, rows, months) for store in (store_strays, store_rejects)]
+        return run_together(lake.spark, [store_and_check, *quarantine])[0]
 
 
 def mark_merged(lake: Lake, months: Sequence[Month]) -> None:
@@ -94,13 +108,6 @@ def store_clean_trips(lake: Lake, source: DataFrame, months: Sequence[Month]) ->
     lake.silver.replace(cleaning.as_silver(cleaning.clean_trips(source)), months)
 
 
-def store_unclean_rows(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
-    """``store_strays`` and ``store_rejects`` from a single scan of ``source``."""
-    with cached(cleaning.standardize(source).where(~rules.is_clean())) as unclean:
-        store_strays(lake, unclean, months)
-        store_rejects(lake, unclean, months)
-
-
 def store_strays(lake: Lake, source: DataFrame, months: Sequence[Month]) -> None:
     """Replace the stray trips of the files of ``months``.
 
@@ -139,13 +146,13 @@ def inspect_silver(lake: Lake, months: Sequence[Month]) -> Inspection:
     counts = defaultdict(list)
     for hour in hourly.select(*PICKUP_MONTH, "total_trips", "offenders").collect():
         counts[Month(*hour[:2])].append([hour.total_trips, *hour.offenders])
-    statuses = dict.fromkeys(months, quality.PASSED)
+    sizes, statuses = {}, dict.fromkeys(months, quality.PASSED)
     for month in sorted(counts):
         rows, *bad_rows = map(sum, zip(*counts[month], strict=True))
         report = QualityReport.of_counts(quality.SILVER, rows, zip(checks, bad_rows, strict=True))
         report.log(f"stored month {month}")
-        statuses[month] = report.status
-    return Inspection(statuses, hourly.drop("offenders"))
+        sizes[month], statuses[month] = rows, report.status
+    return Inspection(sizes, statuses, hourly.drop("offenders"))
 
 
 def _merge_mark(lake: Lake, month: Month) -> str:
@@ -159,9 +166,11 @@ def _in_few_files(rows: DataFrame) -> DataFrame:
 
 
 def _check_files(
-    lake: Lake, layouts: Sequence[DataFrame], months: Sequence[Month]
+    lake: Lake, faults: quality.Faults, clean: Mapping[Month, int], months: Sequence[Month]
 ) -> dict[Month, FileReports]:
-    lake.file_checks.replace(union_all(map(quality.file_check_results, layouts)), months)
+    rows = [(*month, trips) for month, trips in clean.items()]
+    counts = small_table(lake.spark, rows, "file_year int, file_month int, clean_trips bigint")
+    lake.file_checks.replace(faults.check_results(counts), months)
     found = _reports(lake.file_checks.read(months), FILE_MONTH)
     reports = {}
     for month in months:

@@ -9,13 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import FolderFeed, Gate, Task, backfill, run_month, withdraw_month
+from meterlake.operators.matching import union_all
+from meterlake.operators.quality import file_check_results
 from meterlake.operators.summaries import DAILY, HOURLY
 from meterlake.plans import accounting, gold
 from meterlake.plans.landing import land_month
 from meterlake.plans.ledger import run_history
 from meterlake.plans.requests import serve_requests
-from meterlake.plans.silver import build_silver_month, check_silver_month
-from meterlake.plans.trials import lake_with_warehouse
+from meterlake.plans.silver import build_silver, build_silver_month, check_silver_month
+from meterlake.plans.trials import lake_with_warehouse, published_files
 from meterlake.plans.warehouse import read_warehouse
 from meterlake.schemas import SOURCE_COLUMNS
 from meterlake.session import run_together
@@ -176,6 +178,15 @@ def test_a_silver_build_reports_and_stores_its_checks(spark, lake):
     assert check_silver_month(lake, 2024, 2)[:3] == (2024, 2, "WARNINGS")
 
 
+def test_the_stored_checks_equal_those_of_whole_files_in_any_layout(spark, lake, odd_dir):
+    tables = "raw_trips", "text_trips"
+    for published in (published_files(spark, odd_dir, name) for name in tables):
+        lake.bronze.land(published, published.files())
+    build_silver(lake, [file.month for file in lake.bronze.landed()])
+    expected = union_all(file_check_results(read_table(spark, odd_dir, name)) for name in tables)
+    assert_rows(lake.file_checks.read().select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize("open_files", [0, 4])
 def test_summaries_are_stored_as_one_sorted_file_per_month(spark, small_dir, open_files):
     session = spark.newSession()

@@ -94,11 +94,21 @@ def test_percentiles_shuffle_the_values_by_band_at_most_once(spark, small_dir):
     assert len(by_band) == 1 and "REPARTITION_BY_COL" not in plan
 
 
-def test_a_load_reads_silver_once(spark, lake, monkeypatch):
-    reads, read = [], lake.silver.read
-    monkeypatch.setattr(lake.silver, "read", lambda months: reads.append(months) or read(months))
+def test_a_load_scans_bronze_twice_and_silver_once(spark, lake, monkeypatch):
+    scans = {name: spark.sparkContext.accumulator(0) for name in ("bronze", "silver")}
+
+    def counting(rows, counter):
+        return rows.mapInArrow(lambda batches: (counter.add(1) or b for b in batches), rows.schema)
+
+    bronze, silver = lake.bronze.read, lake.silver.read
+    readers = {
+        lake.bronze: lambda files: [counting(rows, scans["bronze"]) for rows in bronze(files)],
+        lake.silver: lambda months: counting(silver(months), scans["silver"]),
+    }
+    for layer, read in readers.items():
+        monkeypatch.setattr(layer, "read", read)
     backfill(lake, feed(spark, trip()))
-    assert reads == [[FEBRUARY]]
+    assert {name: counter.value for name, counter in scans.items()} == {"bronze": 2, "silver": 1}
 
 
 def test_a_top_list_is_cut_in_every_task_before_the_shuffle(spark, small_dir):
