@@ -62,14 +62,16 @@ def remove_repeats(
         return F.filter(merged_spans(spans), lambda run: run["end"] - run["start"] >= min_bytes)
 
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    # A document's chunks lie scattered over all tasks, so there is nothing to combine beforehand.
     per_document = (
-        repeats.groupBy(F.struct("id", "checksum").alias(key))
+        repeats.repartition("id", "checksum")
+        .groupBy("id", "checksum")
         .agg(
             F.collect_set(extent).alias("shared"),
             F.collect_set(F.when(F.col("seen_before"), extent)).alias("removed"),
         )
         .select(
-            key,
+            F.struct("id", "checksum").alias(key),
             F.struct(
                 passages(F.col("removed")).alias("removed"),
                 covered(passages(F.col("shared"))).alias("shared"),
@@ -182,7 +184,6 @@ def _repeated_chunks(all_chunks: DataFrame) -> DataFrame:
     a digest gathers one row per batch, however many documents share it.
     """
     salt = F.when(F.col("follows"), F.hash("id", "checksum", "start"))
-    place = F.struct("id", "checksum", "start")
     order = F.col("id").asc_nulls_last(), "checksum", "start"
     equal = Window.partitionBy("digest", salt).orderBy(*order)
     return all_chunks.select(
@@ -191,7 +192,7 @@ def _repeated_chunks(all_chunks: DataFrame) -> DataFrame:
         "start",
         "length",
         (F.col("follows") | (F.rank().over(equal) > 1)).alias("seen_before"),
-        (F.col("leads") | (F.lead(place).over(equal) != place)).alias("seen_later"),
+        (F.col("leads") | (F.cume_dist().over(equal) < 1)).alias("seen_later"),
     ).where(F.col("seen_before") | F.col("seen_later"))
 
 
