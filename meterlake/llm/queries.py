@@ -27,9 +27,9 @@ from meterlake.sources.tables import read_as_published
 DOMAIN_SOURCES = {
     "news": ("src8", "src9", "src10", "src11"),
     "books": ("src12", "src13", "src14", "src15"),
-    "reference": ("src16", "src17", "src18", "src19"),
+    "encyclopedias": ("src16", "src17", "src18", "src19"),
 }
-DOMAIN_WEIGHTS = {"web": 0.40, "news": 0.15, "books": 0.25, "reference": 0.20}
+DOMAIN_WEIGHTS = {"web": 0.40, "news": 0.15, "books": 0.25, "encyclopedias": 0.20}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 OTHER_LANGUAGE_WEIGHT = 0.02
 BUDGET_SHARE = 0.8
@@ -38,11 +38,8 @@ MAX_EPOCHS = 2
 
 def training_mixture(docs: DataFrame) -> DataFrame:
     """``docs`` mixed by domain, language and source; the sources of a language weigh the same."""
-    domain = F.lit("web")
-    for name, sources in DOMAIN_SOURCES.items():
-        domain = F.when(F.col("source").isin(*sources), name).otherwise(domain)
     levels = [
-        mixing.Level(domain, DOMAIN_WEIGHTS),
+        mixing.Level(_domain(), DOMAIN_WEIGHTS),
         mixing.Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         mixing.Level("source"),
     ]
@@ -53,7 +50,8 @@ def training_mixture(docs: DataFrame) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading list of the training mixture: a row for each document and epoch."""
     mixture = training_mixture(_documents(spark, data_dir))
-    return mixture.select("doc_id", "lang", "source", "epoch", "draw", "n_tokens", "tokens_taken")
+    leaf = _domain().alias("domain"), "lang", "source"
+    return mixture.select("doc_id", *leaf, "epoch", "draw", "n_tokens", "tokens_taken")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +144,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_published(spark, data_dir, "documents")
 
 
+def _domain() -> Column:
+    listed = (F.when(F.col("source").isin(*names), key) for key, names in DOMAIN_SOURCES.items())
+    return F.coalesce(*listed, F.lit("web"))
+
+
 def _span_report(docs: DataFrame, findings: Column, kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the patterns' matches, and all spans as ``kind:start:end``."""
 

@@ -16,7 +16,8 @@ import numpy as np
 
 FEATURE_BITS = 18
 
-_log_sum = np.logaddexp.reduce
+# The log of a probability of zero. It is finite, so that it can be subtracted from itself.
+_IMPOSSIBLE = -1e9
 
 
 class Lattice(NamedTuple):
@@ -74,19 +75,20 @@ class SemiCrf:
         count, size, longest = sequence.max() + 1, (first + length).max(), length.max()
         outside, scores = len(self.transitions), self.scores(features)
         moves = np.pad(self.transitions, (0, 1))
-        segment = np.full((size, longest, count, outside + 1), -np.inf)
-        segment[:, 0, :, outside] = 0
-        segment[first, length - 1, sequence, :outside] = scores
+        # The segments by where they start and by where they end, and then by their length.
+        starting, ending = np.full((2, size + 1, longest, count, outside + 1), _IMPOSSIBLE)
+        for segments, place in ((starting, first), (ending, first + length)):
+            segments[:, 0, :, outside] = 0
+            segments[place, length - 1, sequence, :outside] = scores
 
-        ended, begun, ahead, behind = np.full((4, size + longest, count, outside + 1), -np.inf)
+        ended, begun, ahead, behind = np.full((4, size + longest, count, outside + 1), _IMPOSSIBLE)
         ended[0, :, outside] = behind[size] = 0
         for at in range(size):
-            begun[at] = _log_sum(ended[at, :, :, None] + moves, axis=1)
-            reached = ended[at + 1 : at + 1 + longest]
-            np.logaddexp(reached, begun[at] + segment[at], out=reached)
+            begun[at] = _log_sum(ended[at].T[:, :, None] + moves[:, None])
+            ended[at + 1] = _log_sum(begun[at::-1][:longest] + ending[at + 1, : at + 1])
         for at in reversed(range(size)):
-            ahead[at] = _log_sum(segment[at] + behind[at + 1 : at + 1 + longest], axis=0)
-            behind[at] = _log_sum(moves + ahead[at, :, None, :], axis=2)
+            ahead[at] = _log_sum(starting[at] + behind[at + 1 : at + 1 + longest])
+            behind[at] = _log_sum(ahead[at].T[:, :, None] + moves.T[:, None])
 
         total = behind[0, :, outside]
         around = begun[first, sequence] + behind[first + length, sequence] - total[sequence, None]
@@ -115,3 +117,9 @@ class SemiCrf:
             chosen.append(path[1:3])
             path = path[3]
         return chosen[::-1]
+
+
+def _log_sum(logs: np.ndarray) -> np.ndarray:
+    """The log of the sum, along the first axis, of the numbers whose ``logs`` are given."""
+    largest = logs.max(axis=0)
+    return largest + np.log(np.exp(np.maximum(logs - largest, -100)).sum(axis=0))

@@ -60,7 +60,7 @@ def test_licences_are_found_however_they_are_set(spark):
         (f"{prose(3)}. Released under the MIT licence. {prose(4)}", ["MIT"]),
         (f"{prose(5)}\n// SPDX-License-Identifier: GPL-2.0\n{prose(6)}", ["GPL-2.0"]),
         ("Licensed under the ISC License\nLicensed under CC BY-SA 4.0", ["CC-BY-SA-4.0", "ISC"]),
-        ("The driver's license was released under the counter, all rights aside.", []),
+        ("A fishing license was released under the counter, all rights aside.", []),
     ]
     found = find_licenses(texts(spark, enumerate(text for text, _ in cases)))
     assert_rows(found.select("doc_id", "licenses.license"), enumerate(names for _, names in cases))
