@@ -9,6 +9,7 @@ from meterlake.audits import (
     completeness,
     copies,
     distributions,
+    feed,
     listing,
     storage,
     vendors,
@@ -106,3 +107,18 @@ def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's ten longest silences, which point to rows that never arrived."""
     return vendors.longest_gaps(read_clean_trips(spark, data_dir))
+
+
+def silent_vendor_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a vendor reported nothing, with an estimate of the trips that are lost."""
+    return vendors.silent_days(read_clean_trips(spark, data_dir))
+
+
+def feed_vendor_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each vendor's records take, how often they are resent, and its wrong clocks."""
+    return feed.vendor_delays(read_table(spark, data_dir, "trip_feed"))
+
+
+def feed_lateness_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the feed's trips that would miss a window, for each allowed lateness."""
+    return feed.lateness_curve(read_table(spark, data_dir, "trip_feed"))

@@ -75,6 +75,30 @@ def longest_gaps(trips: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def silent_days(trips: DataFrame) -> DataFrame:
+    """The days between a vendor's first and last on which it has no trip, and how many are missing.
+
+    The estimate is the vendor's mean day times the ``demand_level``: the other vendors' trips on
+    that day against their own mean days. If nobody reported, it is the mean day.
+    """
+    days = trips.dropna(subset="vendorid").groupBy("vendorid", "pickup_date").count()
+    vendor = Window.partitionBy("vendorid")
+    context = {
+        "usual_trips": F.avg("count").over(vendor),
+        "resumed": F.lead("pickup_date").over(vendor.orderBy("pickup_date")),
+    }
+    days = checkpointed(days.withColumns(context))
+    level = (F.sum("count") / F.sum("usual_trips")).alias("demand_level")
+    between = F.explode(F.sequence(F.date_add("pickup_date", 1), F.date_sub("resumed", 1)))
+    return (
+        days.where(F.datediff("resumed", "pickup_date") > 1)
+        .select("vendorid", between.alias("pickup_date"), "usual_trips")
+        .join(days.groupBy("pickup_date").agg(level), "pickup_date", "left")
+        .select("vendorid", "pickup_date", "usual_trips", "demand_level")
+        .withColumn("missing_trips", F.col("usual_trips") * F.coalesce("demand_level", F.lit(1)))
+    )
+
+
 def _spans(shorter: DataFrame, period: str) -> DataFrame:
     """Each vendor's ``first`` and ``last`` pickup per ``period``."""
     ends = (F.min("first").alias("first"), F.max("last").alias("last"))

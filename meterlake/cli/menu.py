@@ -48,6 +48,7 @@ REPORTS = {
     "daily-trend": (periods.daily_trend, Input.SILVER),
     "zone-months": (zones.monthly_summary, Input.SILVER, Input.ZONES),
     "zone-growth": (zones.month_over_month, Input.SILVER),
+    "revenue-bridge": (zones.revenue_bridge, Input.SILVER),
     "zone-balance": (zones.hourly_balance, Input.SILVER),
     "zone-types": (zone_types.cluster_zones, Input.SILVER),
     "spikes": (zones.spikes, Input.SILVER),
@@ -72,6 +73,7 @@ REPORTS = {
     "unlisted-zones": (completeness.unlisted_zones, Input.SILVER, Input.ZONES),
     "vendor-scorecard": (vendors.scorecard, Input.SOURCE),
     "vendor-gaps": (vendors.longest_gaps, Input.SILVER),
+    "silent-days": (vendors.silent_days, Input.SILVER),
 }
 
 

@@ -48,24 +48,24 @@ DIMENSIONS = {
 }
 
 
-class Reference(NamedTuple):
-    """A fact's reference to a ``dimension``, by the SQL for a trip's ``member`` as a number."""
+class ForeignKey(NamedTuple):
+    """A fact's link to a ``dimension``, by the SQL for a trip's ``member`` as a number."""
 
     dimension: str
     member: str
 
 
-REFERENCES = {
-    "date_key": Reference("dim_date", "bigint(unix_date(pickup_date))"),
-    "vendor_key": Reference("dim_vendor", "vendorid"),
-    "payment_key": Reference("dim_payment", "bigint(payment_type)"),
-    "pickup_zone_key": Reference("dim_zone", "pulocationid"),
-    "dropoff_zone_key": Reference("dim_zone", "dolocationid"),
+FOREIGN_KEYS = {
+    "date_key": ForeignKey("dim_date", "bigint(unix_date(pickup_date))"),
+    "vendor_key": ForeignKey("dim_vendor", "vendorid"),
+    "payment_key": ForeignKey("dim_payment", "bigint(payment_type)"),
+    "pickup_zone_key": ForeignKey("dim_zone", "pulocationid"),
+    "dropoff_zone_key": ForeignKey("dim_zone", "dolocationid"),
 }
 
 _MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 _FACT_TYPES = {
-    **dict.fromkeys(("trip_key", *REFERENCES), "bigint"),
+    **dict.fromkeys(("trip_key", *FOREIGN_KEYS), "bigint"),
     **{name: SILVER_TYPES[name] for name in (PICKUP, DROPOFF, MINUTES, *_MEASURES, *PICKUP_MONTH)},
 }
 
@@ -81,19 +81,20 @@ def load_star(lake: Lake, zones: DataFrame, months: Sequence[Month]) -> None:
     """
     warehouse.ensure_tables(lake, {FACTS: _FACT_TYPES})
     trips = clean_trips(current_source(lake, months, {"payment_type": "int"}))
-    members = checkpointed(_referenced(trips, {key: ref.member for key, ref in REFERENCES.items()}))
+    ids = {key: link.member for key, link in FOREIGN_KEYS.items()}
+    members = checkpointed(_in_use(trips, ids))
     updates = [partial(_update_dimension, lake, name, members, zones) for name in DIMENSIONS]
     run_together(lake.spark, updates)
 
-    keys = {key: F.xxhash64(F.expr(reference.member)) for key, reference in REFERENCES.items()}
+    keys = {key: F.xxhash64(F.expr(member)) for key, member in ids.items()}
     numbered = trips.withColumn("number", F.monotonically_increasing_id())
     facts = numbered.withColumns({"trip_key": _trip_key(F.col("number")), **keys})
     warehouse.replace_months(lake, FACTS, facts, months)
-    if broken := broken_references(lake, months).take(5):
+    if broken := broken_keys(lake, months).take(5):
         raise ValueError(f"Keys of facts that don't find exactly one member: {broken}")
 
 
-def broken_references(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
+def broken_keys(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
     """Each ``dimension`` and key (``value``) in the facts that doesn't find exactly one member."""
     facts = warehouse.stored_table(lake, FACTS).read(months)
     members = union_all(
@@ -101,23 +102,23 @@ def broken_references(lake: Lake, months: Sequence[Month] | None = None) -> Data
         for name, (key, *_) in DIMENSIONS.items()
     )
     sound = members.groupBy("dimension", "value").count().where("count = 1")
-    used = _referenced(facts, {key: key for key in REFERENCES})
+    used = _in_use(facts, {key: key for key in FOREIGN_KEYS})
     return used.join(sound, ["dimension", "value"], "left_anti")
 
 
 def read_star(lake: Lake) -> DataFrame:
     """The facts, each with its members as structs: ``date``, ``pickup_zone`` and so on."""
     rows = warehouse.read_warehouse(lake, FACTS)
-    for key, reference in REFERENCES.items():
-        members = lake.spark.table(f"{lake.warehouse_schema}.{reference.dimension}")
+    for key, link in FOREIGN_KEYS.items():
+        members = lake.spark.table(f"{lake.warehouse_schema}.{link.dimension}")
         lookup = members.select(members.columns[0], F.struct("*"))
         rows = rows.join(lookup.toDF(key, key.removesuffix("_key")), key)
     return rows
 
 
-def _referenced(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """The distinct ``dimension`` and ``value`` among the given SQL for each reference."""
-    pairs = ", ".join(f"'{REFERENCES[key].dimension}', {value}" for key, value in values.items())
+def _in_use(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The distinct ``dimension`` and ``value`` among the given SQL for each foreign key."""
+    pairs = ", ".join(f"'{FOREIGN_KEYS[key].dimension}', {value}" for key, value in values.items())
     return rows.selectExpr(f"stack({len(values)}, {pairs}) AS (dimension, value)").distinct()
 
 

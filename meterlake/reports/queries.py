@@ -42,6 +42,11 @@ def zone_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.month_over_month(read_clean_trips(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into the effects of volume, zone mix and price."""
+    return zones.revenue_bridge(read_clean_trips(spark, data_dir))
+
+
 def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals against departures per zone, weekday and hour."""
     return zones.hourly_balance(read_clean_trips(spark, data_dir))

@@ -59,6 +59,41 @@ def month_over_month(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(trips: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from that of the calendar month before.
+
+    The three effects add up to the difference. ``volume_effect`` is what the change in trips would
+    have brought at the old mean total, ``mix_effect`` what their shift between pickup zones adds at
+    each zone's old mean, and ``price_effect`` the rest. A new zone's old mean is that of all zones.
+    """
+    trips_made, revenue = F.col("total_trips"), F.col("total_revenue")
+    zones = trips.groupBy(*_ZONE_MONTH).agg(*trips_and_revenue())
+    number = month_index(*PICKUP_MONTH)
+    zone_before = Window.partitionBy("pulocationid").orderBy(number).rangeBetween(-1, -1)
+    months = (
+        zones.withColumn("old_price", F.first(revenue / trips_made).over(zone_before))
+        .groupBy(*PICKUP_MONTH)
+        .agg(
+            F.sum(trips_made).alias("total_trips"),
+            F.sum(revenue).alias("total_revenue"),
+            F.sum(trips_made * F.zeroifnull("old_price")).alias("repriced"),
+            F.sum(F.when(F.isnull("old_price"), trips_made).otherwise(0)).alias("in_new_zones"),
+        )
+    )
+    month_before = Window.orderBy(number).rangeBetween(-1, -1)
+    previous = F.first(revenue).over(month_before)
+    old_mean = previous / F.first(trips_made).over(month_before)
+    at_old_prices = F.col("repriced") + F.col("in_new_zones") * old_mean
+    return months.select(
+        *PICKUP_MONTH,
+        previous.alias("previous_revenue"),
+        (trips_made * old_mean - previous).alias("volume_effect"),
+        (at_old_prices - trips_made * old_mean).alias("mix_effect"),
+        (revenue - at_old_prices).alias("price_effect"),
+        revenue,
+    ).dropna(subset="previous_revenue")
+
+
 def hourly_balance(trips: DataFrame) -> DataFrame:
     """Arrivals against departures per zone, weekday and hour: where cabs pile up or run short."""
 

@@ -27,8 +27,8 @@ from meterlake.sources.tables import small_table
 from meterlake.streaming.sinks import StreamJob, add_totals
 
 ALLOWED_LATENESS = timedelta(hours=2)
+SLIDE_MICROS = HOUR_MICROS // 2
 
-_SLIDE_MICROS = HOUR_MICROS // 2
 _WINDOW_TYPES = {"window_start": "timestamp", "window_end": "timestamp", "pulocationid": "bigint"}
 _TOTAL_TYPES = {"total_trips": "bigint", "total_revenue": "double"}
 _FEED_TYPES = {**RAW_TYPES, **dict.fromkeys(FEED_TIMES, "timestamp")}
@@ -184,8 +184,8 @@ def _dated(rows: DataFrame, time: str, table: PartitionedTable) -> DataFrame:
 
 
 def _window_starts() -> Column:
-    latest = floor_to(F.unix_micros(PICKUP), _SLIDE_MICROS)
-    return F.array(F.timestamp_micros(latest - _SLIDE_MICROS), F.timestamp_micros(latest))
+    latest = floor_to(F.unix_micros(PICKUP), SLIDE_MICROS)
+    return F.array(F.timestamp_micros(latest - SLIDE_MICROS), F.timestamp_micros(latest))
 
 
 def _end(start: Column) -> Column:

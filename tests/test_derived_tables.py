@@ -60,8 +60,8 @@ def test_a_star_load_keeps_other_months_and_notices_a_broken_dimension(spark, la
     before = star.read_star(lake).collect()
     star.load_star(lake, zones, [FEBRUARY])
     assert star.read_star(lake).where("pickup_month = 1").collect() == before
-    assert star.broken_references(lake).isEmpty()
+    assert star.broken_keys(lake).isEmpty()
 
     vendors = f"{lake.warehouse_schema}.dim_vendor"
     spark.table(vendors).where("vendorid = 1").write.insertInto(vendors)
-    assert_rows(star.broken_references(lake), [("dim_vendor", before[0].vendor_key)])
+    assert_rows(star.broken_keys(lake), [("dim_vendor", before[0].vendor_key)])
