@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 from meterlake.llm.batches import text_function, word_blocks
 from meterlake.llm.columns import document_key, spare_name
 from meterlake.llm.components import connected_components
+from meterlake.operators.matching import broadcast_if_few
 from meterlake.sources.scratch import written
 
 BITS = 64
@@ -97,21 +98,29 @@ def fingerprint_links(
         raise ValueError(f"The radius must be between 0 and {BITS}")
     parts = parts or _cheapest_parts(fingerprints.count(), radius)
     cell, places = _cell(F.col("fingerprint"), parts)
-    tiles = _tiles(fingerprints.select("fingerprint", cell.alias("cell")), tile_size)
+    placed = fingerprints.select("fingerprint", cell.alias("cell"))
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    sizes = written(sizes, "cells")
+    tiles = (
+        placed.join(sizes, "cell")
+        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
+        .repartition("cell", "tile")
+        .groupBy("cell", "tile")
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+    )
 
-    steps = {0}
-    for _ in range(radius):
-        steps |= {step + sign * place for step in steps for place in places for sign in (1, -1)}
-    onward = F.explode(F.lit(sorted(step for step in steps if step >= 0)))
-    sent = tiles.withColumn("step", onward).select(
-        (F.col("cell") + F.col("step")).alias("cell"),
-        "step",
-        F.col("tile").alias("sent_tile"),
-        F.col("fingerprints").alias("sent"),
+    # Each tile is sent to the later tiles of its own cell and to all those of later cells nearby.
+    # They meet by tile, not by cell, so even a crowded cell is spread over many tasks.
+    first = F.when(F.col("step") == 0, F.col("tile")).otherwise(0)
+    sent = (
+        tiles.withColumn("step", F.explode(F.lit(_steps(places, radius))))
+        .withColumn("cell", F.col("cell") + F.col("step"))
+        .join(broadcast_if_few(sizes, sizes.count()), "cell")
+        .withColumn("tile", F.explode(F.sequence(first, F.col("tiles") - 1)))
+        .select("cell", "tile", F.col("fingerprints").alias("sent"))
     )
-    pairs = sent.join(tiles, "cell").where("step > 0 OR sent_tile <= tile")
-    compare = partial(_compare_tiles, radius=radius)
-    return pairs.select("sent", "fingerprints").mapInArrow(compare, "a long, b long")
+    pairs = sent.join(tiles, ["cell", "tile"]).select("sent", "fingerprints")
+    return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "a long, b long")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -176,16 +185,12 @@ def _cell(value: Column, parts: int) -> tuple[Column, list[int]]:
     return cell, places[:-1]
 
 
-def _tiles(fingerprints: DataFrame, tile_size: int) -> DataFrame:
-    """Deal each cell into as many tiles as it needs to hold about ``tile_size`` in each."""
-    sizes = fingerprints.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    return (
-        fingerprints.join(written(sizes, "cells"), "cell")
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-        .repartition("cell", "tile")
-        .groupBy("cell", "tile")
-        .agg(F.collect_list("fingerprint").alias("fingerprints"))
-    )
+def _steps(places: list[int], radius: int) -> list[int]:
+    """From a cell to itself and to the later ones whose counts differ by ``radius`` at most."""
+    steps = {0}
+    for _ in range(radius):
+        steps |= {step + sign * place for step in steps for place in places for sign in (1, -1)}
+    return sorted(step for step in steps if step >= 0)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
