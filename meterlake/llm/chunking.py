@@ -113,8 +113,10 @@ def content_chunks(
 
 def cut_points(text: bytes, reach: int) -> np.ndarray:
     """The offsets at which the chunks of ``text`` begin, followed by its length."""
-    cuts = [[0] if text else np.empty(0, int)]
-    for start in range(0, len(text) - reach if len(text) > 2 * reach else 0, BLOCK_SIZE):
+    if len(text) <= 2 * reach:
+        return np.unique([0, len(text)])
+    cuts = [[0]]
+    for start in range(0, len(text) - reach, BLOCK_SIZE):
         first = max(0, start - reach - _GEAR_WINDOW)
         found = first + _local_minima(text[first : start + BLOCK_SIZE + reach], reach)
         cuts.append(found[found >= start])

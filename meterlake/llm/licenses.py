@@ -43,15 +43,16 @@ def find_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"The templates have over {MAX_TEMPLATE_CHARACTERS} characters")
+    _check_size(sum(len(text or "") for _, text in templates))
     catalogue, cues = _catalogue(docs.sparkSession, templates, threshold)
 
     text = F.col(text_col).cast("string")
     parts = F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _BREAKS)))
-    bigram_sets = F.transform(parts, lambda part: F.array_distinct(bigrams(part)))
-    hopeful = F.filter(bigram_sets, lambda own: F.arrays_overlap(own, cues))
-    closest = F.transform(hopeful, lambda own: _closest(own, catalogue))
+
+    def best_match(own: Column) -> Column:
+        return F.when(F.arrays_overlap(own, cues), _closest(own, catalogue))
+
+    closest = F.transform(parts, lambda part: let(F.array_distinct(bigrams(part)), best_match))
     matches = F.filter(closest, lambda match: match["dice"] >= threshold - _SLACK)
     found = F.when(F.arrays_overlap(bigrams(text), cues), _each_license_once(matches))
 
@@ -60,6 +61,14 @@ def find_licenses(
     return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The ``NAME.txt`` files in ``folder``, such as those of the SPDX list, as templates."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+    _check_size(files.agg(F.sum("length")).first()[0] or 0)
+    name = F.regexp_extract("path", r"([^/]+)\.txt$", 1)
+    return sorted(map(tuple, files.select(name, F.col("content").cast("string")).collect()))
+
+
 def bigrams(text: Column) -> Column:
     """The pairs of neighbouring words, without regard to case, punctuation or British spelling."""
     text = F.lower(text)
@@ -73,6 +82,11 @@ def bigrams(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(r"\p{L}++|\p{N}++"), 0), pairs)
 
 
+def _check_size(characters: int) -> None:
+    if characters > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The templates have over {MAX_TEMPLATE_CHARACTERS} characters")
+
+
 def _catalogue(
     spark: SparkSession, templates: Sequence[tuple[str, str]], threshold: float
 ) -> tuple[Column, Column]:

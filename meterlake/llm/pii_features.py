@@ -23,10 +23,15 @@ _SPELLED_ANCHORS = ("dot", "(at)", "[at]")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _HEX_GROUP = re.compile(r"[0-9a-f]{1,4}")
 
-_CLASSES = ("number", "word", "mixed", "other", "at", "dot", *"@.-:([+/,_")
-_BIT = {name: 1 << place for place, name in enumerate(_CLASSES)}
-# Beside the classes of its tokens, a segment records whether it spans a gap as wide as a table's.
-_WIDE_GAP = 1 << len(_CLASSES)
+# Each class of tokens is one bit. The marks are tokens that make a class of their own.
+_MARKS = ("at", "dot", *"@.-:([+/,_")
+_CLASSES = ("number", "word", "mixed", "other", *_MARKS)
+
+# ``word`` and ``shape`` are hashes. A token's part of a check sum depends on whether an even or an
+# odd number of digits follow it.
+_FIELDS = "line start end word shape class digits even_luhn odd_luhn is_alnum"
+_TOKEN_TYPE = np.dtype([(name, "i8") for name in _FIELDS.split()])
+
 _MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 _DOUBLED = str.maketrans("0123456789", "0246813579")
 
@@ -52,12 +57,12 @@ def token_blocks(lines: Sequence[str], size: int | None = 1 << 15) -> Iterator[T
         for number, line in enumerate(lines)
         for match in _TOKEN.finditer(line)
     )
-    block, skipped, own_from = np.fromiter(islice(rows, size), "10i8"), 0, 0
-    while len(following := np.fromiter(islice(rows, size), "10i8")):
+    block, skipped, own_from = np.fromiter(islice(rows, size), _TOKEN_TYPE), 0, 0
+    while len(following := np.fromiter(islice(rows, size), _TOKEN_TYPE)):
         ahead = following[: MAX_ENTITY_TOKENS + _CONTEXT_TOKENS]
-        yield Tokens(np.vstack([block, ahead]), skipped, range(own_from, len(block)))
+        yield Tokens(np.concatenate([block, ahead]), skipped, range(own_from, len(block)))
         skipped, own_from = skipped + len(block) - _CONTEXT_TOKENS, _CONTEXT_TOKENS
-        block = np.vstack([block[-_CONTEXT_TOKENS:], following])
+        block = np.concatenate([block[-_CONTEXT_TOKENS:], following])
     yield Tokens(block, skipped, range(own_from, len(block)))
 
 
@@ -68,95 +73,89 @@ class Tokens:
     """
 
     def __init__(self, rows: np.ndarray, skipped: int, own: range):
-        self.skipped, self._own, columns = skipped, own, rows.T.copy()
-        self.line, self.start, self.end, self._word, self._shape, self._class = columns[:6]
-        self._digits, self._luhn, self._shifted_luhn, self._is_word = columns[6:]
-        self._gap = self.start - self._beside(self.end, -1)
-        self._glued = self._gap == 0
+        self.skipped, self._own = skipped, own
+        self._of = {name: rows[name].copy() for name in _TOKEN_TYPE.names}
+        self.line, self.start, self.end = self._of["line"], self._of["start"], self._of["end"]
+        # What lies before a token: nothing (0), a space (1), or a gap as wide as in a table (2).
+        self._gap = (self.start - self._beside(self.end, -1)).clip(max=2)
+        self._before, self._after = self._surroundings(-1), self._surroundings(1)
 
     def candidates(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
         """For each length: the first tokens of the candidates that have it, and their features.
 
-        Each summary of a segment is extended from that of the segment one token shorter.
+        A candidate holds an anchor. It ends with a word or number, and begins with one, a plus sign
+        or a bracket.
         """
-        bracketed = self._beside(self._class, -1, 0) & (_BIT["("] | _BIT["["]) > 0
-        anchors = (self._digits > 0) | (self._class & (_BIT["@"] | _BIT["dot"]) > 0)
-        anchors |= (self._class == _BIT["at"]) & bracketed
-        plain = self._class & (_BIT["number"] | _BIT["word"] | _BIT["mixed"]) > 0
-        outline_step = np.where(plain, 1, self._word) * 2 + self._glued
-        before, after = self._context(-1), self._context(1)
-
-        first = np.arange(self._own.start, self._own.stop)
+        classes, is_alnum = self._of["class"], self._of["is_alnum"] > 0
+        bracketed_at = _has(classes, "at") & _has(self._beside(classes, -1, 0), "(", "[")
+        anchors = (self._of["digits"] > 0) | _has(classes, "@", "dot") | bracketed_at
         anchors_before = np.append(0, anchors.cumsum())
-        near = anchors_before.take(first + MAX_ENTITY_TOKENS, mode="clip") > anchors_before[first]
-        first = first[near & (self._is_word | self._class & (_BIT["+"] | _BIT["("]) > 0)[first]]
-        summaries = np.zeros((8, len(first)), "i8")
+
+        starts = np.arange(self._own.start, self._own.stop)
+        starts = starts[(is_alnum | _has(classes, "+", "("))[starts]]
+        line_ends = np.searchsorted(self.line, self.line[starts], side="right")
         for length in range(1, MAX_ENTITY_TOKENS + 1):
-            fits = self._beside(self.line, length - 1)[first] == self.line[first]
-            first, summaries = first[fits], summaries[:, fits]
-            shape, outline, classes, gaps, digits, luhn, shifted_luhn, anchored = summaries
-            last = first + length - 1
-            gap = self._gap[last].clip(max=2) * (length > 1)
-            shape[:] = (shape + self._shape[last] * 3 + gap) * _MULTIPLIER
-            outline[:] = (outline + (outline_step[last] | (length == 1))) * _MULTIPLIER
-            classes |= self._class[last] | (gap > 1) * _WIDE_GAP
-            gaps += gap > 0
-            digits += self._digits[last]
-            sums = np.where(self._digits[last] % 2, [shifted_luhn, luhn], [luhn, shifted_luhn])
-            luhn[:], shifted_luhn[:] = sums + [self._luhn[last], self._shifted_luhn[last]]
-            anchored |= anchors[last]
-
-            chosen = np.flatnonzero(anchored & self._is_word[last])
-            head, tail = first[chosen], last[chosen]
-            features = self._features(head, tail, summaries[:, chosen], before, after)
-            yield head, length, features
-
-    def _features(self, head, tail, summaries, before, after) -> np.ndarray:
-        shape, outline, classes, gaps, digits, luhn, _, _ = summaries
-        lettered = classes & (_BIT["word"] | _BIT["mixed"] | _BIT["at"] | _BIT["dot"]) > 0
-        card_like = (luhn % 10 == 0) & (digits >= 13) & (digits <= 19) & ~lettered
-        size = np.where(lettered, -1, digits.clip(max=20))
-        templates = (
-            (lettered,),
-            (shape,),
-            (shape, card_like),
-            (outline,),
-            (classes,),
-            (classes & (_WIDE_GAP | _BIT[","] | _BIT["other"]) > 0,),
-            (classes & (_BIT["@"] | _BIT["at"] | _BIT["dot"] | _BIT[":"]), lettered),
-            (size // 7,),
-            (classes, gaps.clip(max=8)),
-            (classes, tail - head),
-            (size,),
-            (size, classes),
-            (size >= 13, card_like),
-            (size, card_like),
-            (self._shape[head], lettered),
-            (self._shape[tail], lettered),
-            (np.where(self._digits[tail], 0, self._word[tail]),),
-            (before[0][head],),
-            (after[0][tail],),
-            (before[0][head], classes),
-            (after[0][tail], classes),
-            (before[1][head], lettered),
-            (before[2][head], lettered),
-            (after[1][tail], lettered),
+            first = starts[starts + length <= line_ends]
+            anchored = anchors_before[first + length] > anchors_before[first]
+            first = first[anchored & is_alnum[first + length - 1]]
+            yield first, length, self._features(first + np.arange(length)[:, None])
+
+    def _features(self, spans: np.ndarray) -> np.ndarray:
+        """A row of feature numbers for each candidate, whose tokens are a column of ``spans``."""
+        head, tail, gaps = spans[0], spans[-1], self._gap[spans[1:]]
+        words, shapes, classes, digits = (
+            self._of[name][spans] for name in ("word", "shape", "class", "digits")
         )
-        features = np.empty((len(templates), len(head)), "i8")
-        for number, (hashes, values) in enumerate(zip(features, templates)):
-            hashes[:] = crc32(bytes([number]))
-            for value in values:
-                hashes[:] = ((hashes ^ (hashes >> 29)) + value) * _MULTIPLIER
-        return (features.view("u8") >> (64 - FEATURE_BITS)).astype("i4").T
-
-    def _context(self, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shape = _hashed(*shapes, *gaps)
+        outline = _hashed(*np.where(_has(classes, "other", *_MARKS), words, 0), *(gaps > 0))
+        present, is_wide = np.bitwise_or.reduce(classes), (gaps > 1).any(axis=0)
+        makeup = present * 2 + is_wide
+
+        lettered = _has(present, "word", "mixed", "at", "dot")
+        size = np.where(lettered, -1, digits.sum(axis=0).clip(max=20))
+        following = digits.sum(axis=0) - digits.cumsum(axis=0)
+        luhn = np.where(following % 2, self._of["odd_luhn"][spans], self._of["even_luhn"][spans])
+        card_like = (luhn.sum(axis=0) % 10 == 0) & (size >= 13) & (size <= 19)
+
+        look_before, word_before, second_before = self._before[:, head]
+        look_after, word_after, _ = self._after[:, tail]
+        templates = {
+            "letters": (lettered,),
+            "shape": (shape,),
+            "shape and check sum": (shape, card_like),
+            "punctuation": (outline,),
+            "classes": (makeup,),
+            "like a list": (is_wide | _has(present, ",", "other"),),
+            "address marks": (lettered, *(_has(present, mark) for mark in ("@", "at", "dot", ":"))),
+            "classes and spaces": (makeup, (gaps > 0).sum(axis=0).clip(max=8)),
+            "classes and length": (makeup, tail - head),
+            "rough digits": (size // 7,),
+            "digits": (size,),
+            "digits and classes": (size, makeup),
+            "check sum": (size >= 13, card_like),
+            "digits and check sum": (size, card_like),
+            "first shape": (shapes[0], lettered),
+            "last shape": (shapes[-1], lettered),
+            "last word": (np.where(digits[-1], 0, words[-1]),),
+            "before": (look_before,),
+            "after": (look_after,),
+            "before and classes": (look_before, makeup),
+            "after and classes": (look_after, makeup),
+            "word before": (word_before, lettered),
+            "second word before": (second_before, lettered),
+            "word after": (word_after, lettered),
+        }
+        hashes = [_hashed(*values, seed=crc32(name.encode())) for name, values in templates.items()]
+        return (np.array(hashes).view("u8") >> (64 - FEATURE_BITS)).astype("i4").T
+
+    def _surroundings(self, side: int) -> np.ndarray:
         """On one ``side`` of each token: how the next two look, and the nearest two words."""
-        touches = self._glued if side < 0 else self._beside(self._glued, 1, False)
-        further = self._beside(touches, side, False) * self._beside(self._class, 2 * side)
-        look = (self._beside(self._class, side) << 20) + (further << 1) + touches
-        words = [self._beside(self._word, distance * side) for distance in (1, 2, 3)]
-        at_once = self._beside(self._is_word, side, 1) > 0
-        return look, np.where(at_once, *words[:2]), np.where(at_once, *words[1:])
+        touches = (self._gap if side < 0 else self._beside(self._gap, 1)) == 0
+        near, far = (self._beside(self._of["class"], distance * side) for distance in (1, 2))
+        look = _hashed(touches, near, far * self._beside(touches, side, False))
+        words = [self._beside(self._of["word"], distance * side) for distance in (1, 2, 3)]
+        at_once = self._beside(self._of["is_alnum"], side, True)
+        return np.array([look, np.where(at_once, *words[:2]), np.where(at_once, *words[1:])])
 
     def _beside(self, values: np.ndarray, offset: int, missing: int = -1) -> np.ndarray:
         """The value of the token ``offset`` places on, or ``missing`` beyond the line."""
@@ -165,18 +164,35 @@ class Tokens:
         return np.where((near == places) & (self.line[near] == self.line), values[near], missing)
 
 
+def _bits(*names: str) -> int:
+    return sum(1 << _CLASSES.index(name) for name in names)
+
+
+def _has(classes: np.ndarray, *names: str) -> np.ndarray:
+    return (classes & _bits(*names)) > 0
+
+
+def _hashed(*columns: np.ndarray, seed: int = 1) -> np.ndarray:
+    hashes = seed
+    for column in columns:
+        hashes = ((hashes ^ (hashes >> 29)) + column) * _MULTIPLIER
+    return hashes
+
+
 @lru_cache(maxsize=1 << 15)
 def _describe(token: str) -> tuple[int, ...]:
+    """A token's fields from ``word`` on."""
     word, digits = token.lower(), re.sub(r"[^0-9]", "", token)
-    if word in _CLASSES[4:]:
+    if word in _MARKS:
         kind = shape = word
     elif digits == token:
-        kind, shape = "number", f"{min(len(token), 20)} {len(token) == 3 and token > '255'}"
+        beyond_a_byte = len(token) == 3 and token > "255"
+        kind, shape = "number", f"{min(len(token), 20)} digits {beyond_a_byte}"
     elif token.isalnum():
         kind = "mixed" if digits else "word"
         shape = "hex" if _HEX_GROUP.fullmatch(word) else kind
     else:
         kind, shape = {")": "(", "]": "["}.get(token, "other"), token
-    sums = luhn_sum(digits), luhn_sum(digits + "0")
     hashes = crc32(word.encode()), crc32(shape.encode())
-    return *hashes, _BIT[kind], len(digits), *sums, word.isalnum()
+    sums = luhn_sum(digits), luhn_sum(digits + "0")
+    return *hashes, _bits(kind), len(digits), *sums, token.isalnum()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import queries
 from meterlake.llm.license_templates import TEMPLATES
-from meterlake.llm.licenses import find_licenses
+from meterlake.llm.licenses import find_licenses, read_templates
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -84,6 +84,12 @@ def test_odd_rows(spark):
     assert has_clashing_columns(found)
 
 
+def test_templates_can_come_from_a_folder(spark, tmp_path):
+    (tmp_path / "House-1.0.txt").write_text(prose("house rules"))
+    docs = texts(spark, [(1, f"Terms: {prose('house rules')}")])
+    assert find_licenses(docs, read_templates(spark, str(tmp_path))).first().license == "House-1.0"
+
+
 def test_ties_and_empty_inputs(spark):
     docs, twins = texts(spark, [(1, "free to use")]), [("b", "Free to use"), ("a", "free, to use")]
     assert find_licenses(docs, [*twins, ("c", "free"), ("d", None)]).first().license == "a"
