@@ -19,8 +19,9 @@ from pyspark.sql.types import IntegralType
 from meterlake.sources.scratch import written
 
 # A task holds one block of the index and one of the queries, of about this many components each.
+# Each side is shuffled once for every block of the other, which is least if they are of like size.
 INDEX_BLOCK_VALUES = 1 << 20
-QUERY_BLOCK_VALUES = 1 << 16
+QUERY_BLOCK_VALUES = 1 << 19
 
 _QUERIES_AT_ONCE = 64
 # Bounds are widened by this share of the greatest possible score, which covers their rounding.
@@ -47,7 +48,7 @@ def is_usable(vector: Column) -> Column:
 def build_index(
     vectors: DataFrame, bits: int = 5, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> VectorIndex:
-    """Approximate every usable vector with ``bits`` per dimension.
+    """Approximate every usable vector with ``bits`` per dimension, and store the result.
 
     The inner cells divide three standard deviations around each dimension's mean evenly, and the
     outer two reach its extremes. Shorter vectors count as padded with zeros, and repeated rows
@@ -55,7 +56,7 @@ def build_index(
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell number takes 1 to 8 bits")
-    rows = written(_usable(vectors, id_col, vector_col), "vectors")
+    rows = _usable(vectors, id_col, vector_col)
     marks = _marks(rows, 1 << bits)
 
     def cells_of(vector: pa.Array) -> pa.Array:
@@ -64,7 +65,8 @@ def build_index(
             cells[:, dimension] = np.searchsorted(marks[dimension, 1:-1], values)
         return pa.array(map(bytes, cells), pa.binary())
 
-    return VectorIndex(rows.withColumn("cells", F.arrow_udf(cells_of, "binary")("vector")), marks)
+    approximated = rows.distinct().withColumn("cells", F.arrow_udf(cells_of, "binary")("vector"))
+    return VectorIndex(written(approximated, "vector-index"), marks)
 
 
 def top_k(
@@ -79,14 +81,14 @@ def top_k(
     """Each query's ``k`` highest scores, or all: ``query_id``, ``rank``, the id and ``score``.
 
     Ties go to the smaller id, and null ids come last. Integer vectors give exact long scores, which
-    must fit a long; others give doubles. Queries that aren't usable get no rows, repeated ones count
-    once, and different ones that share an id are each ranked on their own. Further columns are
-    ignored. Either side may be empty or of any size, as every block of the queries meets every
+    must fit a long; others give doubles. Queries that aren't usable get no rows, repeated ones
+    count once, and different ones that share an id are each ranked on their own. Further columns
+    are ignored. Either side may be empty or of any size, as every block of the queries meets every
     block of the index in a task of its own.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = written(_usable(queries, id_col, vector_col), "queries")
+    queries = written(_usable(queries, id_col, vector_col).distinct(), "queries")
     marks = index.marks
     index_blocks, query_blocks = (
         max(1, math.ceil(rows.count() * len(marks) / values))
@@ -98,7 +100,8 @@ def top_k(
     asked = asked.withColumn("query_hash", F.xxhash64("vector"))
 
     id_types = [dict(rows.dtypes)["id"] for rows in (queries, index.rows)]
-    integers = all(dict(rows.dtypes)["vector"] == "array<bigint>" for rows in (queries, index.rows))
+    elements = [rows.schema["vector"].dataType.elementType for rows in (queries, index.rows)]
+    integers = all(isinstance(element, IntegralType) for element in elements)
     schema = (
         f"query_id {id_types[0]}, query_hash long, id {id_types[1]}, "
         f"score {'long' if integers else 'double'}"
@@ -111,9 +114,8 @@ def top_k(
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(
         F.desc("score"), F.asc_nulls_last("id")
     )
-    return found.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), F.col("id").alias(id_col), "score"
-    ).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def best_rows(
@@ -139,9 +141,7 @@ def best_rows(
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    integers = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
-    widened = F.col("vector").cast("array<long>" if integers else "array<double>")
-    return rows.where(is_usable(F.col("vector"))).withColumn("vector", widened).distinct()
+    return rows.where(is_usable(F.col("vector")))
 
 
 def _marks(rows: DataFrame, cells: int) -> np.ndarray:
@@ -167,8 +167,9 @@ def _dealt(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """``vectors`` as the rows of a matrix, padded with zeros or cut to ``width``."""
-    values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
+    """``vectors`` as the rows of a 64-bit matrix, padded with zeros or cut to ``width``."""
+    wide = pa.int64() if pa.types.is_integer(vectors.type.value_type) else pa.float64()
+    values, lengths = vectors.flatten().cast(wide).to_numpy(), vectors.value_lengths().to_numpy()
     filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
     matrix = np.zeros(filled.shape, values.dtype)
     matrix[filled] = values
