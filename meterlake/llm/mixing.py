@@ -128,8 +128,7 @@ def leaf_budgets(
     weights = [level.weight_of(node) for level, node in zip(levels, nodes)]
     usable = supply.where(F.array_min(F.array(*weights)) > 0)
 
-    root = F.array().cast("array<string>")
-    budgets = supply.sparkSession.range(1).select(root, F.lit(budget))
+    budgets = None
     for depth, level in enumerate(levels):
         children = (
             usable.groupBy(nodes[depth].alias("node"))
@@ -137,7 +136,10 @@ def leaf_budgets(
             .withColumn("parent", F.slice("node", 1, depth))
             .withColumn("weight", level.weight_of(F.col("node")))
         )
-        budgets = _divided(children.join(budgets.toDF("parent", "shared"), "parent"))
+        if budgets is None:
+            budgets = _divided(children.withColumn("shared", F.lit(budget)))
+        else:
+            budgets = _divided(children.join(budgets.toDF("parent", "shared"), "parent"))
     return supply.join(budgets.toDF("path", "budget"), "path", "left").fillna(0, ["budget"])
 
 
