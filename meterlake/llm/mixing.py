@@ -56,11 +56,6 @@ class Level:
         return F.coalesce(*found, F.lit(units(self.default))).cast(_EXACT)
 
 
-def word_count(text: Column | str) -> Column:
-    """Runs of characters other than ASCII white space: a token count that needs no tokenizer."""
-    return F.regexp_count(text, F.lit(r"\S+"))
-
-
 def mix(
     docs: DataFrame,
     levels: Sequence[Level],

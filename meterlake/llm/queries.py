@@ -20,6 +20,7 @@ from meterlake.llm import (
     vector_search,
     warc,
 )
+from meterlake.llm.tokens import word_count
 from meterlake.sources.scratch import new_folder
 from meterlake.sources.tables import read_as_published
 
@@ -43,7 +44,7 @@ def training_mixture(docs: DataFrame) -> DataFrame:
         mixing.Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT),
         mixing.Level("source"),
     ]
-    tokens = mixing.word_count("text")
+    tokens = word_count("text")
     return mixing.mix(docs, levels, tokens, budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS)
 
 

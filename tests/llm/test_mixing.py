@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import queries
-from meterlake.llm.mixing import Level, leaf_budgets, mix, word_count
+from meterlake.llm.mixing import Level, leaf_budgets, mix
+from meterlake.llm.tokens import word_count
 from meterlake.sources.tables import small_table
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, has_clashing_columns, with_clashing_columns
