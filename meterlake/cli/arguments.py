@@ -28,7 +28,13 @@ _EPILOG = (
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command in ``argv`` and return its exit status."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
+    if options.command is commands.stream:
+        if options.schema and len(options.schema) != len(options.inbox):
+            parser.error("give a --schema for every --inbox, or for none")
+        if options.name == "closed-windows" and options.max_batch_bytes:
+            parser.error("--max-batch-bytes could split a delivery, and so close its windows early")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     try:

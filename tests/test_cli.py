@@ -94,6 +94,8 @@ def test_missing_input_and_bad_parameters_are_refused(site, capsys):
     assert site.run("check", "2024-02") == REFUSED
     with pytest.raises(SystemExit, match=str(REFUSED)):
         site.run("run-month", "2024-13", *site.feed)
+    with pytest.raises(SystemExit, match=str(REFUSED)):
+        site.run("stream", "closed-windows", "--inbox=feed", "--max-batch-bytes=1000")
     assert not (site.folder / "lake").exists()
 
 
