@@ -2,50 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.scratch import checkpointed, written
+from meterlake.sources.scratch import written
+
+# How far a node looks for its leader. With one hop, even a star would only be halved by a pass.
+_HOPS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the ``links`` (``a``, ``b``) between two nodes.
 
-    A component is named by one of its nodes. In each round every node merges into the neighbour
-    that a new hash ranks first, which about halves even a chain, so the rounds are logarithmic in
-    number and ever smaller. A hub costs no task more than any other node: its minimum is taken
+    A component is named by one of its nodes. In each pass every node merges into the one nearby
+    that a new hash ranks first. That cuts even a chain to a quarter, so the passes are logarithmic
+    in number and ever smaller. A hub costs no task more than any other node: its minimum is taken
     before the shuffle, and adaptive execution splits its side of the joins.
     """
-    rounds: list[DataFrame] = []
+    merges: list[DataFrame] = []
     links = _distinct(links)
     while not links.isEmpty():
-        leaders = written(_leaders(links, seed=len(rounds)), "leaders")
-        rounds.append(leaders)
+        leaders = _leaders(links, seed=len(merges))
+        merges.append(leaders)
         links = _distinct(_renamed(_renamed(links, "a", leaders), "b", leaders))
 
-    components = links.select(F.col("a").alias("node"), F.col("b").alias("leader"))
-    for leaders in reversed(rounds):
+    components = links.toDF("node", "leader")
+    for leaders in reversed(merges):
         components = _renamed(leaders, "leader", components)
     return components.select("node", F.col("leader").alias("component"))
 
 
 def _distinct(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where(F.col("a") != F.col("b")).distinct())
+    return written(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the first in rank among itself and its neighbours."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    first = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("leader"))
-        .groupBy("node")
-        .agg(F.min_by("leader", rank("leader")).alias("leader"))
-    )
+    """Each node with the first in rank among itself and the nodes within ``_HOPS`` of it."""
+    first = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    reaches = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    leaders = written(reaches.toDF("node", "leader").groupBy("node").agg(first), "leaders")
+    for _ in range(_HOPS - 1):
+        offers = reaches.join(leaders.toDF("neighbour", "leader"), "neighbour")
+        leaders = written(offers.groupBy("node").agg(first), "leaders")
+    return leaders
 
 
 def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
