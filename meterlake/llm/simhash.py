@@ -32,7 +32,7 @@ TILE_SIZE = 1024
 
 _MOST_PARTS = 16
 # Shuffling a fingerprint to another tile costs about as much as this many comparisons.
-_SHUFFLE_COST = 500
+_SHUFFLE_COST = 1000
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
