@@ -68,10 +68,10 @@ def mix(
 ) -> DataFrame:
     """The rows of ``docs`` that make up the mixture, once for each epoch in which they are read.
 
-    The mixture has ``budget`` tokens, or else ``budget_share`` times those of ``docs``; it has fewer
-    only if ``max_epochs`` readings of everything don't reach that. These columns are added, or
-    replaced: ``epoch`` (from 0), ``n_tokens``, ``tokens_taken`` and ``draw``, the row's place in its
-    epoch's order. ``tokens_taken`` is below ``n_tokens`` only for the document at which a leaf
+    The mixture has ``budget`` tokens, or else ``budget_share`` times those of ``docs``; it has
+    fewer only if ``max_epochs`` readings of everything don't reach that. These columns are added,
+    or replaced: ``epoch`` (from 0), ``n_tokens``, ``tokens_taken`` and ``draw``, the row's place in
+    its epoch's order. ``tokens_taken`` is below ``n_tokens`` only for the document at which a leaf
     stops; texts are left whole.
 
     A null name is a node like any other. Rows whose ``tokens`` are null or not positive are left
@@ -82,12 +82,11 @@ def mix(
     size = tokens.cast("long")
     sizes = docs.select(path.alias("path"), F.col(id_col).alias("id"), size.alias("tokens"))
     sizes = written(sizes, "token-counts").where(F.col("tokens") > 0)
-    supply = sizes.groupBy("path").agg(F.sum("tokens").alias("available"), F.count("*").alias("rows"))
-    supply = written(supply, "supply")
+    stock = F.sum("tokens").alias("available"), F.count("*").alias("rows")
+    supply = written(sizes.groupBy("path").agg(*stock), "supply")
+    leaves, available = supply.agg(F.count("*"), F.sum("available")).first()
     if budget is None:
-        budget = int(budget_share * (supply.agg(F.sum("available")).first()[0] or 0))
-
-    leaves = supply.count()
+        budget = int(budget_share * (available or 0))
     budgets = written(leaf_budgets(supply, levels, budget, max_epochs), "budgets")
     stops = written(_stops(sizes, budgets, leaves, seed), "stops")
 
@@ -105,7 +104,7 @@ def mix(
     return (
         with_value(docs, count, size)
         .where(F.col(count) > 0)
-        .join(stops, path == stop["path"])
+        .join(stops, path == stop["leaf"])
         .withColumn(epoch, F.explode(F.sequence(F.lit(0), stop["epoch"])))
         .where(whole | (draw == stop["draw"]))
         .withColumns(added)
@@ -116,7 +115,7 @@ def mix(
 def leaf_budgets(
     supply: DataFrame, levels: Sequence[Level], budget: int, max_epochs: int
 ) -> DataFrame:
-    """The leaves of ``supply`` (``path``, ``available`` tokens), each with its part of ``budget``."""
+    """The leaves of ``supply`` (``path``, ``available`` tokens) with their parts of ``budget``."""
     if not levels or budget < 0 or max_epochs < 1:
         raise ValueError("A mixture needs a level, a budget of 0 or more, and at least one epoch")
     nodes = [F.slice("path", 1, depth + 1) for depth in range(len(levels))]
@@ -189,24 +188,27 @@ def _stops(sizes: DataFrame, budgets: DataFrame, leaves: int, seed: int) -> Data
         (F.col("budget") - last_epoch * F.col("available")).alias("due"),
         _quotient(F.lit(2**63 - 1), F.ceil(F.sqrt("rows"))).alias("range_width"),
     )
+    # From here on a leaf goes by a name of its own. Grouping by the join's key would keep each leaf
+    # in the task that joined it, and Spark could then not split a large one.
+    plans = written(plans.withColumn("leaf", F.col("path")), "leaf-plans")
     drawn = (
         sizes.join(broadcast_if_few(plans, leaves), "path")
         .withColumn("draw", _draw(seed, F.col("epoch"), F.col("id"), F.col("tokens")))
         .withColumn("range", _quotient(F.col("draw"), F.col("range_width")))
     )
-    last_ranges = _reaching(drawn, "range").select("path", "range", "due")
+    last_ranges = _reaching(drawn, "range").select("leaf", "range", "due")
     last_ranges = broadcast_if_few(written(last_ranges, "last-ranges"), leaves)
-    last = _reaching(drawn.drop("due").join(last_ranges, ["path", "range"]), "draw")
+    last = _reaching(drawn.drop("due").join(last_ranges, ["leaf", "range"]), "draw")
     each = _quotient(F.col("due") + F.col("rows") - 1, F.col("rows"))
-    return last.select("path", "epoch", "draw", each.alias("tokens"))
+    return last.select("leaf", "epoch", "draw", each.alias("tokens"))
 
 
 def _reaching(drawn: DataFrame, step: str) -> DataFrame:
     """Each leaf's ``step`` in which the running total reaches what is ``due``, and what is then."""
-    totals = drawn.groupBy("path", "epoch", "due", step).agg(
+    totals = drawn.groupBy("leaf", "epoch", "due", step).agg(
         F.sum("tokens").alias("tokens"), F.count("*").alias("rows")
     )
-    before = F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
+    before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(step)) - F.col("tokens")
     return totals.withColumn("due", F.col("due") - before).where(
         F.col("due").between(1, F.col("tokens"))
     )
