@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.llm import warc_records
 from meterlake.operators.matching import broadcast_if_few
+from meterlake.session import run_together
 from meterlake.sources.files import Files
 from meterlake.sources.scratch import written
 
@@ -76,8 +77,11 @@ def write_pages(
         write = partial(_write_file, folder=stage, date=captured_at or datetime.now(UTC))
         names = records.mapInArrow(write, "name string").collect()
         files.make_folder(f"{stage}/done")
-        for number, (name,) in enumerate(names):
-            files.move(f"{stage}/{name}", f"{stage}/done/pages-{number:05d}.warc.gz")
+        moves = (
+            partial(files.move, f"{stage}/{name}", f"{stage}/done/pages-{number:05d}.warc.gz")
+            for number, (name,) in enumerate(names)
+        )
+        run_together(pages.sparkSession, moves)
         files.move(f"{stage}/done", folder)
 
 
@@ -113,14 +117,14 @@ def _record_id(page_id: Column) -> Column:
 
 def _revisits(rows: DataFrame) -> DataFrame:
     """The ``id`` and ``digest`` of each later copy, with the id of its ``original``."""
-    digests = written(rows.select("id", "digest"), "payload-digests")
+    digests = written(rows.select("id", "digest").distinct(), "payload-digests")
     originals = (
         digests.groupBy("digest")
         .agg(F.min("id").alias("original"), F.max("id").alias("last"))
         .where(F.col("last") > F.col("original"))
     )
     copies = digests.join(written(originals, "originals"), "digest").where("id > original")
-    copies = written(copies.select("id", "digest", "original").distinct(), "revisits")
+    copies = written(copies.select("id", "digest", "original"), "revisits")
     # With its digest, a row is about twice as large as those that the broadcast limit is made for.
     return broadcast_if_few(copies, 2 * copies.count())
 
