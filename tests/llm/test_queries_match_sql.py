@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake.llm import queries
+from meterlake.llm.__main__ import main
 from meterlake.sqltext import read_sql
 from tests.builders import INF, NAN
 from tests.compare import assert_matches_sql
@@ -39,3 +40,9 @@ def odd_corpus_dir(tmp_path_factory):
 def test_query_matches_its_statement(spark, request, folder, query):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), data_dir, read_sql("meterlake.llm", query.__name__))
+
+
+def test_a_query_can_be_run_from_the_command_line(spark, odd_corpus_dir, tmp_path):
+    main(["archived_pages", "--data", odd_corpus_dir, "--output", str(tmp_path / "out")])
+    statement = read_sql("meterlake.llm", "archived_pages")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), odd_corpus_dir, statement)
