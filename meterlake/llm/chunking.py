@@ -52,8 +52,8 @@ def remove_repeats(
     - ``removed_spans`` and ``removed_bytes``: what was cut, as UTF-8 offsets into the old text;
     - ``shared_bytes``: the size of all its repeated passages, first occurrences included.
 
-    Null and empty texts stay as they are. Null ids come last. Rows with equal id and text are one
-    document, and all get its result. No rows give no rows.
+    Null and empty texts stay as they are, and long ones are chunked to their end. Null ids come
+    last. Rows with equal id and text are one document, and all get its result. No rows give none.
     """
     repeats = _repeated_chunks(content_chunks(docs, reach, id_col, text_col))
     extent = span(F.col("start"), F.col("start") + F.col("length"))

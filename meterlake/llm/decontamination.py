@@ -74,7 +74,8 @@ def find_overlaps(
     Gives its id, ``n_words``, the maximal hit ``spans`` in words, their total ``n_hit``, the sorted
     ``item_ids`` and ``contaminated``. Null and empty texts have no words. Repeated documents repeat
     in the result; rows with one ``item_id`` are one item, and a null id hits but isn't listed.
-    Further columns are ignored. An empty benchmark hits nothing.
+    Texts may have any length, and further columns are ignored. An empty benchmark hits nothing, and
+    no documents give no rows.
     """
     scanned, overlaps = _overlaps(docs, benchmark, rule, id_col, text_col)
     return scanned.join(overlaps, ["key", "n_words"], "left").select(

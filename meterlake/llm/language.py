@@ -150,7 +150,10 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Every row, repeats included, with the fields of ``language_of``, which replace namesakes."""
+    """Every row, repeats included, with the fields of ``language_of``, which replace namesakes.
+
+    Texts of any length are read to their end, and no rows give no rows.
+    """
     found = language_of(F.col(text_col), model)
     name = spare_name(docs, "language")
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}

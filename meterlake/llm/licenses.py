@@ -39,7 +39,8 @@ def find_licenses(
     - ``licenses``: each licence once, with its ``dice``, those that share the most bigrams first;
     - ``license`` and ``dice``: the first of them, or null.
 
-    A null text, or one of fewer than two words, has none. No rows give no rows.
+    A long text is read to its end. A null text, or one of fewer than two words, has no licence, and
+    no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

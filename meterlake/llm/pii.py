@@ -78,8 +78,9 @@ def fit(labelled: DataFrame, max_rows: int = 5000, epochs: int = 3) -> SemiCrf:
 def find(docs: DataFrame, model: SemiCrf, text_col: str = "text") -> DataFrame:
     """Every row, repeats included, with the column ``personal_data``, which replaces a namesake.
 
-    It holds the findings in the whole text, by kind and then start; a null or empty text has none.
-    Every match of a pattern is there, and those of different kinds may overlap.
+    It holds the findings in the whole text, however long, by kind and then start; a null or empty
+    text has none. Every match of a pattern is there, and those of different kinds may overlap. Of
+    segmentations that tie, the model keeps the first found. No rows give no rows.
     """
     return with_findings(docs, "personal_data", partial(scan, model=model), text_col)
 

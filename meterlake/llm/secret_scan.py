@@ -119,8 +119,9 @@ def fit(
 def find(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:
     """Every row, repeats included, with the column ``secrets``, which replaces a namesake.
 
-    It holds the findings in the whole text, by start and then kind; a null or empty text has none.
-    Every match of a pattern is there, an assignment with its name, and kinds may overlap.
+    It holds the findings in the whole text, however long, by start and then kind; a null or empty
+    text has none. Every match of a pattern is there, an assignment with its name, and kinds may
+    overlap. Formats that tie give the last kind by name. No rows give no rows.
     """
     return with_findings(docs, "secrets", partial(map, partial(scan, model=model)), text_col)
 
