@@ -59,9 +59,11 @@ def standardize(source: DataFrame) -> DataFrame:
         return source.withColumns(converted) if converted else source
     # Catalyst pushes a filter through a projection by copying the expressions into it, and would
     # parse the text again for every comparison. It can't do that to the output of a generator.
-    parsed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in converted.items()))))
+    parsed = F.array(F.struct(*(value.alias(name) for name, value in converted.items())))
     untouched = [quoted(name) for name in source.columns if name.lower() not in converted]
-    return source.select(parsed, *untouched)
+    # In a step of its own, the parsing is compiled apart from the filters, into a smaller method.
+    with_parsed = source.select(parsed.alias("parsed values"), *untouched)
+    return with_parsed.select(F.inline_outer("parsed values"), *untouched)
 
 
 def enrich(rows: DataFrame) -> DataFrame:

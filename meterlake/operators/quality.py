@@ -8,8 +8,10 @@ Range violations, bad casts and broken rules are reported but never change the s
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,7 +22,7 @@ from meterlake.functions import rules
 from meterlake.functions.casts import convert
 from meterlake.operators.cleaning import enrich, narrow_ids, source_types, standardize
 from meterlake.operators.matching import union_all
-from meterlake.schemas import FILE_MONTH, SOURCE_COLUMNS, quoted
+from meterlake.schemas import FILE_MONTH, PICKUP, PICKUP_MONTH, SOURCE_COLUMNS, quoted
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +56,9 @@ OUT_OF_RANGE: dict[str, Callable[[Column], Column]] = {
     "trip_distance": lambda miles: miles <= 0,
 }
 
+# No check of these columns can fail for a clean trip.
+_SOUND_IF_CLEAN = (PICKUP, "pickup_date", *PICKUP_MONTH, "passenger_count")
+
 _RESULTS = "array<struct<check_name: string, column_name: string, bad_rows: bigint>>"
 _HAS_MISSING = f"exists(results, r -> r.check_name = '{NULL_OR_NAN}' AND r.bad_rows > 0)"
 
@@ -230,14 +235,12 @@ class Faults(NamedTuple):
     def among(cls, layouts: Sequence[DataFrame]) -> Faults:
         parts = []
         for rows, suites in map(_file_suites, layouts):
-            offences = {
-                layer: F.array(*(one.offends for one in suite.checks))
-                for layer, suite in suites.items()
-            }
-            offends = F.array_contains(F.concat(*suites), True)
+            checks = [one for suite in suites.values() for one in suite.checks]
+            offences = (one.offends for one in checks if one.column not in _SOUND_IF_CLEAN)
             is_clean = F.col("passes") & rules.in_file_month()
-            faulty = rows.withColumns(offences).where(~is_clean | offends)
-            parts.append(faulty.select(*FILE_MONTH, "standardized.*", "passes", *suites))
+            faulty = rows.where(reduce(operator.or_, offences, ~is_clean))
+            flags = map(_flags, suites.values())
+            parts.append(faulty.select(*FILE_MONTH, "standardized.*", "passes", *flags))
         return cls(union_all(parts), suites)
 
     def check_results(self, clean_counts: DataFrame) -> DataFrame:
@@ -298,6 +301,16 @@ def _file_suites(source: DataFrame) -> tuple[DataFrame, dict[str, Suite]]:
     }
 
 
+def _flags(suite: Suite) -> Column:
+    """For each check of ``suite``, whether the row offends it.
+
+    Spark compiles no lambda into a whole stage. This one keeps the flags and the filter before them
+    from growing into a single method that is too large for the JVM to optimize.
+    """
+    offences = F.array(*(one.offends for one in suite.checks))
+    return F.transform(offences, lambda offends: offends).alias(suite.layer)
+
+
 def _tally(suite: Suite) -> Column:
     """Aggregate: a suite's ``layer``, its ``results`` and the ``total_rows`` that it checked."""
 

@@ -14,8 +14,10 @@ from meterlake.models import queries as models
 from meterlake.months import SourceFile
 from meterlake.operators import queries as operators
 from meterlake.operators.matching import broadcast_if_few
+from meterlake.operators.quality import Faults
 from meterlake.plans.trials import lake_with_silver, published_files
 from meterlake.reports import queries as reports
+from meterlake.sources.tables import read_table
 from tests.builders import FEBRUARY, feed, trip
 
 # Queries that read their input once, each with the most shuffles that it may have.
@@ -39,9 +41,9 @@ SHUFFLES = {
 }
 
 
-def plan_of(frame):
+def plan_of(frame, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        frame.explain(mode)
     return text.getvalue()
 
 
@@ -111,6 +113,12 @@ def test_a_load_scans_bronze_twice_and_silver_once(spark, lake, monkeypatch):
     assert {name: counter.value for name, counter in scans.items()} == {"bronze": 2, "silver": 1}
 
 
+@pytest.mark.parametrize("table", ["raw_trips", "reissued_trips", "text_trips"])
+def test_the_search_for_faults_stays_small_enough_for_the_jit_compiler(spark, small_dir, table):
+    plan = plan_of(Faults.among([read_table(spark, small_dir, table)]).rows, "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
 def test_a_top_list_is_cut_in_every_task_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(reports.top_routes(spark, small_dir)))
 
