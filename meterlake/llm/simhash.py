@@ -61,8 +61,8 @@ def near_duplicate_groups(
     repeated rows repeat in the result, and a null id names a group only if it has no other.
     Further columns are ignored, and no rows give no rows.
     """
-    members, groups = _grouped(docs, radius, shingle_words, id_col, text_col)
-    return members.join(groups, "fingerprint").select(
+    members, placed, firsts = _grouped(docs, radius, shingle_words, id_col, text_col)
+    return members.join(placed.join(firsts, "component"), "fingerprint").select(
         F.col("key.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id")
     )
 
@@ -78,12 +78,12 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, also where rows are repeated or ids are shared or null.
     """
-    _, groups = _grouped(docs, radius, shingle_words, id_col, text_col)
+    *_, firsts = _grouped(docs, radius, shingle_words, id_col, text_col)
     key = spare_name(docs, "key")
-    once_per_group = F.col("fingerprint") == F.col("component")
-    kept = groups.where(once_per_group).select(F.col("first").alias(key))
-    distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(kept, key, "left_semi").drop(key)
+    # With exactly the stored type, the key lets one shuffle serve both the repeats and the join.
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast(dict(firsts.dtypes)["first"]))
+    kept = firsts.select(F.col("first").alias(key))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def fingerprint_links(
@@ -137,8 +137,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _grouped(
     docs: DataFrame, radius: int, shingle_words: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and fingerprint; and each fingerprint's component and its ``first`` key.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``key`` and fingerprint, each fingerprint's component, and its ``first`` key.
 
     Copies share a fingerprint, so they collapse before any shuffle and are never compared.
     """
@@ -155,8 +155,8 @@ def _grouped(
         "fingerprint", "key", F.coalesce("component", "fingerprint").alias("component")
     )
     firsts = placed.groupBy("component").agg(smallest_key.alias("first"))
-    # Stored, both sides of the join are shuffled for it, which lets Spark split a huge component.
-    return members, placed.drop("key").join(written(firsts, "firsts"), "component")
+    # Stored, both sides of a join are shuffled for it, which lets Spark split a huge component.
+    return members, placed.drop("key"), written(firsts, "firsts")
 
 
 def _part_edges(parts: int) -> list[tuple[int, int]]:

@@ -15,6 +15,7 @@ from meterlake.llm.components import connected_components
 from meterlake.sources.tables import small_table
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, has_clashing_columns, prose, texts, with_clashing_columns
+from tests.test_physical_plans import plan_of, steps
 
 
 def plain_simhash(text):
@@ -105,5 +106,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and has_clashing_columns(kept)
 
 
+def test_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(simhash.drop_near_duplicates(texts(session, [(1, "a text")])))
+    assert steps(plan, "Exchange") == len(["the documents", "the keys to keep"])
+
+
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(texts(spark, [])).isEmpty()
