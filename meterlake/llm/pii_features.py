@@ -109,7 +109,9 @@ class Tokens:
         shape = _hashed(*shapes, *gaps)
         outline = _hashed(*np.where(_has(classes, "other", *_MARKS), words, 0), *(gaps > 0))
         present, is_wide = np.bitwise_or.reduce(classes), (gaps > 1).any(axis=0)
-        makeup = present * 2 + is_wide
+        is_word = _has(classes, "word", "mixed")
+        is_prose = (is_word[:-1] & is_word[1:]).any(axis=0)
+        makeup = _hashed(present, is_wide, is_prose)
 
         lettered = _has(present, "word", "mixed", "at", "dot")
         size = np.where(lettered, -1, digits.sum(axis=0).clip(max=20))
@@ -125,8 +127,9 @@ class Tokens:
             "shape and check sum": (shape, card_like),
             "punctuation": (outline,),
             "classes": (makeup,),
+            "like prose": (is_prose,),
             "like a list": (is_wide | _has(present, ",", "other"),),
-            "address marks": (lettered, *(_has(present, mark) for mark in ("@", "at", "dot", ":"))),
+            "address marks": (is_prose, *(_has(present, mark) for mark in ("@", "at", "dot", ":"))),
             "classes and spaces": (makeup, (gaps > 0).sum(axis=0).clip(max=8)),
             "classes and length": (makeup, tail - head),
             "rough digits": (size // 7,),

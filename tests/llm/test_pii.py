@@ -107,6 +107,7 @@ def test_other_numbers_are_left_alone(model):
         "See order 2125550142, pages 114-131, serial 4111111111111112 and the dot com years.\n"
         "Copyright 2015, 2016, 2017, 2018; sent 21:34:59+0100; rows [37.2, 19.66, 1712]\n"
         "  284  47  11   4  15   3.14E+5000\n"
+        "we met the team at noon in room B12 with guests from es\n"
         "Licensed under CC BY-NC 4.0."
     )
     assert found_in(text, model) == []
