@@ -17,6 +17,7 @@ from meterlake.operators.matching import union_all
 from meterlake.operators.quality import QualityReport
 from meterlake.operators.summaries import HOURLY, totals
 from meterlake.plans.landing import current_layouts
+from meterlake.plans.recovery import recovered_table
 from meterlake.schemas import FILE_MONTH, PICKUP_MONTH, SOURCE_COLUMNS
 from meterlake.session import run_together
 from meterlake.sources.lake import Lake
@@ -69,7 +70,8 @@ def build_silver(
 
     Clean trips replace the month in Silver. Stray trips, rejected rows and the check results
     replace it in their own tables, so that every source row is accounted for. The number of Spark
-    jobs doesn't depend on the number of months, and no clean trip is shuffled.
+    jobs doesn't depend on the number of months, and no clean trip is shuffled. Trips that were
+    recovered from the earlier rejected rows go with those.
 
     Bronze is scanned twice: for the clean trips, and for the few rows that all else concerns. A
     caller that reads the new months anyway can supply their trips per month with ``count_stored``.
@@ -83,6 +85,7 @@ def build_silver(
         cleaning.standardize(layout).select(*FILE_MONTH, *SOURCE_COLUMNS) for layout in layouts
     )
     faults = quality.Faults.among(layouts)
+    recovered_table(lake).empty(months)
 
     def store_and_check() -> dict[Month, FileReports]:
         store_clean_trips(lake, source, months)

@@ -94,6 +94,13 @@ def load_star(lake: Lake, zones: DataFrame, months: Sequence[Month]) -> None:
         raise ValueError(f"Keys of facts that don't find exactly one member: {broken}")
 
 
+def clear_facts(lake: Lake, months: Sequence[Month]) -> None:
+    """Take ``months`` out of the fact table, if there is one. The dimensions keep their members."""
+    if lake.files.exists(f"{lake.folder('warehouse')}/{FACTS}"):
+        warehouse.ensure_tables(lake, {FACTS: _FACT_TYPES})
+        warehouse.replace_months(lake, FACTS, warehouse.stored_table(lake, FACTS).read([]), months)
+
+
 def broken_keys(lake: Lake, months: Sequence[Month] | None = None) -> DataFrame:
     """Each ``dimension`` and key (``value``) in the facts that doesn't find exactly one member."""
     facts = warehouse.stored_table(lake, FACTS).read(months)

@@ -96,6 +96,10 @@ class PartitionedTable:
         # A dynamic overwrite passes over partitions without rows: they still show their old files.
         self._clear([key for key, old in old_files.items() if self._any_file(key) == old])
 
+    def empty(self, keys: Sequence[Key]) -> None:
+        """Leave no rows in those of the partitions that were ever written."""
+        self.replace(self._no_rows(), list(filter(self.has, keys)))
+
     def append(self, rows: DataFrame, keys: Sequence[Key]) -> None:
         """Add those ``rows`` that belong to ``keys`` as new files. Existing files stay."""
         self.recover(keys)

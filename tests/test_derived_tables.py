@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterlake import Task, backfill
+from meterlake import Task, backfill, withdraw_month
 from meterlake.plans import queries, recovery, star
 from meterlake.plans.trip_history import history_table, read_as_of, update_history
 from meterlake.sources.tables import read_table
@@ -65,3 +65,13 @@ def test_a_star_load_keeps_other_months_and_notices_a_broken_dimension(spark, la
     vendors = f"{lake.warehouse_schema}.dim_vendor"
     spark.table(vendors).where("vendorid = 1").write.insertInto(vendors)
     assert_rows(star.broken_keys(lake), [("dim_vendor", before[0].vendor_key)])
+
+
+def test_a_withdrawal_reaches_the_facts_and_the_recovered_trips(spark, lake, odd_dir):
+    backfill(lake, feed(spark, IN_JANUARY, trip(), trip(trip_distance=0.0)), until=Task.SILVER)
+    star.load_star(lake, read_table(spark, odd_dir, "zones"), [JANUARY, FEBRUARY])
+    recovery.recover_rejected(lake, [FEBRUARY])
+    assert recovery.recovered_table(lake).read().count() == 1
+    withdraw_month(lake, *FEBRUARY)
+    assert_rows(star.read_star(lake).select("pickup_month"), [(1,)])
+    assert recovery.recovered_table(lake).read().isEmpty()
