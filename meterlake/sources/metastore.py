@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from meterlake.schemas import ddl
+from meterlake.sources.files import Files
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,8 @@ class ExternalTable:
         """
         if self.spark.catalog.tableExists(self.name):
             return False
+        # Spark logs a stack trace for a table whose folder is still missing.
+        Files(self.spark).make_folder(self.folder)
         columns = ", ".join(self.partition_columns)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(types)}) USING parquet"
