@@ -1,7 +1,8 @@
 """Recognizing licences by the Dice coefficient of word bigrams, with built-in functions only.
 
 A licence may be a whole text or one sentence of it, so the text, its paragraphs, its lines and its
-sentences are each compared with the templates. The scan is a single expression, without a shuffle.
+sentences are each compared with the templates, and so is every run of neighbouring lines and
+sentences. The scan is a single expression, without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.columns import let, with_value
+from meterlake.llm.columns import let, span, with_value
 from meterlake.llm.license_templates import TEMPLATES
 
 # The templates become part of the plan, so their total size is checked.
@@ -24,6 +25,13 @@ _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
 _SPELLINGS = {"licenc": "licens", "https:": "http:"}
 _SLACK = 1e-9
 
+# A run has its first word, its number of distinct bigrams, and how many of them each template has.
+_RUNS = "array<struct<start: int, size: int, shared: array<int>>>"
+_RUN_MATCHES = (
+    "array<struct<loss: double, license: string, dice: double, shared: int, "
+    "template: int, start: int>>"
+)
+
 
 def find_licenses(
     docs: DataFrame,
@@ -34,7 +42,9 @@ def find_licenses(
     """Every row, repeats included, with the licences of the ``templates`` (name, text) found in it.
 
     Each part of the text counts for its closest template if their Dice coefficient reaches
-    ``threshold``; ties go to the first name. These columns are added, or replaced:
+    ``threshold``; ties go to the first name. So does a run of lines and sentences, unless it lies
+    in a match that is at least as close: a piece of one licence often resembles another. Of a
+    template's runs, the closest counts. These columns are added, or replaced:
 
     - ``licenses``: each licence once, with its ``dice``, those that share the most bigrams first;
     - ``license`` and ``dice``: the first of them, or null.
@@ -55,8 +65,12 @@ def find_licenses(
 
     closest = F.transform(parts, lambda part: let(F.array_distinct(bigrams(part)), best_match))
     matches = F.filter(closest, lambda match: match["dice"] >= threshold - _SLACK)
-    found = F.when(F.arrays_overlap(bigrams(text), cues), _each_license_once(matches))
 
+    def stated(pairs: Column) -> Column:
+        in_runs = _run_matches(text, pairs, catalogue, threshold)
+        return F.when(F.arrays_overlap(pairs, cues), _each_license_once(F.concat(matches, in_runs)))
+
+    found = let(bigrams(text), stated)
     best = F.get("licenses", 0)
     scanned = with_value(docs, "licenses", F.coalesce(found, F.array()))
     return scanned.withColumns({"license": best["license"], "dice": best["dice"]})
@@ -72,15 +86,19 @@ def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 
 def bigrams(text: Column) -> Column:
     """The pairs of neighbouring words, without regard to case, punctuation or British spelling."""
-    text = F.lower(text)
-    for variant, usual in _SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(usual))
 
     def pairs(words: Column) -> Column:
         seconds = F.slice(words, 2, F.size(words))
         return F.transform(seconds, lambda word, at: F.concat_ws(" ", F.get(words, at), word))
 
-    return let(F.regexp_extract_all(text, F.lit(r"\p{L}++|\p{N}++"), 0), pairs)
+    return let(_words(text), pairs)
+
+
+def _words(text: Column) -> Column:
+    text = F.lower(text)
+    for variant, usual in _SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual))
+    return F.regexp_extract_all(text, F.lit(r"\p{L}++|\p{N}++"), 0)
 
 
 def _check_size(characters: int) -> None:
@@ -117,29 +135,183 @@ def _constant(value: list, data_type: str) -> Column:
 def _closest(own: Column, catalogue: Column) -> Column:
     """The best match of the bigram set ``own`` among the templates of a fitting size, or null."""
 
-    def match(template: Column, shared: Column) -> Column:
-        dice = 2 * shared / (F.size(own) + F.size(template["bigrams"]))
-        return F.struct(
-            -dice, template["license"].alias("license"), dice.alias("dice"), shared.alias("shared")
-        )
-
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(own, template["bigrams"]))
-        return let(shared, lambda count: match(template, count))
+        return let(shared, lambda count: _match(template, F.size(own), count))
 
     fitting = F.filter(catalogue, lambda one: F.size(own).between(one["fewest"], one["most"]))
     return F.array_min(F.transform(fitting, compared))
 
 
+def _match(template: Column, size: Column, shared: Column, /, **more: Column) -> Column:
+    """How a set of ``size`` bigrams matches ``template``. The closest match sorts first."""
+    dice = 2 * shared / (size + F.size(template["bigrams"]))
+    return _record(loss=-dice, license=template["license"], dice=dice, shared=shared, **more)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _run_matches(text: Column, pairs: Column, catalogue: Column, threshold: float) -> Column:
+    """Each template's closest run of lines and sentences in ``text``, of bigrams ``pairs``."""
+
+    def within_reach(known: Column) -> Column:
+        return F.filter(
+            catalogue, lambda one: F.size(F.array_intersect(one["bigrams"], known)) >= one["fewest"]
+        )
+
+    def matches(templates: Column) -> Column:
+        pieces = _pieces(text, _occurrences(pairs, templates))
+        found = F.transform(
+            _sweep(pieces, templates, threshold), lambda one: one.dropFields("template", "start")
+        )
+        return F.when(F.size(templates) > 0, found).otherwise(F.array())
+
+    known = F.array_intersect(pairs, F.array_distinct(F.flatten(catalogue["bigrams"])))
+    return let(let(known, within_reach), matches)
+
+
+def _occurrences(pairs: Column, templates: Column) -> Column:
+    """Where each bigram is ``at``, where it was ``before`` or -1, and which templates hold it."""
+
+    def linked(ordered: Column, known: Column) -> Column:
+        def occurrence(one: Column, place: Column) -> Column:
+            pair, last = one["pair"], F.get(ordered, place - 1)
+            held = F.transform(
+                templates, lambda other: F.array_contains(other["bigrams"], pair).cast("int")
+            )
+            return _record(
+                at=one["at"],
+                before=F.when(last["pair"] == pair, last["at"]).otherwise(-1),
+                held=F.when(F.array_contains(known, pair), held),
+            )
+
+        return F.sort_array(F.transform(ordered, occurrence))
+
+    by_pair = F.sort_array(F.transform(pairs, lambda pair, at: _record(pair=pair, at=at)))
+    shared = F.array_intersect(pairs, F.flatten(templates["bigrams"]))
+    return let(by_pair, lambda ordered: let(shared, lambda known: linked(ordered, known)))
+
+
+def _pieces(text: Column, occurrences: Column) -> Column:
+    """Each sentence within a line: its first word, and the ``occurrences`` that end in it."""
+
+    def extents(opening: Column) -> Column:
+        starts = F.array_compact(F.transform(opening, lambda opens, at: F.when(opens, at)))
+        ends = F.array_append(F.array_remove(starts, 0), F.size(opening))
+        return F.zip_with(starts, ends, span)
+
+    def piece(words: Column, listed: Column) -> Column:
+        first = F.greatest(words["start"], F.lit(1))
+        return _record(start=words["start"], pairs=F.slice(listed, first, words["end"] - first))
+
+    def openings(part: Column) -> Column:
+        return F.transform(_words(part), lambda _, at: at == 0)
+
+    spans = let(F.flatten(F.transform(F.split(text, _BREAKS[-1]), openings)), extents)
+    return let(occurrences, lambda listed: F.transform(spans, lambda words: piece(words, listed)))
+
+
+def _sweep(pieces: Column, templates: Column, threshold: float) -> Column:
+    """Each template's closest run of ``pieces``, from one pass that scores a run at every end.
+
+    A match is pending while an open run could still enclose it, and is settled after that.
+    """
+
+    def closest(run: Column) -> Column:
+        def match(template: Column, at: Column) -> Column:
+            return _match(template, run["size"], run["shared"][at], template=at, start=run["start"])
+
+        return F.array_min(F.transform(templates, match))
+
+    def best(matches: Column) -> Column:
+        return _firsts(F.sort_array(matches), "template")
+
+    def advanced(state: Column, runs: Column, new: Column) -> Column:
+        def stands(one: Column) -> Column:
+            def encloses(other: Column) -> Column:
+                return (other["start"] <= one["start"]) & (other["dice"] >= one["dice"])
+
+            return ~F.exists(new, lambda other: encloses(other) & (other != one))
+
+        def is_open(one: Column) -> Column:
+            return F.coalesce(one["start"] >= F.get(runs, 0)["start"], F.lit(False))
+
+        closed = F.filter(state["pending"], lambda one: ~is_open(one))
+        unseen = F.filter(new, lambda one: ~F.array_contains(state["pending"], one))
+        return _record(
+            runs=runs,
+            pending=F.filter(F.concat(F.filter(state["pending"], is_open), unseen), stands),
+            settled=best(F.concat(state["settled"], closed)),
+        )
+
+    def step(state: Column, piece: Column) -> Column:
+        def scored(runs: Column) -> Column:
+            matches = F.transform(runs, closest)
+            close = F.filter(matches, lambda match: match["dice"] >= threshold - _SLACK)
+            return let(best(close), lambda new: advanced(state, runs, new))
+
+        return let(_extended(state["runs"], piece, templates), scored)
+
+    none = _constant([], _RUN_MATCHES)
+    empty = _record(runs=_constant([], _RUNS), pending=none, settled=none)
+    return F.aggregate(
+        pieces, empty, step, lambda state: best(F.concat(state["settled"], state["pending"]))
+    )
+
+
+def _extended(runs: Column, piece: Column, templates: Column) -> Column:
+    """The runs that end with ``piece`` and may yet match, from those that end before it.
+
+    A run is hopeless once its foreign bigrams would take even the whole of any template beyond its
+    size bound. Of runs with equal sets the shortest stays, so repeated lines don't pile up.
+    """
+
+    def grown(run: Column) -> Column:
+        def is_new(pair: Column) -> Column:
+            return (pair["before"] < run["start"]) & (pair["at"] >= run["start"])
+
+        def counted(new: Column) -> Column:
+            shared = F.aggregate(
+                F.array_compact(new["held"]),
+                run["shared"],
+                lambda counts, held: F.zip_with(counts, held, lambda count, one: count + one),
+            )
+            return _record(start=run["start"], size=run["size"] + F.size(new), shared=shared)
+
+        return let(F.filter(piece["pairs"], is_new), counted)
+
+    def useful(longer: Column) -> Column:
+        def stays(run: Column, at: Column) -> Column:
+            room = F.zip_with(
+                templates, run["shared"], lambda one, n: one["most"] - F.size(one["bigrams"]) + n
+            )
+            repeated = run["size"].eqNullSafe(F.get(longer, at + 1)["size"])
+            return ~repeated & (run["size"] <= F.array_max(room))
+
+        return F.filter(longer, stays)
+
+    nothing = F.array_repeat(F.lit(0), F.size(templates))
+    opened = _record(start=piece["start"], size=F.lit(0), shared=nothing)
+    return let(F.transform(F.concat(runs, F.array(opened)), grown), useful)
+
+
 def _each_license_once(matches: Column) -> Column:
     def evidence(match: Column) -> Column:
         found = F.struct(match["license"].alias("license"), match["dice"].alias("dice"))
         return F.struct(-match["shared"], -match["dice"], found.alias("found"))
 
+    return _firsts(F.sort_array(F.transform(matches, evidence))["found"], "license")
+
+
+def _firsts(matches: Column, field: str) -> Column:
+    """The first of the ``matches`` for each value of ``field``."""
+
     def firsts(found: Column) -> Column:
-        names = found["license"]
+        names = found[field]
         return F.transform(
             F.array_distinct(names), lambda name: found[F.array_position(names, name) - 1]
         )
 
-    return let(F.sort_array(F.transform(matches, evidence))["found"], firsts)
+    return let(matches, firsts)

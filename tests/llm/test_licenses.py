@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +66,55 @@ def test_licences_are_found_however_they_are_set(spark):
     assert_rows(found.select("doc_id", "licenses.license"), enumerate(names for _, names in cases))
 
 
+def header(name, width=72):
+    """The licence as a wrapped comment, with blank lines between its paragraphs."""
+    paragraphs = re.split(r" (?=\d\. |This software is)", " ".join(longest_text(name).split()))
+    wrapped = "\n\n".join(textwrap.fill(paragraph, width) for paragraph in paragraphs)
+    return textwrap.indent(wrapped, " * ", lambda line: True)
+
+
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(spark):
+    cases = [["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause", "BSD-2-Clause"]]
+    assert header("BSD-2-Clause").count("\n * \n") == 3
+    rows = ["\n\n".join([prose(1, 900), *map(header, names[::-1]), prose(2)]) for names in cases]
+    found = find_licenses(texts(spark, enumerate(rows)))
+    expected = [(number, names, [1.0] * len(names)) for number, names in enumerate(cases)]
+    assert_rows(found.select("doc_id", "licenses.license", "licenses.dice"), expected)
+
+
+def test_some_lines_of_a_licence_are_not_taken_for_another(spark):
+    names = ["ISC", "GPL-3.0", "LGPL-3.0", "BSD-3-Clause"]
+    cases = list(enumerate((name, width) for name in names for width in range(30, 75, 4)))
+    rows = [(number, f"{prose(1)}\n{header(*case)}\n{prose(2)}") for number, case in cases]
+    found = find_licenses(texts(spark, rows)).select("doc_id", "licenses.license")
+    assert_rows(found, [(number, [name]) for number, (name, _) in cases])
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.8, 1.0])
+def test_the_closest_of_all_runs_is_found(spark, threshold):
+    chance = random.Random(3)
+    terms = [prose(f"term {n}", 1 + n % 4) for n in range(8)]
+    others = [*terms, *(prose(n, 1 + n % 3) for n in range(8))]
+    template = set(pairwise(" ".join(terms).split()))
+
+    def edited():
+        lines, start = list(terms), chance.randint(0, len(terms))
+        added = chance.sample(others, chance.randint(0, 3)) * chance.randint(1, 9)
+        lines[start : start + chance.randint(0, 3)] = added
+        return [prose("above"), *lines, prose("below")]
+
+    def closest(lines):
+        ends = combinations(range(len(lines) + 1), 2)
+        runs = (set(pairwise(" ".join(lines[a:b]).split())) for a, b in ends)
+        dice = max(2 * len(run & template) / (len(run) + len(template)) for run in runs)
+        return dice if dice >= threshold else None
+
+    rows = [edited() for _ in range(150)]
+    docs = texts(spark, enumerate(map("\n".join, rows)))
+    found = find_licenses(docs, [("terms", " ".join(terms))], threshold)
+    assert_rows(found.select("doc_id", "dice"), enumerate(map(closest, rows)))
+
+
 def test_the_query_finds_every_licence_line_without_python_or_a_shuffle(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
     stating = [(row.doc_id,) for row in docs if re.search("(?i)licen|reserved", row.text)]
