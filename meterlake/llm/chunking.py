@@ -4,6 +4,9 @@ A gear hash rolls over each text, and the text is cut where the hash is lower th
 Cuts thus depend only on the bytes around them: an insertion changes the chunks next to it and no
 others. Unlike cuts at a fixed bit pattern, local minima leave neither tiny chunks, which would
 match by chance, nor huge ones, inside which a repeated passage could hide.
+
+A passage of very short words may hold too few bytes of whole chunks. Exactly those passages get a
+digest of their own, so that a repeat of enough words is never missed.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,8 @@ _LONGEST_CHUNK = 5
 _INSIDE_WORD = np.array([(not bytes([byte]).isspace()) << 16 for byte in range(256)], "u4")
 _INSIDE_CHARACTER = np.array([(byte >> 6 == 2) << 17 for byte in range(256)], "u4")
 
+_WORD_BYTES = (_INSIDE_WORD > 0).tobytes()
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -42,12 +47,15 @@ def remove_repeats(
     reach: int = 16,
     id_col: str = "doc_id",
     text_col: str = "text",
+    min_words: int = 50,
 ) -> DataFrame:
     """Every row of ``docs`` without the passages that occurred before, by id and then position.
 
     Cuts lie over ``reach`` bytes apart, and about twice that on average. A passage is a run of at
     least ``min_bytes`` of chunks that were all seen before; some 40 bytes at either end of a
-    repeat lie in chunks that reach beyond it, and stay. These columns are added, or replaced:
+    repeat lie in chunks that reach beyond it, and stay. A repeat of ``min_words`` words is always
+    found, however short they are: where its chunks may not suffice, it is matched as a whole. These
+    columns are added, or replaced:
 
     - ``removed_spans`` and ``removed_bytes``: what was cut, as UTF-8 offsets into the old text;
     - ``shared_bytes``: the size of all its repeated passages, first occurrences included.
@@ -55,11 +63,16 @@ def remove_repeats(
     Null and empty texts stay as they are, and long ones are chunked to their end. Null ids come
     last. Rows with equal id and text are one document, and all get its result. No rows give none.
     """
-    repeats = _repeated_chunks(content_chunks(docs, reach, id_col, text_col))
+    repeats = _repeated_chunks(content_chunks(docs, reach, id_col, text_col, min_bytes, min_words))
     extent = span(F.col("start"), F.col("start") + F.col("length"))
+    extent = extent.withField("whole", F.col("whole"))
 
     def passages(spans: Column) -> Column:
-        return F.filter(merged_spans(spans), lambda run: run["end"] - run["start"] >= min_bytes)
+        runs = merged_spans(F.filter(spans, lambda one: ~one["whole"]))
+        long = F.filter(runs, lambda run: run["end"] - run["start"] >= min_bytes)
+        whole = F.filter(spans, lambda one: one["whole"])
+        both = F.concat(long, F.transform(whole, lambda one: one.dropFields("whole")))
+        return let(both, merged_spans)
 
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     # A document's chunks lie scattered over all tasks, so there is nothing to combine beforehand.
@@ -92,27 +105,43 @@ def remove_repeats(
 
 
 def content_chunks(
-    docs: DataFrame, reach: int = 16, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    reach: int = 16,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_bytes: int = 120,
+    min_words: int = 50,
 ) -> DataFrame:
     """One row per chunk: its document's ``id`` and ``checksum``, ``start``, ``length``, ``digest``.
 
+    Each stretch of ``min_words`` words that isn't sure to hold ``min_bytes`` of the same chunks
+    wherever it stands has a row too, with ``whole`` set.
+
     Chunks are also compared within their batch: ``follows`` is set if an equal chunk of the batch
     comes earlier, and ``leads`` if one comes later.
     """
     if reach < 4:
         raise ValueError("The reach must span a whole character: 4 bytes or more")
+    if min_words < 1:
+        raise ValueError("A passage must have at least one word")
     keyed = docs.select(
         document_key(id_col, text_col).alias("key"), F.col(text_col).cast("string").alias("text")
     ).select("key.*", "text")
     schema = (
         f"id {keyed.schema['id'].dataType.simpleString()}, checksum int, "
-        "start int, length int, digest long, follows boolean, leads boolean"
+        "start int, length int, digest long, whole boolean, follows boolean, leads boolean"
     )
-    return keyed.mapInArrow(partial(_chunk_batches, reach=reach), schema)
+    chunker = partial(_chunk_batches, reach=reach, min_bytes=min_bytes, min_words=min_words)
+    return keyed.mapInArrow(chunker, schema)
 
 
 def cut_points(text: bytes, reach: int) -> np.ndarray:
     """The offsets at which the chunks of ``text`` begin, followed by its length."""
+    return _with_forced_cuts(text, _natural_cuts(text, reach), reach)
+
+
+def _natural_cuts(text: bytes, reach: int) -> np.ndarray:
+    """The ends of ``text`` and the local minima between them."""
     if len(text) <= 2 * reach:
         return np.unique([0, len(text)])
     cuts = [[0]]
@@ -120,8 +149,10 @@ def cut_points(text: bytes, reach: int) -> np.ndarray:
         first = max(0, start - reach - _GEAR_WINDOW)
         found = first + _local_minima(text[first : start + BLOCK_SIZE + reach], reach)
         cuts.append(found[found >= start])
-    cuts = np.concatenate([*cuts, [len(text)]])
+    return np.concatenate([*cuts, [len(text)]])
 
+
+def _with_forced_cuts(text: bytes, cuts: np.ndarray, reach: int) -> np.ndarray:
     # Text that repeats itself every few bytes has no local minima. It is cut into even pieces, at
     # words if it has any, and these pieces then repeat too.
     piece = re.compile(rb"(?s).{%d}(?:\S{0,%d}\s|[\x80-\xbf]*+)(?=.)" % (2 * reach, reach))
@@ -149,15 +180,40 @@ def _local_minima(text: bytes, reach: int) -> np.ndarray:
     return cuts + reach + 1
 
 
-def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+def _short_passages(
+    text: bytes, cuts: np.ndarray, reach: int, min_bytes: int, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the stretches of ``min_words`` words that chunks could miss.
+
+    A natural cut recurs with a stretch if all bytes that decide it lie inside. Two such ``cuts``
+    that are ``min_bytes`` apart thus make sure that a repeat of the stretch is found.
+    """
+    inside = np.frombuffer(b"\0" + text.translate(_WORD_BYTES) + b"\0", bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    ends = edges[2 * min_words - 1 :: 2]
+    starts = edges[::2][: len(ends)]
+    # For each cut, the least end of a stretch in which it begins a sure run.
+    beyond = np.append(cuts, len(text))
+    needed = beyond[cuts.searchsorted(beyond + max(min_bytes, 1))] + reach + 1
+    unsure = ends < needed[cuts.searchsorted(starts + reach + _GEAR_WINDOW)]
+    return starts[unsure], ends[unsure]
+
+
+def _chunk_batches(
+    batches: Iterator[pa.RecordBatch], reach: int, min_bytes: int, min_words: int
+) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        starts, lengths, digests = [], [], []
+        starts, lengths, digests, wholes = [], [], [], []
         for text in chain.from_iterable(chunks(batch["text"])):
-            cuts = cut_points(text, reach).astype("i4")
-            pieces = (text[start:end] for start, end in pairwise(cuts.tolist()))
+            natural = _natural_cuts(text, reach)
+            cuts = _with_forced_cuts(text, natural, reach)
+            short = _short_passages(text, natural, reach, min_bytes, min_words)
+            begin, end = np.concatenate([(cuts[:-1], cuts[1:]), short], axis=1, dtype="i4")
+            pieces = (text[at:until] for at, until in zip(memoryview(begin), memoryview(end)))
             digests.append(np.fromiter(map(xxh3_64_intdigest, pieces), "u8").view("i8"))
-            starts.append(cuts[:-1])
-            lengths.append(cuts[1:] - cuts[:-1])
+            starts.append(begin)
+            lengths.append(end - begin)
+            wholes.append(np.arange(len(begin)) >= len(cuts) - 1)
 
         # Each distinct document once, in the order that decides which occurrence is the first.
         keys = batch.select(["id", "checksum"])
@@ -165,8 +221,9 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa
         ranked = zip(*keys.take(order).to_pydict().values())
         rows = list(dict(zip(ranked, order.to_pylist())).values())
         owner = np.repeat(rows, [len(digests[row]) for row in rows])
-        start, length, digest = (
-            np.concatenate([values[row] for row in rows]) for values in (starts, lengths, digests)
+        start, length, digest, whole = (
+            np.concatenate([values[row] for row in rows])
+            for values in (starts, lengths, digests, wholes)
         )
 
         by_digest = np.argsort(digest, kind="stable")
@@ -174,8 +231,8 @@ def _chunk_batches(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa
         follows, leads = np.zeros((2, len(digest)), bool)
         follows[by_digest[same + 1]] = leads[by_digest[same]] = True
         yield pa.record_batch(
-            [*keys.take(owner).columns, start, length, digest, follows, leads],
-            names=["id", "checksum", "start", "length", "digest", "follows", "leads"],
+            [*keys.take(owner).columns, start, length, digest, whole, follows, leads],
+            names=["id", "checksum", "start", "length", "digest", "whole", "follows", "leads"],
         )
 
 
@@ -193,6 +250,7 @@ def _repeated_chunks(all_chunks: DataFrame) -> DataFrame:
         "checksum",
         "start",
         "length",
+        "whole",
         (F.col("follows") | (F.rank().over(equal) > 1)).alias("seen_before"),
         (F.col("leads") | (F.cume_dist().over(equal) < 1)).alias("seen_later"),
     ).where(F.col("seen_before") | F.col("seen_later"))

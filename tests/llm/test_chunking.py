@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import groupby, pairwise
+import random
+import re
+from bisect import bisect_left
+from itertools import compress, groupby, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +13,7 @@ from hypothesis import strategies as st
 from xxhash import xxh3_64_intdigest
 
 from meterlake.llm import queries
-from meterlake.llm.chunking import content_chunks, cut_points, remove_repeats
+from meterlake.llm.chunking import _natural_cuts, content_chunks, cut_points, remove_repeats
 from tests.compare import assert_rows, tuples
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -26,12 +29,26 @@ def pieces(text):
     return [text.encode()[start:end] for start, end in pairwise(cut_points(text.encode(), 16))]
 
 
+def short_passages(data):
+    """The stretches of 50 words whose own bytes don't decide two cuts 120 bytes apart."""
+    words, cuts = list(re.finditer(rb"\S+", data)), _natural_cuts(data, 16).tolist()
+    for first, last in zip(words, words[49:]):
+        own = cuts[bisect_left(cuts, first.start() + 32) : bisect_left(cuts, last.end() - 16)]
+        if not own or own[-1] - own[0] < 120:
+            yield first.start(), last.end()
+
+
 def plain_removal(rows):
-    seen = set()
+    seen, passages = set(), set()
     for doc_id, text in sorted(rows):
         marked = [(piece in seen or bool(seen.add(piece)), piece) for piece in pieces(text)]
         runs = [(old, b"".join(p for _, p in run)) for old, run in groupby(marked, lambda m: m[0])]
-        yield doc_id, b"".join(run for old, run in runs if not old or len(run) < 120).decode()
+        data, kept = text.encode(), [not old or len(run) < 120 for old, run in runs for _ in run]
+        for start, end in short_passages(data):
+            if data[start:end] in passages:
+                kept[start:end] = [False] * (end - start)
+            passages.add(data[start:end])
+        yield doc_id, bytes(compress(data, kept)).decode()
 
 
 @settings(deadline=None, database=None)
@@ -77,6 +94,25 @@ def test_passages_of_fifty_words_are_caught_and_clean_texts_are_left(spark, lang
         assert len(row.text.encode()) + row.removed_bytes == len(text(row.doc_id).encode())
 
 
+@pytest.mark.parametrize("below", [10, 100, 1000])
+def test_passages_of_very_short_words_are_caught_and_clean_texts_are_left(spark, below):
+    def numbers(seed, count):
+        return " ".join(map(str, random.Random(seed).choices(range(below), k=count)))
+
+    def text(number):
+        passage = numbers(f"passage {number % 200 if number < 400 else number}", 51)
+        return f"{numbers(f'a{number}', number % 37)} {passage} {numbers(f'z{number}', number % 9)}"
+
+    rows = [(number, text(number)) for number in range(600)]
+    found = remove_repeats(texts(spark, rows).repartition(7)).orderBy("doc_id").collect()
+    assert [row.doc_id for row in found if row.shared_bytes] == list(range(400))
+    assert [row.doc_id for row in found if row.text != text(row.doc_id)] == list(range(200, 400))
+    for row in found:
+        assert len(row.text) + row.removed_bytes == len(text(row.doc_id))
+        for start, end in row.removed_spans:
+            assert text(row.doc_id)[start:end] in text(row.doc_id - 200)
+
+
 def test_a_passage_in_every_document_reaches_its_digest_once_per_batch(spark):
     docs = texts(spark, [(number, prose("everywhere")) for number in range(600)]).repartition(3)
     unsettled = content_chunks(docs).where("NOT follows").groupBy("digest").count()
