@@ -6,6 +6,8 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 
 # The symbol with which every string ends.
 _END = ""
@@ -20,6 +22,12 @@ class Automaton:
     moves: list[dict[str, tuple[int, float]]]
     visits: list[int]
 
+    @cached_property
+    def bits_per_symbol(self) -> float:
+        """What a symbol of the examples costs on average."""
+        entropies = (-sum(2**log * log for _, log in moves.values()) for moves in self.moves)
+        return sum(bits * visits for bits, visits in zip(entropies, self.visits)) / sum(self.visits)
+
     def log_likelihood(self, text: str, smoothed: bool = False) -> float:
         """The log2 probability of ``text``.
 
@@ -45,14 +53,19 @@ class _State:
     following: dict[str, _State] = field(default_factory=dict)
 
 
-def infer(examples: Iterable[str], significance: float = 0.01) -> Automaton:
+def infer(examples: Iterable[str], significance: float = 0.01, depth: int = 256) -> Automaton:
     """Build the prefix tree of ``examples``, and merge the states that can't be told apart.
 
     The busiest unsettled state goes first, into the likeliest settled state whose future doesn't
     differ from its own at the ``significance`` level. If there is none, it is settled itself.
+
+    The tree branches for ``depth`` symbols. The rest of a longer example is counted in the merged
+    states, so that it needs no state for each symbol.
     """
     margin = math.sqrt(math.log(2 / significance) / 2)
-    settled = {_prefix_tree(examples): 0}
+    counted = sorted(Counter(examples).items())
+    root = _prefix_tree(counted, depth)
+    settled = {root: 0}
     while fringe := [
         (parent, symbol, state)
         for parent in settled
@@ -67,6 +80,9 @@ def infer(examples: Iterable[str], significance: float = 0.01) -> Automaton:
         else:
             parent.following[symbol] = twin
             _fold(state, twin)
+    for example, copies in counted:
+        if len(example) > depth:
+            _count_rest(root, example, copies, depth)
 
     def moves(state: _State) -> dict[str, tuple[int, float]]:
         return {
@@ -77,18 +93,29 @@ def infer(examples: Iterable[str], significance: float = 0.01) -> Automaton:
     return Automaton([moves(state) for state in settled], [state.visits for state in settled])
 
 
-def _prefix_tree(examples: Iterable[str]) -> _State:
+def _prefix_tree(counted: Iterable[tuple[str, int]], depth: int) -> _State:
     root = _State()
-    for example, copies in sorted(Counter(examples).items()):
+    for example, copies in counted:
         state = root
-        for symbol in (*example, _END):
+        for at, symbol in enumerate(chain(example, [_END])):
             state.visits += copies
             state.counts[symbol] = state.counts.get(symbol, 0) + copies
-            if symbol != _END:
-                state = state.following.setdefault(symbol, _State())
+            if symbol == _END or at == depth:
+                break
+            state = state.following.setdefault(symbol, _State())
     return root
 
 
+def _count_rest(state: _State, example: str, copies: int, depth: int) -> None:
+    """Count the symbols of ``example`` beyond the tree. One that leads nowhere keeps the state."""
+    for at, symbol in enumerate(chain(example, [_END])):
+        if at > depth:
+            state.visits += copies
+            state.counts[symbol] = state.counts.get(symbol, 0) + copies
+        if symbol != _END:
+            state = state.following.setdefault(symbol, state)
+
+
 def _fit(state: _State, other: _State) -> float:
     """The log likelihood, in ``other``, of the symbols seen in ``state``."""
     return sum(

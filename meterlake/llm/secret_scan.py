@@ -6,6 +6,7 @@ is a candidate, and is a secret if some format explains it far better than ordin
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -41,6 +42,9 @@ _CANDIDATES = (
 )
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Beyond a format's longest example, its likelihood falls with this power of the excess.
+_LENGTH_DECAY = 2
+
 
 @dataclass(frozen=True)
 class Format:
@@ -50,6 +54,17 @@ class Format:
     automaton: Automaton
     lengths: range
 
+    def log_likelihood(self, candidate: str) -> float:
+        """The log2 likelihood of ``candidate``. An unseen length lowers it, but never to nil.
+
+        A short candidate pays for the characters that it lacks, or a known prefix alone would make
+        a placeholder a secret. A long one has paid for each of its own, and loses little more.
+        """
+        missing = max(0, self.lengths[0] - len(candidate))
+        excess = max(0, len(candidate) - self.lengths[-1])
+        cost = missing * self.automaton.bits_per_symbol + _LENGTH_DECAY * math.log2(1 + excess)
+        return self.automaton.log_likelihood(candidate) - cost
+
 
 @dataclass(frozen=True)
 class SecretModel:
@@ -61,11 +76,7 @@ class SecretModel:
 
     def judge(self, candidate: str) -> tuple[str, float] | None:
         """The kind of the likeliest format and its log2 odds, if these are high enough."""
-        fits = [
-            (one.automaton.log_likelihood(candidate), one.kind)
-            for one in self.formats
-            if len(candidate) in one.lengths
-        ]
+        fits = [(one.log_likelihood(candidate), one.kind) for one in self.formats]
         if not fits or max(fits)[0] == float("-inf"):
             return None
         likelihood, kind = max(fits)
@@ -82,22 +93,22 @@ def examples_in(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def fit(
     examples: DataFrame,
     per_format: int = 300,
-    max_length: int = 256,
+    tree_depth: int = 256,
     min_examples: int = 20,
     min_bits: float = 20.0,
 ) -> SecretModel:
     """Infer automata from rows of ``EXAMPLE_SCHEMA``, of up to ``MAX_FORMATS`` formats.
 
-    Of each format, at most ``per_format`` distinct values of at most ``max_length`` characters are
-    drawn by hash, and one with fewer than ``min_examples`` isn't learned. All formats of the kind
-    ``ORDINARY`` make one automaton. Rows with a null are ignored, and with no rows the model adds
-    nothing to the patterns.
+    Of each format, at most ``per_format`` distinct values of any length are drawn by hash, and one
+    with fewer than ``min_examples`` isn't learned. The first ``tree_depth`` characters of a value
+    shape the states, and all count for the probabilities. All formats of the kind ``ORDINARY`` make
+    one automaton. Rows with a null are ignored, and with no rows the model adds nothing to the
+    patterns.
     """
     draw = F.xxhash64("value")
     sample = (
         examples.select("kind", "format", "value")
         .dropna()
-        .where(F.length("value") <= max_length)
         .groupBy("kind", "format", F.pmod(draw, F.lit(per_format)))
         .agg(F.min_by("value", draw))
     )
@@ -107,13 +118,14 @@ def fit(
     if len(values) > MAX_FORMATS:
         raise ValueError(f"The examples name more than {MAX_FORMATS} formats")
 
+    learned = partial(infer, depth=tree_depth)
     formats = tuple(
-        Format(kind, infer(seen), range(min(map(len, seen)), max(map(len, seen)) + 1))
+        Format(kind, learned(seen), range(min(map(len, seen)), max(map(len, seen)) + 1))
         for (kind, _), seen in sorted(values.items())
         if kind != ORDINARY and len(seen) >= min_examples
     )
     ordinary = [value for (kind, _), seen in values.items() if kind == ORDINARY for value in seen]
-    return SecretModel(formats, infer(ordinary), min_bits)
+    return SecretModel(formats, learned(ordinary), min_bits)
 
 
 def find(docs: DataFrame, model: SecretModel, text_col: str = "text") -> DataFrame:

@@ -86,6 +86,30 @@ def test_the_model_adds_a_format_that_no_pattern_has(model, text):
     assert found_in(text.format(secret), model) == [("access", secret)]
 
 
+@pytest.mark.parametrize("size", [20, 35, 99, 400])
+def test_a_key_of_an_unseen_length_is_found_whole(model, size):
+    # The key is made up for the test.
+    secret = "sk_live_" + token(3, size)
+    assert found_in(f"Use {secret}.", model) == [("access", secret)]
+
+
+def test_an_unseen_length_lowers_the_likelihood_without_ruling_a_key_out(model):
+    # The key is made up for the test.
+    secret = token(4, 128, "0123456789ABCDEF")
+    assert found_in(secret, model) == [("hex", secret)]
+    own = max(model.formats, key=lambda one: one.log_likelihood(secret))
+    assert own.log_likelihood(secret) < own.automaton.log_likelihood(secret)
+
+
+def test_a_format_is_learned_from_the_whole_of_long_examples(spark, model):
+    # The keys are made up for the test. Only their last character is an equals sign.
+    docs = texts(spark, [(n, f"api_key = 'acme-{token(n, 400)}='") for n in range(200)])
+    examples = starter_examples.credentials(spark).union(secret_scan.examples_in(docs))
+    bare = f"acme-{token('unseen', 400)}="
+    assert found_in(bare, model) == []
+    assert found_in(bare, secret_scan.fit(examples)) == [("assign", bare)]
+
+
 def test_long_words_names_and_paths_are_left_alone(model):
     text = (
         "Donaudampfschifffahrtsgesellschaft AbstractSingletonProxyFactoryBean /usr/share/doc/index "
