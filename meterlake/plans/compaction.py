@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import in_months
+from meterlake.functions.times import in_months, month_index
 from meterlake.months import Month
-from meterlake.operators.matching import union_all
+from meterlake.operators.runs import Runs, concatenated
 from meterlake.schemas import PICKUP, PICKUP_MONTH
+from meterlake.session import use_unsorted_writes
 from meterlake.sources.lake import Lake
 from meterlake.sources.scratch import checkpointed
-from meterlake.sources.tables import small_table
+from meterlake.sources.tables import rows_per_month, small_table
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +26,15 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 # A stop costs at most one pass.
 PASS_BYTES = 1024**4
 
+# A task sorts about this many trips, which take less than 100 MB.
+SORT_ROWS = 500_000
+
 
 def compact_silver(
-    lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES, pass_bytes: int = PASS_BYTES
+    lake: Lake,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    pass_bytes: int = PASS_BYTES,
+    sort_rows: int = SORT_ROWS,
 ) -> DataFrame:
     """Rewrite every month into as few files as its size calls for; no row changes.
 
@@ -36,10 +43,15 @@ def compact_silver(
     compaction to the same size wrote. A stop midway is undone by the next write to those months,
     or the next call.
 
+    A file of more than ``sort_rows`` trips is sorted in runs by several tasks, and the task that
+    writes it holds them only compressed.
+
     Returns one row per month with trips, read back afterwards, with its file counts.
     """
     if target_file_bytes <= 0:
         raise ValueError("The target file size must be positive")
+    if sort_rows <= 0:
+        raise ValueError("The number of rows that a task sorts must be positive")
     lake.silver.recover()
     before = checkpointed(silver_files(lake))
 
@@ -53,7 +65,7 @@ def compact_silver(
     sizes = {Month(year, month): size for year, month, *size in sorted(before.collect())}
     due = {month: size for month, size in sizes.items() if not is_compact(month)}
     for wanted in _passes(due, target_file_bytes, pass_bytes):
-        lake.silver.rewrite(list(wanted), partial(_into_files, wanted), note=record)
+        lake.silver.rewrite(list(wanted), partial(_into_files, wanted, sort_rows), note=record)
         log.info("Compacted %d months into %d files", len(wanted), sum(wanted.values()))
 
     trips = lake.silver.read()
@@ -96,17 +108,27 @@ def _passes(
         yield wanted
 
 
-def _into_files(wanted: Mapping[Month, int], trips: DataFrame) -> DataFrame:
+def _into_files(wanted: Mapping[Month, int], sort_rows: int, trips: DataFrame) -> DataFrame:
     """Partition ``trips`` so that each month is written as its ``wanted`` number of files."""
-    small = [month for month, files in wanted.items() if files == 1]
+    counts = rows_per_month(trips, PICKUP_MONTH)
+    runs = {month: math.ceil(counts.get(month, 1) / wanted[month] / sort_rows) for month in wanted}
+    small = [month for month in wanted if wanted[month] == runs[month] == 1]
     pieces = []
     if small:
-        rows = trips.where(in_months(PICKUP_MONTH, small))
-        pieces.append(rows.repartition(len(small), *PICKUP_MONTH))
+        # Hashing would send several months to one task and none to another.
+        numbers = F.lit([month.number for month in small])
+        task = F.array_position(numbers, month_index(*PICKUP_MONTH)).cast("int") - 1
+        rows = trips.where(in_months(PICKUP_MONTH, small)).repartitionById(len(small), task)
+        pieces.append(Runs(rows.sortWithinPartitions(PICKUP), len(small), 1))
     # A row's place in its file breaks ties, so that even a flood of equal trips is split evenly,
     # and in the same way when a task is retried.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     for month in sorted(set(wanted) - set(small)):
         rows = trips.where(in_months(PICKUP_MONTH, [month])).withColumn("place", place)
-        pieces.append(rows.repartitionByRange(wanted[month], PICKUP, "place").drop("place"))
-    return union_all(pieces).sortWithinPartitions(*PICKUP_MONTH, PICKUP)
+        rows = rows.repartitionByRange(wanted[month] * runs[month], PICKUP, "place").drop("place")
+        pieces.append(Runs(rows.sortWithinPartitions(PICKUP), wanted[month], runs[month]))
+    files = concatenated(pieces)
+    if use_unsorted_writes(trips.sparkSession):
+        return files
+    # The writer's own sort is by month alone and could lose the order of the pickups.
+    return files.sortWithinPartitions(*PICKUP_MONTH, PICKUP)
