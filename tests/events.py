@@ -39,6 +39,12 @@ def most_shuffled_to_a_task(events: list[dict]) -> int:
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
+def most_held_by_a_task(events: list[dict]) -> int:
+    """The greatest number of bytes that one task took for sorting, grouping and joining."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return max(task["Peak Execution Memory"] for task in tasks)
+
+
 def writes(events: list[dict]) -> list[tuple[str, bool]]:
     """The folder of each planned write, and whether its tasks sort the rows first."""
     found = []

@@ -7,14 +7,15 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from meterlake import Lake, Month
+from meterlake import Lake, Month, TableFeed
 from meterlake.months import month_range
 from meterlake.operators.cleaning import as_silver, passing_trips
 from meterlake.plans.compaction import compact_silver
+from meterlake.plans.landing import verify_landed
 from meterlake.schemas import PICKUP
 from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, parquet_files, source, trip
 from tests.compare import assert_rows
-from tests.events import most_shuffled_to_a_task, recorded_events, writes
+from tests.events import most_held_by_a_task, most_shuffled_to_a_task, recorded_events, writes
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -55,6 +56,17 @@ def test_a_table_of_many_months_is_written_without_a_sort(session, tmp_path):
     assert {sorts for _, sorts in writes(events)} == {False}
 
 
+def test_years_of_files_that_are_mixed_in_one_task_land_without_a_sort(session, tmp_path):
+    months = month_range(Month(2021, 1), MARCH)
+    rows = [trip(datetime(*month, day)) for day in (1, 2, 3) for month in months]
+    lake, feed = Lake.scratch(session), TableFeed(source(session, *rows).coalesce(1))
+    files = feed.files()
+    with recorded_events(session, tmp_path) as events:
+        lake.bronze.land(feed, files)
+    assert most_held_by_a_task(events) == 0
+    assert_rows(verify_landed(lake, feed), [(*month, 1, 3, 3, True) for month in months])
+
+
 def test_compaction_gives_each_small_month_a_task_of_its_own(session, tmp_path):
     lake, _ = scattered_lake(session, dict.fromkeys(month_range(JANUARY, Month(2024, 12)), 100))
     with recorded_events(session, tmp_path) as events:
