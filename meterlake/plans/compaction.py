@@ -26,7 +26,7 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 # A stop costs at most one pass.
 PASS_BYTES = 1024**4
 
-# A task sorts about this many trips, which take less than 100 MB.
+# A task sorts about this many trips, which take it 100 to 150 MB.
 SORT_ROWS = 500_000
 
 

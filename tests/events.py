@@ -42,7 +42,7 @@ def most_shuffled_to_a_task(events: list[dict]) -> int:
 def most_held_by_a_task(events: list[dict]) -> int:
     """The greatest number of bytes that one task took for sorting, grouping and joining."""
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return max(task["Peak Execution Memory"] for task in tasks)
+    return max(task["Peak On Heap Execution Memory"] for task in tasks)
 
 
 def writes(events: list[dict]) -> list[tuple[str, bool]]:
